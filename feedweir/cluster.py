@@ -53,11 +53,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and take some aggregates of the rows in the same pass."""
+def write_aside(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table. Loops use this.
+
+    A checkpoint inherits its plan's estimated size, and every join multiplies such estimates. After
+    a dozen passes they have millions of digits and planning stalls; a table has its real size.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_measuring(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``keep`` the rows, and take some aggregates of them in the same pass."""
     named = [measure.alias(name) for name, measure in measures.items()]
     observation = Observation()
-    kept = materialize(rows.observe(observation, *named))
+    kept = keep(rows.observe(observation, *named))
     return kept, observation.get
 
 

@@ -2,7 +2,16 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from feedweir.functions.values import let
+
+_STRICT_JSON = {
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_MAYBE_HUGE_INTEGER = r"DOUBLE|DECIMAL\(\d\d,0\)"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
 _NEXT_DIGITS = rf'\G(?<before>(?:"{_STRING_BODY}"|[^"\d-]++)*+)-?\d++'
@@ -18,15 +27,35 @@ def json_value(text: Column) -> Column:
     return F.try_variant_get(wrapped, "$.value", "variant")
 
 
+def parse_flagging(text: Column, schema: T.StructType) -> Column:
+    """``from_json`` with one more field, ``_corrupt``, that is not null if anything went wrong."""
+    flagged = T.StructType([*schema.fields, T.StructField("_corrupt", T.StringType())])
+    return F.from_json(text, flagged, _STRICT_JSON)
+
+
 def is_json_object(text: Column) -> Column:
-    """Whether the text is a well-formed JSON object."""
-    return text.rlike(r"\A\s*+\{") & F.try_parse_json(text).isNotNull()
+    """Whether the text is a well-formed JSON object. Its values are skipped rather than built."""
+    return parse_flagging(text, T.StructType()).eqNullSafe(F.expr("struct(string(NULL) _corrupt)"))
+
+
+def json_shape(text: Column) -> Column:
+    """Text that is the same only for JSON objects with the same names and kinds; else null.
+
+    This is the variant's schema, which is quicker to get than a skeleton. It cannot tell a huge
+    integer from a fraction, so only the objects that may hold one get their skeleton instead.
+    """
+
+    def settled(shape: Column) -> Column:
+        exact = F.when(shape.rlike(_MAYBE_HUGE_INTEGER), json_skeleton(text)).otherwise(shape)
+        return F.when(shape.startswith("OBJECT"), exact)
+
+    return let(F.schema_of_variant(F.try_parse_json(text)), settled)
 
 
 def json_skeleton(text: Column) -> Column:
     """Well-formed JSON with every string value emptied and every run of digits made ``0``.
 
-    Names, nesting and kinds stay, so millions of payloads share a handful of skeletons.
+    Names, nesting and kinds stay, and no integer is too large for a variant any more.
     """
     without_strings = F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")
     return F.regexp_replace(without_strings, _NEXT_DIGITS, "${before}0")

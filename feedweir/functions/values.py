@@ -1,5 +1,7 @@
 """Numbers and money from loosely typed input."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +47,8 @@ def band_of_ten(value: Column) -> Column:
 def clamp(value: Column, low: float, high: float) -> Column:
     """``value`` held within ``low`` and ``high``; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly ``value`` computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.cluster import materialize_measuring
+from feedweir.cluster import materialize_measuring, write_aside
 from feedweir.operators.joins import Lookup
 
 
@@ -38,7 +38,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
     ordered = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    kept, measured = materialize_measuring(ordered.distinct(), count=F.count("*"))
+    kept, measured = materialize_measuring(ordered.distinct(), write_aside, count=F.count("*"))
     return kept, measured["count"]
 
 

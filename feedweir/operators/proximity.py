@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.cluster import materialize, materialize_measuring
+from feedweir.cluster import materialize, materialize_measuring, write_aside
 from feedweir.operators.joins import Lookup
 from feedweir.operators.records import union_sources
 
@@ -46,7 +46,7 @@ def neighbour_links(points: DataFrame, km: float) -> DataFrame:
 
     candidates = _nearby_cells(cells.rows)
     for level in range(1, _FINEST_LEVEL + 1):
-        judged, found = materialize_measuring(_judge(candidates), undecided=F.expr("count_if(NOT close)"))
+        judged, found = materialize_measuring(_judge(candidates), write_aside, undecided=F.expr("count_if(NOT close)"))
         links.append(judged.where("close").select("a", "b"))
         if not found["undecided"]:
             break
@@ -76,8 +76,7 @@ def _nearby_cells(cells: DataFrame) -> DataFrame:
         "struct(" + ", ".join(f"cell.{axis} + {by} AS {axis}" for axis, by in zip(_AXES, step)) + ")"
         for step in forward
     )
-    left = cells.toDF("a_cell", "a", "a_box").withColumn("cell", F.col("a_cell"))
-    left = left.withColumn("b_cell", F.expr(f"explode(array({others}))")).drop("cell")
+    left = cells.selectExpr("*", f"explode(array({others}))").toDF("a_cell", "a", "a_box", "b_cell")
     return left.join(cells.toDF("b_cell", "b", "b_box"), "b_cell")
 
 

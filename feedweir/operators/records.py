@@ -8,17 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweir.functions.ids import surrogate_id
-from feedweir.functions.json_text import is_json_object, json_value
+from feedweir.functions.json_text import is_json_object, json_value, parse_flagging
 from feedweir.plans.feeds import Feed
 
 UNREADABLE = "fault IN ('null_payload', 'malformed')"
 
-_JSON_OPTIONS = {
-    "columnNameOfCorruptRecord": "_corrupt",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
-
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
@@ -68,14 +62,13 @@ def parse_json(records: DataFrame, schema: T.StructType) -> DataFrame:
     No record is dropped, and only those that the first parse flags are parsed a second time.
     """
     text = F.col("msg_value")
-    flagged = T.StructType([*schema.fields, T.StructField("_corrupt", T.StringType())])
     fault = (
         F.when(text.isNull(), "null_payload")
         .when(F.expr("payload IS NOT NULL AND payload._corrupt IS NULL"), None)
         .when(is_json_object(text), "wrong_type")
         .otherwise("malformed")
     )
-    parsed = with_column_once(records, "payload", F.from_json(text, flagged, _JSON_OPTIONS))
+    parsed = with_column_once(records, "payload", parse_flagging(text, schema))
     # Spark keeps the fields it has read before a syntax error inside a nested object.
     return with_column_once(parsed, "fault", fault).withColumn(
         "payload", F.expr("IF(fault = 'malformed', NULL, payload)")

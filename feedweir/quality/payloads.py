@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.cluster import materialize_measuring
-from feedweir.functions.json_text import json_kind, json_skeleton
 from feedweir.functions.times import cast_date, cast_slashed_date
 from feedweir.functions.values import cast_measure
-from feedweir.operators.records import UNREADABLE, union_labelled, union_sources, with_column_once
+from feedweir.operators.drift import sent_fields
+from feedweir.operators.records import decode_records, union_labelled, with_column_once
 from feedweir.plans.feeds import MESSAGE_COLUMNS, MESSAGE_ID, SALES, TEXT, TYPED_FEEDS
 from feedweir.sources import landed
 from feedweir.sources.csv_files import infer_column_types
@@ -55,49 +54,11 @@ def recover_sales_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each field path and JSON kind that a feed's payloads have, and whether it is declared.
-
-    Objects are followed to any depth, arrays are not. Payloads are first reduced to their few
-    different skeletons, so only those are taken apart, one level of nesting at a time.
-    """
-    readable = {
-        feed.name: landed.messages(spark, data_dir, feed.only()).where(f"({UNREADABLE}) IS NOT TRUE")
-        for feed in TYPED_FEEDS
-    }
-    seen = ("messages", "first_seen", "last_seen")
-    objects = (
-        union_labelled("feed", readable)
-        .groupBy("feed", json_skeleton(F.col("msg_value")).alias("skeleton"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("msg_ts").alias("first_seen"),
-            F.max("msg_ts").alias("last_seen"),
-        )
-        .selectExpr("feed", *seen, "array() AS path", "try_parse_json(skeleton) AS value")
-    )
-    levels, deeper = [], True
-    while deeper:
-        members = objects.selectExpr("feed", *seen, "path", "explode(value :: map<string,variant>)")
-        members, found = materialize_measuring(
-            members.withColumns(
-                {"path": F.expr("concat(path, array(key))"), "json_kind": json_kind(F.col("value"))}
-            ),
-            objects=F.expr("count_if(json_kind = 'object')"),
-        )
-        levels.append(members.drop("key", "value"))
-        objects, deeper = members.where("json_kind = 'object'"), found["objects"]
-
+    """Each field path and JSON kind that a feed's payloads have, and whether it is declared."""
+    records = {feed.name: landed.records(spark, data_dir, feed) for feed in TYPED_FEEDS}
     declared = [".".join((feed.name, *path)) for feed in TYPED_FEEDS for path in feed.paths]
-    return (
-        union_sources(levels)
-        .groupBy("feed", F.array_join("path", ".").alias("field_path"), "json_kind")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-        .withColumn("declared", F.concat_ws(".", "feed", "field_path").isin(declared))
-    )
+    sent = sent_fields(decode_records(union_labelled("feed", records)))
+    return sent.withColumn("declared", F.concat_ws(".", "feed", "field_path").isin(declared))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

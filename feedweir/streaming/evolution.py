@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.cluster import side_by_side
 from feedweir.functions.json_text import json_kind
+from feedweir.functions.values import let
 from feedweir.operators.normalize import link_tables
 from feedweir.operators.ordered import top_per_group
 from feedweir.operators.records import typed_rows, union_sources, with_column_once
@@ -28,6 +29,9 @@ from feedweir.workspace import Workspace
 
 OTHER_FIELDS = "other_fields"
 
+# Hardly any value has this type, so reading an object with it costs little more than its names.
+_NAMES_ONLY = "array<array<binary>>"
+
 
 def start_evolving_ingest(
     feed: Feed, topic: Topic, store: ParquetStore, settings: StreamSettings, max_added: int = 64
@@ -79,25 +83,30 @@ def _rows_with_surplus(records: DataFrame, feed: Feed, tables: Sequence[Table])
 def _surplus(table: Table) -> Column:
     """The values in a table's payload group that its columns do not hold, as text by column name."""
     members = [path[-1] for path in table.feed.paths if path[:-1] == table.group]
-    fields = [field for field in table.feed.fields if field.group == table.group]
-    groups = [name for name in members if name not in table.feed.field_names]
-    typed = [field.name for field in fields if field.kind.sent_as.typeName() != "string"]
-    unread = F.expr(f"array({', '.join(f'IF(`{n}` IS NULL, {n!r}, NULL)' for n in typed)})")
-
-    def is_surplus(entry: Column) -> Column:
-        name, value = entry["key"], entry["value"]
-        return ~F.is_variant_null(value) & (
-            ~name.isin(members)
-            | F.array_contains(unread.cast("array<string>"), name)
-            | (name.isin(groups) & F.isnull(value.try_cast("map<string,variant>")))
+    typed = [f.name for f in table.feed.fields if f.kind.sent_as.typeName() != "string"]
+    lost = {name: F.isnull(name) for name in members if name in typed}
+    lost |= {
+        name: F.isnull(_members((*table.group, name), _NAMES_ONLY))
+        for name in members
+        if name not in table.feed.field_names
+    }
+    undeclared = F.array_except(F.map_keys(_members(table.group, _NAMES_ONLY)), F.lit(members))
+    unread = F.array(*[F.when(is_lost, name) for name, is_lost in lost.items()])
+    names = F.array_compact(F.concat(undeclared, unread))
+
+    def as_columns(values: Column) -> Column:
+        sent = F.filter(names, lambda name: values[name].isNotNull() & ~F.is_variant_null(values[name]))
+        entries = F.transform(
+            sent, lambda name: F.struct(_column_name(name, values[name]), values[name].cast("string"))
         )
+        return F.map_from_entries(entries)
+
+    return F.when(F.size(names) > 0, let(_members(table.group, "variant"), as_columns))
 
-    def as_column(entry: Column) -> Column:
-        return F.struct(_column_name(entry["key"], entry["value"]), entry["value"].cast("string"))
 
-    path = "$" + "".join(f".{name}" for name in table.group)
-    sent = F.map_entries(F.try_variant_get("_document", path, "map<string,variant>"))
-    return F.map_from_entries(F.transform(F.filter(sent, is_surplus), as_column))
+def _members(group: Sequence[str], value_type: str) -> Column:
+    path = "$" + "".join(f".{name}" for name in group)
+    return F.try_variant_get("_document", path, f"map<string, {value_type}>")
 
 
 def _column_name(field: Column, value: Column) -> Column:

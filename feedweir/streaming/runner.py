@@ -57,7 +57,10 @@ def run_stream(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        session = batch.sparkSession
+        stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # This is the stream's own session. Compressing a cache that lives for one batch is waste.
+        session.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         with cached(batch):
             count = batch.count()
             if count:
