@@ -99,7 +99,14 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("active_customers"), money_total("revenue").alias("revenue"))
         .withColumn("cohort_size", cohort_size)
         .withColumn("retention", ratio("active_customers", "cohort_size"))
-        .select("cohort_month", "months_since", "active_customers", "cohort_size", "retention", "revenue")
+        .select(
+            "cohort_month",
+            "months_since",
+            "active_customers",
+            "cohort_size",
+            "retention",
+            "revenue",
+        )
     )
 
 
@@ -109,7 +116,9 @@ def sales_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     Sales on a day without any weather message for that city are left out.
     """
     city_day = ("city", "country", "sale_date")
-    feed = WEATHER.only("name", "country", "localtime", "temperature", "precip").reading(precip=NUMBER)
+    feed = WEATHER.only(
+        "name", "country", "localtime", "temperature", "precip"
+    ).reading(precip=NUMBER)
     weather = (
         landed.messages(spark, data_dir, feed)
         .withColumns({"city": F.col("name"), "sale_date": F.to_date("localtime")})
@@ -149,5 +158,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     addressed = holdings.where("email <> ''")
     shared = addressed.groupBy("email").agg(F.min("node").alias("b"), F.count("*").alias("holders"))
     links = Lookup(shared.where("holders > 1"), "email").join(addressed, "inner")
-    groups = connected_components(holdings.select("node").distinct(), links.selectExpr("node AS a", "b"))
+    groups = connected_components(
+        holdings.select("node").distinct(), links.selectExpr("node AS a", "b")
+    )
     return groups.selectExpr("node AS customer_id", "smallest AS group_id", "size AS group_size")

@@ -25,7 +25,11 @@ def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     per_product = (
         views.sales(spark, data_dir, "product_id")
         .groupBy("product_id", F.trunc("sale_date", "month").alias("sale_month"))
-        .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
+        .agg(
+            F.count("*").alias("sales"),
+            F.sum("quantity").alias("units"),
+            F.sum("revenue").alias("revenue"),
+        )
     )
     grain = F.lit(["category", "month", None, "total"])[F.grouping_id().cast("int")]
     return (
@@ -65,15 +69,21 @@ def year_over_year_revenue(spark: SparkSession, data_dir: str, year: int = 2023)
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's revenue on every day of the sales period, with 7-day and year-to-date sums."""
-    sales = views.products(spark, data_dir, "category").join(views.sales(spark, data_dir, "product_id"))
+    """Each category's revenue on every day of the period, with 7-day and year-to-date sums."""
+    sales = views.products(spark, data_dir, "category").join(
+        views.sales(spark, data_dir, "product_id")
+    )
     days, period = materialize_measuring(
         sales.groupBy("category", "sale_date").agg(F.sum("revenue").alias("revenue")),
         first=F.min(F.unix_date("sale_date")),
         last=F.max(F.unix_date("sale_date")),
     )
-    calendar = days_between(*[F.date_from_unix_date(F.lit(period[end])) for end in ("first", "last")])
-    quiet_days = days.select("category").distinct().select("category", F.explode(calendar), F.lit(0))
+    calendar = days_between(
+        *[F.date_from_unix_date(F.lit(period[end])) for end in ("first", "last")]
+    )
+    quiet_days = days.select("category").distinct().select(
+        "category", F.explode(calendar), F.lit(0)
+    )
     in_time = Window.partitionBy("category").orderBy("sale_date")
     in_year = Window.partitionBy("category", F.year("sale_date")).orderBy("sale_date")
     return (
@@ -107,7 +117,8 @@ def top_products_per_category(spark: SparkSession, data_dir: str, count: int = 1
 def discount_against_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's discounts against the list price in force on the day of each sale.
 
-    That is the last price from 0 up published by the end of the day; without one a sale is unpriced.
+    That is the last price from 0 up published by the end of the day. A sale without one is
+    unpriced.
     """
     list_prices = (
         landed.messages(spark, data_dir, PRODUCTS.only("product_id", "price"))
@@ -142,7 +153,9 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: in
     contents = materialize(
         views.sales(spark, data_dir, "customer_id", "product_id")
         .dropna(subset=["customer_id", "product_id"])
-        .selectExpr("concat(unix_date(sale_date), ' ', customer_id) AS basket", "product_id AS item")
+        .selectExpr(
+            "concat(unix_date(sale_date), ' ', customer_id) AS basket", "product_id AS item"
+        )
         .distinct()
     )
     baskets = contents.select("basket").distinct().count()

@@ -27,7 +27,7 @@ def _merge_lane() -> Column:
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's sale messages, and estimates of its different buyers and those of the last 30 days."""
+    """Each day's sale messages, with estimates of its buyers and those of the last 30 days."""
     is_today = F.col("age") == 0
     return (
         landed.messages(spark, data_dir, SALES.only("customer_id", "sale_date"))
@@ -46,7 +46,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_pollutant_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of each pollutant's median, 95th and 99th percentile per country, over all messages."""
+    """Estimates of each pollutant's median, 95th and 99th percentile per country."""
     quantiles = F.percentile_approx("level", [0.5, 0.95, 0.99], _QUANTILE_ACCURACY)
     return (
         landed.messages(spark, data_dir, WEATHER.only("country", *POLLUTANTS))
@@ -109,4 +109,6 @@ def approx_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return lanes.selectExpr(f"inline(array({columns}))")
 
-    return union_labelled("table_name", {f.name: profile(f) for f in (CUSTOMERS, PRODUCTS, PRICED_SALES)})
+    return union_labelled(
+        "table_name", {f.name: profile(f) for f in (CUSTOMERS, PRODUCTS, PRICED_SALES)}
+    )

@@ -6,12 +6,21 @@ from pyspark.sql import functions as F
 from feedweir import views
 from feedweir.cluster import materialize
 from feedweir.functions.times import MINUTES_PER_DAY, time_of_day, wall_minutes
-from feedweir.functions.values import MONEY_TYPE, clamp, ratio
+from feedweir.functions.values import MONEY_TYPE, correlation, ratio
 from feedweir.operators.components import connected_components
 from feedweir.operators.joins import Lookup
 from feedweir.operators.proximity import neighbour_links
 from feedweir.operators.records import flatten_struct, typed_rows
-from feedweir.plans.feeds import ARCHIVE, MESSAGE_ORDER, MONEY, NUMBER, NUMERIC_TEXT, PLACE, POLLUTANTS, WEATHER
+from feedweir.plans.feeds import (
+    ARCHIVE,
+    MESSAGE_ORDER,
+    MONEY,
+    NUMBER,
+    NUMERIC_TEXT,
+    PLACE,
+    POLLUTANTS,
+    WEATHER,
+)
 from feedweir.sources import landed
 
 
@@ -38,7 +47,7 @@ def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how hard the wind blows from each of 16 sectors; sector 0 is centred on north."""
+    """How often and how hard the wind blows from each of 16 sectors; sector 0 is north."""
     place_total = F.sum("observations").over(Window.partitionBy(*PLACE))
     return (
         views.observations(spark, data_dir, "wind_speed", "wind_degree")
@@ -60,7 +69,7 @@ def condition_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     Descriptions compare in lower case and without outer spaces. Every observation is also counted
     under the empty description, which yields the country's total in the same pass.
     """
-    cleaned = "transform(coalesce(weather_descriptions, array()), d -> coalesce(lower(trim(d)), ''))"
+    cleaned = "coalesce(transform(weather_descriptions, d -> lower(trim(d))), array())"
     counts = materialize(
         views.observations(spark, data_dir, "weather_descriptions")
         .selectExpr(*PLACE, f"explode(array_union({cleaned}, array(''))) AS description")
@@ -109,19 +118,13 @@ def weather_pollution_correlation(spark: SparkSession, data_dir: str) -> DataFra
     than three of them or a constant side. Negative pollutants count as missing.
     """
     measures = ["temperature", "wind_speed", "humidity", "pressure"]
-    spread = F.stddev_pop("level") * F.stddev_pop("value")
-    coefficient = F.nanvl(F.try_divide(F.covar_pop("level", "value"), spread), F.lit(None))
-    is_defined = F.expr("count(*) >= 3 AND min(level) < max(level) AND min(value) < max(value)")
     return (
         views.observations(spark, data_dir, *POLLUTANTS, *measures)
         .unpivot(["country", *measures], list(POLLUTANTS), "pollutant", "level")
         .unpivot(["country", "pollutant", "level"], measures, "measure", "value")
         .where("level >= 0 AND value IS NOT NULL")
         .groupBy("country", "pollutant", "measure")
-        .agg(
-            F.count("*").alias("observations"),
-            F.when(is_defined, clamp(coefficient, -1.0, 1.0)).alias("correlation"),
-        )
+        .agg(F.count("*").alias("observations"), correlation("level", "value").alias("correlation"))
     )
 
 

@@ -43,7 +43,9 @@ def air_quality_rolling_day(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("minute")
 
 
-def hourly_temperature_grid(spark: SparkSession, data_dir: str, max_gap_hours: int = 6) -> DataFrame:
+def hourly_temperature_grid(
+    spark: SparkSession, data_dir: str, max_gap_hours: int = 6
+) -> DataFrame:
     """Each place's temperature on the full hour, observed or on the line between two observations.
 
     Pauses longer than ``max_gap_hours`` are not bridged.
@@ -60,7 +62,9 @@ def hourly_temperature_grid(spark: SparkSession, data_dir: str, max_gap_hours: i
         .withColumns(
             {
                 # After a pause an observation stands only for its own minute.
-                "since": F.expr(f"IF(minute - previous.minute <= {max_gap}, previous.minute, minute - 1)"),
+                "since": F.expr(
+                    f"IF(minute - previous.minute <= {max_gap}, previous.minute, minute - 1)"
+                ),
                 "earlier": F.coalesce("previous.temperature", "temperature"),
             }
         )

@@ -6,7 +6,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from feedweir.analytics import customers, revenue, sketches, weather, weather_series
-from feedweir.jobs import checked_loads, derived_tables, end_to_end, publish, purge, weather_tables
+from feedweir.jobs import (
+    checked_loads,
+    derived_tables,
+    end_to_end,
+    publish,
+    purge,
+    upkeep,
+    weather_tables,
+)
 from feedweir.models import customers as customer_models
 from feedweir.models import demand, recommend, stations
 from feedweir.models import weather as weather_models
@@ -23,7 +31,7 @@ from feedweir.streaming import (
 
 _MODULES = (
     *(ingest, checked, evolution, recovery, live_weather, live_retail, await_parents),
-    *(publish, end_to_end, weather_tables, checked_loads, purge, derived_tables),
+    *(publish, end_to_end, weather_tables, checked_loads, purge, derived_tables, upkeep),
     *(checks, payloads, delivery),
     *(revenue, customers, weather, weather_series, sketches),
     *(weather_models, stations, demand, customer_models, recommend),

@@ -22,6 +22,11 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def settings_below(spark: SparkSession, prefix: str) -> dict[str, str]:
     """The session's settings that start with ``prefix``, by the rest of their names."""
     settings = spark.conf.getAll.items()

@@ -16,9 +16,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def extent(self, path: str) -> tuple[int, int]:
+        """The number of files and of bytes at or below a path."""
+        summary = self._system.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is missing."""

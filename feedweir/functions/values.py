@@ -49,6 +49,16 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def correlation(x: str, y: str) -> Column:
+    """Pearson's coefficient of two columns without nulls, as an aggregate.
+
+    It is null for fewer than three rows or a constant column, where ``corr`` would fail.
+    """
+    coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    is_defined = (F.count("*") >= 3) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(is_defined & ~F.isnan(coefficient), clamp(coefficient, -1.0, 1.0))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly ``value`` computed once however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]

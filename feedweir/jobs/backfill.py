@@ -24,7 +24,9 @@ def backfill(records: DataFrame, feed: Feed, store: Store) -> None:
         delivered = split_tables(rows, tables)
         for table, columns in delivered.items():
             store.declare(table.name, columns.schema)
-        spans = rows.groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+        spans = rows.groupBy("msg_partition").agg(
+            F.min("msg_offset"), F.max("msg_offset")
+        ).collect()
         if not spans:
             return
         # One range per topic partition lets the store skip whatever lies outside the replay.

@@ -11,7 +11,9 @@ from feedweir.sources import landed
 from feedweir.workspace import Workspace
 
 
-def denormalize_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def denormalize_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write ``wide_sales``: every sale message with the attributes of its product and customer.
 
     A parent is the first message of its id; an unknown one gives nulls. No sale is lost or doubled.
@@ -27,7 +29,9 @@ def denormalize_sales(spark: SparkSession, data_dir: str, output_dir: str | None
     return Workspace(spark, output_dir).save("wide_sales", wide)
 
 
-def product_price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_price_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write ``price_history``: a numbered version for each change of a product's price or cost.
 
     A version is valid from its first message to the next version's; the last one stays open.
@@ -52,8 +56,10 @@ def product_price_history(spark: SparkSession, data_dir: str, output_dir: str |
     return Workspace(spark, output_dir).save("price_history", history)
 
 
-def location_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``places``: one row per name and country, with the last usable value of each attribute."""
+def location_dimension(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write ``places``: one row per name and country, with each attribute's last usable value."""
     usable = {
         "region": "region <> ''",
         "timezone_id": "timezone_id <> ''",

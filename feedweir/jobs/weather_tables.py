@@ -45,5 +45,5 @@ def weather_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_datas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bridge between each message's request, location and current rows, with a value of each."""
+    """The bridge between a message's request, location and current rows, with a value of each."""
     return _table_rows(spark, data_dir, tables.DATAS, "type", "name", "temperature")

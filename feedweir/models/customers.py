@@ -22,7 +22,9 @@ def predict_repeat_purchase(
     ``bought_again`` is what really happened.
     """
     visits = materialize(
-        views.sales(spark, data_dir, "customer_id").select("customer_id", "sale_date").dropna().distinct()
+        views.sales(spark, data_dir, "customer_id").select(
+            "customer_id", "sale_date"
+        ).dropna().distinct()
     )
     features = {
         "log_recency": F.log1p("recency_days"),
@@ -52,7 +54,9 @@ def predict_repeat_purchase(
     earlier = as_of(today - timedelta(days=horizon_days))
     probability = fit_logistic(earlier, list(features), F.col("bought_again"))
     return as_of(today).select(
-        "customer_id", "recency_days", "shopping_days", "bought_again", probability.alias("probability")
+        "customer_id", "recency_days", "shopping_days", "bought_again", probability.alias(
+            "probability"
+        )
     )
 
 
@@ -61,7 +65,9 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
     traits = ("recency_days", "shopping_days", "revenue")
     logs = {f"log_{name}": F.log1p(F.col(name).cast("double")) for name in traits}
     buyers = buying_habits(views.sales(spark, data_dir, "customer_id")).withColumns(logs)
-    moments = buyers.agg(*[F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in logs]).first()
+    moments = buyers.agg(
+        *[F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in logs]
+    ).first()
     scaled = {
         name: (F.col(name) - mean) / deviation
         for name, (mean, deviation) in moments.asDict().items()

@@ -16,7 +16,9 @@ _CATEGORY_PRIOR_UNITS = 20_000.0
 _OVERALL_PRIOR_UNITS = 200.0
 
 
-def forecast_category_demand(spark: SparkSession, data_dir: str, cutoff: str = "2023-12-04") -> DataFrame:
+def forecast_category_demand(
+    spark: SparkSession, data_dir: str, cutoff: str = "2023-12-04"
+) -> DataFrame:
     """Forecast each category's units for the 28 days from ``cutoff``, from the sales before it.
 
     ``baseline`` is the daily mean of the last 28 days. The forecast multiplies it by a weekday
@@ -24,14 +26,18 @@ def forecast_category_demand(spark: SparkSession, data_dir: str, cutoff: str = "
     Both factors are the category's own, drawn towards those of all categories where it has few
     sales. ``units`` is what was really sold.
     """
-    sales = views.products(spark, data_dir, "category").join(views.sales(spark, data_dir, "product_id"), "inner")
+    sales = views.products(spark, data_dir, "category").join(
+        views.sales(spark, data_dir, "product_id"), "inner"
+    )
     days = materialize(
         sales.where("category IS NOT NULL")
         .groupBy("category", F.datediff("sale_date", F.lit(cutoff)).alias("day"))
         .agg(F.sum("quantity").alias("units"))
     )
     weekdays = {f"weekday_{n}": f"pmod(day, 7) = {n}" for n in range(7)}
-    weeks = {f"week_{n}": f"floor((day + {_YEAR_DAYS}) / 7) = {n}" for n in range(HORIZON_DAYS // 7)}
+    weeks = {
+        f"week_{n}": f"floor((day + {_YEAR_DAYS}) / 7) = {n}" for n in range(HORIZON_DAYS // 7)
+    }
     periods = {
         "ever": "true",
         "recent": f"day >= {-HORIZON_DAYS}",
@@ -41,20 +47,33 @@ def forecast_category_demand(spark: SparkSession, data_dir: str, cutoff: str = "
     }
     # A category that was not on sale all through last year's period says nothing about the season.
     seasoned = F.min("day") <= -_YEAR_DAYS - HORIZON_DAYS
-    sums = {name: F.expr(f"sum(IF({condition}, double(units), 0))") for name, condition in periods.items()}
-    sums |= {name: F.when(seasoned, sums[name]).otherwise(0.0) for name in ("recent_last_year", *weeks)}
+    sums = {
+        name: F.expr(f"sum(IF({condition}, double(units), 0))")
+        for name, condition in periods.items()
+    }
+    sums |= {
+        name: F.when(seasoned, sums[name]).otherwise(0.0) for name in ("recent_last_year", *weeks)
+    }
     categories, overall = materialize_measuring(
-        days.where("day < 0").groupBy("category").agg(*[units.alias(name) for name, units in sums.items()]),
+        days.where("day < 0").groupBy("category").agg(
+            *[units.alias(name) for name, units in sums.items()]
+        ),
         **{name: F.coalesce(F.sum(name), F.lit(0.0)) for name in periods},
     )
 
     def factor(part: str, whole: str, parts: int) -> Column:
-        common = (parts * overall[part] + _OVERALL_PRIOR_UNITS) / (overall[whole] + _OVERALL_PRIOR_UNITS)
-        return (parts * F.col(part) + common * _CATEGORY_PRIOR_UNITS) / (F.col(whole) + _CATEGORY_PRIOR_UNITS)
+        common = (parts * overall[part] + _OVERALL_PRIOR_UNITS) / (
+            overall[whole] + _OVERALL_PRIOR_UNITS
+        )
+        return (parts * F.col(part) + common * _CATEGORY_PRIOR_UNITS) / (
+            F.col(whole) + _CATEGORY_PRIOR_UNITS
+        )
 
     day = F.col("day")
     weekday = F.array(*[factor(name, "ever", len(weekdays)) for name in weekdays])[day % 7]
-    season = F.array(*[factor(name, "recent_last_year", len(weeks)) for name in weeks])[(day / 7).cast("int")]
+    season = F.array(
+        *[factor(name, "recent_last_year", len(weeks)) for name in weeks]
+    )[(day / 7).cast("int")]
     baseline = F.col("recent") / HORIZON_DAYS
     return (
         categories.withColumn("day", F.expr(f"explode(sequence(0, {HORIZON_DAYS - 1}))"))

@@ -37,7 +37,9 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: Column) ->
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
 
 
-def _examples(training: DataFrame, features: Sequence[str], label: Column) -> tuple[DataFrame, float | None]:
+def _examples(
+    training: DataFrame, features: Sequence[str], label: Column
+) -> tuple[DataFrame, float | None]:
     """The stored examples, and their label if they do not have two different ones."""
     rows, labels = materialize_measuring(
         training.select(*features, label.cast("double").alias("label")),

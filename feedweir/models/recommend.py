@@ -17,8 +17,10 @@ _MIN_SHARE = 0.01
 _ROWS_PER_LANE = 1024
 
 
-def recommend_products(spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01", count: int = 10) -> DataFrame:
-    """Rank for each customer ``count`` products they have not bought, from the sales before ``cutoff``."""
+def recommend_products(
+    spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01", count: int = 10
+) -> DataFrame:
+    """Rank ``count`` new products for each customer, from the sales before ``cutoff``."""
     sales = views.sales(spark, data_dir, "customer_id", "product_id")
     return recommend(sales.where(F.col("sale_date") < F.lit(cutoff)), count)
 
@@ -38,7 +40,9 @@ def recommend(sales: DataFrame, count: int) -> DataFrame:
         count=F.count("*"),
     )
     customers = Lookup(
-        purchases.groupBy("customer_id").agg(F.count("*").alias("owned"), F.sum("times").alias("all_times")),
+        purchases.groupBy("customer_id").agg(
+            F.count("*").alias("owned"), F.sum("times").alias("all_times")
+        ),
         "customer_id",
     )
     products = Lookup(_by_popularity(purchases, measured["count"]), "product_id")
@@ -47,15 +51,22 @@ def recommend(sales: DataFrame, count: int) -> DataFrame:
     by_rule = _rules(purchases, products).join(purchases, "inner").selectExpr(
         "customer_id", "suggested AS product_id", "popularity", "gain * times / all_times AS gain"
     )
-    by_popularity = Lookup(products.rows, "place").join(_places_needed(customers.rows, count), "inner")
+    by_popularity = Lookup(products.rows, "place").join(
+        _places_needed(customers.rows, count), "inner"
+    )
     owned = purchases.selectExpr("customer_id", "product_id", "true AS is_owned")
     scored = (
         union_sources([by_rule, by_popularity.drop("place"), owned])
         .groupBy("customer_id", "product_id")
-        .agg(F.expr("max(popularity) + coalesce(sum(gain), 0) AS score"), F.max("is_owned").alias("is_owned"))
+        .agg(
+            F.expr("max(popularity) + coalesce(sum(gain), 0) AS score"),
+            F.max("is_owned").alias("is_owned"),
+        )
         .where("is_owned IS NULL")
     )
-    best = top_per_group(scored, ["customer_id"], [F.round("score", 12).desc(), "product_id"], count)
+    best = top_per_group(
+        scored, ["customer_id"], [F.round("score", 12).desc(), "product_id"], count
+    )
     return best.select("customer_id", "rank_no", "product_id")
 
 
@@ -63,7 +74,9 @@ def _by_popularity(purchases: DataFrame, total: int) -> DataFrame:
     """Each product's share of all purchases, and its ``place`` by that share, from 1."""
     buyers = purchases.groupBy("product_id").count()
     ranked = running_totals(buyers, [F.desc("count"), "product_id"], {"place": F.lit(1)})
-    return ranked.select("product_id", "place", (F.col("count") / max(total, 1)).alias("popularity"))
+    return ranked.select(
+        "product_id", "place", (F.col("count") / max(total, 1)).alias("popularity")
+    )
 
 
 def _rules(purchases: DataFrame, products: Lookup) -> Lookup:
@@ -77,7 +90,10 @@ def _rules(purchases: DataFrame, products: Lookup) -> Lookup:
         .rowsBetween(1, _CONTEXT_STEPS)
     )
     contexts = materialize(
-        purchases.select(F.col("product_id").alias("a"), F.collect_list("product_id").over(following).alias("next"))
+        purchases.select(
+            F.col("product_id").alias("a"),
+            F.collect_list("product_id").over(following).alias("next"),
+        )
         .selectExpr("a", "explode(next) AS b")
         .selectExpr("stack(2, a, b, b, a) AS (product_id, suggested)")
         .groupBy("product_id", "suggested")
@@ -90,14 +106,19 @@ def _rules(purchases: DataFrame, products: Lookup) -> Lookup:
         .where(F.col("share") >= _MIN_SHARE)
     )
     rules = products.renamed(product_id="suggested").join(shares).where("share > popularity")
-    return Lookup(rules.selectExpr("product_id", "suggested", "popularity", "share - popularity AS gain"), "product_id")
+    return Lookup(
+        rules.selectExpr("product_id", "suggested", "popularity", "share - popularity AS gain"),
+        "product_id",
+    )
 
 
 def _places_needed(customers: DataFrame, count: int) -> DataFrame:
     """Each customer with the places of the popularity ranking that hold enough unowned products."""
     last = f"least(start + {_ROWS_PER_LANE - 1}, owned + {count})"
     return (
-        customers.withColumn("start", F.expr(f"explode(sequence(1L, owned + {count}, {_ROWS_PER_LANE}))"))
+        customers.withColumn(
+            "start", F.expr(f"explode(sequence(1L, owned + {count}, {_ROWS_PER_LANE}))")
+        )
         .repartition("customer_id", "start")
         .selectExpr("customer_id", f"explode(sequence(start, {last})) AS place")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedweir import views
 from feedweir.cluster import materialize
 from feedweir.functions.times import wall_minutes
+from feedweir.functions.values import correlation
 from feedweir.operators.joins import Lookup
 from feedweir.plans.feeds import NUMERIC_TEXT, PLACE
 
@@ -15,7 +16,7 @@ MEASURES = ("temperature", "humidity", "pressure")
 
 # Chi-squared with three degrees of freedom exceeds this once in ten thousand times.
 _UNUSUAL_DISTANCE = 21.1
-# Added to every variance, for the noise of whole-number readings. It keeps all divisors positive.
+# The least variance that a measure is taken to have, since readings are whole numbers.
 _NOISE = 0.25
 _SLOT_MINUTES = 180
 _REGION_DEGREES = 10
@@ -33,7 +34,9 @@ class Limits:
     offset_degrees: float = 15.0
 
 
-def detect_faulty_stations(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
+def detect_faulty_stations(
+    spark: SparkSession, data_dir: str, limits: Limits = Limits()
+) -> DataFrame:
     """Score every place for signs of a broken station, and list the ``reasons`` to distrust it.
 
     - erratic: too many readings are unusual for the place's own joint distribution of
@@ -74,7 +77,9 @@ def detect_faulty_stations(spark: SparkSession, data_dir: str, limits: Limits =
         "offset": compared & (F.abs("offset_degrees") > limits.offset_degrees),
     }
     judged = F.col("observations") >= limits.observations
-    reasons = F.array_compact(F.array(*[F.when(judged & sign, name) for name, sign in signs.items()]))
+    reasons = F.array_compact(
+        F.array(*[F.when(judged & sign, name) for name, sign in signs.items()])
+    )
     return places.withColumn("reasons", reasons).withColumn("faulty", F.size("reasons") > 0)
 
 
@@ -84,7 +89,10 @@ def _robust_profiles(readings: DataFrame) -> Lookup:
     Frequent spikes would otherwise widen the profile until they looked normal.
     """
     quartiles = readings.groupBy(*PLACE).agg(
-        *[F.percentile_approx(F.col(m).cast("double"), [0.25, 0.75], 200).alias(f"{m}_q") for m in MEASURES]
+        *[
+            F.percentile_approx(F.col(m).cast("double"), [0.25, 0.75], 200).alias(f"{m}_q")
+            for m in MEASURES
+        ]
     )
     within_fences = " AND ".join(
         f"abs({m} - ({m}_q[0] + {m}_q[1]) / 2) <= 2.5 * ({m}_q[1] - {m}_q[0] + 1)" for m in MEASURES
@@ -101,7 +109,7 @@ def _robust_profiles(readings: DataFrame) -> Lookup:
             F.mode(region, deterministic=True).alias("region"),
             *[F.avg(m).alias(f"mean_{m}") for m in MEASURES],
             *[
-                (F.covar_pop(a, b) + (_NOISE if a == b else 0.0)).alias(f"{a}_{b}")
+                F.covar_pop(a, b).alias(f"{a}_{b}")
                 for position, a in enumerate(MEASURES)
                 for b in MEASURES[position:]
             ],
@@ -115,6 +123,7 @@ def _squared_distance() -> Column:
     residual = {m: F.col(m) - F.col(f"mean_{m}") for m in MEASURES}
     spread = {(a, b): F.col(f"{a}_{b}") for i, a in enumerate(MEASURES) for b in MEASURES[i:]}
     for position, known in enumerate(MEASURES):
+        spread[known, known] = F.greatest(spread[known, known], F.lit(_NOISE))
         for a in MEASURES[position + 1 :]:
             slope = spread[known, a] / spread[known, known]
             residual[a] -= slope * residual[known]
@@ -124,7 +133,8 @@ def _squared_distance() -> Column:
 
 
 def _own_behaviour(scored: DataFrame) -> DataFrame:
-    still = "min(temperature) = max(temperature) OR min(humidity) = max(humidity) AND max(humidity) < 100"
+    # Humidity can rightly stay at 100 all day.
+    still = "min(temperature) = max(temperature) OR min(humidity) = least(max(humidity), 99)"
     return (
         scored.groupBy(*PLACE, F.to_date("localtime"))
         .agg(
@@ -143,7 +153,9 @@ def _own_behaviour(scored: DataFrame) -> DataFrame:
 
 def _regional_offset(profiles: DataFrame) -> DataFrame:
     regions = profiles.groupBy("region").agg(
-        (F.count("*") - 1).alias("neighbours"), F.percentile_approx("mean_temperature", 0.5).alias("usual")
+        (F.count("*") - 1).alias("neighbours"), F.percentile_approx("mean_temperature", 0.5).alias(
+            "usual"
+        )
     )
     return Lookup(regions.where("neighbours > 0"), "region").join(profiles, "inner").selectExpr(
         *PLACE, "neighbours", "mean_temperature - usual AS offset_degrees"
@@ -157,12 +169,13 @@ def _neighbour_agreement(scored: DataFrame) -> DataFrame:
         .groupBy(*PLACE, "region", F.floor(wall_minutes("localtime") / _SLOT_MINUTES).alias("slot"))
         .agg(F.avg("anomaly").alias("own"))
     )
-    totals = slots.groupBy("region", "slot").agg(F.sum("own").alias("total"), F.count("*").alias("places"))
-    agreement = "try_divide(covar_pop(own, others), stddev_pop(own) * stddev_pop(others)) AS agreement"
+    totals = slots.groupBy("region", "slot").agg(
+        F.sum("own").alias("total"), F.count("*").alias("places")
+    )
     return (
         Lookup(totals.where("places > 1"), "region", "slot")
         .join(slots, "inner")
         .withColumn("others", F.expr("(total - own) / (places - 1)"))
         .groupBy(*PLACE)
-        .agg(F.expr(agreement))
+        .agg(correlation("own", "others").alias("agreement"))
     )

@@ -35,8 +35,16 @@ def forecast_temperature(
     readings = views.observations(spark, data_dir, "temperature").dropna()
     readings = materialize(with_trailing_day(readings, level=F.percentile("temperature", 0.5)))
     cases = as_of_join(
-        readings.selectExpr(*views.OBSERVATION, "temperature", "minute", f"minute - {hours_ahead * 60} AS known_at"),
-        readings.selectExpr(*PLACE, "minute AS known_at", "minute AS baseline_minute", "temperature AS baseline", "level"),
+        readings.selectExpr(
+            *views.OBSERVATION, "temperature", "minute", f"minute - {hours_ahead * 60} AS known_at"
+        ),
+        readings.selectExpr(
+            *PLACE,
+            "minute AS known_at",
+            "minute AS baseline_minute",
+            "temperature AS baseline",
+            "level",
+        ),
         PLACE,
         "known_at",
         BLOCK_MINUTES,
@@ -91,7 +99,9 @@ def impute_pm25(spark: SparkSession, data_dir: str, cutoff: str = "2023-03-23")
         **{name: F.percentile_approx(F.when(is_training, F.col(name)), 0.5) for name in inputs},
     )
     rows = rows.fillna({name: median or 0 for name, median in medians.items()})
-    share = fit_linear(rows.where(is_training), list(inputs), logarithm("pm2_5") - F.col("log_pm10"))
+    share = fit_linear(
+        rows.where(is_training), list(inputs), logarithm("pm2_5") - F.col("log_pm10")
+    )
     return rows.where(~is_training).select(
         *views.OBSERVATION,
         F.expr("IF(pm2_5 IS NULL, 'missing', 'holdout') AS row_use"),

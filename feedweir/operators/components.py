@@ -29,7 +29,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     for leaders in reversed(passes):
         merged = roots.renamed(leader="root").renamed(node="leader").join(leaders.rows)
         roots = Lookup(merged.select("node", F.coalesce("root", "leader").alias("leader")), "node")
-    summary = roots.rows.groupBy("leader").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+    summary = roots.rows.groupBy("leader").agg(
+        F.min("node").alias("smallest"), F.count("*").alias("size")
+    )
     members = Lookup(summary, "leader").join(roots.rows).drop("leader")
     return nodes.join(members, "node", "left").withColumns(
         {"smallest": F.coalesce("smallest", "node"), "size": F.coalesce("size", F.lit(1))}
@@ -43,6 +45,11 @@ def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> Lookup:
-    tickets = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in "ab"]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*tickets).alias("ticket"))
+    tickets = [
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
+        for end in "ab"
+    ]
+    offers = links.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(*tickets).alias("ticket")
+    )
     return Lookup(offers.groupBy("node").agg(F.min("ticket")["node"].alias("leader")), "node")

@@ -107,7 +107,7 @@ def _unique_values(rows: DataFrame, table: Table, *kept: str) -> DataFrame:
 
 
 def check_unique(fitted: DataFrame, table: Table) -> DataFrame:
-    """Each repeated ``value`` of a unique column, its ``copies`` and their different ``variants``."""
+    """Each repeated ``value`` of a unique column, its ``copies`` and their ``variants``."""
     return (
         _unique_values(fitted.withColumn("row", F.struct(*table.column_names)), table, "row")
         .groupBy("column_name", "value", "row")
@@ -150,7 +150,7 @@ def _is_orphan(parent: Table) -> str:
 
 
 def check_foreign_keys(rows: DataFrame, parents: Mapping[Table, Lookup]) -> DataFrame:
-    """Each row once per non-null key of a parent that is missing: ``column_name``, ``missing_id``."""
+    """Each row once per ``column_name`` that holds the ``missing_id`` of a parent. Nulls pass."""
     orphans = _findings(
         (_is_orphan(p), f"'{p.key}' AS column_name, {p.key} AS missing_id") for p in parents
     )
@@ -162,7 +162,9 @@ def dangling_links(read: Callable[[str], DataFrame], tables: Iterable[Table]) ->
 
     def ends(holder: Table, parent: Table) -> DataFrame:
         return read(holder.name).selectExpr(
-            f"'{parent.name}' AS parent", f"{parent.key} AS missing_id", f"{holder == parent} AS found"
+            f"'{parent.name}' AS parent",
+            f"{parent.key} AS missing_id",
+            f"{holder == parent} AS found",
         )
 
     links = [(table, parent) for table in tables for parent in table.parents]
@@ -193,12 +195,18 @@ def admit_fitting(fitted: DataFrame) -> DataFrame:
     return fitted.withColumn("verdict", verdict).drop("misfits", "fault")
 
 
-def admit(fitted: DataFrame, table: Table, parents: Mapping[Table, Lookup]) -> DataFrame:
+def admit(
+    fitted: DataFrame,
+    table: Table,
+    parents: Mapping[Table, Lookup],
+    taken: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """Add a ``verdict``: the first of the table's constraints that a message breaks, or accepted.
 
     The order is unreadable, not_null, misfit, check, a missing parent (such as no_product),
     duplicate_key and a repeated unique value (such as duplicate_email). A message that has
-    already failed claims no key, so a later good one can still have it.
+    already failed claims no key, so a later good one can still have it. ``taken`` gives, per
+    unique column, the rows of earlier loads that hold a value of it.
     """
     verdict = _first_verdict(
         [
@@ -215,10 +223,14 @@ def admit(fitted: DataFrame, table: Table, parents: Mapping[Table, Lookup]) -> D
     for name in table.unique_columns:
         repeat = "duplicate_key" if name == table.key else f"duplicate_{name}"
         claimed = F.expr(f"IF(verdict = '{ACCEPTED}', `{name}`, NULL)")
-        judged = flag_repeats(judged, claimed, "_repeat").withColumn(
-            "verdict", F.expr(f"IF(_repeat, '{repeat}', verdict)")
-        )
-    return judged.drop("_repeat")
+        judged = flag_repeats(judged, claimed, "_repeat")
+        if taken:
+            held = taken[name].select(name).join(fitted.select(name).distinct(), name, "left_semi")
+            judged = key_set(held, name, "_held").join(judged)
+            judged = judged.withColumn("_repeat", F.expr("_repeat OR _held") & claimed.isNotNull())
+        judged = judged.withColumn("verdict", F.expr(f"IF(_repeat, '{repeat}', verdict)"))
+        judged = judged.drop("_repeat", "_held")
+    return judged
 
 
 def quarantine(judged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ _SEEN = ("messages", "first_seen", "last_seen")
 
 
 def sent_fields(records: DataFrame) -> DataFrame:
-    """Per ``feed``, ``field_path`` and ``json_kind``: in how many messages, from when and until when.
+    """Per ``feed``, ``field_path`` and ``json_kind``: the messages that have it, and when.
 
     Objects are followed to any depth, arrays are not. Messages are first grouped by their shape,
     so only one example of each shape is taken apart, one level of nesting at a time.
@@ -28,9 +28,14 @@ def sent_fields(records: DataFrame) -> DataFrame:
         members = objects.selectExpr(
             "feed", "shape", *_SEEN, "field_path", "explode(value :: map<string, variant>)"
         ).withColumns(
-            {"field_path": F.concat_ws(".", "field_path", "key"), "json_kind": json_kind(F.col("value"))}
+            {
+                "field_path": F.concat_ws(".", "field_path", "key"),
+                "json_kind": json_kind(F.col("value")),
+            }
+        )
+        members, found = materialize_measuring(
+            members, objects=F.expr("count_if(json_kind = 'object')")
         )
-        members, found = materialize_measuring(members, objects=F.expr("count_if(json_kind = 'object')"))
         levels.append(members.drop("key", "value"))
         objects, deeper = members.where("json_kind = 'object'"), found["objects"]
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedweir.cluster import materialize, materialize_measuring
+from feedweir.cluster import materialize, materialize_measuring, shuffle_partitions
 
 BROADCAST_SETTING = "spark.feedweir.broadcastBytes"
 
@@ -85,7 +85,7 @@ def _hot_keys(facts: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     Shares add up to one, so there are at most four such keys per shuffle partition. They are
     estimated from a sample, which decides only where rows are joined, not whether.
     """
-    slots = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = 4 * shuffle_partitions(facts.sparkSession)
     probed = min(max(count, 1), slots * _PROBE_ROWS_PER_SLOT)
     salts = F.ceil(F.count("*") / max(probed / slots, 1.0)).cast("int")
     probe = facts.sample(probed / max(count, 1), seed=0)

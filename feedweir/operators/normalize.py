@@ -15,7 +15,9 @@ def link_tables(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
     The ids are there before the message is split, so linking the tables needs no join.
     """
     linked = {t.generated_id: t.name for table in tables for t in (table, *table.parents)}
-    return rows.withColumns({column: surrogate_id(name) for column, name in linked.items() if column})
+    return rows.withColumns(
+        {column: surrogate_id(name) for column, name in linked.items() if column}
+    )
 
 
 def message_rows(records: DataFrame, tables: Sequence[Table]) -> DataFrame:

@@ -1,15 +1,17 @@
 """Operators on ordered rows that never sort a whole group, however large, in one task."""
 
 from collections.abc import Mapping, Sequence
+from decimal import localcontext
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedweir.cluster import materialize
+from feedweir.cluster import materialize, shuffle_partitions
 from feedweir.operators.records import flatten_struct, union_sources
 from feedweir.plans.feeds import MESSAGE_ORDER
 
-_HEATS = 1 << 18
+_HEATS_PER_TASK = 16
 
 
 def first_per_key(
@@ -42,15 +44,17 @@ def flag_repeats(
 ) -> DataFrame:
     """Add ``flag``: whether an earlier row has the same non-null ``value``. All rows are kept.
 
-    The rows of a value compete in many small heats, and only the winners meet in a final, so
-    no window grows with the number of copies. ``order`` has to tell all rows apart.
+    The rows of a value compete in heats that are spread over all tasks, and only the winners
+    meet in a final. ``order`` has to tell all rows apart.
     """
 
     def beaten(heat: Column) -> Column:
         place = F.row_number().over(Window.partitionBy("_value", heat).orderBy(*order))
         return F.col("_value").isNotNull() & (place > 1)
 
-    heat = F.pmod(F.xxhash64(*order), F.lit(_HEATS))
+    heat = F.pmod(
+        F.xxhash64(*order), F.lit(_HEATS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    )
     final = F.when(F.col(flag) | F.col("_value").isNull(), heat).otherwise(-1)
     return (
         rows.withColumn("_value", value)
@@ -73,17 +77,22 @@ def running_totals(
 ) -> DataFrame:
     """Add the sum of each amount in ``totals`` over all rows up to and including each row.
 
-    Every slice is summed on its own and then raised by the total of the slices before it, which
-    is a table of one row per shuffle partition. ``order`` has to tell all rows apart.
+    Every slice is summed on its own and then raised by the totals of the slices before it, of
+    which there is one per shuffle partition. ``order`` has to tell all rows apart.
     """
     rows = _sliced(rows.withColumns(dict(totals)), order)
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("_slice").agg(*[F.sum(name).alias(name) for name in totals])
+    by_slice = {row["_slice"]: row for row in sums.collect()}
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    carried = rows.groupBy("_slice").agg(
-        F.struct(*[F.sum(F.sum(name)).over(earlier).alias(name) for name in totals]).alias("_carry")
-    )
-    summed = {n: F.sum(n).over(so_far) + F.coalesce(f"_carry.{n}", F.lit(0)) for n in totals}
-    return rows.join(F.broadcast(carried), "_slice").withColumns(summed).drop("_slice", "_carry")
+
+    def running(name: str) -> Column:
+        own = (by_slice[n][name] if n in by_slice else 0 for n in range(max(by_slice, default=0)))
+        with localcontext() as exact:
+            exact.prec = 38
+            carried = F.split(F.lit(",".join(map(str, accumulate(own, initial=0)))), ",")
+        return F.sum(name).over(so_far) + carried[F.col("_slice")].cast(sums.schema[name].dataType)
+
+    return rows.withColumns({name: running(name) for name in totals}).drop("_slice")
 
 
 def collapse_runs(

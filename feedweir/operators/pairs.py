@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.cluster import materialize
+from feedweir.cluster import materialize, shuffle_partitions
 from feedweir.operators.joins import Lookup
 from feedweir.operators.records import union_sources
 
@@ -57,7 +57,9 @@ def _count_in_small(contents: DataFrame) -> DataFrame:
     )
 
 
-def _add_large(counts: DataFrame, contents: DataFrame, min_baskets: int, max_listed: int) -> DataFrame:
+def _add_large(
+    counts: DataFrame, contents: DataFrame, min_baskets: int, max_listed: int
+) -> DataFrame:
     """Add the large baskets to the ``counts`` of all pairs that may reach ``min_baskets``.
 
     An item in so many of them that it has more combinations than partners is ``common``, and is
@@ -76,7 +78,9 @@ def _add_large(counts: DataFrame, contents: DataFrame, min_baskets: int, max_lis
     )
     lists = contents.where("NOT common").groupBy("item").agg(F.collect_list("group").alias("list"))
     listed = Lookup(lists, "item")
-    candidates = _sharing_a_combination(listed.rows, min_baskets).union(counts.select("a", "b")).distinct()
+    candidates = _sharing_a_combination(
+        listed.rows, min_baskets
+    ).union(counts.select("a", "b")).distinct()
     for end in ("a", "b"):
         candidates = listed.renamed(item=end, list=f"{end}_list").join(candidates, "inner")
     among_listed = candidates.selectExpr("a", "b", "size(array_intersect(a_list, b_list)) AS both")
@@ -89,7 +93,9 @@ def _sharing_a_combination(lists: DataFrame, length: int) -> DataFrame:
     signed = lists.selectExpr("item", "sort_array(list) AS rest", "0L AS group")
     for _ in range(length):
         signed = signed.selectExpr("*", "posexplode(rest) AS (position, entry)").selectExpr(
-            "item", "slice(rest, position + 2, size(rest)) AS rest", "xxhash64(group, entry) AS group"
+            "item",
+            "slice(rest, position + 2, size(rest)) AS rest",
+            "xxhash64(group, entry) AS group",
         )
     signed = signed.drop("rest")
     shared = signed.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
@@ -101,7 +107,9 @@ def _partners(few: DataFrame, members: DataFrame) -> DataFrame:
     """Each member once per item of ``few`` in its group, as ``partner``; one task takes a tile."""
     tiles = f"ceil(size / {_TILE})"
     tiled = members.withColumn("tile", F.expr(f"pmod(xxhash64(item), {tiles})"))
-    copied = few.selectExpr("group", "item AS partner", f"explode(sequence(0, {tiles} - 1)) AS tile")
+    copied = few.selectExpr(
+        "group", "item AS partner", f"explode(sequence(0, {tiles} - 1)) AS tile"
+    )
     # The output is far larger than the input, which is all that adaptive execution would size for.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(members.sparkSession)
     return tiled.repartition(tasks, "group", "tile").join(copied.hint("merge"), ["group", "tile"])

@@ -46,7 +46,9 @@ def neighbour_links(points: DataFrame, km: float) -> DataFrame:
 
     candidates = _nearby_cells(cells.rows)
     for level in range(1, _FINEST_LEVEL + 1):
-        judged, found = materialize_measuring(_judge(candidates), write_aside, undecided=F.expr("count_if(NOT close)"))
+        judged, found = materialize_measuring(
+            _judge(candidates), write_aside, undecided=F.expr("count_if(NOT close)")
+        )
         links.append(judged.where("close").select("a", "b"))
         if not found["undecided"]:
             break
@@ -73,7 +75,9 @@ def _boxes(located: DataFrame, level: int) -> DataFrame:
 def _nearby_cells(cells: DataFrame) -> DataFrame:
     forward = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
     others = ", ".join(
-        "struct(" + ", ".join(f"cell.{axis} + {by} AS {axis}" for axis, by in zip(_AXES, step)) + ")"
+        "struct(" + ", ".join(
+            f"cell.{axis} + {by} AS {axis}" for axis, by in zip(_AXES, step)
+        ) + ")"
         for step in forward
     )
     left = cells.selectExpr("*", f"explode(array({others}))").toDF("a_cell", "a", "a_box", "b_cell")
@@ -89,7 +93,9 @@ def _judge(candidates: DataFrame) -> DataFrame:
 
     gap = "greatest(a_box.low.{0} - b_box.high.{0}, b_box.low.{0} - a_box.high.{0}, 0)"
     close = within_reach("a_box.sample.{0} - b_box.sample.{0}")
-    return candidates.where(within_reach(gap)).selectExpr("a", "b", "a_cell", "b_cell", f"{close} AS close")
+    return candidates.where(within_reach(gap)).selectExpr(
+        "a", "b", "a_cell", "b_cell", f"{close} AS close"
+    )
 
 
 def _halves(pairs: DataFrame, finer: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Between key/value records and typed rows. Nothing here shuffles, and all of it works on streams."""
+"""Between key/value records and typed rows. All of it works on streams, without a shuffle."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -11,6 +11,7 @@ from feedweir.functions.ids import surrogate_id
 from feedweir.functions.json_text import is_json_object, json_value, parse_flagging
 from feedweir.plans.feeds import Feed
 
+REJECTION_REASONS = ("bad_status", "unparsable", "missing_key")
 UNREADABLE = "fault IN ('null_payload', 'malformed')"
 
 
@@ -30,7 +31,9 @@ def union_sources(frames: Iterable[DataFrame]) -> DataFrame:
 
 def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of all frames, each led by its frame's label in ``column``."""
-    return union_sources(rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items())
+    return union_sources(
+        rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items()
+    )
 
 
 def flatten_struct(rows: DataFrame, column: str) -> DataFrame:
@@ -45,8 +48,9 @@ def project_fields(rows: DataFrame, column: str, paths: Iterable[Sequence[str]])
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Key and payload as UTF-8 text. Null stays null and empty stays empty."""
-    return records.withColumns({c: F.expr(f"string({c})") for c in ("msg_key", "msg_value")})
+    """Key and payload as text. Null stays null, and bytes that are not UTF-8 become U+FFFD."""
+    text = {name: F.expr(f"make_valid_utf8(string({name}))") for name in ("msg_key", "msg_value")}
+    return records.withColumns(text)
 
 
 def default_key(records: DataFrame) -> DataFrame:
@@ -79,7 +83,9 @@ def typed_rows(records: DataFrame, feed: Feed) -> DataFrame:
     """The decoded records with their ``fault`` and one typed column per field of the feed."""
     parsed = parse_json(decode_records(records), feed.schema)
     sent = project_fields(parsed, "payload", [field.path for field in feed.fields])
-    return sent.withColumns({f.name: f.kind.read(F.col(f.name)) for f in feed.fields if f.kind.read})
+    return sent.withColumns(
+        {f.name: f.kind.read(F.col(f.name)) for f in feed.fields if f.kind.read}
+    )
 
 
 def encode_records(

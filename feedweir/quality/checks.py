@@ -12,7 +12,7 @@ from feedweir.cluster import side_by_side
 from feedweir.operators import constraints
 from feedweir.operators.joins import Lookup
 from feedweir.operators.records import union_labelled
-from feedweir.plans.feeds import MESSAGE_ID, RETAIL_FILES, TYPED_FEEDS
+from feedweir.plans.feeds import MESSAGE_ID, TYPED_FEEDS, FileFeed
 from feedweir.plans.tables import RETAIL_TABLES, SALES, ColumnSpec, Table, tables_of
 from feedweir.sources import landed
 
@@ -62,20 +62,22 @@ def check_column_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys and emails. One variant means harmless copies, more mean conflicting rows."""
-    found = {t.name: constraints.check_unique(_fitted(spark, data_dir, t), t) for t in RETAIL_TABLES}
+    found = {
+        t.name: constraints.check_unique(_fitted(spark, data_dir, t), t) for t in RETAIL_TABLES
+    }
     return union_labelled("table_name", found).withColumnRenamed("value", "repeated_value")
 
 
 def check_unique_against_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and emails in files yet to be loaded that messages of the topics already hold."""
-    found = {
-        table.name: constraints.check_unique_against(
-            incoming=landed.file_rows(spark, data_dir, files),
-            stored=landed.messages(spark, data_dir, table.feed.only(*table.unique_columns)),
-            table=table,
-        )
-        for table, files in zip(RETAIL_TABLES, RETAIL_FILES)
-    }
+
+    def clashes(table: Table) -> tuple[str, DataFrame]:
+        feed = table.feed.only(*table.unique_columns)
+        incoming = landed.file_rows(spark, data_dir, FileFeed(table.name, feed))
+        stored = landed.messages(spark, data_dir, feed)
+        return table.name, constraints.check_unique_against(incoming, stored, table)
+
+    found = dict(side_by_side(spark, clashes, RETAIL_TABLES))
     return union_labelled("table_name", found).withColumnRenamed("value", "clashing_value")
 
 

@@ -8,7 +8,8 @@ from feedweir.cluster import materialize
 from feedweir.functions.times import days_between
 from feedweir.operators.ordered import collapse_runs, first_per_key
 from feedweir.operators.records import filter_responses, union_labelled
-from feedweir.plans.feeds import ALL_FEEDS, PRICED_SALES, SALES_FILES, FileFeed
+from feedweir.plans.feeds import ALL_FEEDS, MESSAGE_ID, PRICED_SALES, SALES_FILES, FileFeed
+from feedweir.plans.tables import RETAIL_TABLES, Table
 from feedweir.sources import landed
 
 _OFFSETS_PER_BLOCK = 1 << 20
@@ -43,8 +44,48 @@ def batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic partition's messages and bytes, and its ``load`` against its topic's mean.
+
+    A load far above 1 means that publishers send most messages under one key, and that one
+    consumer does most of the work.
+    """
+    mean = F.avg("messages").over(Window.partitionBy("feed"))
+    return (
+        _all_records(spark, data_dir)
+        .groupBy("feed", "msg_partition")
+        .agg(
+            F.count("*").alias("messages"),
+            F.coalesce(F.sum(F.octet_length("msg_value")), F.lit(0)).alias("payload_bytes"),
+            F.max("msg_offset").alias("last_offset"),
+            F.max("msg_ts").alias("last_sent"),
+        )
+        .withColumn("load", F.col("messages") / mean)
+    )
+
+
+def check_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retail messages whose key is null, empty or other than the id in their payload.
+
+    The key picks the partition, so such a message can overtake others of the same id, and a
+    compacted topic would keep or drop it for the wrong entity.
+    """
+
+    def with_id(table: Table) -> DataFrame:
+        rows = landed.messages(spark, data_dir, table.feed.only(table.key))
+        return rows.selectExpr(*MESSAGE_ID, "msg_key", f"{table.key} AS payload_id")
+
+    key = F.col("msg_key")
+    problem = F.when(key.isNull(), "null_key").when(key == "", "empty_key").otherwise("wrong_key")
+    return (
+        union_labelled("feed", {table.name: with_id(table) for table in RETAIL_TABLES})
+        .where("payload_id IS NOT NULL AND msg_key IS DISTINCT FROM payload_id")
+        .withColumn("problem", problem)
+    )
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets that are missing between the landed messages of each topic partition."""
+    """The ranges of offsets missing between the landed messages of each topic partition."""
     return find_offset_gaps(_all_records(spark, data_dir))
 
 
@@ -59,8 +100,12 @@ def find_offset_gaps(records: DataFrame, block_size: int = _OFFSETS_PER_BLOCK) -
     in_block = Window.partitionBy(*partition, "block").orderBy("msg_offset")
     message = F.struct("msg_offset", "msg_ts")
     edges = materialize(
-        records.select(*partition, "msg_offset", "msg_ts", F.expr(f"msg_offset div {block_size} AS block"))
-        .withColumns({"after": F.lag(message).over(in_block), "ends": F.lead(offset).over(in_block).isNull()})
+        records.select(
+            *partition, "msg_offset", "msg_ts", F.expr(f"msg_offset div {block_size} AS block")
+        )
+        .withColumns(
+            {"after": F.lag(message).over(in_block), "ends": F.lead(offset).over(in_block).isNull()}
+        )
         .where("ends OR after IS NULL OR msg_offset - after.msg_offset > 1")
         .select(*partition, "block", "after", message.alias("before"))
     )
@@ -120,7 +165,10 @@ def polling_outages(spark: SparkSession, data_dir: str) -> DataFrame:
         key="place",
         order=["fetched_at", "call_id"],
         state=["failed"],
-        counts={"failed_calls": F.col("failed"), "bad_status_calls": F.col("reason") == "bad_status"},
+        counts={
+            "failed_calls": F.col("failed"),
+            "bad_status_calls": F.col("reason") == "bad_status",
+        },
     )
     return runs.where("failed").selectExpr(
         "first.call_id AS first_call_id",

@@ -13,13 +13,17 @@ from feedweir.sources.csv_files import infer_column_types
 from feedweir.workspace import Workspace
 
 
-def quarantine_corrupt_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quarantine_corrupt_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write ``dead_letters``: messages with no payload, a malformed one or a wrongly typed value.
 
     The table keeps topic, time and key as well, so a repaired message can be published again.
     """
     messages = {
-        feed.name: landed.messages(spark, data_dir, feed).selectExpr(*MESSAGE_COLUMNS, "fault AS reason")
+        feed.name: landed.messages(spark, data_dir, feed).selectExpr(
+            *MESSAGE_COLUMNS, "fault AS reason"
+        )
         for feed in TYPED_FEEDS
     }
     corrupt = union_labelled("feed", messages).where("reason IS NOT NULL")
@@ -35,7 +39,9 @@ def recover_sales_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     messages = landed.messages(spark, data_dir, SALES.reading(sale_date=TEXT))
     suspects = messages.where("fault = 'wrong_type' OR contains(sale_date, '/')")
-    suspects = with_column_once(suspects, "sent", F.from_json("msg_value", "quantity string, price string"))
+    suspects = with_column_once(
+        suspects, "sent", F.from_json("msg_value", "quantity string, price string")
+    )
     amount, date_text = cast_measure(F.col("sent.quantity")), F.col("sale_date")
     readings = {
         "quantity": (F.col("quantity"), F.when(amount == F.rint(amount), amount.try_cast("int"))),

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from feedweir.cluster import is_local, materialize, new_folder, settings_below
 from feedweir.files import Files
 from feedweir.plans.feeds import MESSAGE_ID
+from feedweir.sinks.store import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -58,8 +59,7 @@ class JdbcStore:
 
     def declare(self, table: str, schema: T.StructType) -> None:
         """Create the table and its index where they are missing."""
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        self._insert(table, self.spark.range(0).select(*nulls))
+        self._insert(table, no_rows(self.spark, schema))
         self._ensure_index(table)
         self._schemas[table] = schema
 

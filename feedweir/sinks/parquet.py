@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweir.files import Files
+from feedweir.sinks.store import no_rows
 
 _GENERATION = "generation="
 
@@ -33,22 +34,29 @@ class ParquetStore:
 
     def append(self, table: str, rows: DataFrame, batch: str) -> None:
         if not self.has_batch(table, batch):
-            staged = self._stage(table, rows, batch)
-            self._files.rename(f"{staged}/batch={batch}", f"{self.location(table)}/batch={batch}")
+            staged = self._staging_folder(table)
+            rows.write.parquet(staged)
+            self._files.rename(staged, f"{self.location(table)}/batch={batch}")
 
     def replace(self, table: str, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows``, which may be read from the table itself, its whole content."""
         if batch is None or not self.has_batch(table, batch):
             following = max(self._generations(table), default=-1) + 1
-            staged = self._stage(table, rows, batch or "whole")
+            staged = self._staging_folder(table)
+            rows.write.parquet(f"{staged}/batch={batch or 'whole'}")
             self._files.rename(staged, self._folder(table, following))
         self.declare(table, rows.schema)
 
+    def compact(self, table: str, *order: str) -> None:
+        """Rewrite a table's many small batches as few large files, each a range of ``order``."""
+        if len(self.batches(table)) > 1:
+            ranges = self.read(table).repartitionByRange(*order)
+            self.replace(table, ranges.sortWithinPartitions(*order))
+
     def read(self, table: str) -> DataFrame:
         schema = self._schemas.get(table)
         if schema is not None and not self.exists(table):
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.option("recursiveFileLookup", True)
         reader = reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
         return reader.parquet(self.location(table))
@@ -73,10 +81,8 @@ class ParquetStore:
         """The folders of older generations, oldest first."""
         return [self._folder(table, number) for number in self._generations(table)[:-1]]
 
-    def _stage(self, table: str, rows: DataFrame, batch: str) -> str:
-        staged = f"{self.root}/_staging/{table}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{staged}/batch={batch}")
-        return staged
+    def _staging_folder(self, table: str) -> str:
+        return f"{self.root}/_staging/{table}-{uuid.uuid4().hex}"
 
     def _folder(self, table: str, generation: int) -> str:
         return f"{self.root}/{table}/{_GENERATION}{generation}"
@@ -94,7 +100,9 @@ class KeyedTable:
     rewritten without the older ones.
     """
 
-    def __init__(self, store: ParquetStore, name: str, key: Sequence[str], revisions_kept: int = 16):
+    def __init__(
+        self, store: ParquetStore, name: str, key: Sequence[str], revisions_kept: int = 16
+    ):
         self.store, self.name, self.key = store, name, list(key)
         self.revisions_kept = revisions_kept
 
@@ -103,7 +111,7 @@ class KeyedTable:
         self.store.declare(self.name, T.StructType([*schema.fields, revision]))
 
     def merge(self, changed: DataFrame, batch: str) -> None:
-        """Replace the rows of the keys in ``changed``. Merging the same batch again does nothing."""
+        """Replace the rows of the keys in ``changed``. A batch is merged only once."""
         revision = len(self.store.batches(self.name))
         changed = changed.withColumn("revision", F.lit(revision))
         if revision < self.revisions_kept:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedweir.cluster import side_by_side
@@ -35,6 +36,11 @@ class TableWriteError(RuntimeError):
         self.batch = batch
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame with the given columns."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def append_table(rows: DataFrame, table: str, store: Store, batch: str) -> None:
     """Append a batch to one table.
 

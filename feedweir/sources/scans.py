@@ -1,27 +1,32 @@
 """Keep all cores busy on inputs that are small on disk but costly to parse."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.files import Files
 
 # JSON shrinks some twenty times in Parquet, so this much of a file is a task's worth of parsing.
-_BYTES_PER_TASK = 160 * 1024
+_LEAST_BYTES_PER_TASK = 160 * 1024
+_MOST_BYTES_PER_TASK = 64 * 1024 * 1024
+# By default Spark cuts no split smaller than this.
+_LEAST_BYTES_PER_SPLIT = 4 * 1024 * 1024
+
 
+def parsing_tasks(spark: SparkSession, size: int) -> int:
+    """How many tasks should parse ``size`` bytes of landed Parquet."""
+    busy = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    return max(busy, math.ceil(size / _MOST_BYTES_PER_TASK), 1)
 
-def tasks_for(scan: DataFrame, path: str) -> int | None:
-    """How many tasks to spread a scan of ``path`` over; None if its own splits will do.
+
+def spread(scan: DataFrame, path: str, *by: str) -> DataFrame:
+    """A batch or stream read from ``path``, hashed ``by`` some columns if it has too few splits.
 
     An input with at least half as many splits as there are cores is never shuffled for this.
     """
     spark = scan.sparkSession
-    cores, splits = spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    if 2 * splits >= cores:
-        return None
-    tasks = min(cores, Files(spark, path).size(path) // _BYTES_PER_TASK)
-    return tasks if tasks > splits else None
-
-
-def spread(scan: DataFrame, path: str, *by: str) -> DataFrame:
-    """A scan of ``path``, hashed ``by`` some columns over more tasks if it has too few."""
-    tasks = tasks_for(scan, path)
-    return scan.repartition(tasks, *by) if tasks else scan
+    files, size = Files(spark, path).extent(path)
+    splits, tasks = max(files, size // _LEAST_BYTES_PER_SPLIT), parsing_tasks(spark, size)
+    if 2 * splits >= spark.sparkContext.defaultParallelism or splits >= tasks:
+        return scan
+    return scan.repartition(tasks, *by)

@@ -5,7 +5,6 @@ Both give the columns of :data:`RECORD_SCHEMA`, so no job knows which one it is
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -18,7 +17,7 @@ from feedweir.cluster import settings_below
 from feedweir.files import Files
 from feedweir.operators.records import union_sources
 from feedweir.plans.feeds import MESSAGE_ID, MESSAGE_ORDER
-from feedweir.sources.scans import spread, tasks_for
+from feedweir.sources.scans import parsing_tasks, spread
 
 RECORD_SCHEMA = (
     "topic string, msg_partition int, msg_offset bigint, msg_ts timestamp_ntz,"
@@ -144,8 +143,7 @@ class FolderTopic:
             source = f"{folder}{slash}{{{name}}}"
         reader = spark.readStream.schema(RECORD_SCHEMA)
         records = reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(source)
-        if tasks := tasks_for(self.scan(spark), self.path):
-            records = records.repartition(tasks, *MESSAGE_ID)
+        records = spread(records, self.path, *MESSAGE_ID)
         return union_sources([self.history.stream(spark), records]) if self.history else records
 
     def publish(self, records: DataFrame) -> None:
@@ -172,12 +170,12 @@ class FolderTopic:
         With enough files they are read where they are. Fewer files are first cut by message
         order into the new ``folder``, since a file stream never splits a file between batches.
         """
-        records = self.scan(spark)
-        if (count := len(records.inputFiles())) >= batches:
+        count, size = Files(spark, self.path).extent(self.path)
+        if count > batches:
             return replace(self, files_per_batch=min(count // batches, self.files_per_batch))
-        splits = math.ceil(records.rdd.getNumPartitions() / batches)
-        per_batch = tasks_for(records, self.path) or max(splits, 1)
-        records.repartitionByRange(per_batch * batches, *MESSAGE_ORDER).write.parquet(folder)
+        per_batch = parsing_tasks(spark, size // batches)
+        in_order = self.scan(spark).repartitionByRange(per_batch * batches, *MESSAGE_ORDER)
+        in_order.write.parquet(folder)
         files = Files(spark, folder)
         parts = [name for name in files.names(folder) if name.startswith("part-")]
         for millis, name in enumerate(parts, start=int(time.time() * 1000)):

@@ -98,7 +98,9 @@ def stream_sales_await_parents(
 ) -> DataFrame:
     """Whether and when each sale could be stored, given when its product and customer arrived."""
     workspace = Workspace(spark, output_dir)
-    topics = side_by_side(spark, lambda table: workspace.replay(data_dir, table.feed), RETAIL_TABLES)
+    topics = side_by_side(
+        spark, lambda table: workspace.replay(data_dir, table.feed), RETAIL_TABLES
+    )
     settings = StreamSettings(workspace.checkpoints)
     live = start_sales_awaiting_parents(dict(zip(RETAIL_TABLES, topics)), workspace.store, settings)
     return live.result()

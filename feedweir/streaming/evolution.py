@@ -77,11 +77,13 @@ def _rows_with_surplus(records: DataFrame, feed: Feed, tables: Sequence[Table])
     rows = link_tables(typed_rows(records, feed), tables)
     rows = with_column_once(rows, "_document", F.try_parse_json("msg_value"))
     declared = dict.fromkeys(name for table in tables for name in table.ingested_columns)
-    return rows.select(*declared, *[_surplus(table).alias(_surplus_name(table)) for table in tables])
+    return rows.select(
+        *declared, *[_surplus(table).alias(_surplus_name(table)) for table in tables]
+    )
 
 
 def _surplus(table: Table) -> Column:
-    """The values in a table's payload group that its columns do not hold, as text by column name."""
+    """The values in a table's payload group that it has no column for, as text by name."""
     members = [path[-1] for path in table.feed.paths if path[:-1] == table.group]
     typed = [f.name for f in table.feed.fields if f.kind.sent_as.typeName() != "string"]
     lost = {name: F.isnull(name) for name in members if name in typed}
@@ -95,9 +97,13 @@ def _surplus(table: Table) -> Column:
     names = F.array_compact(F.concat(undeclared, unread))
 
     def as_columns(values: Column) -> Column:
-        sent = F.filter(names, lambda name: values[name].isNotNull() & ~F.is_variant_null(values[name]))
+        sent = F.filter(
+            names, lambda name: values[name].isNotNull() & ~F.is_variant_null(values[name])
+        )
         entries = F.transform(
-            sent, lambda name: F.struct(_column_name(name, values[name]), values[name].cast("string"))
+            sent, lambda name: F.struct(
+                _column_name(name, values[name]), values[name].cast("string")
+            )
         )
         return F.map_from_entries(entries)
 
@@ -112,19 +118,23 @@ def _members(group: Sequence[str], value_type: str) -> Column:
 def _column_name(field: Column, value: Column) -> Column:
     """A name that is safe in any SQL dialect. Fields that differ only in case stay apart."""
     plain = F.substring(F.regexp_replace(F.lower(field), "[^a-z0-9]+", "_"), 1, 40)
-    stem = F.when(field == plain, field).otherwise(F.concat_ws("_", plain, F.md5(field).substr(1, 12)))
+    stem = F.when(field == plain, field).otherwise(
+        F.concat_ws("_", plain, F.md5(field).substr(1, 12))
+    )
     types = F.expr("map('integer', 'bigint', 'fraction', 'double', 'boolean', 'boolean')")
     return F.concat_ws("__", stem, F.coalesce(types[json_kind(value)], F.lit("string")))
 
 
-def _new_columns(batch: DataFrame, added: dict[Table, list[str]], limit: int) -> list[tuple[int, str]]:
+def _new_columns(
+    batch: DataFrame, added: dict[Table, list[str]], limit: int
+) -> list[tuple[int, str]]:
     """The table number and name of the most frequent columns that are not there yet."""
-    sent = union_sources(
-        batch.selectExpr(f"{number} AS no", f"explode(map_keys({_surplus_name(table)})) AS column").where(
-            ~F.col("column").isin(known)
-        )
-        for number, (table, known) in enumerate(added.items())
-    )
+
+    def unknown(number: int, table: Table) -> DataFrame:
+        names = F.array_except(F.map_keys(_surplus_name(table)), F.lit(added[table]))
+        return batch.select(F.lit(number).alias("no"), F.explode(names).alias("column"))
+
+    sent = union_sources(unknown(number, table) for number, table in enumerate(added))
     counted = sent.groupBy("no", "column").count()
     frequent = top_per_group(counted, ["no"], [F.desc("count"), "column"], limit).collect()
     return [(row.no, row.column) for row in sorted(frequent, key=lambda row: row.rank_no)]
@@ -144,11 +154,15 @@ def _column_report(store: ParquetStore, table: Table) -> DataFrame:
         f" {name not in table.ingested_columns} AS added, count(`{name}`) AS filled_rows)"
         for name, column_type in stored.dtypes
     ]
-    counted = stored.selectExpr(f"array({', '.join(entries)}) AS columns", "count(*) AS stored_rows")
+    counted = stored.selectExpr(
+        f"array({', '.join(entries)}) AS columns", "count(*) AS stored_rows"
+    )
     return counted.selectExpr(f"'{table.name}' AS table_name", "inline(columns)", "stored_rows")
 
 
-def evolve_table_schemas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evolve_table_schemas(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Ingest the four typed feeds into tables that widen, and list the columns they end up with.
 
     Each column is shown with its type, whether it was ``added``, and the rows that fill it.
@@ -157,6 +171,8 @@ def evolve_table_schemas(spark: SparkSession, data_dir: str, output_dir: str | N
     store, settings = workspace.store, StreamSettings(workspace.checkpoints)
     topics = side_by_side(spark, lambda feed: workspace.replay(data_dir, feed), TYPED_FEEDS)
     await_all(
-        start_evolving_ingest(feed, topic, store, settings) for feed, topic in zip(TYPED_FEEDS, topics)
+        start_evolving_ingest(
+            feed, topic, store, settings
+        ) for feed, topic in zip(TYPED_FEEDS, topics)
     )
     return union_sources(_column_report(store, t) for feed in TYPED_FEEDS for t in tables_of(feed))

@@ -27,7 +27,9 @@ from feedweir.workspace import Workspace
 _WEATHER_IDS = ("data_id", "request_id", "location_id", "current_id", "astro_id", "quality_id")
 
 
-def start_ingest(feed: Feed, topic: Topic, store: Store, settings: StreamSettings) -> StreamingQuery:
+def start_ingest(
+    feed: Feed, topic: Topic, store: Store, settings: StreamSettings
+) -> StreamingQuery:
     """Stream a topic into the tables of its feed. Each payload is parsed once for all of them."""
     targets = tables_of(feed)
     rows = message_rows(topic.stream(store.spark), targets)
@@ -66,7 +68,9 @@ def table_census(store: Store, counted: Sequence[Table] = ALL_TABLES) -> DataFra
 
     def marked(number: int, table: Table) -> DataFrame:
         blank = " AND ".join(f"`{name}` IS NULL" for name in table.payload_columns) or "false"
-        return store.read(table.name).selectExpr(f"{number} AS no", *MESSAGE_ID, f"{blank} AS blank")
+        return store.read(table.name).selectExpr(
+            f"{number} AS no", *MESSAGE_ID, f"{blank} AS blank"
+        )
 
     counts = (
         union_sources(marked(number, table) for number, table in enumerate(counted))
@@ -94,7 +98,9 @@ def ingest_sales(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return store.read(tables.SALES.name).select(*MESSAGE_ID, "id", *feeds.SALES.field_names)
 
 
-def ingest_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream customer messages into a typed table."""
     store = ingest_landed(Workspace(spark, output_dir), data_dir, feeds.CUSTOMERS)
     return store.read(tables.CUSTOMERS.name)

@@ -12,7 +12,7 @@ from feedweir.operators.ordered import first_per_key
 from feedweir.operators.records import flatten_struct, typed_rows
 from feedweir.plans.feeds import CUSTOMERS, MESSAGE_ID, MESSAGE_ORDER, PRICED_SALES
 from feedweir.sinks.parquet import KeyedTable, ParquetStore
-from feedweir.sinks.store import append_table
+from feedweir.sinks.store import append_table, no_rows
 from feedweir.sources.topics import Topic
 from feedweir.streaming.runner import LiveTable, StreamSettings, keep_current, replay, run_stream
 from feedweir.workspace import Workspace
@@ -133,10 +133,11 @@ def start_below_cost_alerts(
 ) -> LiveTable:
     """Append to ``below_cost_alerts`` each sale message priced under its product's ``cost``."""
     name, fields = "below_cost_alerts", ("sale_id", "product_id", "quantity", "price")
-
-    def priced(records: DataFrame) -> DataFrame:
-        rows = typed_rows(records, PRICED_SALES.only(*fields))
-        return rows.where("quantity > 0 AND price >= 0").select(*MESSAGE_ID, *fields)
+    priced = (
+        typed_rows(topic.stream(store.spark), PRICED_SALES.only(*fields))
+        .where("quantity > 0 AND price >= 0")
+        .select(*MESSAGE_ID, *fields)
+    )
 
     def alerts(sales: DataFrame) -> DataFrame:
         loss = F.expr("quantity * (cost - price)").cast(TOTAL_TYPE).alias("loss")
@@ -146,27 +147,34 @@ def start_below_cost_alerts(
     def write(sales: DataFrame, batch: str) -> None:
         append_table(alerts(sales), name, store, batch)
 
-    store.declare(name, alerts(priced(topic.read(store.spark).limit(0))).schema)
-    query = run_stream(priced(topic.stream(store.spark)), write, name, settings)
-    return LiveTable(query, partial(store.read, name))
+    store.declare(name, alerts(no_rows(store.spark, priced.schema)).schema)
+    return LiveTable(run_stream(priced, write, name, settings), partial(store.read, name))
 
 
-def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One current row per customer, merged from the stream, with how often and when it was sent."""
     return replay(start_customer_upsert, CUSTOMERS, Workspace(spark, output_dir), data_dir)
 
 
-def stream_dedup_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The sales stream without its copies, so that running a publisher twice stores nothing twice."""
+def stream_dedup_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The sales stream without its copies, so that publishing twice stores nothing twice."""
     return replay(start_distinct_sales, PRICED_SALES, Workspace(spark, output_dir), data_dir)
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Daily revenue that counts each sale once, on its own day, however late it arrives."""
     return replay(start_daily_revenue, PRICED_SALES, Workspace(spark, output_dir), data_dir)
 
 
-def stream_below_cost_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_below_cost_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """An alert, with the loss, for every streamed sale priced below its product's cost."""
     products = views.products(spark, data_dir, "category", "cost")
     start = partial(start_below_cost_alerts, products=products)

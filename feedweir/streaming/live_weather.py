@@ -35,7 +35,9 @@ def start_hourly_weather(topic: Topic, store: ParquetStore, settings: StreamSett
     return keep_current(figures, table, settings)
 
 
-def start_latest_conditions(topic: Topic, store: ParquetStore, settings: StreamSettings) -> LiveTable:
+def start_latest_conditions(
+    topic: Topic, store: ParquetStore, settings: StreamSettings
+) -> LiveTable:
     """Keep ``latest_conditions``: per place, the last message about its latest local time."""
     shown = ("localtime", "temperature", "humidity", "wind_speed", "wind_dir")
     shown += ("weather_descriptions", "pm2_5")
@@ -50,16 +52,17 @@ def start_latest_conditions(topic: Topic, store: ParquetStore, settings: StreamS
     return keep_current(flatten_struct(figures, "newest"), table, settings)
 
 
-def start_weather_lateness(topic: Topic, store: ParquetStore, settings: StreamSettings) -> LiveTable:
+def start_weather_lateness(
+    topic: Topic, store: ParquetStore, settings: StreamSettings
+) -> LiveTable:
     """Keep ``weather_lateness``: per hour of arrival, the messages that came late or untimed.
 
     A message's delay runs from the instant it describes, which is its local time less its UTC
     offset, to its arrival. One without a local time or a plausible offset is untimed.
     """
     feed = WEATHER.only("localtime", "utc_offset").reading(utc_offset=NUMERIC_TEXT)
-    offset_minutes = F.expr(
-        "IF(abs(utc_offset) <= 14, bigint(round(try_cast(utc_offset AS decimal(20,18)) * 60)), NULL)"
-    )
+    offset_hours = F.expr("IF(abs(utc_offset) <= 14, utc_offset, NULL)").cast("decimal(20,18)")
+    offset_minutes = F.round(offset_hours * 60).cast("bigint")
     observed = wall_minutes("localtime") - offset_minutes
     figures = (
         typed_rows(topic.stream(store.spark), feed)
@@ -75,7 +78,9 @@ def start_weather_lateness(topic: Topic, store: ParquetStore, settings: StreamSe
     return keep_current(figures, KeyedTable(store, "weather_lateness", ["arrival_hour"]), settings)
 
 
-def start_pollution_episodes(topic: Topic, store: ParquetStore, settings: StreamSettings) -> LiveTable:
+def start_pollution_episodes(
+    topic: Topic, store: ParquetStore, settings: StreamSettings
+) -> LiveTable:
     """Keep ``pollution_episodes``: runs of high fine dust readings at most six hours apart.
 
     Readings in the same six-hour span always share an episode, so the stream keeps one summary per
@@ -124,21 +129,29 @@ def _join_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def stream_hourly_weather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_weather(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Hourly weather figures per country, corrected by late messages."""
     return replay(start_hourly_weather, WEATHER, Workspace(spark, output_dir), data_dir)
 
 
-def stream_latest_conditions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The newest conditions at every place; a late message about an earlier time changes nothing."""
+def stream_latest_conditions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The newest conditions at every place, which late messages do not set back."""
     return replay(start_latest_conditions, WEATHER, Workspace(spark, output_dir), data_dir)
 
 
-def stream_weather_lateness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_weather_lateness(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Per hour, how many weather messages arrived over an hour late or without a usable time."""
     return replay(start_weather_lateness, WEATHER, Workspace(spark, output_dir), data_dir)
 
 
-def stream_pollution_episodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_pollution_episodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each place's episodes of fine dust above 35, those still open included."""
     return replay(start_pollution_episodes, WEATHER, Workspace(spark, output_dir), data_dir)

@@ -80,7 +80,9 @@ def resume_sales(
     drill = _Drill(workspace, data_dir, feeds.SALES, pause)
     drill.run_until_pause()
     # A frame keeps the files that it was opened on, so this one stays the table as of the stop.
-    early = workspace.store.read(tables.SALES.name).select("id", F.lit(True).alias("from_first_run"))
+    early = workspace.store.read(tables.SALES.name).select(
+        "id", F.lit(True).alias("from_first_run")
+    )
     drill.crash_and_recover(after=tables.SALES)
     return (
         workspace.store.read(tables.SALES.name)

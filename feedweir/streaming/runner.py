@@ -1,10 +1,12 @@
 """Start streams that hand each batch to a writer, and wait for them."""
 
 import logging
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.cluster import cached
@@ -15,6 +17,15 @@ from feedweir.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+# State that never expires, such as a row per sale id, outgrows the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -68,13 +79,23 @@ def run_stream(
         log.info("%s batch %d: %d rows %s", name, number, count, "written" if count else "skipped")
 
     trigger = {"processingTime": settings.interval} if settings.follow else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{settings.checkpoints}/{name}")
-        .trigger(**trigger)
-        .foreachBatch(handle)
-        .start()
-    )
+    writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
+    with _state_on_disk(rows.sparkSession):
+        return writer.start(checkpointLocation=f"{settings.checkpoints}/{name}")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have streams started in this block use RocksDB, unless the session says otherwise."""
+    with _STARTING:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def keep_current(figures: DataFrame, table: KeyedTable, settings: StreamSettings) -> LiveTable:

@@ -147,7 +147,10 @@ def _weather(dice):
         "wind_dir": text("NNW"),
         "pressure": 1000,
         "precip": dice.mostly(0, [0.3, 2, "1"], 0.05),
-        **{n: whole(0, 9) for n in ("humidity", "cloudcover", "feelslike", "uv_index", "visibility")},
+        **{
+            n: whole(0, 9)
+            for n in ("humidity", "cloudcover", "feelslike", "uv_index", "visibility")
+        },
     }
     request = {"type": text("City"), "query": name, "language": text("en"), "unit": text("m")}
     groups = {"request": request, "location": location, "current": current}
@@ -157,7 +160,9 @@ def _weather(dice):
 def _archived(dice):
     return {
         "station": dice.choice(["A", "a", "B"]),
-        "recorded_at": dice.mostly(f"{dice.randint(2019, 2021)}-0{dice.randint(1, 3)}-08 02:30", ODD_TIMES),
+        "recorded_at": dice.mostly(
+            f"{dice.randint(2019, 2021)}-0{dice.randint(1, 3)}-08 02:30", ODD_TIMES
+        ),
         "sky": "Hazy",
         "temp_c": dice.mostly(dice.choice([-0.01, 0, 0.01, 3.5]), ODD_NUMBERS),
         "humidity": dice.mostly(50, ODD_INTS),
@@ -213,7 +218,12 @@ def _lines(dice):
                 lines.append(",".join(dice.mostly(cells, [[], [" "], cells[:2], [*cells, "more"]])))
             for position, line in enumerate(lines):
                 file_name = f"{feed}_{number}.csv"
-                yield {"feed": feed, "file_name": file_name, "line_no": 5 + 2 * position, "line_text": line}
+                yield {
+                    "feed": feed,
+                    "file_name": file_name,
+                    "line_no": 5 + 2 * position,
+                    "line_text": line,
+                }
 
 
 def _delete_requests():
@@ -221,11 +231,16 @@ def _delete_requests():
     targets += [("products", "100"), ("products", "129"), ("products", "C3"), (None, "C4")]
     targets += [("location", "Hub"), ("location", "far"), ("location", None)]
     for ticket, (table, key) in enumerate(targets):
-        yield {"ticket_id": ticket, "target_table": table, "target_key": key, "requested_at": MOMENTS[0]}
+        yield {
+            "ticket_id": ticket,
+            "target_table": table,
+            "target_key": key,
+            "requested_at": MOMENTS[0],
+        }
 
 
 def write_awkward_data(folder, seed: int = 1) -> str:
-    """Each topic is landed as three files in no order of time, so streams see it out of order."""
+    """Each topic is landed as four files in no order of time, so streams see it out of order."""
     dice = _Dice(seed)
     topics = {
         "sale_records": list(_records(dice, _sale, 1500)),
@@ -234,8 +249,8 @@ def write_awkward_data(folder, seed: int = 1) -> str:
         "weather_records": list(_records(dice, _weather, 700)),
         "archive_records": list(_records(dice, _archived, 300)),
     }
-    for part in range(3):
-        land(folder, **{name: records[part::3] for name, records in topics.items()})
+    for part in range(4):
+        land(folder, **{name: records[part::4] for name, records in topics.items()})
     return land(
         folder,
         api_responses=list(_responses(dice)),

@@ -8,7 +8,7 @@ from feedweir.operators.joins import BROADCAST_SETTING
 from feedweir.sinks.parquet import ParquetStore
 from feedweir.streaming.runner import StreamSettings
 from tests.awkward import write_awkward_data
-from tests.support import configured
+from tests.support import SCHEMAS, configured, land
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +39,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_data(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths of large ones: no broadcasts and no merged partitions."""

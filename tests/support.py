@@ -100,7 +100,9 @@ def land(folder, **tables) -> str:
     for name, rows in tables.items():
         table = Path(folder) / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), table / f"{uuid.uuid4()}.parquet")
+        # Under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), table / "_landing")
+        (table / "_landing").rename(table / f"{uuid.uuid4()}.parquet")
     return str(folder)
 
 
@@ -110,7 +112,9 @@ def run_sql(statement: str, data_dir) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
-                connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
+                connection.read_parquet(
+                    str(path / "*" if path.is_dir() else path)
+                ).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from feedweir.catalog import JOBS
 from feedweir.plain_sql import statements
-from tests.support import SCHEMAS, assert_same, land, run_sql, samples
+from tests.support import assert_same, run_sql, samples
 
 STATEMENTS = {
     name: sql for name, sql in statements().items() if name in JOBS or name.startswith("published_")
@@ -19,11 +19,6 @@ def compare(spark, name, data_dir):
     assert_same(result, run_sql(STATEMENTS[name], data_dir))
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("sample", samples("sf0.001"))
 def test_on_sample_data(spark, data_root, sample, name):
