@@ -3,21 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGEST_GROUPS = r"(.{8})(.{4}).(.{3}).(.{3})(.{12})"
-_NAME_BASED_UUID = "$1-$2-3$3-8$4-$5"
+# Where a UUID has its dashes, two of them followed by the digits for its version and variant.
+_UUID_MARKS = {9: "-", 14: "-3", 19: "-8", 24: "-"}
 
 
-def message_identity() -> Column:
-    """Text that names one message: its topic, partition and offset."""
-    return F.expr("concat_ws('/', topic, string(msg_partition), string(msg_offset))")
-
-
-def surrogate_id(role: str, identity: Column | None = None) -> Column:
+def surrogate_id(role: str) -> Column:
     """A name-based UUID for the row that a message has in the table ``role``.
 
     A random id would change when a task or batch runs again and leave links dangling. This one
     depends only on where the message stands in its topic, so equal payloads still get different
     ids, and a table can compute the ids of its parents without a join.
     """
-    name = F.concat_ws("/", F.lit(role), message_identity() if identity is None else identity)
-    return F.regexp_replace(F.md5(name), _DIGEST_GROUPS, _NAME_BASED_UUID)
+    text = f"md5(concat_ws('/', '{role}', topic, string(msg_partition), string(msg_offset)))"
+    for position, mark in _UUID_MARKS.items():
+        text = f"overlay({text} PLACING '{mark}' FROM {position} FOR {len(mark) - 1})"
+    return F.expr(text)

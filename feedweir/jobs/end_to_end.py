@@ -7,8 +7,8 @@ from feedweir.cluster import side_by_side
 from feedweir.jobs.publish import publish_responses, publish_rows
 from feedweir.operators.joins import Lookup, key_set
 from feedweir.plans import feeds
-from feedweir.plans.feeds import PLACE, RETAIL_FILES, Feed, FileFeed
-from feedweir.plans.tables import RETAIL_TABLES, SALES, Table
+from feedweir.plans.feeds import PLACE, RETAIL_FEEDS, RETAIL_FILES, Feed, FileFeed
+from feedweir.plans.tables import SALES, Table
 from feedweir.sources import landed
 from feedweir.sources.topics import Topic
 from feedweir.streaming.ingest import run_feeds, wide_weather
@@ -60,7 +60,7 @@ def retail_files_to_tables(
 
     side_by_side(spark, publish, RETAIL_FILES)
     settings = StreamSettings(workspace.checkpoints)
-    run_feeds([table.feed for table in RETAIL_TABLES], topic, store, settings)
+    run_feeds(RETAIL_FEEDS, topic, store, settings)
     sales = store.read(SALES.name)
     for keys in side_by_side(spark, stored_keys, SALES.parents):
         sales = keys.join(sales)

@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.cluster import materialize_measuring, write_aside
@@ -45,11 +45,12 @@ def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> Lookup:
-    tickets = [
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
-        for end in "ab"
-    ]
-    offers = links.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(*tickets).alias("ticket")
-    )
+    """The first pass goes by the nodes' own order, which at once folds a star around its least."""
+
+    def ticket(end: str) -> Column:
+        draw = F.xxhash64(end, F.lit(seed)) if seed else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
+
+    best = F.least(ticket("a"), ticket("b")).alias("ticket")
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), best)
     return Lookup(offers.groupBy("node").agg(F.min("ticket")["node"].alias("leader")), "node")

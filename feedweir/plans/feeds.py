@@ -214,8 +214,11 @@ ARCHIVE = Feed(
 )
 
 PRICED_SALES = SALES.reading(price=MONEY)
-TYPED_FEEDS = (CUSTOMERS, PRODUCTS, SALES, WEATHER)
-ALL_FEEDS = (ARCHIVE, *TYPED_FEEDS)
+
+# Largest first, so that feeds started one after the other end at about the same time.
+RETAIL_FEEDS = (SALES, CUSTOMERS, PRODUCTS)
+TYPED_FEEDS = (WEATHER, *RETAIL_FEEDS)
+ALL_FEEDS = (*TYPED_FEEDS, ARCHIVE)
 
 # Publishers neither check dates nor round money; that is left to the jobs reading the topics.
 CUSTOMER_FILES = FileFeed("customers", CUSTOMERS, key_column="customer_id")

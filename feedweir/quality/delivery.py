@@ -12,7 +12,7 @@ from feedweir.plans.feeds import ALL_FEEDS, MESSAGE_ID, PRICED_SALES, SALES_FILE
 from feedweir.plans.tables import RETAIL_TABLES, Table
 from feedweir.sources import landed
 
-_OFFSETS_PER_BLOCK = 1 << 20
+_OFFSETS_PER_BLOCK = 1 << 14
 
 
 def _all_records(spark: SparkSession, data_dir: str) -> DataFrame:

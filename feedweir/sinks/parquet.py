@@ -64,9 +64,12 @@ class ParquetStore:
     def exists(self, table: str) -> bool:
         return bool(self._generations(table))
 
+    def generation(self, table: str) -> int:
+        return max(self._generations(table), default=0)
+
     def location(self, table: str) -> str:
         """The folder that any Parquet reader can open as the table."""
-        return self._folder(table, max(self._generations(table), default=0))
+        return self._folder(table, self.generation(table))
 
     def batches(self, table: str) -> list[str]:
         """The batches that make up the table now."""
@@ -107,22 +110,23 @@ class KeyedTable:
         self.revisions_kept = revisions_kept
 
     def declare(self, schema: T.StructType) -> None:
-        revision = T.StructField("revision", T.IntegerType())
+        revision = T.StructField("revision", T.LongType())
         self.store.declare(self.name, T.StructType([*schema.fields, revision]))
 
     def merge(self, changed: DataFrame, batch: str) -> None:
         """Replace the rows of the keys in ``changed``. A batch is merged only once."""
-        revision = len(self.store.batches(self.name))
-        changed = changed.withColumn("revision", F.lit(revision))
-        if revision < self.revisions_kept:
+        merges = len(self.store.batches(self.name))
+        revision = (self.store.generation(self.name) << 32) + merges
+        changed = changed.withColumn("revision", F.lit(revision).cast("bigint"))
+        if merges < self.revisions_kept:
             self.store.append(self.name, changed, batch)
         else:
             merged = self._newest(self.store.read(self.name).unionByName(changed))
-            self.store.replace(self.name, merged.withColumn("revision", F.lit(0)), batch)
+            self.store.replace(self.name, merged, batch)
 
     def read(self) -> DataFrame:
-        return self._newest(self.store.read(self.name))
+        return self._newest(self.store.read(self.name)).drop("revision")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("revision")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "revision")
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")

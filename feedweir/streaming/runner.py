@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.cluster import cached
+from feedweir.cluster import cached, is_local
 from feedweir.plans.feeds import Feed
 from feedweir.sinks.parquet import KeyedTable, ParquetStore
 from feedweir.sources.topics import Topic
@@ -24,6 +24,13 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk the default manager starts several processes for each file that it renames.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 _STARTING = threading.Lock()
 
 
@@ -80,17 +87,18 @@ def run_stream(
 
     trigger = {"processingTime": settings.interval} if settings.follow else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
-    with _state_on_disk(rows.sparkSession):
+    with _stream_defaults(rows.sparkSession):
         return writer.start(checkpointLocation=f"{settings.checkpoints}/{name}")
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started in this block use RocksDB, unless the session says otherwise."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give streams started in this block better defaults. They copy the session as they start."""
+    defaults = _STATE_SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else {})
     with _STARTING:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:
