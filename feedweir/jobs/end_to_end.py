@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from feedweir.cluster import side_by_side
 from feedweir.jobs.publish import publish_responses, publish_rows
 from feedweir.operators.joins import Lookup, key_set
+from feedweir.operators.normalize import denormalize
 from feedweir.plans import feeds
 from feedweir.plans.feeds import PLACE, RETAIL_FEEDS, RETAIL_FILES, Feed, FileFeed
-from feedweir.plans.tables import SALES, Table
+from feedweir.plans.tables import ASTRO, DATAS, REQUEST, SALES, Table
 from feedweir.sources import landed
 from feedweir.sources.topics import Topic
-from feedweir.streaming.ingest import run_feeds, wide_weather
+from feedweir.streaming.ingest import run_feeds
 from feedweir.streaming.runner import StreamSettings
 from feedweir.workspace import Workspace
 
@@ -25,7 +26,7 @@ def weather_responses_to_dashboard(
     settings = StreamSettings(workspace.checkpoints)
     run_feeds([feeds.WEATHER], workspace.topic, workspace.store, settings)
     return (
-        wide_weather(workspace.store)
+        denormalize(workspace.store.read, DATAS, without=[REQUEST, ASTRO])
         .groupBy(*PLACE)
         .agg(
             F.count("*").alias("observations"),

@@ -2,13 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir import views
 from feedweir.analytics.customers import buying_habits
-from feedweir.cluster import materialize
+from feedweir.cluster import materialize, side_by_side
 from feedweir.models.linear import fit_logistic, with_features
 
 
@@ -76,5 +76,12 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
     if not scaled:
         return buyers.select("customer_id", *traits, F.lit(0).alias("segment"))
     points = with_features(buyers.withColumns(scaled), list(scaled))
-    model = KMeans(k=segments, seed=1, maxIter=40, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).select("customer_id", *traits, "segment")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit(points)
+
+    # A single start can settle for a poor clustering, such as one with an outlier of its own.
+    best = min(side_by_side(spark, fit, range(3)), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).select(
+        "customer_id", *traits, F.col("prediction").alias("segment")
+    )

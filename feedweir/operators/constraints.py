@@ -188,11 +188,16 @@ def _first_verdict(cases: Iterable[tuple[str, Sequence[str]]]) -> Column:
     return F.coalesce(*verdicts, F.lit(ACCEPTED))
 
 
+def _settled(judged: DataFrame) -> DataFrame:
+    """Only a rejected message needs its payload from here on."""
+    return judged.withColumn("msg_value", F.expr(f"IF(verdict = '{ACCEPTED}', NULL, msg_value)"))
+
+
 def admit_fitting(fitted: DataFrame) -> DataFrame:
     """Add a ``verdict`` from each message alone: unreadable, its worst misfit, or accepted."""
     misfits = [(kind, [f"array_contains(misfits.problem, '{kind}')"]) for kind in MISFITS]
     verdict = _first_verdict([("unreadable", [UNREADABLE]), *misfits])
-    return fitted.withColumn("verdict", verdict).drop("misfits", "fault")
+    return _settled(fitted.withColumn("verdict", verdict).drop("misfits", "fault"))
 
 
 def admit(
@@ -230,7 +235,7 @@ def admit(
             judged = judged.withColumn("_repeat", F.expr("_repeat OR _held") & claimed.isNotNull())
         judged = judged.withColumn("verdict", F.expr(f"IF(_repeat, '{repeat}', verdict)"))
         judged = judged.drop("_repeat", "_held")
-    return judged
+    return _settled(judged)
 
 
 def quarantine(judged: DataFrame) -> tuple[DataFrame, DataFrame]:

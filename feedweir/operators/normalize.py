@@ -1,11 +1,13 @@
 """Split messages into linked tables, and join such tables back together."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedweir.functions.ids import surrogate_id
 from feedweir.operators.records import decode_records, default_key, typed_rows
+from feedweir.plans.feeds import MESSAGE_ID
 from feedweir.plans.tables import ARCHIVE, Table
 
 
@@ -38,15 +40,23 @@ def split_tables(rows: DataFrame, tables: Sequence[Table]) -> dict[Table, DataFr
     return {table: rows.select(*table.ingested_columns) for table in tables}
 
 
-def denormalize(read: Callable[[str], DataFrame], root: Table) -> DataFrame:
-    """The rows of ``root`` with the columns of every table it refers to, directly or not.
+def denormalize(
+    read: Callable[[str], DataFrame], root: Table, without: Collection[Table] = ()
+) -> DataFrame:
+    """The rows of ``root`` with the columns of the tables it refers to, directly or not.
 
-    ``read`` gives a table's rows by its name. A column name that is already taken stays with the
-    child. This is meant for tables split from one message, whose links are one to one; parents
-    that many rows share are joined through :class:`feedweir.operators.joins.Lookup`.
+    ``read`` gives a table's rows by its name. This is for tables split from the same messages;
+    parents that many rows share are joined through :class:`feedweir.operators.joins.Lookup`.
+
+    Linked rows have the same partition and offset. Those are the only join keys, so each table
+    is shuffled and sorted once, where joining on the ids would shuffle the growing rows anew for
+    every link. The ids still have to match, in a form that Spark does not take for a key.
     """
     wide = read(root.name)
-    for parent in root.parents:
-        taken = [name for name in wide.columns if name != parent.key]
-        wide = wide.join(denormalize(read, parent).drop(*taken), parent.key, "left")
+    theirs = {name: f"_parent_{name}" for name in MESSAGE_ID}
+    same_message = [F.col(name) == F.col(other) for name, other in theirs.items()]
+    for parent in (table for table in root.parents if table not in without):
+        rows = denormalize(read, parent, without).withColumnsRenamed(theirs | {parent.key: "_id"})
+        linked = F.col(parent.key).between(F.col("_id"), F.col("_id"))
+        wide = wide.join(rows, [*same_message, linked], "left").drop("_id", *theirs.values())
     return wide

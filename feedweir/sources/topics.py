@@ -164,6 +164,11 @@ class FolderTopic:
         """Add records that already have their partition, offset and time."""
         records.write.mode("append").parquet(self.path)
 
+    def tasks_needed(self, spark: SparkSession) -> int:
+        """How many tasks the messages at ``path`` keep busy."""
+        _, size = Files(spark, self.path).extent(self.path)
+        return parsing_tasks(spark, size)
+
     def replayed(self, spark: SparkSession, folder: str, batches: int) -> FolderTopic:
         """The messages at ``path`` as a topic that is streamed in about ``batches`` batches.
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.cluster import cached, is_local
+from feedweir.cluster import cached, configured, is_local, shuffle_partitions
 from feedweir.plans.feeds import Feed
 from feedweir.sinks.parquet import KeyedTable, ParquetStore
 from feedweir.sources.topics import Topic
@@ -17,15 +17,17 @@ from feedweir.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+# A small batch would otherwise leave a tiny file per topic or state partition in every table.
+_LEAST_ROWS_PER_FILE = 8192
 # State that never expires, such as a row per sale id, outgrows the executors' heaps.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # On a local disk the default manager starts several processes for each file that it renames.
-_LOCAL_SETTINGS = {
+_LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -39,12 +41,14 @@ class StreamSettings:
     """Where streams keep their checkpoints, each under its own name, and how long they run.
 
     With ``follow`` a stream runs without end, starting a batch every ``interval`` at most.
-    Without, it stops when it has read what was there at its start.
+    Without, it stops when it has read what was there at its start. ``partitions`` replaces the
+    session's number of shuffle partitions, which a stream with state keeps from its first start.
     """
 
     checkpoints: str
     follow: bool = False
     interval: str = "0 seconds"
+    partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -82,28 +86,26 @@ def run_stream(
         with cached(batch):
             count = batch.count()
             if count:
-                write(batch, f"{stream_id[:8]}-{number:08d}")
+                tasks = max(2, count // _LEAST_ROWS_PER_FILE)
+                write(batch.coalesce(tasks), f"{stream_id[:8]}-{number:08d}")
         log.info("%s batch %d: %d rows %s", name, number, count, "written" if count else "skipped")
 
     trigger = {"processingTime": settings.interval} if settings.follow else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
-    with _stream_defaults(rows.sparkSession):
+    with _configured_for_start(rows.sparkSession, settings):
         return writer.start(checkpointLocation=f"{settings.checkpoints}/{name}")
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Give streams started in this block better defaults. They copy the session as they start."""
-    defaults = _STATE_SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else {})
+def _configured_for_start(spark: SparkSession, settings: StreamSettings) -> Iterator[None]:
+    """Adjust the session for the moment in which a starting stream copies it."""
+    defaults = _STATE_DEFAULTS | (_LOCAL_DEFAULTS if is_local(spark) else {})
     with _STARTING:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
+        changes = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
+        if settings.partitions:
+            changes["spark.sql.shuffle.partitions"] = str(settings.partitions)
+        with configured(spark, changes):
             yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
 
 
 def keep_current(figures: DataFrame, table: KeyedTable, settings: StreamSettings) -> LiveTable:
@@ -122,8 +124,11 @@ def replay(
     data_dir: str,
 ) -> DataFrame:
     """Feed a live table with landed messages in several batches, and read it at the end."""
-    settings = StreamSettings(workspace.checkpoints)
-    return start(workspace.replay(data_dir, feed), workspace.store, settings).result()
+    spark, topic = workspace.spark, workspace.replay(data_dir, feed)
+    # A small replay would spend its time opening state stores that stay almost empty.
+    partitions = min(shuffle_partitions(spark), topic.tasks_needed(spark))
+    settings = StreamSettings(workspace.checkpoints, partitions=partitions)
+    return start(topic, workspace.store, settings).result()
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

@@ -4,11 +4,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from feedweir.cluster import configured
 from feedweir.operators.joins import BROADCAST_SETTING
 from feedweir.sinks.parquet import ParquetStore
 from feedweir.streaming.runner import StreamSettings
 from tests.awkward import write_awkward_data
-from tests.support import SCHEMAS, configured, land
+from tests.support import SCHEMAS, land
 
 
 @pytest.fixture(scope="session")

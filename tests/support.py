@@ -4,7 +4,6 @@ import json
 import math
 import os
 import uuid
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -148,18 +147,3 @@ def _in_order(rows) -> list[tuple]:
 
 def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def configured(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

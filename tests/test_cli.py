@@ -2,9 +2,10 @@ import pytest
 
 from feedweir.catalog import JOBS
 from feedweir.cli import main
+from feedweir.cluster import configured
 from feedweir.sinks.jdbc import JDBC_SETTINGS, JdbcStore
 from feedweir.sinks.parquet import ParquetStore
-from tests.support import configured, tuples
+from tests.support import tuples
 
 
 def run(line: str) -> None:

@@ -18,6 +18,10 @@ def test_splitting_weather_into_linked_tables_needs_no_shuffle(spark, awkward_di
         assert not re.search("Exchange|Join|Python", physical_plan(table))
 
 
+def test_reading_the_weather_tables_back_shuffles_each_once(spark, awkward_dir, as_if_large):
+    assert physical_plan(JOBS["ingest_weather"](spark, awkward_dir)).count("Exchange") == 6
+
+
 @pytest.mark.parametrize(
     "name", ["daily_weather", "wind_rose", "cohort_retention", "approx_active_customers"]
 )

@@ -3,17 +3,18 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from feedweir.cluster import configured
 from feedweir.jobs.backfill import backfill
 from feedweir.jobs.purge import DELETION_LOG, purge
 from feedweir.jobs.upkeep import compact_sales_table
 from feedweir.operators.constraints import dangling_links
-from feedweir.operators.normalize import message_rows, split_tables
+from feedweir.operators.normalize import denormalize, message_rows, split_tables
 from feedweir.plans import feeds, tables
 from feedweir.plans.tables import WEATHER_TABLES
 from feedweir.sinks.jdbc import JDBC_SETTINGS, JdbcStore
 from feedweir.sinks.parquet import KeyedTable, ParquetStore
 from feedweir.sinks.store import TableWriteError, append_table, write_tables
-from tests.support import configured, messages, reading, records_frame, tuples
+from tests.support import messages, reading, records_frame, tuples
 
 
 def numbered(spark, start, end):
@@ -93,6 +94,13 @@ def test_a_backfill_completes_each_table_and_then_adds_nothing(spark, store):
     assert all(tuples(store.read(table.name)) == tuples(rows) for table, rows in whole.items())
 
 
+def test_a_link_to_the_wrong_id_is_not_followed(spark, store):
+    backfill(weather_records(spark, 2), feeds.WEATHER, store)
+    wrong = F.expr("IF(msg_offset = 0, 'other', location_id)")
+    store.replace("datas", store.read("datas").withColumn("location_id", wrong))
+    assert tuples(denormalize(store.read, tables.DATAS), "name") == [(None,), ("P1",)]
+
+
 def test_dangling_links_are_found(spark, store):
     backfill(weather_records(spark, 4), feeds.WEATHER, store)
     store.replace("current_astro", store.read("current_astro").where("msg_offset > 0"))

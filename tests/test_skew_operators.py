@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from feedweir.cluster import configured
 from feedweir.operators.joins import BROADCAST_SETTING, Lookup
 from feedweir.operators.ordered import as_of_join, collapse_runs, flag_repeats, running_totals
 from feedweir.quality.delivery import find_offset_gaps
-from tests.support import configured, message, physical_plan, records_frame, tuples
+from tests.support import message, physical_plan, records_frame, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

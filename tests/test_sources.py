@@ -4,13 +4,14 @@ from urllib.parse import urlparse
 import pytest
 
 from feedweir import cluster
+from feedweir.cluster import configured
 from feedweir.jobs.publish import publish_responses
 from feedweir.plans.feeds import SALES, SALES_FILES
 from feedweir.sinks.jdbc import JdbcStore
 from feedweir.sources import landed
 from feedweir.sources.csv_files import read_csv
 from feedweir.sources.topics import KAFKA_SETTINGS, FolderTopic, KafkaTopic, from_kafka, to_kafka
-from tests.support import START, configured, land, message, tuples
+from tests.support import START, land, message, tuples
 
 
 def new_records(spark, count):

@@ -1,6 +1,7 @@
 """Restarts, crashes and orders of delivery."""
 
 import time
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -73,6 +74,14 @@ def test_a_following_stream_picks_up_new_messages(spark, tmp_path, store):
     assert spark.conf.getAll == before
 
 
+def test_state_is_kept_off_the_heap(tmp_path, store, settings):
+    topic = landed.topic(land(tmp_path / "data", sale_records=messages([sale("a")])), feeds.SALES)
+    live = live_retail.start_distinct_sales(topic, store, replace(settings, partitions=2))
+    live.result()
+    [state] = live.query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2 and "rocksdbPutCount" in state.customMetrics
+
+
 def test_one_failing_feed_stops_the_others_and_names_its_table(spark, tmp_path, store):
     data_dir = land(tmp_path / "data", sale_records=messages([{}]), weather_records=messages([{}]))
     settings = StreamSettings(str(tmp_path / "checkpoints"), follow=True)
