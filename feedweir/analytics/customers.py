@@ -9,7 +9,7 @@ from feedweir.functions.values import band_of_ten, money_total, ratio
 from feedweir.operators.components import connected_components
 from feedweir.operators.joins import Lookup
 from feedweir.operators.ordered import running_totals
-from feedweir.plans.feeds import CUSTOMERS, NUMBER, WEATHER
+from feedweir.plans.feeds import CUSTOMERS, NUMBER, PLACE, WEATHER
 from feedweir.sources import landed
 
 
@@ -52,7 +52,7 @@ def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("reached") - F.col("count") + 1).alias("revenue_rank"),
         ratio("spent", F.lit(overall["revenue"])).alias("cumulative_share"),
     )
-    return Lookup(levels, "revenue").join(everyone).select(
+    return Lookup(levels, "revenue").join(everyone, stored=True).select(
         *("customer_id", "country", "first_sale", "last_sale", "recency_days", "shopping_days"),
         *("revenue", "revenue_rank", "cumulative_share"),
     )
@@ -116,10 +116,8 @@ def sales_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     Sales on a day without any weather message for that city are left out.
     """
     city_day = ("city", "country", "sale_date")
-    feed = WEATHER.only(
-        "name", "country", "localtime", "temperature", "precip"
-    ).reading(precip=NUMBER)
-    weather = (
+    feed = WEATHER.only(*PLACE, "localtime", "temperature", "precip").reading(precip=NUMBER)
+    days = (
         landed.messages(spark, data_dir, feed)
         .withColumns({"city": F.col("name"), "sale_date": F.to_date("localtime")})
         .dropna(subset=list(city_day))
@@ -129,11 +127,14 @@ def sales_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
             band_of_ten(F.max("temperature")).alias("temperature_band"),
         )
     )
-    customers = views.customers(spark, data_dir, "city", "country")
-    sales = customers.join(views.sales(spark, data_dir, "customer_id"), "inner")
+    weather = Lookup(days, *city_day)
+    # Sales from outside the weather's period are dropped before they are joined to anything.
+    first, last = weather.rows.agg(F.min("sale_date"), F.max("sale_date")).first()
+    in_period = F.col("sale_date").between(first, last)
+    sales = views.sales(spark, data_dir, "customer_id").where(in_period)
+    located = views.customers(spark, data_dir, "city", "country").join(sales, "inner")
     return (
-        Lookup(weather, *city_day)
-        .join(sales, "inner")
+        weather.join(located, "inner")
         .groupBy("country", "rainy", "temperature_band")
         .agg(
             F.count("*").alias("sale_count"),
@@ -157,8 +158,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     addressed = holdings.where("email <> ''")
     shared = addressed.groupBy("email").agg(F.min("node").alias("b"), F.count("*").alias("holders"))
-    links = Lookup(shared.where("holders > 1"), "email").join(addressed, "inner")
-    groups = connected_components(
-        holdings.select("node").distinct(), links.selectExpr("node AS a", "b")
-    )
+    links = Lookup(shared.where("holders > 1"), "email").join(addressed, "inner", stored=True)
+    ids = holdings.select("node").distinct()
+    groups = connected_components(ids, links.selectExpr("node AS a", "b"))
     return groups.selectExpr("node AS customer_id", "smallest AS group_id", "size AS group_size")

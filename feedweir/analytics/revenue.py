@@ -70,20 +70,16 @@ def year_over_year_revenue(spark: SparkSession, data_dir: str, year: int = 2023)
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's revenue on every day of the period, with 7-day and year-to-date sums."""
-    sales = views.products(spark, data_dir, "category").join(
-        views.sales(spark, data_dir, "product_id")
-    )
+    products = views.products(spark, data_dir, "category")
+    sales = products.join(views.sales(spark, data_dir, "product_id"))
     days, period = materialize_measuring(
         sales.groupBy("category", "sale_date").agg(F.sum("revenue").alias("revenue")),
-        first=F.min(F.unix_date("sale_date")),
-        last=F.max(F.unix_date("sale_date")),
-    )
-    calendar = days_between(
-        *[F.date_from_unix_date(F.lit(period[end])) for end in ("first", "last")]
-    )
-    quiet_days = days.select("category").distinct().select(
-        "category", F.explode(calendar), F.lit(0)
+        first=F.min("sale_date").cast("string"),
+        last=F.max("sale_date").cast("string"),
     )
+    first, last = (F.lit(period[end]).cast("date") for end in ("first", "last"))
+    calendar = F.explode(days_between(first, last))
+    quiet_days = days.select("category").distinct().select("category", calendar, F.lit(0))
     in_time = Window.partitionBy("category").orderBy("sale_date")
     in_year = Window.partitionBy("category", F.year("sale_date")).orderBy("sale_date")
     return (

@@ -3,6 +3,9 @@
 Windows run over one place and a few days at most, which is a few thousand observations.
 """
 
+from collections.abc import Callable
+from operator import add
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,31 +19,44 @@ from feedweir.plans.feeds import PLACE
 BLOCK_MINUTES = 4 * MINUTES_PER_DAY
 
 
-def _in_blocks(observations: DataFrame, reach: int) -> DataFrame:
+def _in_blocks(observations: DataFrame, width: int, reach: int) -> DataFrame:
     timed = observations.withColumn("minute", wall_minutes("localtime"))
-    return overlapping_blocks(timed, "minute", BLOCK_MINUTES, reach)
+    return overlapping_blocks(timed, "minute", width, reach)
 
 
-def with_trailing_day(observations: DataFrame, **aggregates: Column) -> DataFrame:
-    """Add ``minute``, and aggregates over the place's observations less than 24 hours older."""
-    reach = MINUTES_PER_DAY - 1
-    last_day = Window.partitionBy(*PLACE, "block").orderBy("minute").rangeBetween(-reach, 0)
-    return (
-        _in_blocks(observations, reach)
-        .withColumns({name: aggregate.over(last_day) for name, aggregate in aggregates.items()})
-        .where("NOT borrowed")
-        .drop("block", "borrowed")
-    )
+def with_trailing_day(observations: DataFrame, column: str) -> DataFrame:
+    """Add ``minute``, and the count, sum, min and max ``_24h`` of a column that has no nulls.
+
+    They cover the place's observations less than 24 hours older: today's up to this time of day,
+    and yesterday's after it. Both parts are running aggregates, so a row costs the same however
+    often its place is polled; Spark would sum a sliding frame anew for every row.
+    """
+    day, time_of_day = Window.partitionBy(*PLACE, "block"), F.pmod("minute", MINUTES_PER_DAY)
+    up_to = day.orderBy(time_of_day).rangeBetween(Window.unboundedPreceding, 0)
+    after = day.orderBy(time_of_day.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    is_yesterday = F.col("borrowed")
+
+    def both_days(aggregate: Callable, combine: Callable) -> Column:
+        today = aggregate(F.when(~is_yesterday, F.col(column))).over(up_to)
+        yesterday = aggregate(F.when(is_yesterday, F.col(column))).over(after)
+        return F.coalesce(combine(today, yesterday), today)
+
+    figures = {
+        "count_24h": both_days(F.count, add),
+        "sum_24h": both_days(F.sum, add),
+        "min_24h": both_days(F.min, F.least),
+        "max_24h": both_days(F.max, F.greatest),
+    }
+    days = _in_blocks(observations, width=MINUTES_PER_DAY, reach=MINUTES_PER_DAY)
+    return days.withColumns(figures).where(~is_yesterday).drop("block", "borrowed")
 
 
 def air_quality_rolling_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fine dust reading with the count, mean and peak of its place's trailing 24 hours."""
-    return with_trailing_day(
-        views.observations(spark, data_dir, "pm2_5").where("pm2_5 >= 0"),
-        readings_24h=F.count("*"),
-        mean_24h=F.avg("pm2_5"),
-        max_24h=F.max("pm2_5"),
-    ).drop("minute")
+    readings = views.observations(spark, data_dir, "pm2_5").where("pm2_5 >= 0")
+    return with_trailing_day(readings, "pm2_5").selectExpr(
+        *readings.columns, "count_24h AS readings_24h", "sum_24h / count_24h AS mean_24h", "max_24h"
+    )
 
 
 def hourly_temperature_grid(
@@ -53,21 +69,15 @@ def hourly_temperature_grid(
     max_gap = max_gap_hours * 60
     in_time = Window.partitionBy(*PLACE, "block").orderBy("minute")
     readings = views.observations(spark, data_dir, "temperature").where("temperature IS NOT NULL")
+    # After a pause an observation stands only for its own minute.
+    since = F.expr(f"IF(minute - previous.minute <= {max_gap}, previous.minute, minute - 1)")
     weighted = F.expr("earlier * (minute - hour) + temperature * (hour - since)")
     on_line = weighted.cast("decimal(18,0)") / F.expr("int(minute - since)")
     return (
-        _in_blocks(readings, max_gap)
+        _in_blocks(readings, width=BLOCK_MINUTES, reach=max_gap)
         .withColumn("previous", F.lag(F.struct("minute", "temperature")).over(in_time))
         .where("NOT borrowed")
-        .withColumns(
-            {
-                # After a pause an observation stands only for its own minute.
-                "since": F.expr(
-                    f"IF(minute - previous.minute <= {max_gap}, previous.minute, minute - 1)"
-                ),
-                "earlier": F.coalesce("previous.temperature", "temperature"),
-            }
-        )
+        .withColumns({"since": since, "earlier": F.coalesce("previous.temperature", "temperature")})
         .withColumn("hour", F.expr("explode(sequence(floor(since / 60) * 60, minute, 60))"))
         .where("hour > since")
         .select(
@@ -99,6 +109,6 @@ def temperature_spikes(spark: SparkSession, data_dir: str, threshold: float = 5.
         .withColumn("score", F.expr("distance / greatest(median_deviation, 1)"))
         .where(F.col("score") > threshold)
     )
-    return Lookup(unusual, *PLACE, "temperature").join(readings, "inner").select(
+    return Lookup(unusual, *PLACE, "temperature").join(readings, "inner", stored=True).select(
         *readings.columns, "median_temperature", "median_deviation", "score"
     )

@@ -10,7 +10,7 @@ from feedweir.operators.normalize import message_rows, split_tables
 from feedweir.operators.records import union_labelled
 from feedweir.plans.feeds import MESSAGE_ID, Feed
 from feedweir.plans.tables import tables_of
-from feedweir.sinks.store import Store, write_tables
+from feedweir.sinks.store import Store, offset_spans, write_tables
 
 
 def backfill(records: DataFrame, feed: Feed, store: Store) -> None:
@@ -18,21 +18,20 @@ def backfill(records: DataFrame, feed: Feed, store: Store) -> None:
 
     A message is known by its partition and offset, so equal payloads are not taken for each other
     and a repeated backfill adds nothing. Rows get the ids that the stream would have given them.
+    Purged rows are missing too, so a purge has to be run again afterwards.
     """
     tables = tables_of(feed)
     with cached(message_rows(records, tables)) as rows:
         delivered = split_tables(rows, tables)
         for table, columns in delivered.items():
             store.declare(table.name, columns.schema)
-        spans = rows.groupBy("msg_partition").agg(
-            F.min("msg_offset"), F.max("msg_offset")
-        ).collect()
+        spans = offset_spans(rows)
         if not spans:
             return
         # One range per topic partition lets the store skip whatever lies outside the replay.
         in_replay = " OR ".join(
             f"(msg_partition = {partition} AND msg_offset BETWEEN {low} AND {high})"
-            for partition, low, high in spans
+            for partition, low, high, _ in spans
         )
         missing = {
             table: new.join(store.read(table.name).where(in_replay), list(MESSAGE_ID), "left_anti")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir import views
+from feedweir.operators.joins import join_all
 from feedweir.operators.ordered import collapse_runs
 from feedweir.plans import feeds
 from feedweir.plans.feeds import MESSAGE_ID, MESSAGE_ORDER, NUMERIC_TEXT, PLACE
@@ -23,7 +24,7 @@ def denormalize_sales(
     customers = views.customers(spark, data_dir, *about_customer)
     sale = (*MESSAGE_ID, *feeds.SALES.field_names)
     sales = landed.messages(spark, data_dir, feeds.PRICED_SALES).select(*sale)
-    wide = customers.join(products.join(sales)).select(
+    wide = join_all(sales, [products, customers]).select(
         *sale, "product_name", "category", "list_price", "cost", *about_customer
     )
     return Workspace(spark, output_dir).save("wide_sales", wide)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedweir.cluster import side_by_side
 from feedweir.jobs.publish import publish_responses, publish_rows
-from feedweir.operators.joins import Lookup, key_set
+from feedweir.operators.joins import Lookup, join_all, key_set
 from feedweir.operators.normalize import denormalize
 from feedweir.plans import feeds
 from feedweir.plans.feeds import PLACE, RETAIL_FEEDS, RETAIL_FILES, Feed, FileFeed
@@ -62,9 +62,8 @@ def retail_files_to_tables(
     side_by_side(spark, publish, RETAIL_FILES)
     settings = StreamSettings(workspace.checkpoints)
     run_feeds(RETAIL_FEEDS, topic, store, settings)
-    sales = store.read(SALES.name)
-    for keys in side_by_side(spark, stored_keys, SALES.parents):
-        sales = keys.join(sales)
+    parents = side_by_side(spark, stored_keys, SALES.parents)
+    sales = join_all(store.read(SALES.name), parents, stored=True)
     return sales.groupBy(F.trunc("sale_date", "month").alias("sale_month")).agg(
         F.count("*").alias("sale_rows"),
         F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),

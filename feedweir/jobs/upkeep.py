@@ -26,9 +26,8 @@ def compact_sales_table(
     workspace = Workspace(spark, output_dir)
     store, name = workspace.store, tables.SALES.name
     topic = workspace.replay(data_dir, feeds.SALES)
-    start_ingest(
-        feeds.SALES, topic, store, StreamSettings(workspace.checkpoints)
-    ).awaitTermination()
+    settings = StreamSettings(workspace.checkpoints)
+    start_ingest(feeds.SALES, topic, store, settings).awaitTermination()
 
     def summary() -> DataFrame:
         return store.read(name).selectExpr(
@@ -38,6 +37,7 @@ def compact_sales_table(
         )
 
     if not store.exists(name):
+        # Only a table with a file, even an empty one, can be asked about its files.
         store.replace(name, store.read(name))
     before = summary()
     store.compact(name, *MESSAGE_ID)

@@ -21,11 +21,8 @@ def predict_repeat_purchase(
     known, from how recently, how often and for how long each customer had been buying.
     ``bought_again`` is what really happened.
     """
-    visits = materialize(
-        views.sales(spark, data_dir, "customer_id").select(
-            "customer_id", "sale_date"
-        ).dropna().distinct()
-    )
+    sales = views.sales(spark, data_dir, "customer_id")
+    visits = materialize(sales.select("customer_id", "sale_date").dropna().distinct())
     features = {
         "log_recency": F.log1p("recency_days"),
         "log_tenure": F.log1p("tenure_days"),
@@ -53,11 +50,8 @@ def predict_repeat_purchase(
     today = date.fromisoformat(cutoff)
     earlier = as_of(today - timedelta(days=horizon_days))
     probability = fit_logistic(earlier, list(features), F.col("bought_again"))
-    return as_of(today).select(
-        "customer_id", "recency_days", "shopping_days", "bought_again", probability.alias(
-            "probability"
-        )
-    )
+    shown = ("customer_id", "recency_days", "shopping_days", "bought_again")
+    return as_of(today).select(*shown, probability.alias("probability"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
@@ -65,9 +59,8 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
     traits = ("recency_days", "shopping_days", "revenue")
     logs = {f"log_{name}": F.log1p(F.col(name).cast("double")) for name in traits}
     buyers = buying_habits(views.sales(spark, data_dir, "customer_id")).withColumns(logs)
-    moments = buyers.agg(
-        *[F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in logs]
-    ).first()
+    spreads = [F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in logs]
+    moments = buyers.agg(*spreads).first()
     scaled = {
         name: (F.col(name) - mean) / deviation
         for name, (mean, deviation) in moments.asDict().items()
@@ -82,6 +75,4 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
 
     # A single start can settle for a poor clustering, such as one with an outlier of its own.
     best = min(side_by_side(spark, fit, range(3)), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(
-        "customer_id", *traits, F.col("prediction").alias("segment")
-    )
+    return best.transform(points).selectExpr("customer_id", *traits, "prediction AS segment")

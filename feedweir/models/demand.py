@@ -1,5 +1,8 @@
 """Forecast daily demand per category."""
 
+from collections.abc import Sequence
+from typing import TypeVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +11,16 @@ from feedweir.cluster import materialize, materialize_measuring
 
 HORIZON_DAYS = 28
 
+Amount = TypeVar("Amount", float, Column)
+
+_WEEKDAYS = [f"weekday_{n}" for n in range(7)]
+_WEEKS_LAST_YEAR = [f"week_{n}" for n in range(HORIZON_DAYS // 7)]
 # Whole weeks, so that a day is compared with the same weekday a year before.
 _YEAR_DAYS = 364
 # A category's own pattern counts as much as that of all categories once it has this many units.
-_CATEGORY_PRIOR_UNITS = 20_000.0
+_CATEGORY_PRIOR = 20_000.0
 # The pattern of all categories counts as much as a flat one once it has this many units.
-_OVERALL_PRIOR_UNITS = 200.0
+_OVERALL_PRIOR = 200.0
 
 
 def forecast_category_demand(
@@ -26,54 +33,29 @@ def forecast_category_demand(
     Both factors are the category's own, drawn towards those of all categories where it has few
     sales. ``units`` is what was really sold.
     """
-    sales = views.products(spark, data_dir, "category").join(
-        views.sales(spark, data_dir, "product_id"), "inner"
-    )
+    products = views.products(spark, data_dir, "category")
     days = materialize(
-        sales.where("category IS NOT NULL")
+        products.join(views.sales(spark, data_dir, "product_id"), "inner")
+        .where("category IS NOT NULL")
         .groupBy("category", F.datediff("sale_date", F.lit(cutoff)).alias("day"))
         .agg(F.sum("quantity").alias("units"))
     )
-    weekdays = {f"weekday_{n}": f"pmod(day, 7) = {n}" for n in range(7)}
-    weeks = {
-        f"week_{n}": f"floor((day + {_YEAR_DAYS}) / 7) = {n}" for n in range(HORIZON_DAYS // 7)
-    }
-    periods = {
-        "ever": "true",
-        "recent": f"day >= {-HORIZON_DAYS}",
-        "recent_last_year": f"day + {_YEAR_DAYS} BETWEEN {-HORIZON_DAYS} AND -1",
-        **weekdays,
-        **weeks,
-    }
-    # A category that was not on sale all through last year's period says nothing about the season.
-    seasoned = F.min("day") <= -_YEAR_DAYS - HORIZON_DAYS
-    sums = {
-        name: F.expr(f"sum(IF({condition}, double(units), 0))")
-        for name, condition in periods.items()
-    }
-    sums |= {
-        name: F.when(seasoned, sums[name]).otherwise(0.0) for name in ("recent_last_year", *weeks)
-    }
-    categories, overall = materialize_measuring(
-        days.where("day < 0").groupBy("category").agg(
-            *[units.alias(name) for name, units in sums.items()]
-        ),
-        **{name: F.coalesce(F.sum(name), F.lit(0.0)) for name in periods},
-    )
+    history = _units_by_period(days.where("day < 0"))
+    totals = {name: F.coalesce(F.sum(name), F.lit(0.0)) for name in history.columns[1:]}
+    categories, overall = materialize_measuring(history, **totals)
 
-    def factor(part: str, whole: str, parts: int) -> Column:
-        common = (parts * overall[part] + _OVERALL_PRIOR_UNITS) / (
-            overall[whole] + _OVERALL_PRIOR_UNITS
-        )
-        return (parts * F.col(part) + common * _CATEGORY_PRIOR_UNITS) / (
-            F.col(whole) + _CATEGORY_PRIOR_UNITS
-        )
+    def factors(parts: Sequence[str], whole: str) -> Column:
+        """How each of some equally long parts stands to their share of the whole."""
+
+        def factor(part: str) -> Column:
+            common = _drawn_to(1.0, _OVERALL_PRIOR, len(parts) * overall[part], overall[whole])
+            return _drawn_to(common, _CATEGORY_PRIOR, len(parts) * F.col(part), F.col(whole))
+
+        return F.array(*map(factor, parts))
 
     day = F.col("day")
-    weekday = F.array(*[factor(name, "ever", len(weekdays)) for name in weekdays])[day % 7]
-    season = F.array(
-        *[factor(name, "recent_last_year", len(weeks)) for name in weeks]
-    )[(day / 7).cast("int")]
+    weekday = factors(_WEEKDAYS, "ever")[day % 7]
+    season = factors(_WEEKS_LAST_YEAR, "recent_last_year")[(day / 7).cast("int")]
     baseline = F.col("recent") / HORIZON_DAYS
     return (
         categories.withColumn("day", F.expr(f"explode(sequence(0, {HORIZON_DAYS - 1}))"))
@@ -86,3 +68,29 @@ def forecast_category_demand(
             (baseline * weekday * season).alias("predicted"),
         )
     )
+
+
+def _units_by_period(past: DataFrame) -> DataFrame:
+    """Each category's units in the periods that the factors compare. The cutoff is day 0."""
+    day = F.col("day")
+    year_on = day + _YEAR_DAYS
+
+    def units(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("units")).otherwise(0.0))
+
+    def last_year(condition: Column) -> Column:
+        """Nothing for a category that is too new to say anything about the season."""
+        return F.when(F.min(year_on) <= -HORIZON_DAYS, units(condition)).otherwise(0.0)
+
+    return past.groupBy("category").agg(
+        units(F.lit(True)).alias("ever"),
+        units(day >= -HORIZON_DAYS).alias("recent"),
+        last_year(year_on.between(-HORIZON_DAYS, -1)).alias("recent_last_year"),
+        *[units(F.pmod(day, 7) == n).alias(name) for n, name in enumerate(_WEEKDAYS)],
+        *[last_year(F.floor(year_on / 7) == n).alias(c) for n, c in enumerate(_WEEKS_LAST_YEAR)],
+    )
+
+
+def _drawn_to(prior: float, weight: float, part: Amount, whole: Amount) -> Amount:
+    """``part / whole``, as if ``weight`` more units had been seen at the ratio ``prior``."""
+    return (part + prior * weight) / (whole + weight)

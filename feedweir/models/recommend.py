@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedweir import views
-from feedweir.cluster import materialize, materialize_measuring
+from feedweir.cluster import materialize, materialize_measuring, shuffle_partitions
 from feedweir.operators.joins import Lookup
 from feedweir.operators.ordered import running_totals, top_per_group
 from feedweir.operators.records import union_sources
@@ -39,34 +39,31 @@ def recommend(sales: DataFrame, count: int) -> DataFrame:
         .agg(F.min("sale_date").alias("first_bought"), F.count("*").alias("times")),
         count=F.count("*"),
     )
-    customers = Lookup(
-        purchases.groupBy("customer_id").agg(
-            F.count("*").alias("owned"), F.sum("times").alias("all_times")
-        ),
-        "customer_id",
+    histories = purchases.groupBy("customer_id").agg(
+        F.count("*").alias("owned"), F.sum("times").alias("all_times")
     )
+    customers = Lookup(histories, "customer_id")
     products = Lookup(_by_popularity(purchases, measured["count"]), "product_id")
-    purchases = materialize(customers.join(purchases))
+    purchases = materialize(customers.join(purchases, stored=True))
 
-    by_rule = _rules(purchases, products).join(purchases, "inner").selectExpr(
+    applied = _rules(purchases, products).join(purchases, "inner", stored=True)
+    by_rule = applied.selectExpr(
         "customer_id", "suggested AS product_id", "popularity", "gain * times / all_times AS gain"
     )
-    by_popularity = Lookup(products.rows, "place").join(
-        _places_needed(customers.rows, count), "inner"
-    )
+    places = _places_needed(customers.rows, count)
+    by_popularity = products.keyed_by("place").join(places, "inner").drop("place")
     owned = purchases.selectExpr("customer_id", "product_id", "true AS is_owned")
     scored = (
-        union_sources([by_rule, by_popularity.drop("place"), owned])
+        union_sources([by_rule, by_popularity, owned])
         .groupBy("customer_id", "product_id")
         .agg(
-            F.expr("max(popularity) + coalesce(sum(gain), 0) AS score"),
+            # Rounded, so that the order in which gains are added cannot break a tie.
+            F.expr("round(max(popularity) + coalesce(sum(gain), 0), 12) AS score"),
             F.max("is_owned").alias("is_owned"),
         )
         .where("is_owned IS NULL")
     )
-    best = top_per_group(
-        scored, ["customer_id"], [F.round("score", 12).desc(), "product_id"], count
-    )
+    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count)
     return best.select("customer_id", "rank_no", "product_id")
 
 
@@ -74,14 +71,14 @@ def _by_popularity(purchases: DataFrame, total: int) -> DataFrame:
     """Each product's share of all purchases, and its ``place`` by that share, from 1."""
     buyers = purchases.groupBy("product_id").count()
     ranked = running_totals(buyers, [F.desc("count"), "product_id"], {"place": F.lit(1)})
-    return ranked.select(
-        "product_id", "place", (F.col("count") / max(total, 1)).alias("popularity")
-    )
+    return ranked.withColumn("popularity", F.col("count") / max(total, 1)).drop("count")
 
 
 def _rules(purchases: DataFrame, products: Lookup) -> Lookup:
-    """Per product, the ``suggested`` ones with their ``gain``: how much more often than by their
-    popularity they are in its context. A very long history is dealt into lanes of bounded length.
+    """Per product, the ``suggested`` ones and the ``gain`` of each.
+
+    The gain is a product's share of the other's contexts, less its popularity. A very long
+    history is dealt into lanes of bounded length.
     """
     lane = F.expr(f"pmod(xxhash64(product_id), ceil(owned / {_ROWS_PER_LANE}))")
     following = (
@@ -101,24 +98,21 @@ def _rules(purchases: DataFrame, products: Lookup) -> Lookup:
     )
     totals = Lookup(contexts.groupBy("product_id").agg(F.sum("count").alias("total")), "product_id")
     shares = (
-        totals.join(contexts.where(F.col("count") >= _MIN_CUSTOMERS))
+        totals.join(contexts.where(F.col("count") >= _MIN_CUSTOMERS), stored=True)
         .withColumn("share", (F.col("count") - 1) / F.col("total"))
         .where(F.col("share") >= _MIN_SHARE)
     )
     rules = products.renamed(product_id="suggested").join(shares).where("share > popularity")
-    return Lookup(
-        rules.selectExpr("product_id", "suggested", "popularity", "share - popularity AS gain"),
-        "product_id",
-    )
+    gains = rules.selectExpr("product_id", "suggested", "popularity", "share - popularity AS gain")
+    return Lookup(gains, "product_id")
 
 
 def _places_needed(customers: DataFrame, count: int) -> DataFrame:
     """Each customer with the places of the popularity ranking that hold enough unowned products."""
+    starts = f"sequence(1L, owned + {count}, {_ROWS_PER_LANE})"
     last = f"least(start + {_ROWS_PER_LANE - 1}, owned + {count})"
     return (
-        customers.withColumn(
-            "start", F.expr(f"explode(sequence(1L, owned + {count}, {_ROWS_PER_LANE}))")
-        )
-        .repartition("customer_id", "start")
+        customers.selectExpr("customer_id", "owned", f"explode({starts}) AS start")
+        .repartition(shuffle_partitions(customers.sparkSession), "customer_id", "start")
         .selectExpr("customer_id", f"explode(sequence(start, {last})) AS place")
     )

@@ -48,14 +48,11 @@ def detect_faulty_stations(
     Neighbours are the other places in the same ten degrees of latitude and longitude. A place is
     compared with their mean, never with each of them.
     """
-    readings = materialize(
-        views.observations(spark, data_dir, *MEASURES, lat=NUMERIC_TEXT, lon=NUMERIC_TEXT).dropna(
-            subset=list(MEASURES)
-        )
-    )
+    observed = views.observations(spark, data_dir, *MEASURES, lat=NUMERIC_TEXT, lon=NUMERIC_TEXT)
+    readings = materialize(observed.dropna(subset=list(MEASURES)))
     profiles = _robust_profiles(readings)
     scored = materialize(
-        profiles.join(readings).select(
+        profiles.join(readings, stored=True).select(
             *views.OBSERVATION,
             *MEASURES,
             "region",
@@ -77,9 +74,8 @@ def detect_faulty_stations(
         "offset": compared & (F.abs("offset_degrees") > limits.offset_degrees),
     }
     judged = F.col("observations") >= limits.observations
-    reasons = F.array_compact(
-        F.array(*[F.when(judged & sign, name) for name, sign in signs.items()])
-    )
+    found = [F.when(judged & sign, name) for name, sign in signs.items()]
+    reasons = F.array_compact(F.array(*found))
     return places.withColumn("reasons", reasons).withColumn("faulty", F.size("reasons") > 0)
 
 
@@ -102,7 +98,7 @@ def _robust_profiles(readings: DataFrame) -> Lookup:
     ordinary = {m: F.when(F.expr(within_fences), F.col(m)) for m in MEASURES}
     profiles = (
         Lookup(quartiles, *PLACE)
-        .join(readings)
+        .join(readings, stored=True)
         .withColumns(ordinary)
         .groupBy(*PLACE)
         .agg(
@@ -134,7 +130,7 @@ def _squared_distance() -> Column:
 
 def _own_behaviour(scored: DataFrame) -> DataFrame:
     # Humidity can rightly stay at 100 all day.
-    still = "min(temperature) = max(temperature) OR min(humidity) = least(max(humidity), 99)"
+    still = "min(temperature) = max(temperature) OR min(humidity) = nullif(max(humidity), 100)"
     return (
         scored.groupBy(*PLACE, F.to_date("localtime"))
         .agg(
@@ -153,13 +149,12 @@ def _own_behaviour(scored: DataFrame) -> DataFrame:
 
 def _regional_offset(profiles: DataFrame) -> DataFrame:
     regions = profiles.groupBy("region").agg(
-        (F.count("*") - 1).alias("neighbours"), F.percentile_approx("mean_temperature", 0.5).alias(
-            "usual"
-        )
-    )
-    return Lookup(regions.where("neighbours > 0"), "region").join(profiles, "inner").selectExpr(
-        *PLACE, "neighbours", "mean_temperature - usual AS offset_degrees"
+        (F.count("*") - 1).alias("neighbours"),
+        F.percentile_approx("mean_temperature", 0.5).alias("usual"),
     )
+    shared = Lookup(regions.where("neighbours > 0"), "region")
+    compared = shared.join(profiles, "inner", stored=True)
+    return compared.selectExpr(*PLACE, "neighbours", "mean_temperature - usual AS offset_degrees")
 
 
 def _neighbour_agreement(scored: DataFrame) -> DataFrame:
@@ -174,7 +169,7 @@ def _neighbour_agreement(scored: DataFrame) -> DataFrame:
     )
     return (
         Lookup(totals.where("places > 1"), "region", "slot")
-        .join(slots, "inner")
+        .join(slots, "inner", stored=True)
         .withColumn("others", F.expr("(total - own) / (places - 1)"))
         .groupBy(*PLACE)
         .agg(correlation("own", "others").alias("agreement"))

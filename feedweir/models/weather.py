@@ -14,8 +14,9 @@ from feedweir.models.linear import fit_linear
 from feedweir.operators.ordered import as_of_join
 from feedweir.plans.feeds import PLACE, POLLUTANTS
 
-# A reading this far from the day's median is taken for a sensor fault rather than weather.
+# A reading this far from the day's level is taken for a sensor fault rather than weather.
 _SPIKE_DEGREES = 15.0
+_PLAUSIBLE_DEGREES = (-90, 60)
 _HIGHEST_LEVEL = 100_000.0
 
 
@@ -29,30 +30,25 @@ def forecast_temperature(
     """Forecast each temperature from ``cutoff`` on out of what was known ``hours_ahead`` earlier.
 
     ``baseline`` is the last temperature known then. The model, fitted on the days before the
-    cutoff, starts from the median of the 24 hours up to that reading. It adds the daily cycle and
-    a part of how far the baseline stood from that median.
+    cutoff, starts from the mean of the 24 hours up to that reading, without their two extremes.
+    It adds the daily cycle and a part of how far the baseline stood from that level.
     """
     readings = views.observations(spark, data_dir, "temperature").dropna()
-    readings = materialize(with_trailing_day(readings, level=F.percentile("temperature", 0.5)))
-    cases = as_of_join(
-        readings.selectExpr(
-            *views.OBSERVATION, "temperature", "minute", f"minute - {hours_ahead * 60} AS known_at"
-        ),
-        readings.selectExpr(
-            *PLACE,
-            "minute AS known_at",
-            "minute AS baseline_minute",
-            "temperature AS baseline",
-            "level",
-        ),
-        PLACE,
-        "known_at",
-        BLOCK_MINUTES,
-    ).where("baseline IS NOT NULL")
+    plausible = readings.withColumn("plausible", clamp(F.col("temperature"), *_PLAUSIBLE_DEGREES))
+    trimmed_mean = "(sum_24h - min_24h - max_24h) / (count_24h - 2)"
+    level = f"IF(count_24h > 2, {trimmed_mean}, sum_24h / count_24h) AS level"
+    readings = materialize(
+        with_trailing_day(plausible, "plausible").selectExpr(*readings.columns, "minute", level)
+    )
+    targets = readings.drop("level").withColumn("known_at", F.col("minute") - hours_ahead * 60)
+    known = readings.selectExpr(
+        *PLACE, "minute AS known_at", "minute AS last_minute", "temperature AS baseline", "level"
+    )
+    cases = as_of_join(targets, known, PLACE, "known_at", BLOCK_MINUTES).dropna()
 
     lead = F.col("baseline") - F.col("level")
     features = {"lead": F.when(F.abs(lead) <= _SPIKE_DEGREES, lead).otherwise(0.0)}
-    for time in ("minute", "baseline_minute"):
+    for time in ("minute", "last_minute"):
         for cycles in (1, 2):
             angle = F.col(time) * (2 * math.pi * cycles / MINUTES_PER_DAY)
             features |= {f"{time}_sin{cycles}": F.sin(angle), f"{time}_cos{cycles}": F.cos(angle)}
@@ -73,7 +69,7 @@ def impute_pm25(spark: SparkSession, data_dir: str, cutoff: str = "2023-03-23")
     from ``cutoff`` on that have it, the ``holdout``. The model is linear in the logarithms of the
     pollutants, which tames outliers. A missing input is replaced by its median in training.
     """
-    weather = {"temperature": (-60, 60), "humidity": (0, 100), "wind_speed": (0, 150)}
+    weather = {"temperature": _PLAUSIBLE_DEGREES, "humidity": (0, 100), "wind_speed": (0, 150)}
     observations = (
         views.observations(spark, data_dir, *POLLUTANTS, *weather)
         .withColumns({name: F.expr(f"IF({name} >= 0, {name}, NULL)") for name in POLLUTANTS})
@@ -99,12 +95,11 @@ def impute_pm25(spark: SparkSession, data_dir: str, cutoff: str = "2023-03-23")
         **{name: F.percentile_approx(F.when(is_training, F.col(name)), 0.5) for name in inputs},
     )
     rows = rows.fillna({name: median or 0 for name, median in medians.items()})
-    share = fit_linear(
-        rows.where(is_training), list(inputs), logarithm("pm2_5") - F.col("log_pm10")
-    )
+    log_share = logarithm("pm2_5") - F.col("log_pm10")
+    estimate = F.col("log_pm10") + fit_linear(rows.where(is_training), list(inputs), log_share)
     return rows.where(~is_training).select(
         *views.OBSERVATION,
         F.expr("IF(pm2_5 IS NULL, 'missing', 'holdout') AS row_use"),
         "pm2_5",
-        clamp(F.expm1(F.col("log_pm10") + share), 0.0, _HIGHEST_LEVEL).alias("predicted"),
+        clamp(F.expm1(estimate), 0.0, _HIGHEST_LEVEL).alias("predicted"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.cluster import materialize_measuring, write_aside
-from feedweir.operators.joins import Lookup
+from feedweir.operators.joins import Lookup, join_all
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -19,20 +19,20 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while remaining:
         leaders = _choose_leaders(links, seed=len(passes))
         passes.append(leaders)
-        for end in ("a", "b"):
-            links = leaders.renamed(node=end, leader=f"{end}_leader").join(links, "inner")
+        ends = [leaders.renamed(node=end, leader=f"{end}_leader") for end in ("a", "b")]
+        links = join_all(links, ends, "inner", stored=True)
         links, remaining = _distinct_links(links.selectExpr("a_leader AS a", "b_leader AS b"))
     if not passes:
         return nodes.withColumns({"smallest": F.col("node"), "size": F.lit(1).cast("bigint")})
 
     roots = passes.pop()
     for leaders in reversed(passes):
-        merged = roots.renamed(leader="root").renamed(node="leader").join(leaders.rows)
+        merged = roots.renamed(leader="root").renamed(node="leader").join(leaders.rows, stored=True)
         roots = Lookup(merged.select("node", F.coalesce("root", "leader").alias("leader")), "node")
     summary = roots.rows.groupBy("leader").agg(
         F.min("node").alias("smallest"), F.count("*").alias("size")
     )
-    members = Lookup(summary, "leader").join(roots.rows).drop("leader")
+    members = Lookup(summary, "leader").join(roots.rows, stored=True).drop("leader")
     return nodes.join(members, "node", "left").withColumns(
         {"smallest": F.coalesce("smallest", "node"), "size": F.coalesce("size", F.lit(1))}
     )

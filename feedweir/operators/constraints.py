@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.times import time_of_day
 from feedweir.functions.values import cast_measure
-from feedweir.operators.joins import Lookup, key_set
+from feedweir.operators.joins import Lookup, join_all, key_set
 from feedweir.operators.ordered import flag_repeats
 from feedweir.operators.records import UNREADABLE, typed_rows, union_sources
 from feedweir.plans.feeds import MESSAGE_COLUMNS, MESSAGE_ID, MONEY, NUMBER
@@ -141,10 +141,6 @@ def parent_keys(rows: DataFrame, parent: Table) -> Lookup:
     return key_set(rows, parent.key, flag=f"_in_{parent.name}")
 
 
-def _with_parents(rows: DataFrame, parents: Mapping[Table, Lookup]) -> DataFrame:
-    return reduce(lambda joined, keys: keys.join(joined), parents.values(), rows)
-
-
 def _is_orphan(parent: Table) -> str:
     return _lost(parent.key, f"_in_{parent.name}")
 
@@ -154,7 +150,7 @@ def check_foreign_keys(rows: DataFrame, parents: Mapping[Table, Lookup]) -> Data
     orphans = _findings(
         (_is_orphan(p), f"'{p.key}' AS column_name, {p.key} AS missing_id") for p in parents
     )
-    return _with_parents(rows, parents).select(*rows.columns, F.inline(orphans))
+    return join_all(rows, parents.values()).select(*rows.columns, F.inline(orphans))
 
 
 def dangling_links(read: Callable[[str], DataFrame], tables: Iterable[Table]) -> DataFrame:
@@ -222,7 +218,7 @@ def admit(
             *[(f"no_{p.key.removesuffix('_id')}", [_is_orphan(p)]) for p in table.parents],
         ]
     )
-    judged = _with_parents(fitted, parents).select(
+    judged = join_all(fitted, parents.values()).select(
         *MESSAGE_COLUMNS, *table.column_names, verdict.alias("verdict")
     )
     for name in table.unique_columns:
@@ -230,14 +226,19 @@ def admit(
         claimed = F.expr(f"IF(verdict = '{ACCEPTED}', `{name}`, NULL)")
         judged = flag_repeats(judged, claimed, "_repeat")
         if taken:
-            held = taken[name].select(name).join(fitted.select(name).distinct(), name, "left_semi")
-            judged = key_set(held, name, "_held").join(judged)
+            judged = _held_by_others(taken[name], fitted, name).join(judged)
             judged = judged.withColumn("_repeat", F.expr("_repeat OR _held") & claimed.isNotNull())
         judged = judged.withColumn("verdict", F.expr(f"IF(_repeat, '{repeat}', verdict)"))
         judged = judged.drop("_repeat", "_held")
     return _settled(judged)
 
 
+def _held_by_others(stored: DataFrame, incoming: DataFrame, column: str) -> Lookup:
+    """The incoming values that are stored already, and not by an earlier try at the same rows."""
+    held = stored.join(incoming.select(column).distinct(), column, "left_semi")
+    return key_set(held.join(incoming, list(MESSAGE_ID), "left_anti"), column, "_held")
+
+
 def quarantine(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accepted rows, and the other messages as they were sent, with their verdict."""
     accepted = F.col("verdict") == ACCEPTED

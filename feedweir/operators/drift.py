@@ -25,16 +25,8 @@ def sent_fields(records: DataFrame) -> DataFrame:
     )
     objects, levels, deeper = examples.withColumn("field_path", F.lit(None)), [], True
     while deeper:
-        members = objects.selectExpr(
-            "feed", "shape", *_SEEN, "field_path", "explode(value :: map<string, variant>)"
-        ).withColumns(
-            {
-                "field_path": F.concat_ws(".", "field_path", "key"),
-                "json_kind": json_kind(F.col("value")),
-            }
-        )
         members, found = materialize_measuring(
-            members, objects=F.expr("count_if(json_kind = 'object')")
+            _members(objects), objects=F.expr("count_if(json_kind = 'object')")
         )
         levels.append(members.drop("key", "value"))
         objects, deeper = members.where("json_kind = 'object'"), found["objects"]
@@ -45,3 +37,12 @@ def sent_fields(records: DataFrame) -> DataFrame:
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
+
+
+def _members(objects: DataFrame) -> DataFrame:
+    entries = "explode(CAST(value AS map<string, variant>))"
+    return (
+        objects.selectExpr("feed", "shape", *_SEEN, "field_path", entries)
+        .withColumn("field_path", F.concat_ws(".", "field_path", "key"))
+        .withColumn("json_kind", json_kind(F.col("value")))
+    )

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from copy import copy
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweir.cluster import materialize, materialize_measuring, shuffle_partitions
+from feedweir.plans.feeds import MESSAGE_ID
 
 BROADCAST_SETTING = "spark.feedweir.broadcastBytes"
 
@@ -37,16 +39,44 @@ class Lookup:
 
     def renamed(self, **new_names: str) -> Lookup:
         """The same stored rows with some columns under other names."""
-        other = copy(self)
+        other = self.keyed_by(*[new_names.get(name, name) for name in self.key])
         other.rows = self.rows.withColumnsRenamed(new_names)
-        other.key = [new_names.get(name, name) for name in self.key]
         return other
 
-    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """``facts`` joined to these rows; ``how`` is left, inner, left_semi or left_anti."""
-        if self.is_small:
-            return facts.join(F.broadcast(self.rows), self.key, how)
-        return _salted_join(facts, self.rows, self.key, how)
+    def keyed_by(self, *key: str) -> Lookup:
+        """The same stored rows, to be joined on other columns."""
+        other = copy(self)
+        other.key = list(key)
+        return other
+
+    def join(self, facts: DataFrame, how: str = "left", stored: bool = False) -> DataFrame:
+        """``facts`` joined to these rows, as :func:`join_all` does it."""
+        return join_all(facts, [self], how, stored)
+
+
+def join_all(
+    facts: DataFrame, lookups: Collection[Lookup], how: str = "left", stored: bool = False
+) -> DataFrame:
+    """``facts`` joined to each lookup; ``how`` is left, inner, left_semi or left_anti.
+
+    If a lookup is too large to broadcast, the facts are probed for hot keys before the join. So
+    that they are not computed twice they are first kept in the shared folder, unless they are
+    ``stored`` there or in a table already.
+    """
+    if all(lookup.is_small for lookup in lookups):
+        return reduce(lambda rows, small: _broadcast_join(rows, small, how), lookups, facts)
+    if stored:
+        count = facts.count()
+    else:
+        facts, measured = materialize_measuring(facts, count=F.count("*"))
+        count = measured["count"]
+    joined = facts.withColumn("_row", _stable_row_number(facts))
+    for lookup in lookups:
+        if lookup.is_small:
+            joined = _broadcast_join(joined, lookup, how)
+        else:
+            joined = _salted_join(joined, lookup, how, _hot_keys(facts, lookup.key, count))
+    return joined.drop("_row")
 
 
 def key_set(rows: DataFrame, key: str, flag: str) -> Lookup:
@@ -65,18 +95,26 @@ def _row_bytes(schema: T.StructType) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def _salted_join(facts: DataFrame, rows: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    # Stored rows keep their order, so a task that runs again gives each row the same salt.
-    facts, measured = materialize_measuring(facts, count=F.count("*"))
-    hot = F.broadcast(_hot_keys(facts, key, measured["count"]))
+def _stable_row_number(stored: DataFrame) -> Column:
+    """A number per row that a task gives again when it is rerun, or rows would be lost."""
+    if set(MESSAGE_ID) <= set(stored.columns):
+        return F.xxhash64(*MESSAGE_ID)
+    return F.monotonically_increasing_id()
+
+
+def _broadcast_join(facts: DataFrame, small: Lookup, how: str) -> DataFrame:
+    return facts.join(F.broadcast(small.rows), small.key, how)
+
 
+def _salted_join(facts: DataFrame, lookup: Lookup, how: str, hot: DataFrame) -> DataFrame:
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        known = side.withColumn("_key", F.xxhash64(*key)).join(hot, "_key", "left")
+        hashed = side.withColumn("_key", F.xxhash64(*lookup.key))
+        known = hashed.join(F.broadcast(hot), "_key", "left")
         return known.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
 
-    spread = salted(facts, "int(pmod(monotonically_increasing_id(), coalesce(_salts, 1)))")
-    copied = salted(rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return spread.join(copied.hint("merge"), [*key, "_salt"], how).drop("_salt")
+    spread = salted(facts, "int(pmod(_row, coalesce(_salts, 1)))")
+    copied = salted(lookup.rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return spread.join(copied.hint("merge"), [*lookup.key, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(facts: DataFrame, key: Sequence[str], count: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.cluster import materialize, shuffle_partitions
-from feedweir.operators.joins import Lookup
+from feedweir.operators.joins import Lookup, join_all
 from feedweir.operators.records import union_sources
 
 _TILE = 256
@@ -23,7 +23,7 @@ def frequent_pairs(
 ) -> DataFrame:
     """Every pair of items ``a < b`` that ``both`` are in at least ``min_baskets`` baskets.
 
-    ``contents`` has one row per ``basket`` and ``item`` and is read several times. The result also
+    ``contents`` has one row per ``basket`` and ``item`` and has to be stored. The result also
     has the number of baskets of each item, ``a_baskets`` and ``b_baskets``. ``small_basket`` and
     ``max_listed`` choose between exact methods and never change the result.
     """
@@ -32,7 +32,7 @@ def frequent_pairs(
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     large = Lookup(sizes.where(F.col("size") > small_basket), "basket")
 
-    contents = frequent.join(contents, "left_semi")
+    contents = frequent.join(contents, "left_semi", stored=True)
     if large.count:
         sized = materialize(large.join(contents))
         counts = materialize(_count_in_small(sized.where("size IS NULL")))
@@ -40,9 +40,8 @@ def frequent_pairs(
     else:
         counts = _count_in_small(contents)
 
-    pairs = counts.where(F.col("both") >= min_baskets)
-    for end in ("a", "b"):
-        pairs = frequent.renamed(item=end, baskets=f"{end}_baskets").join(pairs, "inner")
+    ends = [frequent.renamed(item=end, baskets=f"{end}_baskets") for end in ("a", "b")]
+    pairs = join_all(counts.where(F.col("both") >= min_baskets), ends, "inner")
     return pairs.select("a", "b", "both", "a_baskets", "b_baskets")
 
 
@@ -62,35 +61,50 @@ def _add_large(
 ) -> DataFrame:
     """Add the large baskets to the ``counts`` of all pairs that may reach ``min_baskets``.
 
-    An item in so many of them that it has more combinations than partners is ``common``, and is
-    counted against its partners directly. The baskets of every other item are listed.
+    An item's baskets are listed, and it meets the items that share a combination of them. If that
+    would be more work than meeting everything in its baskets, or if it is in too many to list, the
+    item is ``common`` and is counted against those directly.
     """
     degree = F.count("*").cast("double")
     combinations = math.prod((degree - taken) / (taken + 1) for taken in range(min_baskets))
-    is_common = (degree > max_listed) | (combinations > F.sum("size"))
-    classes = Lookup(contents.groupBy("item").agg(is_common.alias("common")), "item")
-    contents = materialize(classes.join(contents).withColumnRenamed("basket", "group"))
-
+    costs = contents.groupBy("item").agg(
+        ((degree <= max_listed) & (combinations <= F.sum("size"))).alias("listable")
+    )
+    lists = materialize(
+        Lookup(costs.where("listable"), "item")
+        .join(contents, "left_semi", stored=True)
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list("basket")).alias("list"), F.sum("size").alias("direct"))
+    )
+    shared = _shared_combinations(lists, min_baskets)
+    meetings = shared.groupBy("item").agg(F.sum("size").alias("meetings"))
+    worthwhile = lists.join(meetings, "item", "left").where("coalesce(meetings, 0) <= direct")
+    listed = Lookup(worthwhile.select("item", "list"), "item")
+
+    members = listed.join(contents, stored=True)
+    members = materialize(
+        members.selectExpr("basket AS group", "size", "item", "list IS NULL AS common")
+    )
     with_common = (
-        _partners(contents.where("common"), contents)
+        _partners(members.where("common"), members)
         .where("NOT common OR partner < item")
         .selectExpr("least(item, partner) AS a", "greatest(item, partner) AS b", "1L AS both")
     )
-    lists = contents.where("NOT common").groupBy("item").agg(F.collect_list("group").alias("list"))
-    listed = Lookup(lists, "item")
-    candidates = _sharing_a_combination(
-        listed.rows, min_baskets
-    ).union(counts.select("a", "b")).distinct()
-    for end in ("a", "b"):
-        candidates = listed.renamed(item=end, list=f"{end}_list").join(candidates, "inner")
+
+    shared = listed.join(shared, "left_semi", stored=True)
+    met = _partners(shared, shared).where("partner < item").select("partner", "item")
+    ends = [listed.renamed(item=end, list=f"{end}_list") for end in ("a", "b")]
+    candidates = join_all(counts.select("a", "b").union(met).distinct(), ends, "inner")
     among_listed = candidates.selectExpr("a", "b", "size(array_intersect(a_list, b_list)) AS both")
+
     parts = union_sources([counts, with_common, among_listed])
     return parts.groupBy("a", "b").agg(F.sum("both").alias("both"))
 
 
-def _sharing_a_combination(lists: DataFrame, length: int) -> DataFrame:
-    """The pairs whose lists have ``length`` entries in common, and any that a hash confuses."""
-    signed = lists.selectExpr("item", "sort_array(list) AS rest", "0L AS group")
+def _shared_combinations(lists: DataFrame, length: int) -> DataFrame:
+    """Each item once per combination of its baskets that others have too, hashed as ``group``."""
+    signed = lists.selectExpr("item", "list AS rest", "0L AS group")
+    signed = signed.repartition(shuffle_partitions(lists.sparkSession), "item")
     for _ in range(length):
         signed = signed.selectExpr("*", "posexplode(rest) AS (position, entry)").selectExpr(
             "item",
@@ -98,9 +112,8 @@ def _sharing_a_combination(lists: DataFrame, length: int) -> DataFrame:
             "xxhash64(group, entry) AS group",
         )
     signed = signed.drop("rest")
-    shared = signed.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-    signed = materialize(Lookup(shared, "group").join(signed, "inner"))
-    return _partners(signed, signed).where("partner < item").selectExpr("partner AS a", "item AS b")
+    sizes = signed.groupBy("group").agg(F.count("*").alias("size"))
+    return materialize(Lookup(sizes.where("size > 1"), "group").join(signed, "inner"))
 
 
 def _partners(few: DataFrame, members: DataFrame) -> DataFrame:

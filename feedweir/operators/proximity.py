@@ -1,6 +1,7 @@
 """Which points on the globe are chained together by short distances, without listing all pairs."""
 
 import math
+from collections.abc import Iterable
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -41,7 +42,7 @@ def neighbour_links(points: DataFrame, km: float) -> DataFrame:
         )
     )
     cells = Lookup(_boxes(located, level=0), "cell")
-    members = cells.join(located.selectExpr("node", f"{_cell(0)} AS cell"), "inner")
+    members = cells.join(located.selectExpr("node", f"{_cell(0)} AS cell"), "inner", stored=True)
     links = [members.selectExpr("node AS a", "member AS b")]
 
     candidates = _nearby_cells(cells.rows)
@@ -57,8 +58,13 @@ def neighbour_links(points: DataFrame, km: float) -> DataFrame:
     return union_sources(links)
 
 
+def _position(coordinates: Iterable[str]) -> str:
+    """SQL for a struct of three coordinates."""
+    return "struct({} AS x, {} AS y, {} AS z)".format(*coordinates)
+
+
 def _cell(level: int) -> str:
-    return "struct(" + ", ".join(f"floor({axis} * {2**level}) AS {axis}" for axis in _AXES) + ")"
+    return _position(f"floor({axis} * {2**level})" for axis in _AXES)
 
 
 def _boxes(located: DataFrame, level: int) -> DataFrame:
@@ -74,12 +80,7 @@ def _boxes(located: DataFrame, level: int) -> DataFrame:
 
 def _nearby_cells(cells: DataFrame) -> DataFrame:
     forward = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-    others = ", ".join(
-        "struct(" + ", ".join(
-            f"cell.{axis} + {by} AS {axis}" for axis, by in zip(_AXES, step)
-        ) + ")"
-        for step in forward
-    )
+    others = ", ".join(_position(map("cell.{} + {}".format, _AXES, step)) for step in forward)
     left = cells.selectExpr("*", f"explode(array({others}))").toDF("a_cell", "a", "a_box", "b_cell")
     return left.join(cells.toDF("b_cell", "b", "b_box"), "b_cell")
 
@@ -99,7 +100,7 @@ def _judge(candidates: DataFrame) -> DataFrame:
 
 
 def _halves(pairs: DataFrame, finer: DataFrame) -> DataFrame:
-    whole = "struct(" + ", ".join(f"shiftright(cell.{axis}, 1) AS {axis}" for axis in _AXES) + ")"
+    whole = _position(f"shiftright(cell.{axis}, 1)" for axis in _AXES)
     for end in ("a", "b"):
         parts = finer.selectExpr(f"{whole} AS whole", f"cell AS {end}_cell", f"box AS {end}_box")
         pairs = pairs.withColumnRenamed(f"{end}_cell", "whole").join(parts, "whole").drop("whole")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from feedweir.cluster import is_local, materialize, new_folder, settings_below
 from feedweir.files import Files
 from feedweir.plans.feeds import MESSAGE_ID
-from feedweir.sinks.store import no_rows
+from feedweir.sinks.store import no_rows, offset_spans
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ class JdbcStore:
     def append(self, table: str, rows: DataFrame, batch: str) -> None:
         if table not in self._schemas:
             self.declare(table, rows.schema)
-        spans = _offset_spans(rows).collect()
+        spans = offset_spans(rows)
         for attempt in range(1, self.attempts + 1):
             try:
                 # The stored ids are fixed first, so that a retried task cannot see its own rows.
@@ -131,11 +131,6 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _offset_spans(rows: DataFrame) -> DataFrame:
-    """One row per topic partition: its lowest and highest offset and its number of messages."""
-    return rows.groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*"))
-
-
 def _range_conditions(partition: int, low: int, high: int, messages: int) -> list[str]:
     step = (high - low) // math.ceil(messages / _ROWS_PER_READ) + 1
     return [

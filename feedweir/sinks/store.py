@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +41,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def offset_spans(rows: DataFrame) -> list[Row]:
+    """Per topic partition: its number, lowest and highest offset, and count of messages."""
+    span = (F.min("msg_offset"), F.max("msg_offset"), F.count("*"))
+    return rows.groupBy("msg_partition").agg(*span).collect()
+
+
 def append_table(rows: DataFrame, table: str, store: Store, batch: str) -> None:
     """Append a batch to one table.
 

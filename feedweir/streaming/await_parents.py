@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.cluster import cached, side_by_side
-from feedweir.operators.joins import Lookup
+from feedweir.operators.joins import Lookup, join_all
 from feedweir.operators.records import typed_rows, union_sources
 from feedweir.plans.feeds import MESSAGE_ID, MESSAGE_ORDER
 from feedweir.plans.tables import RETAIL_TABLES, SALES, Table
@@ -69,8 +69,7 @@ def _with_arrivals(sales: DataFrame, store: ParquetStore) -> DataFrame:
         own = stored.where(F.col("source") == parent.name).withColumnRenamed("key", parent.key)
         return Lookup(own.groupBy(parent.key).agg(F.min("msg_ts").alias(parent.name)), parent.key)
 
-    for arrivals in side_by_side(store.spark, arrived, SALES.parents):
-        sales = arrivals.join(sales)
+    sales = join_all(sales, side_by_side(store.spark, arrived, SALES.parents), stored=True)
     times = [parent.name for parent in SALES.parents]
     complete = F.expr(" AND ".join(f"{time} IS NOT NULL" for time in times))
     released_at = F.when(complete, F.greatest("msg_ts", *times))

@@ -8,6 +8,7 @@ map and so never changes, which is what keeps a running job on its checkpoint.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,15 +98,13 @@ def _surplus(table: Table) -> Column:
     names = F.array_compact(F.concat(undeclared, unread))
 
     def as_columns(values: Column) -> Column:
-        sent = F.filter(
-            names, lambda name: values[name].isNotNull() & ~F.is_variant_null(values[name])
-        )
-        entries = F.transform(
-            sent, lambda name: F.struct(
-                _column_name(name, values[name]), values[name].cast("string")
-            )
-        )
-        return F.map_from_entries(entries)
+        def is_filled(name: Column) -> Column:
+            return values[name].isNotNull() & ~F.is_variant_null(values[name])
+
+        def entry(name: Column) -> Column:
+            return F.struct(_column_name(name, values[name]), values[name].cast("string"))
+
+        return F.map_from_entries(F.transform(F.filter(names, is_filled), entry))
 
     return F.when(F.size(names) > 0, let(_members(table.group, "variant"), as_columns))
 
@@ -170,9 +169,6 @@ def evolve_table_schemas(
     workspace = Workspace(spark, output_dir)
     store, settings = workspace.store, StreamSettings(workspace.checkpoints)
     topics = side_by_side(spark, lambda feed: workspace.replay(data_dir, feed), TYPED_FEEDS)
-    await_all(
-        start_evolving_ingest(
-            feed, topic, store, settings
-        ) for feed, topic in zip(TYPED_FEEDS, topics)
-    )
+    start = partial(start_evolving_ingest, store=store, settings=settings)
+    await_all(map(start, TYPED_FEEDS, topics))
     return union_sources(_column_report(store, t) for feed in TYPED_FEEDS for t in tables_of(feed))

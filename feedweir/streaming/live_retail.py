@@ -142,7 +142,8 @@ def start_below_cost_alerts(
     def alerts(sales: DataFrame) -> DataFrame:
         loss = F.expr("quantity * (cost - price)").cast(TOTAL_TYPE).alias("loss")
         shown = ("sale_id", "product_id", "category", "quantity", "price", "cost")
-        return products.join(sales, "inner").where("price < cost").select(*MESSAGE_ID, *shown, loss)
+        costed = products.join(sales, "inner", stored=True)
+        return costed.where("price < cost").select(*MESSAGE_ID, *shown, loss)
 
     def write(sales: DataFrame, batch: str) -> None:
         append_table(alerts(sales), name, store, batch)

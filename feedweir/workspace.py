@@ -1,5 +1,7 @@
 """The folder in which a job keeps its tables, topics and checkpoints."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.cluster import new_folder
@@ -22,9 +24,7 @@ class Workspace:
 
     def topic(self, feed: Feed, history: FolderTopic | None = None) -> FolderTopic:
         """A topic to publish to. Together these form a data folder that other jobs can read."""
-        return FolderTopic(
-            feed.topic, landed.topic(f"{self.root}/topics", feed).path, history=history
-        )
+        return replace(landed.topic(f"{self.root}/topics", feed), history=history)
 
     def replay(self, data_dir: str, feed: Feed) -> FolderTopic:
         """A feed's landed messages as a topic that arrives in several batches."""

@@ -87,3 +87,9 @@ def test_a_basket_of_everything_is_not_paired_up(spark):
         "explode(array(-1L, id - id % 2, id - id % 2 + 1)) AS basket", "id AS item"
     )
     assert frequent_pairs(contents, min_baskets=3).where("b = a + 1 AND both = 3").count() == 50_000
+
+
+def test_items_that_share_many_large_baskets_do_not_meet_once_per_combination(spark):
+    """That would be some eleven thousand million meetings."""
+    contents = spark.range(800).selectExpr("explode(sequence(1, 60)) AS basket", "id AS item")
+    assert frequent_pairs(contents, min_baskets=3).where("both = 60").count() == 800 * 799 // 2

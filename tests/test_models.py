@@ -149,9 +149,8 @@ def test_weather_models_do_not_see_what_they_estimate(spark, tmp_path, model, ta
 
 def test_retail_models_do_not_see_later_sales(spark, tmp_path):
     dice = random.Random(1)
-    days = [
-        f"2023-{dice.randint(1, 6)}-{dice.randint(1, 28)}" for _ in range(200)
-    ] + ["2023-8-1"] * 9
+    days = [f"2023-{dice.randint(1, 6)}-{dice.randint(1, 28)}" for _ in range(200)]
+    days += ["2023-8-1"] * 9
     earlier = [
         sale(n, customer_id=n % 40, product_id=n % 23, sale_date=day) for n, day in enumerate(days)
     ]

@@ -104,9 +104,8 @@ def test_a_link_to_the_wrong_id_is_not_followed(spark, store):
 def test_dangling_links_are_found(spark, store):
     backfill(weather_records(spark, 4), feeds.WEATHER, store)
     store.replace("current_astro", store.read("current_astro").where("msg_offset > 0"))
-    assert tuples(
-        dangling_links(store.read, WEATHER_TABLES), "parent", "links"
-    ) == [("current_astro", 1)]
+    dangling = dangling_links(store.read, WEATHER_TABLES)
+    assert tuples(dangling, "parent", "links") == [("current_astro", 1)]
 
 
 def test_a_purge_that_is_cut_off_leaves_no_dangling_link_and_can_be_repeated(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedweir.cluster import configured
-from feedweir.operators.joins import BROADCAST_SETTING, Lookup
+from feedweir.operators.joins import BROADCAST_SETTING, Lookup, join_all
 from feedweir.operators.ordered import as_of_join, collapse_runs, flag_repeats, running_totals
 from feedweir.quality.delivery import find_offset_gaps
 from tests.support import message, physical_plan, records_frame, tuples
@@ -41,6 +41,17 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     )
 
 
+def test_small_and_large_lookups_are_joined_together(spark):
+    facts = spark.range(900).selectExpr("id", "id % 3 AS few", "IF(id % 3 = 0, 0, id) AS many")
+    few = spark.range(2).selectExpr("id AS few", "-id AS a")
+    many = spark.range(800).selectExpr("id AS many", "-id AS b")
+    with configured(spark, {BROADCAST_SETTING: "1000"}):
+        lookups = [Lookup(many, "many"), Lookup(few, "few")]
+    assert [lookup.is_small for lookup in lookups] == [False, True]
+    plain = facts.join(many, "many", "left").join(few, "few", "left")
+    assert tuples(join_all(facts, lookups, stored=True)) == tuples(plain)
+
+
 @pytest.mark.parametrize("hot", ["0", "NULL"])
 def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, hot):
     facts = spark.range(60_000).selectExpr(f"IF(id % 3 = 0, {hot}, id) AS key")
@@ -121,6 +132,5 @@ def test_offset_gaps_inside_and_between_blocks(spark):
         spark, [message(n, None) for n in offsets]
     ).withColumn("feed", F.lit("f"))
     expected = [(a, b) for a, b in zip(offsets, offsets[1:]) if b - a > 1]
-    assert tuples(
-        find_offset_gaps(records, block_size=7), "after_offset", "before_offset"
-    ) == expected
+    gaps = find_offset_gaps(records, block_size=7)
+    assert tuples(gaps, "after_offset", "before_offset") == expected
