@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping
 from contextlib import closing
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,7 @@ class JdbcStore:
     ):
         self.spark, self.url, self.attempts = spark, url, attempts
         self.options = {"batchsize": "10000", "numPartitions": "16", **(options or {})}
+        self._is_postgres = url.startswith("jdbc:postgresql:")
         self._schemas: dict[str, T.StructType] = {}
 
     @classmethod
@@ -85,20 +86,33 @@ class JdbcStore:
         )
         found = self.spark.read.jdbc(self.url, spans, properties=self.options).collect()
         rows = self._scan(table, found)
-        restored = {
-            field.name: F.from_json(field.name, field.dataType)
-            for field in self._schemas.get(table, [])
-            if self._kept_as_json(field)
-        }
-        return rows.withColumns(restored)
+        schema = self._schemas.get(table, T.StructType())
+        as_json = [] if self._is_postgres else _list_columns(schema)
+        return rows.withColumns(
+            {name: F.from_json(name, schema[name].dataType) for name in as_json}
+        )
+
+    def storable(self, rows: DataFrame) -> DataFrame:
+        """The rows as this database can hold them.
+
+        PostgreSQL refuses the character U+0000, so one message with it would block its stream
+        for good; it becomes U+FFFD there. Other databases get their lists as JSON text.
+        """
 
-    def _kept_as_json(self, field: T.StructField) -> bool:
-        has_arrays = self.url.startswith("jdbc:postgresql:")
-        return isinstance(field.dataType, T.ArrayType) and not has_arrays
+        def without_nul(text: Column) -> Column:
+            return F.replace(text, F.lit("\0"), F.lit("\ufffd"))
+
+        texts = [name for name, column_type in rows.dtypes if column_type == "string"]
+        lists = _list_columns(rows.schema)
+        if not self._is_postgres:
+            return rows.withColumns({name: F.to_json(name) for name in lists})
+        return rows.withColumns(
+            {name: without_nul(F.col(name)) for name in texts}
+            | {name: F.transform(name, without_nul) for name in lists}
+        )
 
     def _insert(self, table: str, rows: DataFrame) -> None:
-        lists = {f.name: F.to_json(f.name) for f in rows.schema if self._kept_as_json(f)}
-        rows.withColumns(lists).write.jdbc(self.url, _quoted(table), "append", self.options)
+        self.storable(rows).write.jdbc(self.url, _quoted(table), "append", self.options)
 
     def _scan(self, table: str, spans: Iterable[Row]) -> DataFrame:
         ranges = [condition for span in spans for condition in _range_conditions(*span)]
@@ -126,6 +140,10 @@ class JdbcStore:
             )
 
 
+def _list_columns(schema: T.StructType) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, T.ArrayType)]
+
+
 def _quoted(name: str) -> str:
     """A standard SQL identifier; ``current`` is a reserved word."""
     return '"' + name.replace('"', '""') + '"'

@@ -11,6 +11,7 @@ from feedweir.files import Files
 from feedweir.sinks.store import no_rows
 
 _GENERATION = "generation="
+_REWRITE_BYTES_PER_MERGE = 1024 * 1024 * 1024
 
 
 class ParquetStore:
@@ -71,6 +72,10 @@ class ParquetStore:
         """The folder that any Parquet reader can open as the table."""
         return self._folder(table, self.generation(table))
 
+    def size(self, table: str) -> int:
+        """The bytes in the table's files."""
+        return self._files.extent(self.location(table))[1]
+
     def batches(self, table: str) -> list[str]:
         """The batches that make up the table now."""
         return [name.removeprefix("batch=") for name in self._files.names(self.location(table))]
@@ -99,8 +104,9 @@ class KeyedTable:
     """A stored table in which a batch replaces the rows of the keys it holds.
 
     A merge writes only the changed rows, so its cost follows the batch and not the table.
-    Reading keeps each key's newest revision, and every ``revisions_kept`` merges the table is
-    rewritten without the older ones.
+    Reading keeps each key's newest revision. After ``revisions_kept`` merges the table is
+    rewritten without the older ones; a large table waits longer, so that its rewrites add no
+    more than a fixed amount to the average batch.
     """
 
     def __init__(
@@ -118,7 +124,7 @@ class KeyedTable:
         merges = len(self.store.batches(self.name))
         revision = (self.store.generation(self.name) << 32) + merges
         changed = changed.withColumn("revision", F.lit(revision).cast("bigint"))
-        if merges < self.revisions_kept:
+        if not self._is_due(merges):
             self.store.append(self.name, changed, batch)
         else:
             merged = self._newest(self.store.read(self.name).unionByName(changed))
@@ -127,6 +133,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._newest(self.store.read(self.name)).drop("revision")
 
+    def _is_due(self, merges: int) -> bool:
+        affordable = merges * _REWRITE_BYTES_PER_MERGE
+        return merges >= self.revisions_kept and self.store.size(self.name) <= affordable
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("revision")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")

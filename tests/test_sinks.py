@@ -77,6 +77,17 @@ def test_a_keyed_table_keeps_the_newest_rows_through_rewrites_and_replays(spark,
         assert len(store.batches("t")) <= 2
 
 
+def test_a_large_keyed_table_is_rewritten_less_often(spark, store, monkeypatch):
+    monkeypatch.setattr("feedweir.sinks.parquet._REWRITE_BYTES_PER_MERGE", 1)
+    table = KeyedTable(store, "t", ["id"], revisions_kept=1)
+    for batch in range(3):
+        table.merge(spark.range(2).withColumn("value", F.lit(batch)), f"b{batch}")
+    assert len(store.batches("t")) == 3
+    store.compact("t", "id")
+    table.merge(spark.range(1).withColumn("value", F.lit(3)), "b3")
+    assert tuples(table.read()) == [(0, 3), (1, 2)]
+
+
 def test_compaction_leaves_fewer_files_and_the_same_rows(spark, awkward_dir):
     after, before = tuples(compact_sales_table(spark, awkward_dir))
     assert after[1] < before[1]
@@ -170,6 +181,12 @@ def test_lists_and_wall_clock_times_survive_the_database(spark):
     assert tuples(database.read("location"), "localtime") == [(datetime(2023, 3, 12, 2, 30),)]
 
 
+def test_postgres_gets_no_character_that_it_refuses(spark):
+    rows = spark.range(1).select(F.lit("a\0").alias("text"), F.lit(["\0", None]).alias("list"))
+    storable = JdbcStore(spark, "jdbc:postgresql://database.example/feeds").storable(rows)
+    assert tuples(storable) == [("a\ufffd", ["\ufffd", None])]
+
+
 def test_an_unreachable_database_is_reported(spark, tmp_path):
     database = JdbcStore(spark, f"jdbc:derby:{tmp_path}/missing")
     with pytest.raises(TableWriteError, match="table t"):
