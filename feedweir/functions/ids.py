@@ -14,7 +14,8 @@ def surrogate_id(role: str) -> Column:
     depends only on where the message stands in its topic, so equal payloads still get different
     ids, and a table can compute the ids of its parents without a join.
     """
-    text = f"md5(concat_ws('/', '{role}', topic, string(msg_partition), string(msg_offset)))"
+    name = f"concat_ws('/', '{role}', topic, string(msg_partition), string(msg_offset))"
+    digits = f"binary(md5({name}))"
     for position, mark in _UUID_MARKS.items():
-        text = f"overlay({text} PLACING '{mark}' FROM {position} FOR {len(mark) - 1})"
-    return F.expr(text)
+        digits = f"overlay({digits} PLACING binary('{mark}') FROM {position} FOR {len(mark) - 1})"
+    return F.expr(f"string({digits})")

@@ -38,9 +38,15 @@ def parse_local_time(text: Column) -> Column:
     return F.when(text.rlike(_LOCAL_TIME), text.try_cast("timestamp_ntz"))
 
 
+def _clock_hour(clock: Column) -> Column:
+    afternoon = F.when(F.substring(clock, 7, 1).isin("P", "p"), 12).otherwise(0)
+    return F.substring(clock, 1, 2).try_cast("int") % 12 + afternoon
+
+
 def clock_to_timestamp(text: Column) -> Column:
     """A twelve-hour clock such as ``06:12 AM``, placed on 1970-01-01."""
-    return F.when(text.rlike(_CLOCK), F.to_timestamp_ntz(text, F.lit("hh:mm a")))
+    minutes = _clock_hour(text) * 60 + F.substring(text, 4, 2).try_cast("int")
+    return F.when(text.rlike(_CLOCK), from_wall_minutes(minutes))
 
 
 def time_of_day(time: Column) -> Column:
@@ -50,7 +56,8 @@ def time_of_day(time: Column) -> Column:
 
 def clock_to_24h(text: Column) -> Column:
     """A twelve-hour clock as ``HH:mm:ss`` text: ``12:05 AM`` gives ``00:05:00``."""
-    return time_of_day(clock_to_timestamp(text))
+    hour = F.lpad(_clock_hour(text).cast("string"), 2, "0")
+    return F.when(text.rlike(_CLOCK), F.concat(hour, F.substring(text, 3, 3), F.lit(":00")))
 
 
 def wall_minutes(column: str) -> Column:

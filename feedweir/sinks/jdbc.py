@@ -87,10 +87,8 @@ class JdbcStore:
         found = self.spark.read.jdbc(self.url, spans, properties=self.options).collect()
         rows = self._scan(table, found)
         schema = self._schemas.get(table, T.StructType())
-        as_json = [] if self._is_postgres else _list_columns(schema)
-        return rows.withColumns(
-            {name: F.from_json(name, schema[name].dataType) for name in as_json}
-        )
+        lists = [] if self._is_postgres else _list_columns(schema)
+        return rows.withColumns({name: F.from_json(name, schema[name].dataType) for name in lists})
 
     def storable(self, rows: DataFrame) -> DataFrame:
         """The rows as this database can hold them.

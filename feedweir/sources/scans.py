@@ -19,14 +19,16 @@ def parsing_tasks(spark: SparkSession, size: int) -> int:
     return max(busy, math.ceil(size / _MOST_BYTES_PER_TASK), 1)
 
 
-def spread(scan: DataFrame, path: str, *by: str) -> DataFrame:
+def spread(scan: DataFrame, path: str, *by: str, files_at_once: int | None = None) -> DataFrame:
     """A batch or stream read from ``path``, hashed ``by`` some columns if it has too few splits.
 
     An input with at least half as many splits as there are cores is never shuffled for this.
     """
     spark = scan.sparkSession
     files, size = Files(spark, path).extent(path)
+    if files_at_once and files > files_at_once:
+        files, size = files_at_once, size * files_at_once // files
     splits, tasks = max(files, size // _LEAST_BYTES_PER_SPLIT), parsing_tasks(spark, size)
-    if 2 * splits >= spark.sparkContext.defaultParallelism or splits >= tasks:
+    if 2 * splits >= spark.sparkContext.defaultParallelism or 2 * splits > tasks:
         return scan
     return scan.repartition(tasks, *by)

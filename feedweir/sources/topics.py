@@ -143,7 +143,7 @@ class FolderTopic:
             source = f"{folder}{slash}{{{name}}}"
         reader = spark.readStream.schema(RECORD_SCHEMA)
         records = reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(source)
-        records = spread(records, self.path, *MESSAGE_ID)
+        records = spread(records, self.path, *MESSAGE_ID, files_at_once=self.files_per_batch)
         return union_sources([self.history.stream(spark), records]) if self.history else records
 
     def publish(self, records: DataFrame) -> None:

@@ -19,12 +19,16 @@ log = logging.getLogger(__name__)
 
 # A small batch would otherwise leave a tiny file per topic or state partition in every table.
 _LEAST_ROWS_PER_FILE = 8192
-# State that never expires, such as a row per sale id, outgrows the executors' heaps.
-_STATE_DEFAULTS = {
+_STREAM_DEFAULTS = {
+    # State that never expires, such as a row per sale id, outgrows the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # HotSpot only interprets a longer method, and a wide feed's fields would make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Compressing a cache that lives for one batch costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 # On a local disk the default manager starts several processes for each file that it renames.
 _LOCAL_DEFAULTS = {
@@ -79,10 +83,7 @@ def run_stream(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        session = batch.sparkSession
-        stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # This is the stream's own session. Compressing a cache that lives for one batch is waste.
-        session.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(batch):
             count = batch.count()
             if count:
@@ -99,7 +100,7 @@ def run_stream(
 @contextmanager
 def _configured_for_start(spark: SparkSession, settings: StreamSettings) -> Iterator[None]:
     """Adjust the session for the moment in which a starting stream copies it."""
-    defaults = _STATE_DEFAULTS | (_LOCAL_DEFAULTS if is_local(spark) else {})
+    defaults = _STREAM_DEFAULTS | (_LOCAL_DEFAULTS if is_local(spark) else {})
     with _STARTING:
         changes = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
         if settings.partitions:
