@@ -8,8 +8,8 @@ WITH months AS (
     WINDOW all_years AS (PARTITION BY station, month(reading_month))
 )
 SELECT station, reading_month, readings, min_temp, max_temp,
-       (sign(cents) * ((2 * abs(cents) + readings) // (2 * readings))::BIGINT * 0.01)::DECIMAL(10, 2)
-           AS mean_temp,
+       (sign(cents) * ((2 * abs(cents) + readings) // (2 * readings))::BIGINT
+           * 0.01)::DECIMAL(10, 2) AS mean_temp,
        (sign(all_cents) * ((2 * abs(all_cents) + all_readings) // (2 * all_readings))::BIGINT
            * 0.01)::DECIMAL(10, 2) AS normal_temp
 FROM months

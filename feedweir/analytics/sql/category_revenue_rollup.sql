@@ -1,5 +1,5 @@
-SELECT CASE grouping(sale_month, category) WHEN 0 THEN 'category' WHEN 1 THEN 'month' ELSE 'total' END
-           AS grain,
+SELECT CASE grouping(sale_month, category) WHEN 0 THEN 'category' WHEN 1 THEN 'month'
+           ELSE 'total' END AS grain,
        sale_month, category, count(*) AS sale_count, sum(quantity)::BIGINT AS units,
        sum(amount) AS revenue,
        sum(quantity::DECIMAL(20, 0) * (price - cost)) FILTER (cost >= 0) AS margin

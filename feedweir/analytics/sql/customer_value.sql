@@ -6,5 +6,6 @@ WITH habits AS (
     GROUP BY customer_id, country
 )
 SELECT *, rank() OVER (ORDER BY revenue DESC) AS revenue_rank,
-       sum(revenue) OVER (ORDER BY revenue DESC) / nullif(sum(revenue) OVER (), 0) AS cumulative_share
+       sum(revenue) OVER (ORDER BY revenue DESC) / nullif(sum(revenue) OVER (), 0)
+           AS cumulative_share
 FROM habits

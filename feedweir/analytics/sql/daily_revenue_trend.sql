@@ -11,5 +11,6 @@ SELECT days.category, sale_date,
        sum(IF(sold_on = sale_date, amount, 0)) AS revenue,
        sum(IF(sold_on > sale_date - 7, amount, 0)) AS revenue_7d,
        sum(IF(year(sold_on) = year(sale_date), amount, 0)) AS revenue_ytd
-FROM days LEFT JOIN sold ON sold.category IS NOT DISTINCT FROM days.category AND sold_on <= sale_date
+FROM days LEFT JOIN sold ON sold.category IS NOT DISTINCT FROM days.category
+    AND sold_on <= sale_date
 GROUP BY ALL

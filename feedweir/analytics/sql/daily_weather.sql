@@ -5,7 +5,8 @@ SELECT name, country, local_day, count(*) AS observations, min(temperature) AS m
        first(weather_code ORDER BY code_count DESC, weather_code) AS usual_code
 FROM (
     SELECT *, "localtime"::DATE AS local_day,
-           count(weather_code) OVER (PARTITION BY name, country, local_day, weather_code) AS code_count
+           count(weather_code) OVER (PARTITION BY name, country, local_day, weather_code)
+               AS code_count
     FROM first_observations
 )
 GROUP BY ALL

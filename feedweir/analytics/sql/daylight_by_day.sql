@@ -10,4 +10,5 @@ SELECT d.name, d.country, d.local_day, strftime(d.sunrise, '%H:%M:%S') AS sunris
        strftime(d.sunset, '%H:%M:%S') AS sunset, d.length AS daylight_minutes,
        d.length - eve.length AS change_minutes, d.moon_phase, d.moon_illumination
 FROM days d
-LEFT JOIN days eve ON eve.name = d.name AND eve.country = d.country AND eve.local_day = d.local_day - 1
+LEFT JOIN days eve ON eve.name = d.name AND eve.country = d.country
+    AND eve.local_day = d.local_day - 1

@@ -1,5 +1,6 @@
 WITH RECURSIVE places AS (
-    SELECT DISTINCT ON (name, country) [name, country] AS place, lat_number AS lat, lon_number AS lon
+    SELECT DISTINCT ON (name, country) [name, country] AS place, lat_number AS lat,
+           lon_number AS lon
     FROM weather_rows
     WHERE name IS NOT NULL AND country IS NOT NULL
       AND abs(lat_number) <= 90 AND abs(lon_number) <= 180

@@ -7,5 +7,6 @@ WITH days AS (
 )
 SELECT country, rainy, temperature_band, count(*) AS sale_count,
        count(DISTINCT customer_id) AS buyers, sum(amount) AS revenue
-FROM counted_sales JOIN first_customers USING (customer_id) JOIN days USING (city, country, sale_date)
+FROM counted_sales JOIN first_customers USING (customer_id)
+    JOIN days USING (city, country, sale_date)
 GROUP BY ALL

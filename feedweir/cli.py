@@ -10,12 +10,15 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.catalog import JOBS
+from feedweir.jobs.backfill import backfill
 from feedweir.jobs.publish import publish_responses, publish_rows
+from feedweir.jobs.purge import mark_requested, purge
 from feedweir.plans import feeds, tables
-from feedweir.plans.feeds import ALL_FEEDS, ALL_FILES, Feed
+from feedweir.plans.feeds import ALL_FEEDS, ALL_FILES, MESSAGE_ID, Feed
 from feedweir.sinks.jdbc import JDBC_SETTINGS, JdbcStore
 from feedweir.sinks.parquet import ParquetStore
 from feedweir.sinks.store import Store
@@ -23,14 +26,15 @@ from feedweir.sources import landed
 from feedweir.sources.csv_files import read_csv
 from feedweir.sources.topics import KAFKA_SETTINGS, KafkaTopic, Topic
 from feedweir.streaming import live_retail, live_weather
+from feedweir.streaming.await_parents import start_sales_awaiting_parents
 from feedweir.streaming.checked import start_checked_parent, start_checked_weather
 from feedweir.streaming.evolution import start_evolving_ingest
 from feedweir.streaming.ingest import start_ingest
-from feedweir.streaming.runner import StreamSettings, await_all
+from feedweir.streaming.runner import LiveTable, StreamSettings, await_all
 
 _FEEDS = {feed.name: feed for feed in ALL_FEEDS}
 _FILES = {files.name: files for files in ALL_FILES}
-_LIVE_TABLES = {
+_FROM_ONE_TOPIC = {
     "checked_customers": (feeds.CUSTOMERS, partial(start_checked_parent, tables.CUSTOMERS)),
     "checked_products": (feeds.PRODUCTS, partial(start_checked_parent, tables.PRODUCTS)),
     "checked_weather": (feeds.WEATHER, start_checked_weather),
@@ -42,6 +46,8 @@ _LIVE_TABLES = {
     "pollution_episodes": (feeds.WEATHER, live_weather.start_pollution_episodes),
     "weather_lateness": (feeds.WEATHER, live_weather.start_weather_lateness),
 }
+_LIVE_TABLES = (*_FROM_ONE_TOPIC, "below_cost_alerts", "sales_awaiting_parents")
+_SCHEMAS = {"retail": tables.RETAIL_TABLES, "weather": tables.WEATHER_TABLES}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -68,20 +74,33 @@ def _parser() -> argparse.ArgumentParser:
     streams.add_argument("--checkpoints", required=True, help="shared folder for the checkpoints")
     streams.add_argument("--once", action="store_true", help="stop after catching up")
     streams.add_argument("--interval", default="0 seconds", help="least time between batches")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--tables", required=True, help="folder of the Parquet tables")
 
     ingest = add("ingest", _ingest, topics, streams)
     ingest.add_argument("--feeds", nargs="+", choices=_FEEDS, default=list(_FEEDS))
     ingest.add_argument("--tables", help="write Parquet to this folder instead of the database")
     ingest.add_argument("--evolve", action="store_true", help="add columns for undeclared values")
 
-    live = add("live", _live, topics, streams)
+    live = add("live", _live, topics, streams, stored)
     live.add_argument("names", nargs="+", choices=_LIVE_TABLES, metavar="table", help="%(choices)s")
-    live.add_argument("--tables", required=True, help="folder for the tables")
 
     publish = add("publish", _publish, topics)
     publish.add_argument("feed", choices=[*_FILES, feeds.WEATHER.name])
     publish.add_argument("paths", nargs="+", help="header CSV, or for weather Parquet of responses")
 
+    repair = add("backfill", _backfill, topics)
+    repair.add_argument("feed", choices=_FEEDS)
+    repair.add_argument("since", help="time of the first message, in UTC")
+    repair.add_argument("until", help="time after the last message, in UTC")
+    repair.add_argument("--tables", help="write Parquet to this folder instead of the database")
+
+    erase = add("purge", _purge, stored)
+    erase.add_argument("schema", choices=_SCHEMAS)
+    erase.add_argument("requests", help="Parquet with target_table and target_key")
+
+    add("compact", _compact, stored).add_argument("names", nargs="+", metavar="table")
+
     run = add("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
     run.add_argument("--data-dir", required=True, help="folder of landed inputs")
@@ -134,10 +153,18 @@ def _live(args: argparse.Namespace) -> None:
     """Keep checked, merged or summed tables current."""
     spark = _session()
     store = _store(spark, args)
-    chosen = (_LIVE_TABLES[name] for name in args.names)
-    await_all(
-        start(_topic(spark, args, feed), store, _settings(args)).query for feed, start in chosen
-    )
+    source, settings = partial(_topic, spark, args), _settings(args)
+
+    def start(name: str) -> LiveTable:
+        if name == "sales_awaiting_parents":
+            return start_sales_awaiting_parents(source, store, settings)
+        if name == "below_cost_alerts":
+            sales, products = source(feeds.SALES), source(feeds.PRODUCTS)
+            return live_retail.start_below_cost_alerts(sales, store, settings, products)
+        feed, job = _FROM_ONE_TOPIC[name]
+        return job(source(feed), store, settings)
+
+    await_all(start(name).query for name in args.names)
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -151,6 +178,35 @@ def _publish(args: argparse.Namespace) -> None:
         publish_responses(spark.read.parquet(*args.paths), _topic(spark, args, feeds.WEATHER))
 
 
+def _backfill(args: argparse.Namespace) -> None:
+    """Replay a period of a topic, adding only the rows that its tables lack."""
+    spark, feed = _session(), _FEEDS[args.feed]
+    since, until = (F.lit(time).cast("timestamp_ntz") for time in (args.since, args.until))
+    period = (F.col("msg_ts") >= since) & (F.col("msg_ts") < until)
+    backfill(_topic(spark, args, feed).read(spark).where(period), feed, _store(spark, args))
+
+
+def _purge(args: argparse.Namespace) -> None:
+    """Delete requested rows and all that refers to them, and print the folders to erase."""
+    store, schema = ParquetStore(_session(), args.tables), _SCHEMAS[args.schema]
+    purge(store, schema, mark_requested(store, schema, store.spark.read.parquet(args.requests)))
+    _print_superseded(store, [table.name for table in schema])
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files of ingested tables, and print the folders to erase."""
+    store = ParquetStore(_session(), args.tables)
+    for name in args.names:
+        store.compact(name, *MESSAGE_ID)
+    _print_superseded(store, args.names)
+
+
+def _print_superseded(store: ParquetStore, names: Sequence[str]) -> None:
+    for name in names:
+        for folder in store.superseded(name):
+            print(folder)
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run one job or report over a folder of landed inputs."""
     job = JOBS[args.job]

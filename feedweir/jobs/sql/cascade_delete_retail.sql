@@ -1,6 +1,6 @@
 WITH parents AS (
-    SELECT *, EXISTS (SELECT * FROM delete_requests WHERE target_table = feed AND target_key = row_id)
-                  AS deleted
+    SELECT *, EXISTS (SELECT * FROM delete_requests
+                      WHERE target_table = feed AND target_key = row_id) AS deleted
     FROM (
         SELECT feed, msg_partition, msg_offset, customer_id AS row_id FROM customer_rows
         UNION ALL SELECT feed, msg_partition, msg_offset, product_id FROM product_rows

@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from copy import copy
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,11 @@ _BYTES_PER_VALUE = 24
 _PROBE_ROWS_PER_SLOT = 500
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that are sent to every executor for a join."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 class Lookup:
     """The side of a join that has few rows per key, such as the products that sales refer to.
 
@@ -33,9 +38,8 @@ class Lookup:
         self.rows, measured = materialize_measuring(
             rows, count=F.count("*"), size=F.sum(_row_bytes(rows.schema))
         )
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
         self.count: int = measured["count"]
-        self.is_small: bool = (measured["size"] or 0) <= limit
+        self.is_small: bool = (measured["size"] or 0) <= broadcast_limit(rows.sparkSession)
 
     def renamed(self, **new_names: str) -> Lookup:
         """The same stored rows with some columns under other names."""

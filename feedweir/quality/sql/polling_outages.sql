@@ -1,5 +1,6 @@
 WITH ordered AS (
-    SELECT *, count(*) FILTER (reason IS NULL) OVER own AS successes, row_number() OVER own AS position,
+    SELECT *, count(*) FILTER (reason IS NULL) OVER own AS successes,
+           row_number() OVER own AS position,
            lead(fetched_at) OVER own AS next_at
     FROM service_calls
     WINDOW own AS (PARTITION BY place ORDER BY fetched_at, call_id)

@@ -4,7 +4,8 @@ WITH mistyped AS (
     WHERE kind <> 'null' AND CASE
         WHEN path IN ('customers.age', 'sales.quantity', 'weather.current.astro.moon_illumination')
             OR regexp_full_match(path, 'weather.current.(temperature|weather_code|wind_speed'
-                || '|wind_degree|pressure|precip|humidity|cloudcover|feelslike|uv_index|visibility)')
+                || '|wind_degree|pressure|precip|humidity|cloudcover|feelslike|uv_index'
+                || '|visibility)')
             THEN as_int IS NULL
         WHEN path = 'weather.location.localtime_epoch' THEN as_bigint IS NULL
         WHEN path IN ('products.price', 'products.cost', 'sales.price') THEN as_number IS NULL

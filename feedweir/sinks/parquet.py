@@ -74,7 +74,7 @@ class ParquetStore:
 
     def size(self, table: str) -> int:
         """The bytes in the table's files."""
-        return self._files.extent(self.location(table))[1]
+        return self._files.extent(self.location(table))[1] if self.exists(table) else 0
 
     def batches(self, table: str) -> list[str]:
         """The batches that make up the table now."""

@@ -10,7 +10,8 @@ FROM (
         WHEN quantity <= 0 OR price < 0 THEN 'check'
         WHEN product_id NOT IN (SELECT product_id FROM product_verdicts WHERE verdict = 'accepted')
             THEN 'no_product'
-        WHEN customer_id NOT IN (SELECT customer_id FROM customer_verdicts WHERE verdict = 'accepted')
+        WHEN customer_id NOT IN (SELECT customer_id FROM customer_verdicts
+                                 WHERE verdict = 'accepted')
             THEN 'no_customer'
     END AS fault
     FROM sale_rows

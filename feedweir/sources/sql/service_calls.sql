@@ -12,6 +12,7 @@ SELECT *,
                                    '^\d{4}-\d\d-\d\d \d\d:\d\d$'), '%Y-%m-%d %H:%M') AS local_time,
        IF(json_type(usable, '$.current.temperature') IN ('BIGINT', 'UBIGINT'),
           try_cast(usable ->> '$.current.temperature' AS INT), NULL) AS temperature,
-       try_cast(regexp_extract(usable ->> '$.current.air_quality.pm2_5', '^[ 0-9.eE+-]+$') AS DOUBLE)
+       try_cast(regexp_extract(usable ->> '$.current.air_quality.pm2_5', '^[ 0-9.eE+-]+$')
+           AS DOUBLE)
            AS pm2_5
 FROM (SELECT DISTINCT * FROM api_responses)

@@ -15,7 +15,8 @@ WITH blanks (table_name, stored_rows, blank_rows) AS (
         AND coalesce(quantity, sent_price) IS NULL)
     FROM sale_rows
     UNION ALL
-    SELECT unnest(['request', 'location', 'current_astro', 'current_air_quality', 'current', 'datas']),
+    SELECT unnest(['request', 'location', 'current_astro', 'current_air_quality', 'current',
+                   'datas']),
         count(*),
         unnest([
             count_if(coalesce(type, language, unit) IS NULL),
@@ -26,10 +27,12 @@ WITH blanks (table_name, stored_rows, blank_rows) AS (
             count_if(coalesce(co, no2, o3, so2, pm2_5, pm10) IS NULL),
             count_if(coalesce(observation_time, wind_dir) IS NULL
                      AND coalesce(weather_icons, weather_descriptions) IS NULL
-                     AND coalesce(temperature, weather_code, wind_speed, wind_degree, pressure, precip,
-                                  humidity, cloudcover, feelslike, uv_index, visibility) IS NULL),
+                     AND coalesce(temperature, weather_code, wind_speed, wind_degree, pressure,
+                                  precip, humidity, cloudcover, feelslike, uv_index,
+                                  visibility) IS NULL),
             0])
     FROM weather_rows
 )
-SELECT table_name, stored_rows, stored_rows AS messages, coalesce(blank_rows, 0)::BIGINT AS blank_rows
+SELECT table_name, stored_rows, stored_rows AS messages,
+       coalesce(blank_rows, 0)::BIGINT AS blank_rows
 FROM blanks

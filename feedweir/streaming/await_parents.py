@@ -1,15 +1,15 @@
 """Hold sales back until their product and customer have arrived, so that no foreign key fails."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.cluster import cached, side_by_side
-from feedweir.operators.joins import Lookup, join_all
+from feedweir.operators.joins import Lookup, broadcast_limit, join_all, key_set
 from feedweir.operators.records import typed_rows, union_sources
-from feedweir.plans.feeds import MESSAGE_ID, MESSAGE_ORDER
+from feedweir.plans.feeds import MESSAGE_ID, MESSAGE_ORDER, RETAIL_FEEDS, Feed
 from feedweir.plans.tables import RETAIL_TABLES, SALES, Table
 from feedweir.sinks.parquet import ParquetStore
 from feedweir.sinks.store import append_table
@@ -24,7 +24,7 @@ _SALE = (*MESSAGE_ORDER, *SALES.column_names)
 
 
 def start_sales_awaiting_parents(
-    topics: Mapping[Table, Topic], store: ParquetStore, settings: StreamSettings
+    source: Callable[[Feed], Topic], store: ParquetStore, settings: StreamSettings
 ) -> LiveTable:
     """Stream the three retail topics, and append a sale to ``sales`` once both parents are known.
 
@@ -36,7 +36,7 @@ def start_sales_awaiting_parents(
     def stream(table: Table) -> DataFrame:
         feed = table.feed if table == SALES else table.feed.only(table.key)
         needed = [parent.key for parent in table.parents] or [table.key]
-        rows = typed_rows(topics[table].stream(store.spark), feed).dropna(subset=needed)
+        rows = typed_rows(source(table.feed).stream(store.spark), feed).dropna(subset=needed)
         return rows.select(F.lit(table.name).alias("source"), *MESSAGE_ORDER, *feed.field_names)
 
     def write(batch: DataFrame, name: str) -> None:
@@ -64,9 +64,13 @@ def _arrivals(messages: DataFrame) -> DataFrame:
 def _with_arrivals(sales: DataFrame, store: ParquetStore) -> DataFrame:
     """Add whether a sale's parents are ``complete``, and if so when it was ``released_at``."""
     stored = store.read(ARRIVALS)
+    are_many = store.size(ARRIVALS) > broadcast_limit(store.spark)
 
     def arrived(parent: Table) -> Lookup:
         own = stored.where(F.col("source") == parent.name).withColumnRenamed("key", parent.key)
+        if are_many:
+            # A batch needs few of all the parents, so the others are dropped before any shuffle.
+            own = key_set(sales, parent.key, "_needed").join(own, "left_semi", stored=True)
         return Lookup(own.groupBy(parent.key).agg(F.min("msg_ts").alias(parent.name)), parent.key)
 
     sales = join_all(sales, side_by_side(store.spark, arrived, SALES.parents), stored=True)
@@ -97,9 +101,6 @@ def stream_sales_await_parents(
 ) -> DataFrame:
     """Whether and when each sale could be stored, given when its product and customer arrived."""
     workspace = Workspace(spark, output_dir)
-    topics = side_by_side(
-        spark, lambda table: workspace.replay(data_dir, table.feed), RETAIL_TABLES
-    )
-    settings = StreamSettings(workspace.checkpoints)
-    live = start_sales_awaiting_parents(dict(zip(RETAIL_TABLES, topics)), workspace.store, settings)
-    return live.result()
+    replays = side_by_side(spark, partial(workspace.replay, data_dir), RETAIL_FEEDS)
+    topics, settings = dict(zip(RETAIL_FEEDS, replays)), StreamSettings(workspace.checkpoints)
+    return start_sales_awaiting_parents(topics.get, workspace.store, settings).result()

@@ -76,11 +76,13 @@ def _surplus_name(table: Table) -> str:
 
 def _rows_with_surplus(records: DataFrame, feed: Feed, tables: Sequence[Table]) -> DataFrame:
     rows = link_tables(typed_rows(records, feed), tables)
-    rows = with_column_once(rows, "_document", F.try_parse_json("msg_value"))
+    # Every member has a colon, so a payload with one colon per value read needs no second look.
+    colons = F.expr("octet_length(msg_value) - octet_length(replace(msg_value, ':'))")
+    values_read = F.expr(" + ".join(f"int(`{name}` IS NOT NULL)" for name in feed.field_names))
+    document = F.when(colons > values_read, F.try_parse_json("msg_value"))
     declared = dict.fromkeys(name for table in tables for name in table.ingested_columns)
-    return rows.select(
-        *declared, *[_surplus(table).alias(_surplus_name(table)) for table in tables]
-    )
+    surplus = [_surplus(table).alias(_surplus_name(table)) for table in tables]
+    return with_column_once(rows, "_document", document).select(*declared, *surplus)
 
 
 def _surplus(table: Table) -> Column:

@@ -2,17 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir import views
 from feedweir.functions.values import TOTAL_TYPE, money_total
-from feedweir.operators.joins import Lookup
 from feedweir.operators.ordered import first_per_key
 from feedweir.operators.records import flatten_struct, typed_rows
-from feedweir.plans.feeds import CUSTOMERS, MESSAGE_ID, MESSAGE_ORDER, PRICED_SALES
+from feedweir.plans.feeds import CUSTOMERS, MESSAGE_ID, MESSAGE_ORDER, PRICED_SALES, PRODUCTS
 from feedweir.sinks.parquet import KeyedTable, ParquetStore
 from feedweir.sinks.store import append_table, no_rows
+from feedweir.sources import landed
 from feedweir.sources.topics import Topic
 from feedweir.streaming.runner import LiveTable, StreamSettings, keep_current, replay, run_stream
 from feedweir.workspace import Workspace
@@ -44,23 +44,31 @@ def start_customer_upsert(topic: Topic, store: ParquetStore, settings: StreamSet
 
 
 def _stamped(sales: DataFrame) -> DataFrame:
-    """Sales with an id, and the ``batch_time`` that their whole batch has, also when run again."""
+    """Sales with an id, and their ``batch_time``.
+
+    Spark records that time with a batch's offsets, so it names the batch even when this runs
+    again. Times are only compared for equality, so a clock that is set back does no harm.
+    """
     return sales.where("sale_id IS NOT NULL").withColumn("batch_time", F.current_timestamp())
 
 
+def _seen_in_earlier_batch() -> Column:
+    return F.min("batch_time") != F.max("batch_time")
+
+
 def start_distinct_sales(topic: Topic, store: ParquetStore, settings: StreamSettings) -> LiveTable:
     """Append to ``distinct_sales`` each combination of sale fields the first time it is seen.
 
     ``dropDuplicates`` would send every copy of a sale to one task. An aggregate merges copies
-    before the shuffle, and a sale is new when the first batch it was seen in is also the last.
+    before the shuffle, and a sale is new when all its copies so far came in one batch.
     """
     name, fields = "distinct_sales", PRICED_SALES.field_names
     seen = (
         _stamped(typed_rows(topic.stream(store.spark), PRICED_SALES))
         .groupBy(*fields)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg(_seen_in_earlier_batch().alias("known"))
     )
-    new = seen.where("is_new").select(*fields)
+    new = seen.where("NOT known").select(*fields)
     store.declare(name, new.schema)
 
     def write(rows: DataFrame, batch: str) -> None:
@@ -82,14 +90,13 @@ def start_daily_revenue(topic: Topic, store: ParquetStore, settings: StreamSetti
         .groupBy("sale_id")
         .agg(
             F.min(F.struct(*_SALE_FACTS, "batch_time")).alias("first"),
-            F.min("batch_time").alias("first_batch"),
-            F.max("batch_time").alias("this_batch"),
+            _seen_in_earlier_batch().alias("displaces"),
         )
     )
     changes = (
         flatten_struct(firsts, "first")
-        .where("batch_time = this_batch")
-        .selectExpr("sale_id", *_SALE_FACTS, "first_batch <> this_batch AS displaces")
+        .where(F.col("batch_time") == F.current_timestamp())
+        .select("sale_id", *_SALE_FACTS, "displaces")
     )
     store.declare(_FIRST_SALES, changes.drop("displaces").schema)
     store.declare(_DAILY_REVENUE, _sum_days(_day_shares(store.read(_FIRST_SALES), 1)).schema)
@@ -129,9 +136,13 @@ def _sum_days(shares: DataFrame) -> DataFrame:
 
 
 def start_below_cost_alerts(
-    topic: Topic, store: ParquetStore, settings: StreamSettings, products: Lookup
+    topic: Topic, store: ParquetStore, settings: StreamSettings, product_topic: Topic
 ) -> LiveTable:
-    """Append to ``below_cost_alerts`` each sale message priced under its product's ``cost``."""
+    """Append to ``below_cost_alerts`` each sale message priced under its product's cost.
+
+    The products are those on ``product_topic`` when the stream starts.
+    """
+    products = views.products_in(product_topic.read(store.spark), "category", "cost")
     name, fields = "below_cost_alerts", ("sale_id", "product_id", "quantity", "price")
     priced = (
         typed_rows(topic.stream(store.spark), PRICED_SALES.only(*fields))
@@ -177,6 +188,5 @@ def stream_below_cost_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """An alert, with the loss, for every streamed sale priced below its product's cost."""
-    products = views.products(spark, data_dir, "category", "cost")
-    start = partial(start_below_cost_alerts, products=products)
+    start = partial(start_below_cost_alerts, product_topic=landed.topic(data_dir, PRODUCTS))
     return replay(start, PRICED_SALES, Workspace(spark, output_dir), data_dir)

@@ -1,7 +1,9 @@
 WITH timed AS (
     SELECT *,
-           (SELECT min(p.msg_ts) FROM product_rows p WHERE p.product_id = s.product_id) AS product_at,
-           (SELECT min(c.msg_ts) FROM customer_rows c WHERE c.customer_id = s.customer_id) AS customer_at
+           (SELECT min(p.msg_ts) FROM product_rows p WHERE p.product_id = s.product_id)
+               AS product_at,
+           (SELECT min(c.msg_ts) FROM customer_rows c WHERE c.customer_id = s.customer_id)
+               AS customer_at
     FROM sale_rows s
     WHERE product_id IS NOT NULL AND customer_id IS NOT NULL
 )

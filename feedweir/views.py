@@ -4,12 +4,14 @@ Topics repeat themselves, so reports and models read these views rather than the
 first message is always the least by time, partition and offset.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.operators.joins import Lookup
 from feedweir.operators.ordered import first_per_key
-from feedweir.operators.records import judge_responses
+from feedweir.operators.records import judge_responses, typed_rows
 from feedweir.plans.feeds import CUSTOMERS, PLACE, PRICED_SALES, PRODUCTS, WEATHER, Feed, Kind
 from feedweir.sources import landed
 
@@ -18,9 +20,9 @@ OBSERVATION = (*PLACE, "localtime")
 
 
 def _first_messages(
-    spark: SparkSession, data_dir: str, feed: Feed, key: tuple[str, ...], fields: tuple[str, ...]
+    records: DataFrame, feed: Feed, key: Sequence[str], fields: Sequence[str]
 ) -> DataFrame:
-    return first_per_key(landed.messages(spark, data_dir, feed.only(*key, *fields)), key, fields)
+    return first_per_key(typed_rows(records, feed.only(*key, *fields)), key, fields)
 
 
 def sales(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
@@ -29,20 +31,26 @@ def sales(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     The columns are ``fields``, ``sale_date``, ``quantity``, ``price`` and their ``revenue``.
     """
     columns = (*fields, "sale_date", "quantity", "price")
-    first = _first_messages(spark, data_dir, PRICED_SALES, ("sale_id",), columns)
+    records = landed.records(spark, data_dir, PRICED_SALES)
+    first = _first_messages(records, PRICED_SALES, ["sale_id"], columns)
     return first.where(COUNTED_SALE).select(*columns, F.expr("quantity * price AS revenue"))
 
 
-def products(spark: SparkSession, data_dir: str, *fields: str) -> Lookup:
+def products_in(records: DataFrame, *fields: str) -> Lookup:
     """Some fields of each product id's first message. Its price is called ``list_price``."""
-    first = _first_messages(spark, data_dir, PRODUCTS, ("product_id",), fields)
+    first = _first_messages(records, PRODUCTS, ["product_id"], fields)
     return Lookup(first.withColumnRenamed("price", "list_price"), "product_id")
 
 
+def products(spark: SparkSession, data_dir: str, *fields: str) -> Lookup:
+    """:func:`products_in` the landed product messages."""
+    return products_in(landed.records(spark, data_dir, PRODUCTS), *fields)
+
+
 def customers(spark: SparkSession, data_dir: str, *fields: str) -> Lookup:
     """Some fields of each customer id's first message."""
-    first = _first_messages(spark, data_dir, CUSTOMERS, ("customer_id",), fields)
-    return Lookup(first, "customer_id")
+    records = landed.records(spark, data_dir, CUSTOMERS)
+    return Lookup(_first_messages(records, CUSTOMERS, ["customer_id"], fields), "customer_id")
 
 
 def observations(spark: SparkSession, data_dir: str, *fields: str, **read_as: Kind) -> DataFrame:
@@ -51,8 +59,8 @@ def observations(spark: SparkSession, data_dir: str, *fields: str, **read_as: Ki
     Local times are whole minutes, so a place has at most 1,440 observations a day, however many
     of the messages are about it. The weather reports rely on that to bound their windows.
     """
-    feed = WEATHER.reading(**read_as)
-    return _first_messages(spark, data_dir, feed, OBSERVATION, (*fields, *read_as))
+    records = landed.records(spark, data_dir, WEATHER)
+    return _first_messages(records, WEATHER.reading(**read_as), OBSERVATION, (*fields, *read_as))
 
 
 def calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from feedweir.cli import main
 from feedweir.cluster import configured
 from feedweir.sinks.jdbc import JDBC_SETTINGS, JdbcStore
 from feedweir.sinks.parquet import ParquetStore
-from tests.support import tuples
+from tests.support import land, messages, reading, tuples
 
 
 def run(line: str) -> None:
@@ -43,3 +43,26 @@ def test_a_missing_source_or_sink_is_explained(spark, tmp_path):
 def test_every_job_is_listed(capsys):
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+
+
+def test_live_tables_run_side_by_side(spark, awkward_dir, tmp_path, store):
+    names = "checked_weather checked_products below_cost_alerts sales_awaiting_parents"
+    folders = f"--data-dir {awkward_dir} --tables {store.root} --checkpoints {tmp_path}/c"
+    run(f"live {names} {folders} --once")
+    for table in ("datas", "weather_rejects", "products", "below_cost_alerts", "pending_sales"):
+        assert not store.read(table).isEmpty()
+
+
+def test_backfill_compact_and_purge(spark, tmp_path, store, capsys):
+    requests = [{"target_table": "location", "target_key": "B"}]
+    readings = messages([reading(name, None) for name in "ABC"])
+    data_dir = land(tmp_path / "data", weather_records=readings, delete_requests=requests)
+    for until in ("2023-03-11T00:00:01", "2023-03-11T00:00:02"):
+        run(f"backfill weather 2023-03-11 {until} --data-dir {data_dir} --tables {store.root}")
+    run(f"compact request --tables {store.root}")
+    assert capsys.readouterr().out.split() == [f"{store.root}/request/generation=0"]
+    run(f"purge weather {data_dir}/delete_requests.parquet --tables {store.root}")
+    assert tuples(store.read("location"), "name") == [("A",)]
+    assert [store.read(table).count() for table in ("request", "datas")] == [2, 1]
+    erasable = [f"{store.root}/{table}/generation=0" for table in ("request", "location", "datas")]
+    assert capsys.readouterr().out.split() == erasable

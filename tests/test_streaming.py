@@ -139,10 +139,9 @@ def test_a_sale_waits_for_both_parents(deliver, tmp_path, store, crash_after):
     data_dir = land(
         tmp_path / "data", product_records=messages([{"product_id": 1}] * 2), customer_records=[]
     )
-    topics = {table: landed.topic(data_dir, table.feed) for table in tables.RETAIL_TABLES}
 
     def start(_, own_store, settings):
-        return start_sales_awaiting_parents(topics, own_store, settings)
+        return start_sales_awaiting_parents(partial(landed.topic, data_dir), own_store, settings)
 
     deliver(start, feeds.SALES, messages([sale("early"), sale("orphan", product_id=2)]))
     assert store.read("sales").isEmpty()
