@@ -15,7 +15,6 @@ from feedweir.plans.feeds import (
     ARCHIVE,
     MESSAGE_ORDER,
     MONEY,
-    NUMBER,
     NUMERIC_TEXT,
     PLACE,
     POLLUTANTS,
@@ -29,9 +28,9 @@ def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rain is read with its fraction here. Of equally frequent codes the smallest is the usual one.
     """
-    fields = ("temperature", "humidity", "wind_speed", "weather_code")
+    fields = ("temperature", "humidity", "wind_speed", "precip", "weather_code")
     return (
-        views.observations(spark, data_dir, *fields, precip=NUMBER)
+        views.observations(spark, data_dir, *fields)
         .groupBy(*PLACE, F.to_date("localtime").alias("local_day"))
         .agg(
             F.count("*").alias("observations"),

@@ -4,14 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir import views
+from feedweir.cluster import side_by_side
 from feedweir.operators.joins import join_all
 from feedweir.operators.ordered import collapse_runs
+from feedweir.operators.records import union_labelled
 from feedweir.plans import feeds
 from feedweir.plans.feeds import MESSAGE_ID, MESSAGE_ORDER, NUMERIC_TEXT, PLACE
 from feedweir.sources import landed
 from feedweir.workspace import Workspace
 
 
+def prepare_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the first message of every sale, product, customer and observation, and count them.
+
+    With ``spark.feedweir.preparedViews`` set to ``<output_dir>/tables``, reports and models scan
+    the columns they need from these tables, as of this run, instead of parsing the topics.
+    """
+    workspace = Workspace(spark, output_dir)
+
+    def prepare(view: views.FirstMessages) -> tuple[str, DataFrame]:
+        stored = workspace.save(view.name, view.of(landed.records(spark, data_dir, view.feed)))
+        return view.name, stored.agg(F.count("*").alias("stored_rows"))
+
+    return union_labelled("table_name", dict(side_by_side(spark, prepare, views.ALL_VIEWS)))
+
+
 def denormalize_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

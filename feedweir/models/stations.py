@@ -10,7 +10,7 @@ from feedweir.cluster import materialize
 from feedweir.functions.times import wall_minutes
 from feedweir.functions.values import correlation
 from feedweir.operators.joins import Lookup
-from feedweir.plans.feeds import NUMERIC_TEXT, PLACE
+from feedweir.plans.feeds import PLACE
 
 MEASURES = ("temperature", "humidity", "pressure")
 
@@ -48,7 +48,7 @@ def detect_faulty_stations(
     Neighbours are the other places in the same ten degrees of latitude and longitude. A place is
     compared with their mean, never with each of them.
     """
-    observed = views.observations(spark, data_dir, *MEASURES, lat=NUMERIC_TEXT, lon=NUMERIC_TEXT)
+    observed = views.observations(spark, data_dir, *MEASURES, "lat", "lon")
     readings = materialize(observed.dropna(subset=list(MEASURES)))
     profiles = _robust_profiles(readings)
     scored = materialize(

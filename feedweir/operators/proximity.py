@@ -42,10 +42,10 @@ def neighbour_links(points: DataFrame, km: float) -> DataFrame:
         )
     )
     cells = Lookup(_boxes(located, level=0), "cell")
-    members = cells.join(located.selectExpr("node", f"{_cell(0)} AS cell"), "inner", stored=True)
+    members = cells.join(_in_cells(located, level=0), "inner", stored=True)
     links = [members.selectExpr("node AS a", "member AS b")]
 
-    candidates = _nearby_cells(cells.rows)
+    candidates = _nearby_cells(cells.rows, radius)
     for level in range(1, _FINEST_LEVEL + 1):
         judged, found = materialize_measuring(
             _judge(candidates), write_aside, undecided=F.expr("count_if(NOT close)")
@@ -54,7 +54,10 @@ def neighbour_links(points: DataFrame, km: float) -> DataFrame:
         if not found["undecided"]:
             break
         undecided = judged.join(links[-1].distinct(), ["a", "b"], "left_anti")
-        candidates = _halves(undecided, _boxes(located, level))
+        ends = undecided.selectExpr("explode(array(a_cell, b_cell)) AS cell")
+        open_cells = Lookup(ends.distinct(), "cell")
+        inside = open_cells.join(_in_cells(located, level - 1), "left_semi", stored=True)
+        candidates = _halves(undecided, _boxes(inside, level))
     return union_sources(links)
 
 
@@ -63,8 +66,9 @@ def _position(coordinates: Iterable[str]) -> str:
     return "struct({} AS x, {} AS y, {} AS z)".format(*coordinates)
 
 
-def _cell(level: int) -> str:
-    return _position(f"floor({axis} * {2**level})" for axis in _AXES)
+def _in_cells(located: DataFrame, level: int) -> DataFrame:
+    cell = _position(f"floor({axis} * {2**level})" for axis in _AXES)
+    return located.withColumn("cell", F.expr(cell))
 
 
 def _boxes(located: DataFrame, level: int) -> DataFrame:
@@ -74,15 +78,18 @@ def _boxes(located: DataFrame, level: int) -> DataFrame:
         F.struct(*[F.max(axis).alias(axis) for axis in _AXES]).alias("high"),
         F.min(F.struct(*_AXES)).alias("sample"),
     )
-    cell = F.expr(_cell(level)).alias("cell")
-    return located.groupBy(cell).agg(F.min("node").alias("member"), box.alias("box"))
+    cells = _in_cells(located, level).groupBy("cell")
+    return cells.agg(F.min("node").alias("member"), box.alias("box"))
 
 
-def _nearby_cells(cells: DataFrame) -> DataFrame:
+def _nearby_cells(cells: DataFrame, radius: float) -> DataFrame:
+    """Each pair of occupied cells at most two apart, once. Only cells on the globe are tried."""
     forward = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
     others = ", ".join(_position(map("cell.{} + {}".format, _AXES, step)) for step in forward)
     left = cells.selectExpr("*", f"explode(array({others}))").toDF("a_cell", "a", "a_box", "b_cell")
-    return left.join(cells.toDF("b_cell", "b", "b_box"), "b_cell")
+    from_centre = " + ".join(f"pow(b_cell.{axis} + 0.5D, 2)" for axis in _AXES)
+    on_globe = f"abs(sqrt({from_centre}) - {radius}D) <= {_REACH / 2}D"
+    return left.where(on_globe).join(cells.toDF("b_cell", "b", "b_box"), "b_cell")
 
 
 def _judge(candidates: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedweir import views
 from feedweir.functions.values import TOTAL_TYPE, money_total
+from feedweir.operators.joins import Lookup
 from feedweir.operators.ordered import first_per_key
 from feedweir.operators.records import flatten_struct, typed_rows
 from feedweir.plans.feeds import CUSTOMERS, MESSAGE_ID, MESSAGE_ORDER, PRICED_SALES, PRODUCTS
@@ -142,7 +143,8 @@ def start_below_cost_alerts(
 
     The products are those on ``product_topic`` when the stream starts.
     """
-    products = views.products_in(product_topic.read(store.spark), "category", "cost")
+    costs = views.PRODUCTS.of(product_topic.read(store.spark), ["category", "cost"])
+    products = Lookup(costs, "product_id")
     name, fields = "below_cost_alerts", ("sale_id", "product_id", "quantity", "price")
     priced = (
         typed_rows(topic.stream(store.spark), PRICED_SALES.only(*fields))

@@ -2,9 +2,14 @@
 
 Topics repeat themselves, so reports and models read these views rather than the messages. The
 first message is always the least by time, partition and offset.
+
+Parsing the messages and finding the first ones is most of a report's work. Where many reports run
+on the same data, :func:`feedweir.jobs.derived_tables.prepare_views` stores that work once, and
+``spark.feedweir.preparedViews`` makes the views read it from the folder of those tables.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +17,46 @@ from pyspark.sql import functions as F
 from feedweir.operators.joins import Lookup
 from feedweir.operators.ordered import first_per_key
 from feedweir.operators.records import judge_responses, typed_rows
-from feedweir.plans.feeds import CUSTOMERS, PLACE, PRICED_SALES, PRODUCTS, WEATHER, Feed, Kind
+from feedweir.plans import feeds
+from feedweir.plans.feeds import NUMBER, NUMERIC_TEXT, PLACE, Feed
+from feedweir.sinks.parquet import ParquetStore
 from feedweir.sources import landed
 
+PREPARED_SETTING = "spark.feedweir.preparedViews"
+
 COUNTED_SALE = "sale_date IS NOT NULL AND quantity > 0 AND price >= 0"
 OBSERVATION = (*PLACE, "localtime")
 
 
-def _first_messages(
-    records: DataFrame, feed: Feed, key: Sequence[str], fields: Sequence[str]
-) -> DataFrame:
-    return first_per_key(typed_rows(records, feed.only(*key, *fields)), key, fields)
+@dataclass(frozen=True)
+class FirstMessages:
+    """The first message of each key of a feed."""
+
+    name: str
+    feed: Feed
+    key: tuple[str, ...]
+
+    def of(self, records: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+        """The key and some other fields, or else all of them, out of the feed's records."""
+        fields = fields or [name for name in self.feed.field_names if name not in self.key]
+        rows = typed_rows(records, self.feed.only(*self.key, *fields))
+        return first_per_key(rows, self.key, fields)
+
+    def read(self, spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
+        if prepared := spark.conf.get(PREPARED_SETTING, None):
+            return ParquetStore(spark, prepared).read(self.name).select(*self.key, *fields)
+        return self.of(landed.records(spark, data_dir, self.feed), fields)
+
+
+SALES = FirstMessages("first_sale_messages", feeds.PRICED_SALES, ("sale_id",))
+PRODUCTS = FirstMessages("first_product_messages", feeds.PRODUCTS, ("product_id",))
+CUSTOMERS = FirstMessages("first_customer_messages", feeds.CUSTOMERS, ("customer_id",))
+OBSERVATIONS = FirstMessages(
+    "first_weather_messages",
+    feeds.WEATHER.reading(precip=NUMBER, lat=NUMERIC_TEXT, lon=NUMERIC_TEXT),
+    OBSERVATION,
+)
+ALL_VIEWS = (SALES, PRODUCTS, CUSTOMERS, OBSERVATIONS)
 
 
 def sales(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
@@ -31,36 +65,29 @@ def sales(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     The columns are ``fields``, ``sale_date``, ``quantity``, ``price`` and their ``revenue``.
     """
     columns = (*fields, "sale_date", "quantity", "price")
-    records = landed.records(spark, data_dir, PRICED_SALES)
-    first = _first_messages(records, PRICED_SALES, ["sale_id"], columns)
-    return first.where(COUNTED_SALE).select(*columns, F.expr("quantity * price AS revenue"))
-
-
-def products_in(records: DataFrame, *fields: str) -> Lookup:
-    """Some fields of each product id's first message. Its price is called ``list_price``."""
-    first = _first_messages(records, PRODUCTS, ["product_id"], fields)
-    return Lookup(first.withColumnRenamed("price", "list_price"), "product_id")
+    counted = SALES.read(spark, data_dir, columns).where(COUNTED_SALE)
+    return counted.select(*columns, F.expr("quantity * price AS revenue"))
 
 
 def products(spark: SparkSession, data_dir: str, *fields: str) -> Lookup:
-    """:func:`products_in` the landed product messages."""
-    return products_in(landed.records(spark, data_dir, PRODUCTS), *fields)
+    """Some fields of each product id's first message. Its price is called ``list_price``."""
+    first = PRODUCTS.read(spark, data_dir, fields)
+    return Lookup(first.withColumnRenamed("price", "list_price"), *PRODUCTS.key)
 
 
 def customers(spark: SparkSession, data_dir: str, *fields: str) -> Lookup:
     """Some fields of each customer id's first message."""
-    records = landed.records(spark, data_dir, CUSTOMERS)
-    return Lookup(_first_messages(records, CUSTOMERS, ["customer_id"], fields), "customer_id")
+    return Lookup(CUSTOMERS.read(spark, data_dir, fields), *CUSTOMERS.key)
 
 
-def observations(spark: SparkSession, data_dir: str, *fields: str, **read_as: Kind) -> DataFrame:
+def observations(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """Some fields of the first weather message per place and local time.
 
-    Local times are whole minutes, so a place has at most 1,440 observations a day, however many
-    of the messages are about it. The weather reports rely on that to bound their windows.
+    Rainfall and position are read as numbers. Local times are whole minutes, so a place has at
+    most 1,440 observations a day, however many of the messages are about it. The weather reports
+    rely on that to bound their windows.
     """
-    records = landed.records(spark, data_dir, WEATHER)
-    return _first_messages(records, WEATHER.reading(**read_as), OBSERVATION, (*fields, *read_as))
+    return OBSERVATIONS.read(spark, data_dir, fields)
 
 
 def calls(spark: SparkSession, data_dir: str) -> DataFrame:
