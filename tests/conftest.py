@@ -5,11 +5,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feedweir.cluster import configured
-from feedweir.operators.joins import BROADCAST_SETTING
 from feedweir.sinks.parquet import ParquetStore
 from feedweir.streaming.runner import StreamSettings
 from tests.awkward import write_awkward_data
-from tests.support import SCHEMAS, land
+from tests.support import AS_IF_LARGE, SCHEMAS, land
 
 
 @pytest.fixture(scope="session")
@@ -48,13 +47,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: no broadcasts and no merged partitions."""
-    settings = {
-        BROADCAST_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with configured(spark, settings):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 

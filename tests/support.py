@@ -12,10 +12,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from feedweir.operators.joins import BROADCAST_SETTING
 from feedweir.plans.feeds import ALL_FEEDS
 
 START = datetime(2023, 3, 11)
 
+# Small inputs take the paths of large ones with these: no broadcasts and no merged partitions.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _TIME = pa.timestamp("us")
 _RECORDS = pa.schema(
     {

@@ -1,10 +1,13 @@
 """Every job with a fixed result gives the same rows as its plain SQL statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedweir.catalog import JOBS
+from feedweir.cluster import configured
 from feedweir.plain_sql import statements
-from tests.support import assert_same, run_sql, samples
+from tests.support import AS_IF_LARGE, assert_same, run_sql, samples
 
 STATEMENTS = {
     name: sql for name, sql in statements().items() if name in JOBS or name.startswith("published_")
@@ -19,17 +22,22 @@ def compare(spark, name, data_dir):
     assert_same(result, run_sql(STATEMENTS[name], data_dir))
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("sample", samples("sf0.001"))
-def test_on_sample_data(spark, data_root, sample, name):
-    compare(spark, name, str(data_root / sample))
-
+@pytest.fixture(scope="module", params=[*samples("sf0.001"), "awkward_dir", "empty_dir"])
+def comparisons(request, spark, data_root):
+    """The selected comparisons on one data folder, run a few at a time to keep the cores busy.
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data_taken_as_large(spark, awkward_dir, as_if_large, name):
-    compare(spark, name, awkward_dir)
+    The awkward data is taken as if it were large.
+    """
+    data = request.param
+    data_dir = request.getfixturevalue(data) if data.endswith("_dir") else str(data_root / data)
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
+    names = [case["name"] for case in cases if case["comparisons"] == data]
+    settings = AS_IF_LARGE if data == "awkward_dir" else {}
+    with configured(spark, settings), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, spark, name, data_dir) for name in names}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_inputs(spark, empty_dir, name):
-    compare(spark, name, empty_dir)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
