@@ -1,4 +1,5 @@
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,13 +53,7 @@ def test_a_failed_write_names_its_table_and_leaves_nothing_behind(spark, store):
 
 def test_parents_are_written_first(spark):
     written = []
-
-    class Recorder:
-        def append(self, table, rows, batch):
-            written.append(table)
-
-    recorder = Recorder()
-    recorder.spark = spark
+    recorder = SimpleNamespace(spark=spark, append=lambda table, *_: written.append(table))
     write_tables(dict.fromkeys(reversed(WEATHER_TABLES)), recorder, "b")
     assert all(
         written.index(p.name) < written.index(t.name) for t in WEATHER_TABLES for p in t.parents
