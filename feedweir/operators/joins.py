@@ -65,16 +65,19 @@ def join_all(
 
     If a lookup is too large to broadcast, the facts are probed for hot keys before the join. So
     that they are not computed twice they are first kept in the shared folder, unless they are
-    ``stored`` there or in a table already.
+    ``stored`` there or in a table already, in which case no two of them should be equal.
     """
     if all(lookup.is_small for lookup in lookups):
         return reduce(lambda rows, small: _broadcast_join(rows, small, how), lookups, facts)
+    # A rerun task has to salt each row as before, or rows would be lost and doubled.
     if stored:
         count = facts.count()
+        has_ids = set(MESSAGE_ID) <= set(facts.columns)
+        row = F.xxhash64(*(MESSAGE_ID if has_ids else facts.columns))
     else:
         facts, measured = materialize_measuring(facts, count=F.count("*"))
-        count = measured["count"]
-    joined = facts.withColumn("_row", _stable_row_number(facts))
+        count, row = measured["count"], F.monotonically_increasing_id()
+    joined = facts.withColumn("_row", row)
     for lookup in lookups:
         if lookup.is_small:
             joined = _broadcast_join(joined, lookup, how)
@@ -99,13 +102,6 @@ def _row_bytes(schema: T.StructType) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def _stable_row_number(stored: DataFrame) -> Column:
-    """A number per row that a task gives again when it is rerun, or rows would be lost."""
-    if set(MESSAGE_ID) <= set(stored.columns):
-        return F.xxhash64(*MESSAGE_ID)
-    return F.monotonically_increasing_id()
-
-
 def _broadcast_join(facts: DataFrame, small: Lookup, how: str) -> DataFrame:
     return facts.join(F.broadcast(small.rows), small.key, how)
 

@@ -1,9 +1,9 @@
 """Exact counts of the item pairs that share several baskets, when baskets can be of any size.
 
 Pairing up the items of a small basket costs a bounded amount per item. A huge basket, such as
-that of a walk-in customer, is never paired up. Its items are instead matched by the combinations
+that of a walk-in customer, would cost its square. Its items are instead matched by the combinations
 of huge baskets they are in, which brings together only items that do share enough of them. This
-is the size-aware overlap join of Deng, Tao and Li (SIGMOD 2018).
+follows the size-aware overlap join of Deng, Tao and Li (SIGMOD 2018).
 """
 
 import math
