@@ -106,10 +106,13 @@ def _aggregated(page: Page) -> tuple[list[TagPath], list[TagPath]]:
 
     path_of: dict[Element | None, TagPath | None] = {None: None}
     for element in page.elements:
-        # Unnamed boxes outside declared content have only their place to tell them apart.
-        apart = not element.names and weights[element] == 1 and blocks_in[element] > 1
-        kind = None if element.tag in _PROSE_TAGS else element if apart else _words(element)
-        path_of[element] = below(path_of[element.parent], element.tag, kind, weights[element])
+        # A table cell with several blocks lays out the page. Unnamed boxes outside declared content
+        # have only their place to tell them apart.
+        is_box = blocks_in[element] > 1
+        tag = "div" if is_box and element.tag == "td" else element.tag
+        apart = is_box and not element.names and weights[element] == 1
+        kind = None if tag in _PROSE_TAGS else element if apart else _words(element)
+        path_of[element] = below(path_of[element.parent], tag, kind, weights[element])
 
     path_of_block, previous = [], None
     for block in page.blocks:
