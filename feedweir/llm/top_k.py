@@ -80,7 +80,7 @@ def competitive(
     order = np.argsort(bounds, axis=1, kind="stable")
     reach = np.cumsum(np.maximum(np.take_along_axis(bounds, order, axis=1), 0), axis=1)
     non_essential = (reach <= thresholds[:, None]).sum(axis=1)
-    needed = thresholds[:, None] - np.pad(reach, ((0, 0), (1, 0)))
+    needed = thresholds[:, None] - np.hstack([np.zeros_like(reach[:, :1]), reach])
 
     essential = np.argsort(order, axis=1) >= non_essential[:, None]
     partial = np.where(essential, weights, 0) @ postings
