@@ -43,8 +43,8 @@ _PAIRS_AT_ONCE = 50_000
 class JoinSettings:
     """Two texts are linked if their shingles of ``shingle_words`` words reach Jaccard ``threshold``.
 
-    Every link is verified. A pair exactly at the threshold is missed with a probability of a few
-    times ``tolerance``, and a more similar one far less often. A block has about ``block_texts``
+    Every link is verified. A pair exactly at the threshold is missed with a probability below
+    twice ``tolerance``, and a more similar one far less often. A block has about ``block_texts``
     texts or ``block_shingles`` shingles, whichever is less; that bounds memory, not the result.
     """
 

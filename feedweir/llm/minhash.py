@@ -8,6 +8,8 @@ from feedweir.llm.batches import Words, chained, hashes, offsets_of, portions, r
 _VALUES_PER_ROUND = 32
 _SHINGLES_IN_CACHE = 40_000
 _GRID = 4000
+# A round loses a pair at the threshold up to this many times as often as the posterior says.
+_POSTERIOR_MARGIN = 4
 
 
 def shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,8 +33,9 @@ class Sketcher:
     """Signatures of ``n_hashes`` values, and the decisions that two signatures allow.
 
     Bands are as long as they can be while a pair at the ``threshold`` shares none of them with a
-    probability below ``tolerance``. A value keeps only as many bytes as a band needs to be
-    unambiguous, and the posterior allows for values that agree by chance.
+    probability below ``tolerance``. Pruning may lose as much again, shared out over its rounds. A
+    value keeps only as many bytes as a band needs to be unambiguous, and the posterior allows for
+    values that agree by chance.
     """
 
     def __init__(self, threshold: float, tolerance: float, n_hashes: int):
@@ -45,7 +48,8 @@ class Sketcher:
         self.band_bytes = self._band_values * self._type.itemsize
         self._multipliers = np.random.default_rng(0).integers(2**32, size=n_hashes, dtype="u4") | 1
         rounds = [*range(_VALUES_PER_ROUND, n_hashes, _VALUES_PER_ROUND), n_hashes]
-        self.least_matches = {n: self._least_matches(n, threshold, tolerance) for n in rounds}
+        each = tolerance / len(rounds) / _POSTERIOR_MARGIN
+        self.least_matches = {n: self._least_matches(n, threshold, each) for n in rounds}
 
     def signatures(self, hashed: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A line per text, from what :func:`shingles` gives. One without shingles gets zeros."""
