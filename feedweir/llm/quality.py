@@ -4,13 +4,13 @@ Everything here is Spark SQL. The texts are read once; the search for robust est
 on a stored table of a few numbers per document.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.cluster import write_aside
+from feedweir.functions.values import let
 from feedweir.llm.corpus import WORD, filled_id, join_packed
 from feedweir.llm.robust import chi_square_quantile, mcd_estimates, squared_distance
 from feedweir.operators.joins import Lookup
@@ -92,12 +92,7 @@ def text_statistics(text: Column) -> Column:
 
     all_words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(all_words, lambda words: _let(all_lines, lambda lines: counts(words, lines)))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even if lambdas in the body refer to it."""
-    return F.transform(F.array(value), body)[0]
+    return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
 
 
 def _repeat_words(words: Column) -> Column:
@@ -108,7 +103,7 @@ def _repeat_words(words: Column) -> Column:
 
     def repeated(entries: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
-            return _let(
+            return let(
                 F.concat(F.substring_index(own, " ", _WINDOW), F.lit(" ")),
                 lambda window: F.get(entries, at - 1).startswith(window)
                 | F.get(entries, at + 1).startswith(window),
@@ -121,8 +116,8 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(news, F.lit(0), lambda total, new: total + new)
 
     entries = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW), entry))
-    starts = F.transform(_let(entries, repeated), lambda e: F.substring_index(e, " ", -1).cast("int"))
-    return _let(F.sort_array(starts), covered)
+    starts = F.transform(let(entries, repeated), lambda e: F.substring_index(e, " ", -1).cast("int"))
+    return let(F.sort_array(starts), covered)
 
 
 def _hash_of(*names: str) -> Column:
