@@ -40,7 +40,8 @@ def byte_alphabet() -> dict[str, int]:
 class BytePairCodec:
     """The merges and strings of one vocabulary. Only the process that plans the job reads the file.
 
-    Ids are packed as little-endian unsigned 32-bit integers, which training loaders map as they are.
+    Ids are packed as little-endian unsigned 32-bit integers, which training loaders map as they
+    are.
     """
 
     def __init__(self, path: str):
@@ -148,7 +149,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, and_decode: bool = False) -> D
 
 
 def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """``rows`` with the text of their packed ``ids`` in ``decoded``. Null ids give an empty text."""
+    """``rows`` with the text of their packed ``ids`` in ``decoded``. Null counts as no ids."""
     shared = broadcast(rows.sparkSession, codec)
 
     def convert(packed: pa.Array) -> pa.Array:

@@ -4,8 +4,9 @@ The template describes a finite-state machine. Its state is the role that spoke
 it to that turn's role, legally or not, and each state emits segments with its own loss flags.
 
 The input has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are
-ignored. A null text or role counts as empty, and rows with a null ``conv_id`` form one conversation.
-Turns are ordered by number with null last, then by role and text. Repeated rows all stay.
+ignored. A null text or role counts as empty, and rows with a null ``conv_id`` form one
+conversation. Turns are ordered by number with null last, then by role and text. Repeated rows all
+stay.
 """
 
 from collections.abc import Mapping
@@ -54,7 +55,9 @@ class ChatTemplate:
         if len(self.escape) != 1 or self.escape.isdigit() or len(marks) > 9:
             raise ValueError("Use one escape character that is no digit, and at most 8 controls")
         if any(not mark or self.escape in mark or mark[0].isdigit() for mark in marks):
-            raise ValueError("No mark may be empty, hold the escape character or start with a digit")
+            raise ValueError(
+                "No mark may be empty, hold the escape character or start with a digit"
+            )
         if not (self.opening.startswith(self.controls) and self.closing.startswith(self.controls)):
             raise ValueError("The opening and the closing must begin with a control string")
         ends = (self.closing, self.separator)
@@ -76,10 +79,12 @@ class ChatTemplate:
     def allows(self, state: Column, role: Column) -> Column:
         """Whether ``role`` may speak in ``state``, which is null before the first turn."""
         moves = [F.when(state == old, role.isin(*new)) for old, new in self.transitions.items()]
-        return F.coalesce(F.when(state.isNull(), role.isin(*self.first_roles)), *moves, F.lit(False))
+        return F.coalesce(
+            F.when(state.isNull(), role.isin(*self.first_roles)), *moves, F.lit(False)
+        )
 
     def segments(self, role: Column, text: Column) -> Column:
-        """What the state of ``role`` emits: header, text and closing, each with its ``loss`` flag."""
+        """What the state of ``role`` emits: header, text and closing, each with a ``loss`` flag."""
         trained = role.isin(*self.trained_roles)
         header = F.concat(F.lit(self.opening), self.escaped(role, True), F.lit(self.separator))
         parts = [

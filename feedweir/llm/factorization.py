@@ -54,7 +54,9 @@ def fit_machine(
         machine = FactorizationMachine(bias[0], scale * weights, factors)
         errors = (machine.probabilities(present) - labels[batch]).astype(np.float32) / _BATCH
         by_feature = errors @ present
-        by_factor = present.T @ (errors[:, None] * (present @ factors)) - by_feature[:, None] * factors
+        by_factor = (
+            present.T @ (errors[:, None] * (present @ factors)) - by_feature[:, None] * factors
+        )
         gradients = (
             errors.sum(keepdims=True),
             scale * by_feature + weight_penalty / len(labels) * np.sign(weights),

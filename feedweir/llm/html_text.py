@@ -123,7 +123,9 @@ def _aggregated(page: Page) -> tuple[list[TagPath], list[TagPath]]:
             path = below(path, "a", None, 0.0)
         path.length += len(block.text) - block.linked
         path.punctuation += len(_PUNCTUATION.findall(block.text))
-        path.occurrences += path is not previous and (holder is None or holder is not path.last_holder)
+        path.occurrences += path is not previous and (
+            holder is None or holder is not path.last_holder
+        )
         path.last_holder = holder
         path_of_block.append(path)
         if path.weight and path.tag not in ("h1", "h2", "h3"):
@@ -143,7 +145,9 @@ def _smoothed(paths: list[TagPath]) -> dict[TagPath, tuple[float, float]]:
         inner = step.tag == "section" and step.parent.weight > 1
         kinship = (1.0 if inner or step.tag in _PROSE_TAGS else _LAYOUT_KINSHIP) * bool(step.weight)
         (length, punctuation), (own_length, own_punctuation) = ratios[giver], ratios[taker]
-        ratios[taker] = max(own_length, kinship * length), max(own_punctuation, kinship * punctuation)
+        ratios[taker] = max(own_length, kinship * length), max(
+            own_punctuation, kinship * punctuation
+        )
 
     for path in reversed(paths[1:]):
         pass_on(path, path.parent, path)
@@ -192,5 +196,5 @@ def _words(element: Element) -> frozenset[str]:
 
 
 def _is_link(block: Block) -> bool:
-    """Whether a block is there to be clicked. Headlines and paragraphs may be links and still count."""
+    """Whether a block is there to be clicked. Headlines and paragraphs are not."""
     return block.linked > _MOST_LINKED * len(block.text) and block.element.tag not in ("h1", "p")

@@ -41,7 +41,7 @@ _PAIRS_AT_ONCE = 50_000
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """Two texts are linked if their shingles of ``shingle_words`` words reach Jaccard ``threshold``.
+    """Two texts are linked if their sets of ``shingle_words``-grams reach the ``threshold``.
 
     Every link is verified. A pair exactly at the threshold is missed with a probability below
     twice ``tolerance``, and a more similar one far less often. A block has about ``block_texts``
@@ -106,7 +106,9 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     )
     narrow = documents.select("id", "content", "repeats", "fingerprint")
     alone = {"class_id": F.coalesce("class_id", "id"), "n_links": F.coalesce("n_links", F.lit(0))}
-    return Lookup(outcomes.where("n_links > 0"), "fingerprint").join(narrow, stored=True).withColumns(alone)
+    return Lookup(outcomes.where("n_links > 0"), "fingerprint").join(
+        narrow, stored=True
+    ).withColumns(alone)
 
 
 def _sketched(rows: DataFrame, sketcher: Sketcher, settings: JoinSettings) -> DataFrame:
@@ -131,14 +133,15 @@ def _least_of(rows: DataFrame, key: str, count: str) -> DataFrame:
 
 
 def _suspects(texts: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The texts that share a bucket, with those ``buckets`` and the least text in them as ``family``.
+    """The texts that share a bucket, with those ``buckets`` and their least text as ``family``.
 
     A bucket's key has its band in the upper bits. Of buckets with the same members only the first
     is needed, since a pair is examined in the first band that it shares.
     """
     width, shift = sketcher.band_bytes, _band_shift(sketcher)
-    keys = f"""transform(sequence(0, {sketcher.n_bands - 1}), band -> shiftleft(bigint(band), {shift})
-        | shiftrightunsigned(xxhash64(substring(signature, 1 + band * {width}, {width})), {64 - shift}))"""
+    values = f"substring(signature, 1 + band * {width}, {width})"
+    key = f"shiftleft(bigint(band), {shift}) | shiftrightunsigned(xxhash64({values}), {64 - shift})"
+    keys = f"transform(sequence(0, {sketcher.n_bands - 1}), band -> {key})"
     entries = texts.selectExpr("id", f"explode({keys}) AS bucket")
     rosters = entries.groupBy("bucket").agg(
         F.count("*").alias("members"),
@@ -169,11 +172,15 @@ def _plausible_pairs(suspects: DataFrame, sketcher: Sketcher, settings: JoinSett
             "xxhash64(family, pmod(xxhash64(id), blocks)) AS block",
             "inline(buckets)",
         )
-        .selectExpr("*", f"pmod(hash(id), {cuts}) AS own", f"explode(sequence(0, {cuts} - 1)) AS other")
+        .selectExpr(
+            "*", f"pmod(hash(id), {cuts}) AS own", f"explode(sequence(0, {cuts} - 1)) AS other"
+        )
     )
     tables = seats.groupBy("bucket", F.least("own", "other"), F.greatest("own", "other")).agg(
         F.expr("bool_and(own = other) AS one_sided"),
-        F.expr("sort_array(collect_list(struct(own > other AS upper, id, block, signature))) AS seats"),
+        F.expr(
+            "sort_array(collect_list(struct(own > other AS upper, id, block, signature))) AS seats"
+        ),
     )
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +190,9 @@ def _plausible_pairs(suspects: DataFrame, sketcher: Sketcher, settings: JoinSett
     survivors = tables.select("bucket", "one_sided", "seats").mapInArrow(
         prune, "tile bigint, pairs array<bigint>"
     )
-    return write_aside(survivors.groupBy("tile").agg(F.flatten(F.collect_list("pairs")).alias("pairs")))
+    return write_aside(
+        survivors.groupBy("tile").agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
+    )
 
 
 def _pruned(tables: pa.RecordBatch, sketcher: Sketcher) -> Iterator[pa.RecordBatch]:
@@ -208,15 +217,21 @@ def _pruned(tables: pa.RecordBatch, sketcher: Sketcher) -> Iterator[pa.RecordBat
         tiles = chained(blocks[both].min(axis=1), blocks[both].max(axis=1)).view(np.int64)
         order = np.argsort(tiles)
         starts = run_starts(tiles[order])
-        pairs = pa.ListArray.from_arrays(2 * np.append(starts, len(order)), ids[both[order]].ravel())
+        pairs = pa.ListArray.from_arrays(
+            2 * np.append(starts, len(order)), ids[both[order]].ravel()
+        )
         yield pa.record_batch({"tile": tiles[order[starts]], "pairs": pairs})
 
 
-def _verified(pairs: DataFrame, suspects: DataFrame, rows: DataFrame, settings: JoinSettings) -> DataFrame:
+def _verified(
+    pairs: DataFrame, suspects: DataFrame, rows: DataFrame, settings: JoinSettings
+) -> DataFrame:
     """For each text of each tile, its ``links`` to documents there and its ``root`` there."""
     places = pairs.selectExpr("tile AS place", "explode(array_distinct(pairs)) AS id")
     wanted = suspects.select("id", "content", "copies").join(places, "id", "left_semi")
-    fetched = Lookup(wanted, "id", "content").join(rows, "inner", stored=True).dropDuplicates(["id"])
+    fetched = Lookup(wanted, "id", "content").join(rows, "inner", stored=True).dropDuplicates(
+        ["id"]
+    )
 
     def verify(tile: pa.Table, texts: pa.Table) -> pa.Table:
         ends = tile["pairs"].combine_chunks().flatten().to_numpy()

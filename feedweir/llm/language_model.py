@@ -30,7 +30,8 @@ _PARTIALS = Kind(2, "i8", "i8", "i8", "i8", "i8")
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
 
 _CHUNK_BYTES = 4 * 1024 * 1024
-# Predictions with this share of the training tokens go to every task: at most its inverse per depth.
+# Predictions with this share of the training tokens go to every task: at most its inverse per
+# depth.
 _COMMON_SHARE = 2e-6
 # Logarithms are added as multiples of this, so that the order of addition cannot matter.
 _UNIT = 2.0**-32
@@ -42,8 +43,9 @@ class TreeSettings:
 
     It must precede ``least_count`` tokens and ``least_share`` of all tokens, which bounds the tree.
     Its divergence from its suffix, times its count, must reach ``least_divergence`` nats. That is
-    estimated leaving each token out in turn, since the plain estimate is large for any rare context.
-    ``discount`` and ``strength`` smooth the states. A shard serves about ``shard_tokens`` tokens.
+    estimated leaving each token out in turn, since the plain estimate is large for any rare
+    context. ``discount`` and ``strength`` smooth the states. A shard serves about ``shard_tokens``
+    tokens.
     """
 
     depth: int = 3
@@ -88,9 +90,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the whole text, each token predicted in the state of its
-    longest retained suffix. ``base_score`` is the same for the root alone, an add-one unigram model.
-    A null or empty text has one token, its end. Rows that share an id, null included, are parts of
-    one document and are added up. Other columns are ignored.
+    longest retained suffix. ``base_score`` is the same for the root alone, an add-one unigram
+    model. A null or empty text has one token, its end. Rows that share an id, null included, are
+    parts of one document and are added up. Other columns are ignored.
     """
     spark, shards = docs.sparkSession, model.shards
     tree, common = broadcast(spark, model.tree), broadcast(spark, _common_predictions(model))
@@ -149,10 +151,14 @@ def _candidate_tree(texts: DataFrame, settings: TreeSettings) -> ContextTree:
             yield from Tokens(chunk["text"]).frequent_contexts(depth, slack)
 
     reported = texts.mapInArrow(report, "depth int, context bigint, suffix bigint, seen bigint")
-    sums = write_aside(reported.groupBy("depth", "context", "suffix").agg(F.sum("seen").alias("seen")))
+    sums = write_aside(
+        reported.groupBy("depth", "context", "suffix").agg(F.sum("seen").alias("seen"))
+    )
     size = sums.where("depth = 0").agg(F.sum("seen")).first()[0] or 0
     least = max(settings.least_count, settings.least_share * size) - slack * size
-    tree = ContextTree(sums.where(F.col("seen") >= least).toArrow(), settings.discount, settings.strength)
+    tree = ContextTree(
+        sums.where(F.col("seen") >= least).toArrow(), settings.discount, settings.strength
+    )
     tree.totals[ROOT] = size
     return tree
 
@@ -213,7 +219,7 @@ def _sum_by_state(
 
 
 def _extents(tree: ContextTree, counts: Counts) -> Columns:
-    """Each entry's tokens and types. The root's frequent symbols are in many shards, so not these."""
+    """Each entry's tokens and types. Frequent symbols at the root are counted elsewhere."""
     return [counts.counts, (counts.states != ROOT) | ~tree.is_frequent(counts.symbols)]
 
 
@@ -249,7 +255,9 @@ def _questions(
     counts = run_sums(settled, tokens.offsets)
     offsets = np.cumsum([0, *counts])
     bases = _logarithms(tree.base(tree.totals))[symbols[settled]]
-    sums = [tokens.counts, counts, run_sums(bases, offsets), run_sums(logs[found[settled]], offsets)]
+    sums = [
+        tokens.counts, counts, run_sums(bases, offsets), run_sums(logs[found[settled]], offsets)
+    ]
     yield _PARTIALS.send(ids, shards, ids, *sums)
 
     asker, symbols, states = ids.repeat(tokens.counts - counts), symbols[~settled], states[~settled]

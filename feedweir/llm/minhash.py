@@ -5,10 +5,10 @@ import pyarrow as pa
 
 from feedweir.llm.batches import Words, chained, hashes, offsets_of, portions, ranges
 
-_VALUES_PER_ROUND = 32
+_VALUES_PER_STEP = 32
 _SHINGLES_IN_CACHE = 40_000
 _GRID = 4000
-# A round loses a pair at the threshold up to this many times as often as the posterior says.
+# A step loses a pair at the threshold up to this many times as often as the posterior says.
 _POSTERIOR_MARGIN = 4
 
 
@@ -33,7 +33,7 @@ class Sketcher:
     """Signatures of ``n_hashes`` values, and the decisions that two signatures allow.
 
     Bands are as long as they can be while a pair at the ``threshold`` shares none of them with a
-    probability below ``tolerance``. Pruning may lose as much again, shared out over its rounds. A
+    probability below ``tolerance``. Pruning may lose as much again, shared out over its steps. A
     value keeps only as many bytes as a band needs to be unambiguous, and the posterior allows for
     values that agree by chance.
     """
@@ -47,9 +47,9 @@ class Sketcher:
         self._type = np.dtype("<u1" if max(safe) >= 6 else "<u2" if max(safe) >= 3 else "<u4")
         self.band_bytes = self._band_values * self._type.itemsize
         self._multipliers = np.random.default_rng(0).integers(2**32, size=n_hashes, dtype="u4") | 1
-        rounds = [*range(_VALUES_PER_ROUND, n_hashes, _VALUES_PER_ROUND), n_hashes]
-        each = tolerance / len(rounds) / _POSTERIOR_MARGIN
-        self.least_matches = {n: self._least_matches(n, threshold, each) for n in rounds}
+        steps = [*range(_VALUES_PER_STEP, n_hashes, _VALUES_PER_STEP), n_hashes]
+        each = tolerance / len(steps) / _POSTERIOR_MARGIN
+        self.least_matches = {n: self._least_matches(n, threshold, each) for n in steps}
 
     def signatures(self, hashed: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A line per text, from what :func:`shingles` gives. One without shingles gets zeros."""
@@ -70,11 +70,13 @@ class Sketcher:
         return np.frombuffer(b"".join(packed), self._type).reshape(-1, len(self._multipliers))
 
     def survivors(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Which pairs stay plausible. Values are compared in rounds, and hopeless pairs leave early."""
+        """Which pairs stay plausible. Values are compared in steps; hopeless pairs leave early."""
         alive, matches, start = np.arange(len(left)), 0, 0
         for end, needed in self.least_matches.items():
             values = signatures[:, start:end]
-            matches = matches + np.count_nonzero(values[left[alive]] == values[right[alive]], axis=1)
+            matches = matches + np.count_nonzero(
+                values[left[alive]] == values[right[alive]], axis=1
+            )
             alive, matches, start = alive[matches >= needed], matches[matches >= needed], end
         return alive
 

@@ -36,7 +36,7 @@ def cyclic_weights(cycle: Sequence[float]) -> Weigh:
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and the ``size`` in words of each row, stored. A null text has none."""
+    """``doc_id``, ``source`` and the ``size`` in words of each row, stored. Null has size 0."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     return write_aside(docs.select("doc_id", "source", size.alias("size")))
 
@@ -46,7 +46,8 @@ class Mix:
 
     ``sizes`` is as :func:`document_sizes` gives it, in any unit. A target stops at ``most_repeats``
     times its source's size, and the excess is shared by weight among the sources that are below
-    theirs. A null source is a source like any other. One without weight or without size gets nothing.
+    theirs. A null source is a source like any other. One without weight or without size gets
+    nothing.
 
     Chance can leave a source with few documents well off its target. Each source therefore uses
     the one of ``draws`` seeds, counted from ``seed``, that brings it nearest.
@@ -69,12 +70,15 @@ class Mix:
         planned = sources.select(
             _key().alias("key"), "source_size", target.alias("target"), rate.alias("rate")
         )
-        self._plan = Lookup(_seeded(sizes, Lookup(planned, "key"), range(seed, seed + draws)), "key")
+        self._plan = Lookup(
+            _seeded(sizes, Lookup(planned, "key"), range(seed, seed + draws)), "key"
+        )
 
     def emit(self, docs: DataFrame) -> DataFrame:
         """Each row of ``docs`` as often as the mix takes it, with all its columns.
 
-        Rows with the same ``doc_id``, null included, share their draw. Unplanned sources are left out.
+        Rows with the same ``doc_id``, null included, share their draw. Unplanned sources are left
+        out.
         """
         copies = _copies(F.col("row.doc_id"), F.col("seed")).cast("int")
         planned = join_packed(docs, self._plan, "inner", key=_key())

@@ -45,15 +45,15 @@ class QualityRules:
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, the statistics, ``base_failed``, ``kept``, ``distance``.
+    """For each row: ``doc_id``, the statistics, ``base_failed``, ``kept``, ``distance``.
 
     ``distance`` is the Mahalanobis distance under the minimum covariance determinant estimates of
     the document's ``lang`` and ``source``. A group too small for estimates of its own is judged by
     its language, or failing that by the corpus. Documents that fail a base rule have no distance
     and take no part in the estimates.
 
-    A null text has no words, and a text without words always fails. A null language or source is
-    a group of its own. Repeated rows each count and get the same verdict. Other columns are ignored.
+    A null text has no words, and a text without words always fails. A null language or source is a
+    group of its own. Repeated rows each count and get the same verdict. Other columns are ignored.
     """
     return _judged(docs, rules).drop(*_identity())
 
@@ -116,7 +116,9 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(news, F.lit(0), lambda total, new: total + new)
 
     entries = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW), entry))
-    starts = F.transform(let(entries, repeated), lambda e: F.substring_index(e, " ", -1).cast("int"))
+    starts = F.transform(
+        let(entries, repeated), lambda e: F.substring_index(e, " ", -1).cast("int")
+    )
     return let(F.sort_array(starts), covered)
 
 

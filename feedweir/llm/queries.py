@@ -30,7 +30,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and whether its label was held out from learning."""
-    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    scored = score_toxicity(
+        read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir)
+    )
     return scored.select("doc_id", in_fold(*_TOXICITY_FOLD).alias("held_out"), "score", "predicted")
 
 
@@ -79,7 +81,7 @@ def bpe_round_trip(
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies, and how many documents are at least 0.8 similar to it."""
+    """Each document's class of near copies, and how many others are at least 0.8 similar."""
     return similarity_classes(read_table(spark, data_dir, "documents"))
 
 

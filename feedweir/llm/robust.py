@@ -60,7 +60,8 @@ def mcd_estimates(points: DataFrame, dims: int) -> Lookup:
 def squared_distance(dims: int) -> Column:
     """The squared Mahalanobis distance of ``x`` from ``centre`` under ``precision``."""
     terms = [
-        f"{1 + (i < j)} * precision[{i * dims + j}] * (x[{i}] - centre[{i}]) * (x[{j}] - centre[{j}])"
+        f"{1 + (i < j)} * precision[{i * dims + j}]"
+        f" * (x[{i}] - centre[{i}]) * (x[{j}] - centre[{j}])"
         for i, j in _pairs(dims)
     ]
     return F.expr(f"abs({' + '.join(terms)})")

@@ -40,7 +40,7 @@ class Tokens:
         self._places = ranges(np.zeros_like(self.counts), self.counts)
 
     def extend(self, at: np.ndarray, contexts: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-        """Lengthen the contexts of some positions to ``depth``, where the text reaches that far back.
+        """Lengthen the contexts of some positions to ``depth``, where the text goes back so far.
 
         Returns those positions, their old contexts and their new ones.
         """
@@ -49,7 +49,7 @@ class Tokens:
         return at, contexts, chained(contexts, self.hashes[at - depth])
 
     def frequent_contexts(self, most_depth: int, share: float) -> Iterator[pa.RecordBatch]:
-        """The contexts before at least this share of the positions, each with its suffix and count."""
+        """The contexts before at least this share of the positions, with suffix and count."""
         size = len(self.hashes)
         at, contexts = np.arange(size), np.zeros(size, np.uint64)
         suffixes = contexts
@@ -135,14 +135,16 @@ class ContextTree:
         return chained(symbols, branches.astype(np.uint64))
 
     def base(self, counts: np.ndarray) -> np.ndarray:
-        """The root's add-one probability of tokens with these counts. All unknown ones share a slot."""
+        """The root's add-one probability of tokens with these counts. Unknown ones count 0."""
         return (counts + 1) / (self.totals[ROOT] + self.types[ROOT] + 1)
 
 
 class Counts:
     """How often each symbol follows each context, for the symbols of one shard."""
 
-    def __init__(self, tree: ContextTree, symbols: np.ndarray, states: np.ndarray, counts: np.ndarray):
+    def __init__(
+        self, tree: ContextTree, symbols: np.ndarray, states: np.ndarray, counts: np.ndarray
+    ):
         self._tree = tree
         self._symbols, codes = factorized(symbols)
         keys = codes * len(tree) + states
@@ -168,8 +170,9 @@ class Counts:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The smoothed probability of each symbol in its state, and its count in all of training.
 
-        A state takes ``discount`` off each count, adds ``strength``, and shares that mass out as its
-        parent would. With ``left_out=1`` the predicted occurrence is first taken out of the counts.
+        A state takes ``discount`` off each count, adds ``strength``, and shares that mass out as
+        its parent would. With ``left_out=1`` the predicted occurrence is first taken out of the
+        counts.
         """
         tree, codes = self._tree, positions_in(self._symbols, symbols)
         probability, share = np.zeros(len(symbols)), np.ones(len(symbols))

@@ -58,7 +58,9 @@ class PieceCounter:
                 if node == len(children):
                     children.append({})
             ends.add(node)
-        self._edges = {n << 8 | b: to for n, edges in enumerate(children) for b, to in edges.items()}
+        self._edges = {
+            n << 8 | b: to for n, edges in enumerate(children) for b, to in edges.items()
+        }
         self._failure, self._popped = [_NOWHERE] * len(children), [0] * len(children)
 
         waiting = deque([_ROOT])

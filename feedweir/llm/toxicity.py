@@ -58,7 +58,9 @@ def fit_toxicity(
     toxic, clean = _class_sizes(examples)
     if not (toxic and clean):
         prior = math.log((toxic + 0.1) / (clean + 0.9))
-        return ToxicityModel(np.empty(0, int), FactorizationMachine(prior, np.empty(0), np.empty((0, rank))))
+        return ToxicityModel(
+            np.empty(0, int), FactorizationMachine(prior, np.empty(0), np.empty((0, rank)))
+        )
 
     selected = _selected_terms(examples, toxic, clean, n_terms)
     terms = selected["term"].to_numpy().astype(np.int64)
@@ -68,7 +70,9 @@ def fit_toxicity(
         return pa.array([np.packbits(line).tobytes() for line in present], pa.binary())
 
     bits = per_slice(pack, F.col("terms"), "binary").alias("bits")
-    table = examples.select("toxic", bits).toArrow().sort_by([("toxic", "ascending"), ("bits", "ascending")])
+    table = examples.select("toxic", bits).toArrow().sort_by(
+        [("toxic", "ascending"), ("bits", "ascending")]
+    )
     matrix = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(len(table), -1)
     machine = fit_machine(matrix, table["toxic"].to_numpy(), selected["evidence"].to_numpy(), rank)
 
@@ -77,8 +81,10 @@ def fit_toxicity(
     return ToxicityModel(terms, replace(machine, bias=bias))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with the ``score`` of each whole ``text``, and ``predicted``: 1 from ``threshold`` on.
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
+    """``docs`` with the ``score`` of each whole ``text``, and whether it is ``predicted``.
 
     Only the text counts. A null or empty one gets the score of the bias alone. Every row stays,
     repeated ones too, and columns of these names are replaced. There is no shuffle.
@@ -141,11 +147,17 @@ def _class_sizes(rows: DataFrame) -> tuple[int, int]:
 
 def _examples(docs: DataFrame, marks: DataFrame, rows_per_class: int) -> DataFrame:
     """The label and terms of the sampled documents: one row per id at most, and none twice."""
-    shuffled = [marks.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id")) for side in (True, False)]
+    shuffled = [
+        marks.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id")) for side in (True, False)
+    ]
     chosen = shuffled[0].limit(rows_per_class).union(shuffled[1].limit(rows_per_class))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    listed = texts.select("doc_id", "toxic", per_slice(_term_lists, _plain_text(), "binary").alias("terms"))
-    return listed.groupBy("doc_id", "toxic").agg(F.min("terms").alias("terms")).drop("doc_id").distinct()
+    listed = texts.select(
+        "doc_id", "toxic", per_slice(_term_lists, _plain_text(), "binary").alias("terms")
+    )
+    return listed.groupBy("doc_id", "toxic").agg(F.min("terms").alias("terms")).drop(
+        "doc_id"
+    ).distinct()
 
 
 def _selected_terms(examples: DataFrame, toxic: int, clean: int, n_terms: int) -> pa.Table:
@@ -155,7 +167,9 @@ def _selected_terms(examples: DataFrame, toxic: int, clean: int, n_terms: int) -
     """
 
     def unpack(lists: pa.Array) -> pa.Array:
-        return pa.array([np.frombuffer(own, "<i4") for own in as_bytes(lists)], pa.list_(pa.int32()))
+        return pa.array(
+            [np.frombuffer(own, "<i4") for own in as_bytes(lists)], pa.list_(pa.int32())
+        )
 
     def likelihood(ones: Column, zeros: Column) -> Column:
         parts = [n * F.log(F.greatest(n, F.lit(1))) for n in (ones, zeros, ones + zeros)]

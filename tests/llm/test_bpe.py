@@ -12,7 +12,9 @@ from feedweir.llm.queries import VOCABULARY, bpe_round_trip
 from tests.llm.support import ODD_TEXTS, documents, numbered, with_clashes
 from tests.support import tuples
 
-TRICKY = ["<|endoftext|>", "<|endof", "'ll", "'S", " ", "  ", "\n", "\x1c", "\x85", "\u0558", "aaa", "12"]
+TRICKY = [
+    "<|endoftext|>", "<|endof", "'ll", "'S", " ", "  ", "\n", "\x1c", "\x85", "\u0558", "aaa", "12"
+]
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,9 @@ def test_odd_long_and_repeated_rows_all_stay(spark, codec, expected_ids):
     encoded = encode(with_clashes(documents(spark, rows), "ids", "n_tokens"), codec)
     got = decode(encoded, codec).select("doc_id", "ids", "n_tokens", "decoded", "row").collect()
     assert [tuple(row) for row in got] == [
-        (n, expected_ids(text), len(expected_ids(text)) // 4, text or "", "extra") for n, text in rows
+        (
+            n, expected_ids(text), len(expected_ids(text)) // 4, text or "", "extra"
+        ) for n, text in rows
     ]
     assert encode(numbered(spark, []), codec).count() == 0
 
@@ -59,10 +63,14 @@ def test_a_vocabulary_of_another_kind_is_refused():
         BytePairCodec(tokenizer_file("word_bpe_49k.json"))
 
 
-def test_the_digests_of_the_sample_are_those_of_the_tokenizers_library(spark, corpus_dir, expected_ids):
+def test_the_digests_of_the_sample_are_those_of_the_tokenizers_library(
+    spark, corpus_dir, expected_ids
+):
     def digests(text):
         ids = expected_ids(text)
-        return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
+        return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(
+            text.encode()
+        ).hexdigest()
 
     texts = tuples(read_table(spark, corpus_dir, "documents"), "doc_id", "text")
     assert tuples(bpe_round_trip(spark, corpus_dir)) == [(n, *digests(text)) for n, text in texts]

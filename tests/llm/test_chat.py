@@ -10,7 +10,9 @@ from tests.llm.support import frame, with_clashes
 from tests.support import physical_plan, tuples
 
 # All turns in this file are made up for the tests.
-TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
+TURNS = pa.schema(
+    {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+)
 TAGGED = ChatTemplate("<|im_start|>", "\n", "<|im_end|>\n", "~", ("<|",))
 
 
@@ -69,7 +71,9 @@ def test_a_huge_conversation_is_validated_across_its_blocks(spark):
 
 def test_nulls_ties_and_repeats_are_kept_in_a_fixed_order(spark):
     turns = [(None, None, "user", "z"), (None, 0, "user", "b"), (None, 0, "user", None)]
-    turns += [(None, 1, None, "q"), (2, 0, "user", "x" * 1_000_000), *[(2, 1, "assistant", "y")] * 2]
+    turns += [
+        (None, 1, None, "q"), (2, 0, "user", "x" * 1_000_000), *[(2, 1, "assistant", "y")] * 2
+    ]
     rows = with_clashes(frame(spark, TURNS, turns), "segments", "count", "block", "valid")
     nameless, repeated = tuples(audit(format_conversations(rows)))
     assert nameless[:4] == (None, 4, sha("user\n\nuser\nb\n\nq\nuser\nz\n"), 0)

@@ -30,13 +30,16 @@ def comments(box: str) -> str:
 
 
 LAYOUTS = {
-    "semantic tags": f"""<header><h1>Site</h1><p>{NOTE}</header><nav>{MENU}</nav><main><article>{BODY}
+    "semantic tags": f"""<header><h1>Site</h1><p>{NOTE}</header><nav>{MENU}</nav>
+        <main><article>{BODY}
         <aside>{SIDE}</aside><form><p>{NOTE}<button>Go</button></form></article>
         <section id=comments><article>{comments("")}</article></section></main><footer>{NOTE}""",
     "named boxes": f"""<div class="page with-sidebar"><div id=topMenu>{MENU}</div>
-        <div class=cookie-bar>{NOTE}</div><div class=text>{BODY}<div class="ad-slot">{NOTE}</div></div>
+        <div class=cookie-bar>{NOTE}</div>
+        <div class=text>{BODY}<div class="ad-slot">{NOTE}</div></div>
         <div class=sidebar>{SIDE}</div>{comments("class=comment")}</div>""",
-    "generated names": f"""<div class=x1a>{MENU}</div><div class=q7z>{NOTE}</div><div class=k2b>{BODY}
+    "generated names": f"""<div class=x1a>{MENU}</div><div class=q7z>{NOTE}</div>
+        <div class=k2b>{BODY}
         {MENU}</div><div class=z9c>{SIDE}</div><div class=m3d>{comments("class=r4e")}</div>""",
     "unnamed boxes": f"""<div><div>{MENU}</div><div><p>{NOTE}</p></div><div>{BODY}</div>
         <div>{SIDE}</div><div>{comments("")}</div></div>""",
@@ -50,7 +53,9 @@ def test_only_the_article_is_left(layout):
     assert main_text(f"<html><title>T</title><body>{LAYOUTS[layout]}").split("\n\n") == ARTICLE
 
 
-@pytest.mark.parametrize("wrap", ["<p>{}</p>", "<div class=t>{}</div>", "{}<br> <br>", "<div><p>{}</div>"])
+@pytest.mark.parametrize(
+    "wrap", ["<p>{}</p>", "<div class=t>{}</div>", "{}<br> <br>", "<div><p>{}</div>"]
+)
 def test_the_ratios_alone_find_an_article_without_any_markup_to_go_by(wrap):
     blocks = [FIRST, "Short.", SECOND]
     page = f"""<div>{MENU}</div><div>{NOTE}</div><div>{"".join(map(wrap.format, blocks))}</div>
@@ -66,12 +71,15 @@ def test_tables_and_sections_within_an_article_stay():
 
 def test_markup_is_removed_and_references_are_decoded():
     page = """<SCRIPT>a = "<p>no</p>"</script><!-- <p>no --><p title="a>b">  1 < 2 &amp;&#x41;
-        <b>bo</b>ld<br>&lt;i&gt; <a href=x>link</a><span hidden>no<span>no</span>no</span> on&hellip;
+        <b>bo</b>ld<br>&lt;i&gt; <a href=x>link</a><span hidden>no<span>no</span>no</span>
+        on&hellip;
         <p style="display: none">no<p>cut <a href="sho"""
     assert main_text(page) == "1 < 2 &A bold <i> link on…\n\ncut"
 
 
-@pytest.mark.parametrize("part", ["<div>", "</div>", "<a '", '<a b="', "<!--", "<p>x", "&", "<script>"])
+@pytest.mark.parametrize(
+    "part", ["<div>", "</div>", "<a '", '<a b="', "<!--", "<p>x", "&", "<script>"]
+)
 def test_broken_pages_take_linear_time(part):
     started = time.monotonic()
     main_text(part * 50_000)

@@ -59,7 +59,9 @@ def test_another_threshold_and_texts_that_differ_only_late(spark):
 
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
     sketcher, count = Sketcher(0.8, 3e-6, 256), 1000
-    texts = [" ".join(f"{n}.{w}" for w in range(size)) for size in (104, 84, 49) for n in range(count)]
+    texts = [
+        " ".join(f"{n}.{w}" for w in range(size)) for size in (104, 84, 49) for n in range(count)
+    ]
     signatures, whole = sketcher.signatures(*shingles(pa.array(texts), 5)), np.arange(count)
     agreement = (signatures[whole] == signatures[whole + count]).mean(axis=1)
     assert (agreement.mean(), agreement.std()) == pytest.approx((0.8, 0.025), abs=0.003)

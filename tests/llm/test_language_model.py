@@ -31,7 +31,9 @@ class PlainTree:
 
     def steps(self, text):
         tokens = (END, *(text or "").encode().lower().split(), END)
-        return [(tokens[max(0, n - self.settings.depth) : n], tokens[n]) for n in range(1, len(tokens))]
+        return [
+            (tokens[max(0, n - self.settings.depth) : n], tokens[n]) for n in range(1, len(tokens))
+        ]
 
     def chance(self, context, token, left_out=0):
         seen, total = self.after[context], self.totals[context]
@@ -71,9 +73,13 @@ def test_sharded_scores_are_those_of_a_plain_tree(spark, monkeypatch, least_shar
     settings = replace(TreeSettings(), least_share=least_share, shard_tokens=4000)
     training = [*map(patterned, range(400)), *ODD_TEXTS]
     scored = [*map(patterned, range(390, 420)), *ODD_TEXTS, "red of the sky", "RED of the sea"]
-    plain, model = PlainTree(training, settings), fit_language_model(numbered(spark, training), settings)
+    plain, model = PlainTree(training, settings), fit_language_model(
+        numbered(spark, training), settings
+    )
 
-    scores = [s for _, s in tuples(score_documents(numbered(spark, scored), model), "doc_id", "score")]
+    scores = [
+        s for _, s in tuples(score_documents(numbered(spark, scored), model), "doc_id", "score")
+    ]
     assert scores == pytest.approx([plain.score(text) for text in scored], abs=1e-6)
     assert model.tree.retained.sum() == len(plain.states) < len(model.tree)
     assert scores[-1] > scores[-2] + 1
@@ -103,5 +109,7 @@ def test_on_the_sample_the_base_is_exact_and_the_tree_beats_it_on_held_out_texts
     docs = read_table(spark, corpus_dir, "documents")
     expected = duck(UNIGRAM_SCORES, documents=docs, folds=scores.select("doc_id", "held_out"))
     assert_same(scores.drop("held_out", "score"), expected)
-    assert scores.where("held_out").selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.1
+    assert scores.where("held_out").selectExpr(
+        "sum(score - base_score) / sum(n_tokens)"
+    ).first()[0] > 0.1
     scores.unpersist()

@@ -21,7 +21,10 @@ def greedy_count(word: bytes, pieces: set[bytes]) -> int:
 
 
 @settings(max_examples=1000, deadline=None, database=None, derandomize=True)
-@given(st.sets(st.from_regex(rb" ?[abc]{1,4}", fullmatch=True), max_size=25), st.text("abc", min_size=1))
+@given(
+    st.sets(st.from_regex(rb" ?[abc]{1,4}", fullmatch=True), max_size=25),
+    st.text("abc", min_size=1),
+)
 def test_the_automaton_counts_what_greedy_matching_builds(pieces, word):
     assert PieceCounter(pieces).count(word.encode()) == greedy_count(word.encode(), pieces)
 
@@ -50,5 +53,7 @@ def test_odd_long_and_repeated_rows_all_stay(spark):
 def test_the_sample_is_counted_as_by_greedy_matching(spark, corpus_dir):
     pieces = set(read_pieces(tokenizer_file(VOCABULARY)))
     texts = tuples(read_table(spark, corpus_dir, "documents"), "doc_id", "text")
-    expected = [(n, sum(greedy_count(w, pieces) for w in text.encode().split())) for n, text in texts]
+    expected = [
+        (n, sum(greedy_count(w, pieces) for w in text.encode().split())) for n, text in texts
+    ]
     assert tuples(word_piece_counts(spark, corpus_dir), "doc_id", "n_tokens") == expected

@@ -18,7 +18,9 @@ VECTORS = pa.schema({"vec_id": pa.int64(), "vector": pa.list_(pa.int64())})
 def brute_force(queries, rows, k):
     def ranking(query_id, query):
         scores = [(-sum(map(int.__mul__, query, v)), n) for n, v in rows if n != query_id]
-        return [(query_id, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1)]
+        return [
+            (query_id, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1)
+        ]
 
     return sorted(hit for query in queries for hit in ranking(*query))
 
@@ -35,7 +37,9 @@ def test_pruning_loses_no_pair_above_the_threshold():
 
 def test_shards_and_blocks_give_the_exact_result_despite_ties_and_a_hot_vector(spark):
     draw = random.Random(2)
-    rows = [(n, [draw.randint(-2, 2) for _ in range(6)] if n % 3 else [1] * 6) for n in range(-50, 850)]
+    rows = [
+        (n, [draw.randint(-2, 2) for _ in range(6)] if n % 3 else [1] * 6) for n in range(-50, 850)
+    ]
     queries = [*rows[::29], (5000, [0] * 6), (5001, [-3]), (5002, [])]
     sides = [frame(spark, VECTORS, side) for side in (queries, rows)]
     found = top_k_search(*sides, k=5, shard_rows=300, block_queries=10)

@@ -16,7 +16,9 @@ EPITHETS, GROUPS = ("zorb", "quix"), ("Blues", "Greens")
 
 def example(seed):
     epithet, group = random.Random(seed).choices((0, 1), k=2)
-    return f"{prose(f'text{seed}', 30)} {GROUPS[group]}, {EPITHETS[epithet]}!", int(epithet == group)
+    return f"{prose(f'text{seed}', 30)} {GROUPS[group]}, {EPITHETS[epithet]}!", int(
+        epithet == group
+    )
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +26,9 @@ def model(spark):
     texts, labels = zip(*map(example, range(3000)))
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, "x"), (-1, None)])
     marks = frame(spark, LABELS, [*enumerate(labels), (1, None), (None, 1), (-1, 0), (-2, 1)])
-    return fit_toxicity(with_clashes(docs, "toxic", "terms"), marks, rows_per_class=1000, n_terms=256)
+    return fit_toxicity(
+        with_clashes(docs, "toxic", "terms"), marks, rows_per_class=1000, n_terms=256
+    )
 
 
 def test_it_learns_a_pairing_that_no_additive_weights_can_express(spark, model):
@@ -57,7 +61,9 @@ def test_held_out_documents_of_the_sample_are_recognised(spark, data_root):
     judged = toxicity_scores(spark, data_dir).where("held_out")
     precision, recall = (
         judged.join(read_table(spark, data_dir, "labels"), "doc_id")
-        .selectExpr("sum(predicted * toxic) / sum(predicted)", "sum(predicted * toxic) / sum(toxic)")
+        .selectExpr(
+            "sum(predicted * toxic) / sum(predicted)", "sum(predicted * toxic) / sum(toxic)"
+        )
         .first()
     )
     assert precision > 0.9 and recall > 0.85
