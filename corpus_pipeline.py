@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, keeping each result as Parquet in the shared folder."""
+    """Apply all stages to the folder's documents, keeping each result in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = write_aside(stage(spark, docs, sf_dir))
