@@ -15,16 +15,34 @@ _MAYBE_HUGE_INTEGER = r"DOUBLE|DECIMAL\(\d\d,0\)"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
 _NEXT_DIGITS = rf'\G(?<before>(?:"{_STRING_BODY}"|[^"\d-]++)*+)-?\d++'
+_NEXT_NUMBER = rf'\G(?<before>(?:"{_STRING_BODY}"|[^"\d-]++)*+)(?<number>[\d.eE+-]++)'
+# Two code points that Unicode reserves for a program's internal use.
+_MARK = "\ufdd0\ufdd1"
 
 
 def json_value(text: Column) -> Column:
     """Well-formed JSON of any kind as a variant, else null.
 
-    The text is parsed as the member of an object, because Spark stops after the first value at
-    the top level and would take ``404 Not Found`` for a number.
+    Spark stops after the first value at the top level and would take ``404 Not Found`` for a
+    number. So the text is parsed within a list, where a mark has to come directly after it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.try_variant_get(wrapped, "$.value", "variant")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+
+    def first(both: Column) -> Column:
+        is_alone = F.try_variant_get(both, "$[1]", "string") == _MARK
+        return F.when(is_alone, F.try_variant_get(both, "$[0]", "variant"))
+
+    return let(wrapped, first)
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON with every number turned into a marked string, whose spelling a parser keeps."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'${{before}}"{_MARK}${{number}}"')
+
+
+def unquote_numbers(value: Column) -> Column:
+    """Undo :func:`quote_numbers` in a number or a structure that was read as text."""
+    return F.regexp_replace(value, rf'\A{_MARK}|"{_MARK}([^"]*+)"', "$1")
 
 
 def parse_flagging(text: Column, schema: T.StructType) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from feedweir.functions.ids import surrogate_id
 from feedweir.functions.json_text import is_json_object, json_value, parse_flagging
+from feedweir.functions.spelling import respelled
 from feedweir.plans.feeds import Feed
 
 REJECTION_REASONS = ("bad_status", "unparsable", "missing_key")
@@ -63,7 +64,8 @@ def parse_json(records: DataFrame, schema: T.StructType) -> DataFrame:
 
     ``fault`` is ``null_payload``, ``malformed`` (not a JSON object), ``wrong_type`` or null. A
     value of the wrong type makes only its own field null; the other faults make all fields null.
-    No record is dropped, and only those that the first parse flags are parsed a second time.
+    A number sent for text keeps its spelling. No record is dropped, and only those that the first
+    parse leaves in doubt are parsed again.
     """
     text = F.col("msg_value")
     fault = (
@@ -73,9 +75,12 @@ def parse_json(records: DataFrame, schema: T.StructType) -> DataFrame:
         .otherwise("malformed")
     )
     parsed = with_column_once(records, "payload", parse_flagging(text, schema))
+    checks = F.struct(fault.alias("fault"), respelled(schema).alias("_respelled"))
+    sent = F.struct(*[f"payload.`{name}`" for name in schema.names])
     # Spark keeps the fields it has read before a syntax error inside a nested object.
-    return with_column_once(parsed, "fault", fault).withColumn(
-        "payload", F.expr("IF(fault = 'malformed', NULL, payload)")
+    payload = F.when(F.expr(UNREADABLE), None).otherwise(F.coalesce("_respelled", sent))
+    return parsed.select("*", F.inline(F.array(checks))).withColumn("payload", payload).drop(
+        "_respelled"
     )
 
 
@@ -97,11 +102,15 @@ def encode_records(
 
 
 def as_records(rows: DataFrame, key: Column, payload: Column, origin: Column) -> DataFrame:
-    """Binary records as topics take them. ``origin`` says which file or call each came from."""
+    """Binary records as topics take them. ``origin`` says which line or call each came from.
+
+    The rows' ``sequence``, in which they are to be published, is passed on if they have one.
+    """
     return rows.select(
         key.cast("string").cast("binary").alias("msg_key"),
         payload.cast("binary").alias("msg_value"),
         origin.cast("string").alias("msg_origin"),
+        *{"sequence"}.intersection(rows.columns),
     )
 
 

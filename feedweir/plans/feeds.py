@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import types as T
 
+from feedweir.functions.spelling import ANY_SPELLING, IN_CENTS
 from feedweir.functions.times import cast_date, clock_to_24h, clock_to_timestamp, parse_local_time
 from feedweir.functions.values import cast_measure, cast_money
 
@@ -18,10 +19,18 @@ MESSAGE_COLUMNS = ("topic", *MESSAGE_ORDER, "msg_key", "msg_value")
 
 @dataclass(frozen=True)
 class Kind:
-    """The JSON type in which a value is sent, and the expression that then reads it, if any."""
+    """The JSON type in which a value is sent, and the expression that then reads it, if any.
+
+    A number that ends up ``in_cents`` is rounded by its decimal digits, not by the nearest double.
+    """
 
     sent_as: T.DataType
     read: Callable[[Column], Column] | None = None
+    in_cents: bool = False
+
+    def declared(self, name: str) -> T.StructField:
+        hint = IN_CENTS if self.in_cents else ANY_SPELLING if self.read else None
+        return T.StructField(name, self.sent_as, metadata=hint)
 
 
 TEXT = Kind(T.StringType())
@@ -29,7 +38,8 @@ TEXT_LIST = Kind(T.ArrayType(T.StringType()))
 INT = Kind(T.IntegerType())
 BIGINT = Kind(T.LongType())
 NUMBER = Kind(T.DoubleType())
-MONEY = Kind(T.DoubleType(), cast_money)
+AMOUNT = Kind(T.DoubleType(), in_cents=True)
+MONEY = replace(AMOUNT, read=cast_money)
 NUMERIC_TEXT = Kind(T.StringType(), cast_measure)
 DATE = Kind(T.StringType(), cast_date)
 LOCAL_TIME = Kind(T.StringType(), parse_local_time)
@@ -103,8 +113,10 @@ def _nested_schema(members: Sequence[Field], depth: int) -> T.StructType:
     schema = T.StructType()
     for name in dict.fromkeys(field.path[depth] for field in members):
         below = [field for field in members if field.path[depth] == name]
-        is_group = len(below[0].group) > depth
-        schema.add(name, _nested_schema(below, depth + 1) if is_group else below[0].kind.sent_as)
+        if len(below[0].group) > depth:
+            schema.add(name, _nested_schema(below, depth + 1))
+        else:
+            schema.add(below[0].kind.declared(name))
     return schema
 
 

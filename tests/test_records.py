@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedweir.catalog import JOBS
 from feedweir.operators.records import decode_records, default_key, encode_records, typed_rows
-from feedweir.plans.feeds import SALES, WEATHER
+from feedweir.plans.feeds import PRICED_SALES, SALES, WEATHER
 from feedweir.quality.payloads import payload_schema_drift
 from tests.support import land, message, messages, reading, records_frame, sale, tuples
 
@@ -131,3 +131,35 @@ def test_jobs_survive_what_is_nearly_json(spark, tmp_path, name):
     ]
     data_dir = land(tmp_path, **dict.fromkeys(topics, messages([*NEARLY_JSON, *extremes])))
     JOBS[name](spark, data_dir).toArrow().validate(full=True)
+
+
+@pytest.mark.parametrize("gap", ["", " "])
+def test_a_number_sent_for_text_keeps_its_spelling(spark, gap):
+    numbers = ["1.50", "0.0005", "1e3", "12345678.0", "-0", "1E+999", "100", '[1.10,{"a":2e0}]']
+    payloads = [
+        f'{{"customer_id":{gap}"1.5", "note": "\\" 2.50", "sale_id":{gap}{n}, "quantity": 2}}'
+        for n in numbers
+    ]
+    read = parsed(spark, SALES, payloads, "sale_id", "customer_id", "quantity", "fault")
+    assert read == [(number, "1.5", 2, None) for number in numbers]
+
+
+def test_spelling_is_kept_in_groups_and_lists_beside_a_wrong_type(spark):
+    payload = """{"request": 5, "location": {"lat": 0.0005, "name": "a \\"1.0"},
+        "current": {"precip": 0.5, "humidity": 7, "weather_icons": [1.50, "x", null]}}"""
+    read = parsed(spark, WEATHER, [payload], "lat", "name", "precip", "humidity", "weather_icons")
+    assert read == [("0.0005", 'a "1.0', None, 7, ["1.50", "x", None])]
+
+
+def test_money_is_rounded_by_its_decimal_digits(spark):
+    prices = {
+        "2.675": "2.68",
+        "2.67499999999999999999": "2.67",
+        "-2.67499999999999999999": "-2.67",
+        "267.5e-2": "2.68",
+        "99999999.99499999999999": "99999999.99",
+        "99999999.995": "None",
+        '"2.675"': "None",
+    }
+    read = parsed(spark, PRICED_SALES, [f'{{"price": {price}}}' for price in prices], "price")
+    assert [str(price) for (price,) in read] == list(prices.values())
