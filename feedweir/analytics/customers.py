@@ -132,7 +132,8 @@ def sales_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = weather.rows.agg(F.min("sale_date"), F.max("sale_date")).first()
     in_period = F.col("sale_date").between(first, last)
     sales = views.sales(spark, data_dir, "customer_id").where(in_period)
-    located = views.customers(spark, data_dir, "city", "country").join(sales, "inner")
+    probe = views.sales_probe(spark, data_dir, "customer_id")
+    located = views.customers(spark, data_dir, "city", "country").join(sales, "inner", probe=probe)
     return (
         weather.join(located, "inner")
         .groupBy("country", "rainy", "temperature_band")

@@ -71,7 +71,8 @@ def year_over_year_revenue(spark: SparkSession, data_dir: str, year: int = 2023)
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's revenue on every day of the period, with 7-day and year-to-date sums."""
     products = views.products(spark, data_dir, "category")
-    sales = products.join(views.sales(spark, data_dir, "product_id"))
+    probe = views.sales_probe(spark, data_dir, "product_id")
+    sales = products.join(views.sales(spark, data_dir, "product_id"), probe=probe)
     days, period = materialize_measuring(
         sales.groupBy("category", "sale_date").agg(F.sum("revenue").alias("revenue")),
         first=F.min("sale_date").cast("string"),

@@ -10,7 +10,7 @@ from feedweir.functions.values import MONEY_TYPE, correlation, ratio
 from feedweir.operators.components import connected_components
 from feedweir.operators.joins import Lookup
 from feedweir.operators.proximity import neighbour_links
-from feedweir.operators.records import flatten_struct, typed_rows
+from feedweir.operators.records import flatten_struct
 from feedweir.plans.feeds import (
     ARCHIVE,
     MESSAGE_ORDER,
@@ -76,7 +76,7 @@ def condition_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("observations"), F.count_distinct("name").alias("places"))
     )
     totals = counts.where("description = ''").selectExpr("country", "observations AS total")
-    described = Lookup(totals, "country").join(counts.where("description <> ''"))
+    described = Lookup(totals, "country").join(counts.where("description <> ''"), stored=True)
     return described.withColumn("country_share", ratio("observations", "total")).drop("total")
 
 
@@ -133,12 +133,13 @@ def archive_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     ``normal_temp`` is the station's mean over that calendar month of all years.
     """
     feed = ARCHIVE.only("station", "recorded_at", "temp_c").reading(temp_c=MONEY)
-    records = landed.topic(data_dir, feed).scan(spark).dropDuplicates(["msg_value"])
     all_years = Window.partitionBy("station", F.month("reading_month"))
     normal = F.sum("total").over(all_years) / F.sum("readings").over(all_years)
     return (
-        typed_rows(records, feed)
+        landed.messages(spark, data_dir, feed)
         .dropna(subset=feed.field_names)
+        .select(*feed.field_names, F.unhex(F.sha2("msg_value", 256)))
+        .distinct()
         .groupBy("station", F.trunc(F.to_date("recorded_at"), "month").alias("reading_month"))
         .agg(
             F.count("*").alias("readings"),

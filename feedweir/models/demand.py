@@ -34,8 +34,9 @@ def forecast_category_demand(
     sales. ``units`` is what was really sold.
     """
     products = views.products(spark, data_dir, "category")
+    probe = views.sales_probe(spark, data_dir, "product_id")
     days = materialize(
-        products.join(views.sales(spark, data_dir, "product_id"), "inner")
+        products.join(views.sales(spark, data_dir, "product_id"), "inner", probe=probe)
         .where("category IS NOT NULL")
         .groupBy("category", F.datediff("sale_date", F.lit(cutoff)).alias("day"))
         .agg(F.sum("quantity").alias("units"))

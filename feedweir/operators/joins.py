@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from copy import copy
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ BROADCAST_SETTING = "spark.feedweir.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 24
 _PROBE_ROWS_PER_SLOT = 500
+_SAMPLE_STRIDE = 100
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -53,37 +53,61 @@ class Lookup:
         other.key = list(key)
         return other
 
-    def join(self, facts: DataFrame, how: str = "left", stored: bool = False) -> DataFrame:
+    def join(
+        self,
+        facts: DataFrame,
+        how: str = "left",
+        stored: bool = False,
+        probe: DataFrame | None = None,
+    ) -> DataFrame:
         """``facts`` joined to these rows, as :func:`join_all` does it."""
-        return join_all(facts, [self], how, stored)
+        return join_all(facts, [self], how, stored, probe)
+
+    def needed_by(self, facts: DataFrame) -> Lookup:
+        """A lookup that serves these few facts as well, without shuffling a large one for them."""
+        if self.is_small:
+            return self
+        return Lookup(having_keys(self.rows, facts, *self.key), *self.key)
 
 
 def join_all(
-    facts: DataFrame, lookups: Collection[Lookup], how: str = "left", stored: bool = False
+    facts: DataFrame,
+    lookups: Collection[Lookup],
+    how: str = "left",
+    stored: bool = False,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """``facts`` joined to each lookup; ``how`` is left, inner, left_semi or left_anti.
 
-    If a lookup is too large to broadcast, the facts are probed for hot keys before the join. So
-    that they are not computed twice they are first kept in the shared folder, unless they are
-    ``stored`` there or in a table already, in which case no two of them should be equal.
+    If a lookup is too large to broadcast, the hot keys of the facts are salted. The facts are never
+    copied to find them. The keys come from ``probe``, cheap rows whose keys are spread like theirs;
+    or from the facts themselves if those are ``stored``; or, if they are messages, from a sample
+    drawn before parsing. Facts that offer none of these, such as sums per key, are not salted.
     """
-    if all(lookup.is_small for lookup in lookups):
-        return reduce(lambda rows, small: _broadcast_join(rows, small, how), lookups, facts)
-    # A rerun task has to salt each row as before, or rows would be lost and doubled.
-    if stored:
-        count = facts.count()
-        has_ids = set(MESSAGE_ID) <= set(facts.columns)
-        row = F.xxhash64(*(MESSAGE_ID if has_ids else facts.columns))
-    else:
-        facts, measured = materialize_measuring(facts, count=F.count("*"))
-        count, row = measured["count"], F.monotonically_increasing_id()
-    joined = facts.withColumn("_row", row)
+    are_messages = set(MESSAGE_ID) <= set(facts.columns)
+    if probe is None and not all(lookup.is_small for lookup in lookups):
+        probe = facts if stored else message_sample(facts) if are_messages else None
+    joined = facts
     for lookup in lookups:
         if lookup.is_small:
-            joined = _broadcast_join(joined, lookup, how)
+            joined = joined.join(F.broadcast(lookup.rows), lookup.key, how)
+        elif probe is None or set(MESSAGE_ID) <= set(lookup.key):
+            joined = joined.join(lookup.rows.hint("merge"), lookup.key, how)
         else:
-            joined = _salted_join(joined, lookup, how, _hot_keys(facts, lookup.key, count))
-    return joined.drop("_row")
+            identity = MESSAGE_ID if are_messages else _exact_columns(facts)
+            joined = _salted_join(joined, identity, lookup, how, _hot_keys(probe, lookup.key))
+    return joined
+
+
+def message_sample(messages: DataFrame) -> DataFrame:
+    """About one message in a hundred. The filter is on ids alone, so it reaches the scan."""
+    return messages.where(F.xxhash64(F.lit("sample"), *MESSAGE_ID) % _SAMPLE_STRIDE == 0)
+
+
+def having_keys(stored: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
+    """The stored rows whose key occurs in ``keys``. Few keys cost a scan and no shuffle."""
+    wanted = Lookup(keys.select(*key).distinct(), *key)
+    return wanted.join(stored, "left_semi", stored=True) if wanted.count else stored.limit(0)
 
 
 def key_set(rows: DataFrame, key: str, flag: str) -> Lookup:
@@ -102,28 +126,33 @@ def _row_bytes(schema: T.StructType) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def _broadcast_join(facts: DataFrame, small: Lookup, how: str) -> DataFrame:
-    return facts.join(F.broadcast(small.rows), small.key, how)
+def _exact_columns(facts: DataFrame) -> list[str]:
+    """What a rerun task computes exactly as before. Any other salt could lose and double rows."""
+    exact = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampNTZType)
+    return [field.name for field in facts.schema if isinstance(field.dataType, exact)]
 
 
-def _salted_join(facts: DataFrame, lookup: Lookup, how: str, hot: DataFrame) -> DataFrame:
-    def salted(side: DataFrame, salt: str) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, identity: Sequence[str], lookup: Lookup, how: str, hot: DataFrame
+) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         hashed = side.withColumn("_key", F.xxhash64(*lookup.key))
         known = hashed.join(F.broadcast(hot), "_key", "left")
-        return known.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
+        return known.withColumn("_salt", salt).drop("_key", "_salts")
 
-    spread = salted(facts, "int(pmod(_row, coalesce(_salts, 1)))")
-    copied = salted(lookup.rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = salted(facts, F.pmod(F.xxhash64(*lookup.key, *identity), salts).cast("int"))
+    copied = salted(lookup.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied.hint("merge"), [*lookup.key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+def _hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
     """The hash and number of salts of each key that fills more than a quarter of a task.
 
     Shares add up to one, so there are at most four such keys per shuffle partition. They are
     estimated from a sample, which decides only where rows are joined, not whether.
     """
-    slots = 4 * shuffle_partitions(facts.sparkSession)
+    count, slots = facts.count(), 4 * shuffle_partitions(facts.sparkSession)
     probed = min(max(count, 1), slots * _PROBE_ROWS_PER_SLOT)
     salts = F.ceil(F.count("*") / max(probed / slots, 1.0)).cast("int")
     probe = facts.sample(probed / max(count, 1), seed=0)

@@ -34,14 +34,15 @@ def frequent_pairs(
 
     contents = frequent.join(contents, "left_semi", stored=True)
     if large.count:
-        sized = materialize(large.join(contents))
+        sized = materialize(large.join(contents, stored=True))
         counts = materialize(_count_in_small(sized.where("size IS NULL")))
         counts = _add_large(counts, sized.where("size IS NOT NULL"), min_baskets, max_listed)
     else:
         counts = _count_in_small(contents)
 
     ends = [frequent.renamed(item=end, baskets=f"{end}_baskets") for end in ("a", "b")]
-    pairs = join_all(counts.where(F.col("both") >= min_baskets), ends, "inner")
+    counts = materialize(counts.where(F.col("both") >= min_baskets))
+    pairs = join_all(counts, ends, "inner", stored=True)
     return pairs.select("a", "b", "both", "a_baskets", "b_baskets")
 
 
@@ -94,7 +95,8 @@ def _add_large(
     shared = listed.join(shared, "left_semi", stored=True)
     met = _partners(shared, shared).where("partner < item").select("partner", "item")
     ends = [listed.renamed(item=end, list=f"{end}_list") for end in ("a", "b")]
-    candidates = join_all(counts.select("a", "b").union(met).distinct(), ends, "inner")
+    candidates = counts.select("a", "b").union(met).distinct()
+    candidates = join_all(candidates, ends, "inner", probe=counts)
     among_listed = candidates.selectExpr("a", "b", "size(array_intersect(a_list, b_list)) AS both")
 
     parts = union_sources([counts, with_common, among_listed])
@@ -113,7 +115,7 @@ def _shared_combinations(lists: DataFrame, length: int) -> DataFrame:
         )
     signed = signed.drop("rest")
     sizes = signed.groupBy("group").agg(F.count("*").alias("size"))
-    return materialize(Lookup(sizes.where("size > 1"), "group").join(signed, "inner"))
+    return materialize(Lookup(sizes.where("size > 1"), "group").join(signed, "inner", probe=signed))
 
 
 def _partners(few: DataFrame, members: DataFrame) -> DataFrame:

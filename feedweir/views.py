@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.operators.joins import Lookup
+from feedweir.operators.joins import Lookup, message_sample
 from feedweir.operators.ordered import first_per_key
 from feedweir.operators.records import judge_responses, typed_rows
 from feedweir.plans import feeds
@@ -69,6 +69,11 @@ def sales(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     return counted.select(*columns, F.expr("quantity * price AS revenue"))
 
 
+def sales_probe(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    """A few sale messages, from which a join learns cheaply which products or customers are hot."""
+    return message_sample(landed.messages(spark, data_dir, feeds.SALES.only(key)))
+
+
 def products(spark: SparkSession, data_dir: str, *fields: str) -> Lookup:
     """Some fields of each product id's first message. Its price is called ``list_price``."""
     first = PRODUCTS.read(spark, data_dir, fields)

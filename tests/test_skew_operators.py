@@ -54,9 +54,12 @@ def test_small_and_large_lookups_are_joined_together(spark):
 
 @pytest.mark.parametrize("hot", ["0", "NULL"])
 def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, hot):
-    facts = spark.range(60_000).selectExpr(f"IF(id % 3 = 0, {hot}, id) AS key")
+    facts = spark.range(60_000).selectExpr(
+        f"IF(id % 3 = 0, {hot}, id) AS key", "0 AS msg_partition", "id AS msg_offset"
+    )
     joined = Lookup(spark.range(60_000).selectExpr("id AS key", "id AS parent"), "key").join(facts)
     assert largest_task_share(joined) < 0.25
+    assert "Range (0, 60000" in physical_plan(joined), "the facts were copied"
 
 
 def test_a_lookup_is_broadcast_by_its_measured_size(spark):
