@@ -1,19 +1,19 @@
-"""Suggest products from what other customers went on to buy."""
+"""Suggest products from what else the buyers of the same products bought."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir import views
-from feedweir.cluster import materialize, materialize_measuring, shuffle_partitions
-from feedweir.operators.joins import Lookup
+from feedweir.cluster import materialize, shuffle_partitions
+from feedweir.operators.joins import Lookup, join_all
 from feedweir.operators.ordered import running_totals, top_per_group
+from feedweir.operators.pairs import frequent_pairs
 from feedweir.operators.records import union_sources
 
-# Products first bought within this many steps of each other are in each other's context.
-_CONTEXT_STEPS = 6
-# A rule needs two customers, and a share that bounds the number of rules per product.
+# A rule needs this many customers, and this many standard deviations more than chance would give.
 _MIN_CUSTOMERS = 2
-_MIN_SHARE = 0.01
+_MIN_DEVIATIONS = 2.0
+# Rows that one task generates for one customer.
 _ROWS_PER_LANE = 1024
 
 
@@ -28,25 +28,24 @@ def recommend_products(
 def recommend(sales: DataFrame, count: int) -> DataFrame:
     """The ``count`` best products that each customer has not bought, or all if there are fewer.
 
-    A product scores its share of all purchases, plus what the customer's own products add to its
+    A product scores its share of all customers, plus what the customer's own products add to its
     chance by the rules "who bought this also bought that". Without a rule products follow their
     popularity, so a customer's best are among the ruled ones and the most popular, as many of
     these as they have bought plus ``count``. The ranking is exact though no others are scored.
     """
-    purchases, measured = materialize_measuring(
+    purchases = materialize(
         sales.dropna(subset=["customer_id", "product_id"])
         .groupBy("customer_id", "product_id")
-        .agg(F.min("sale_date").alias("first_bought"), F.count("*").alias("times")),
-        count=F.count("*"),
+        .agg(F.count("*").alias("times"))
     )
     histories = purchases.groupBy("customer_id").agg(
         F.count("*").alias("owned"), F.sum("times").alias("all_times")
     )
     customers = Lookup(histories, "customer_id")
-    products = Lookup(_by_popularity(purchases, measured["count"]), "product_id")
-    purchases = materialize(customers.join(purchases, stored=True))
+    products = Lookup(_by_popularity(purchases, customers.count), "product_id")
 
-    applied = _rules(purchases, products).join(purchases, "inner", stored=True)
+    rules = _rules(purchases, customers.count)
+    applied = join_all(purchases, [customers, rules], "inner", stored=True)
     by_rule = applied.selectExpr(
         "customer_id", "suggested AS product_id", "popularity", "gain * times / all_times AS gain"
     )
@@ -67,43 +66,31 @@ def recommend(sales: DataFrame, count: int) -> DataFrame:
     return best.select("customer_id", "rank_no", "product_id")
 
 
-def _by_popularity(purchases: DataFrame, total: int) -> DataFrame:
-    """Each product's share of all purchases, and its ``place`` by that share, from 1."""
+def _by_popularity(purchases: DataFrame, customers: int) -> DataFrame:
+    """The share of all customers who bought each product, and its ``place`` by that, from 1."""
     buyers = purchases.groupBy("product_id").count()
     ranked = running_totals(buyers, [F.desc("count"), "product_id"], {"place": F.lit(1)})
-    return ranked.withColumn("popularity", F.col("count") / max(total, 1)).drop("count")
+    return ranked.withColumn("popularity", F.col("count") / max(customers, 1)).drop("count")
 
 
-def _rules(purchases: DataFrame, products: Lookup) -> Lookup:
-    """Per product, the ``suggested`` ones and the ``gain`` of each.
+def _rules(purchases: DataFrame, customers: int) -> Lookup:
+    """Per product, the ``suggested`` ones and by how much its buyers are likelier to buy each.
 
-    The gain is a product's share of the other's contexts, less its popularity. A very long
-    history is dealt into lanes of bounded length.
+    Pairs are counted exactly over whole histories. One shared buyer is discounted, since a customer
+    who buys everything is shared by any two products.
     """
-    lane = F.expr(f"pmod(xxhash64(product_id), ceil(owned / {_ROWS_PER_LANE}))")
-    following = (
-        Window.partitionBy("customer_id", lane)
-        .orderBy("first_bought", F.xxhash64("customer_id", "product_id"))
-        .rowsBetween(1, _CONTEXT_STEPS)
+    histories = purchases.selectExpr("customer_id AS basket", "product_id AS item")
+    by_chance = f"(double(a_baskets) * b_baskets / {max(customers, 1)})"
+    telling = frequent_pairs(histories, _MIN_CUSTOMERS).where(
+        f"both - 1 - {by_chance} >= {_MIN_DEVIATIONS} * sqrt({by_chance})"
     )
-    contexts = materialize(
-        purchases.select(
-            F.col("product_id").alias("a"),
-            F.collect_list("product_id").over(following).alias("next"),
-        )
-        .selectExpr("a", "explode(next) AS b")
-        .selectExpr("stack(2, a, b, b, a) AS (product_id, suggested)")
-        .groupBy("product_id", "suggested")
-        .count()
-    )
-    totals = Lookup(contexts.groupBy("product_id").agg(F.sum("count").alias("total")), "product_id")
-    shares = (
-        totals.join(contexts.where(F.col("count") >= _MIN_CUSTOMERS), stored=True)
-        .withColumn("share", (F.col("count") - 1) / F.col("total"))
-        .where(F.col("share") >= _MIN_SHARE)
+    directed = telling.selectExpr(
+        f"both - 1 - {by_chance} AS excess",
+        "stack(2, a, a_baskets, b, b_baskets, b, b_baskets, a, a_baskets)"
+        " AS (product_id, buyers, suggested, its_buyers)",
     )
-    rules = products.renamed(product_id="suggested").join(shares).where("share > popularity")
-    gains = rules.selectExpr("product_id", "suggested", "popularity", "share - popularity AS gain")
+    popularity = f"its_buyers / {max(customers, 1)} AS popularity"
+    gains = directed.selectExpr("product_id", "suggested", popularity, "excess / buyers AS gain")
     return Lookup(gains, "product_id")
 
 

@@ -19,14 +19,16 @@ _UNUSUAL_DISTANCE = 21.1
 # The least variance that a measure is taken to have, since readings are whole numbers.
 _NOISE = 0.25
 _SLOT_MINUTES = 180
-_REGION_DEGREES = 10
+_CELL_DEGREES = 5
+_CELLS_AROUND = 360 // _CELL_DEGREES
 
 
 @dataclass(frozen=True)
 class Limits:
-    """When a place is flagged. One with fewer than ``observations`` is never judged."""
+    """When a place is flagged. Statistics need at least ``observations`` readings."""
 
     observations: int = 24
+    missing_share: float = 0.5
     unusual_share: float = 0.04
     frozen_share: float = 0.5
     neighbours: int = 2
@@ -44,12 +46,15 @@ def detect_faulty_stations(
     - frozen: on too many days its temperature or its humidity does not move at all.
     - out_of_step: its temperature does not rise and fall with its neighbours'.
     - offset: its mean temperature is far from the median of its region.
+    - missing_temperature, missing_humidity, missing_pressure: most readings lack that measure.
+    - too_few_readings: the first four cannot be told. Without another reason, ``faulty`` is null.
 
-    Neighbours are the other places in the same ten degrees of latitude and longitude. A place is
-    compared with their mean, never with each of them.
+    A reading is scored on the measures it has. A place's region is its cell of five degrees and the
+    eight around it, so it reaches at least five degrees in every direction. A place is compared
+    with the mean of its neighbours there, never with each of them.
     """
     observed = views.observations(spark, data_dir, *MEASURES, "lat", "lon")
-    readings = materialize(observed.dropna(subset=list(MEASURES)))
+    readings = materialize(observed)
     profiles = _robust_profiles(readings)
     scored = materialize(
         profiles.join(readings, stored=True).select(
@@ -75,8 +80,10 @@ def detect_faulty_stations(
     }
     judged = F.col("observations") >= limits.observations
     found = [F.when(judged & sign, name) for name, sign in signs.items()]
-    reasons = F.array_compact(F.array(*found))
-    return places.withColumn("reasons", reasons).withColumn("faulty", F.size("reasons") > 0)
+    found += [F.when(F.col(f"{m}_gaps") > limits.missing_share, f"missing_{m}") for m in MEASURES]
+    reasons = F.array_compact(F.array(*found, F.when(~judged, "too_few_readings")))
+    faulty = F.when(F.coalesce(*found).isNotNull(), True).when(judged, False)
+    return places.withColumns({"reasons": reasons, "faulty": faulty})
 
 
 def _robust_profiles(readings: DataFrame) -> Lookup:
@@ -91,10 +98,13 @@ def _robust_profiles(readings: DataFrame) -> Lookup:
         ]
     )
     within_fences = " AND ".join(
-        f"abs({m} - ({m}_q[0] + {m}_q[1]) / 2) <= 2.5 * ({m}_q[1] - {m}_q[0] + 1)" for m in MEASURES
+        f"(abs({m} - ({m}_q[0] + {m}_q[1]) / 2) <= 2.5 * ({m}_q[1] - {m}_q[0] + 1)) IS NOT FALSE"
+        for m in MEASURES
     )
-    square = [F.floor(F.col(axis) / _REGION_DEGREES) for axis in ("lat", "lon")]
-    region = F.when(F.expr("abs(lat) <= 90 AND abs(lon) <= 180"), square[0] * 1000 + square[1])
+    cell = _cell(
+        F.floor((F.col("lat") + 180) / _CELL_DEGREES), F.floor(F.col("lon") / _CELL_DEGREES)
+    )
+    region = F.when(F.expr("abs(lat) <= 90 AND abs(lon) <= 180"), cell)
     ordinary = {m: F.when(F.expr(within_fences), F.col(m)) for m in MEASURES}
     profiles = (
         Lookup(quartiles, *PLACE)
@@ -115,9 +125,16 @@ def _robust_profiles(readings: DataFrame) -> Lookup:
 
 
 def _squared_distance() -> Column:
-    """The Mahalanobis distance: each measure's residual given those before it, in deviations."""
-    residual = {m: F.col(m) - F.col(f"mean_{m}") for m in MEASURES}
-    spread = {(a, b): F.col(f"{a}_{b}") for i, a in enumerate(MEASURES) for b in MEASURES[i:]}
+    """The Mahalanobis distance: each measure's residual given those before it, in deviations.
+
+    A missing measure has neither residual nor covariances, which leaves the distance of the others.
+    """
+    residual = {m: F.zeroifnull(F.col(m) - F.col(f"mean_{m}")) for m in MEASURES}
+    spread = {
+        (a, b): F.expr(f"IF({a} IS NULL OR {b} IS NULL, 0, zeroifnull({a}_{b}))")
+        for position, a in enumerate(MEASURES)
+        for b in MEASURES[position:]
+    }
     for position, known in enumerate(MEASURES):
         spread[known, known] = F.greatest(spread[known, known], F.lit(_NOISE))
         for a in MEASURES[position + 1 :]:
@@ -130,25 +147,43 @@ def _squared_distance() -> Column:
 
 def _own_behaviour(scored: DataFrame) -> DataFrame:
     # Humidity can rightly stay at 100 all day.
-    still = "min(temperature) = max(temperature) OR min(humidity) = nullif(max(humidity), 100)"
+    still = (
+        "IF(count(temperature) >= 6, min(temperature) = max(temperature), NULL)",
+        "IF(count(humidity) >= 6, min(humidity) = nullif(max(humidity), 100), NULL)",
+    )
     return (
         scored.groupBy(*PLACE, F.to_date("localtime"))
         .agg(
             F.count("*").alias("readings"),
             F.count_if("unusual").alias("unusual"),
-            F.expr(f"IF(count(*) >= 6, int({still}), NULL) AS frozen"),
+            F.expr(f"int(greatest({', '.join(still)})) AS frozen"),
+            *[F.count(m).alias(m) for m in MEASURES],
         )
         .groupBy(*PLACE)
         .agg(
             F.sum("readings").alias("observations"),
             (F.sum("unusual") / F.sum("readings")).alias("unusual_share"),
             F.avg("frozen").alias("frozen_share"),
+            *[(1 - F.sum(m) / F.sum("readings")).alias(f"{m}_gaps") for m in MEASURES],
         )
     )
 
 
+def _cell(row: Column, column: Column) -> Column:
+    """The number of a cell. Columns wrap around at the date line."""
+    return row * _CELLS_AROUND + F.pmod(column, F.lit(_CELLS_AROUND))
+
+
+def _in_all_regions(rows: DataFrame) -> DataFrame:
+    """Each row once for the region of its own cell, and once for that of each cell around it."""
+    row, column, steps = F.floor(F.col("region") / _CELLS_AROUND), F.col("region"), (-1, 0, 1)
+    around = F.array(*[_cell(row + north, column + east) for north in steps for east in steps])
+    return rows.where("region IS NOT NULL").withColumn("region", F.explode(around))
+
+
 def _regional_offset(profiles: DataFrame) -> DataFrame:
-    regions = profiles.groupBy("region").agg(
+    profiles = profiles.where("mean_temperature IS NOT NULL")
+    regions = _in_all_regions(profiles).groupBy("region").agg(
         (F.count("*") - 1).alias("neighbours"),
         F.percentile_approx("mean_temperature", 0.5).alias("usual"),
     )
@@ -160,11 +195,11 @@ def _regional_offset(profiles: DataFrame) -> DataFrame:
 def _neighbour_agreement(scored: DataFrame) -> DataFrame:
     """The correlation of a place's temperature anomalies with the mean of its neighbours'."""
     slots = materialize(
-        scored.where("NOT unusual AND region IS NOT NULL")
+        scored.where("NOT unusual AND region IS NOT NULL AND anomaly IS NOT NULL")
         .groupBy(*PLACE, "region", F.floor(wall_minutes("localtime") / _SLOT_MINUTES).alias("slot"))
         .agg(F.avg("anomaly").alias("own"))
     )
-    totals = slots.groupBy("region", "slot").agg(
+    totals = _in_all_regions(slots).groupBy("region", "slot").agg(
         F.sum("own").alias("total"), F.count("*").alias("places")
     )
     return (

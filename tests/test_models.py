@@ -5,12 +5,13 @@ import random
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
 from feedweir.models.customers import customer_segments, predict_repeat_purchase
 from feedweir.models.demand import forecast_category_demand
-from feedweir.models.recommend import recommend_products
+from feedweir.models.recommend import recommend, recommend_products
 from feedweir.models.stations import detect_faulty_stations
 from feedweir.models.weather import forecast_temperature, impute_pm25
 from feedweir.plain_sql import statements
@@ -199,6 +200,47 @@ def test_planted_station_faults_are_flagged(spark, tmp_path):
     }
 
 
+def test_dead_sensors_few_readings_and_cell_edges_hide_no_station(spark, tmp_path):
+    def station(lat, lon, warmer=0, **broken):
+        def measure(hour):
+            values = {"temperature": warmer + hour % 9, "humidity": 60 - hour % 7, "pressure": 1000}
+            return {"lat": lat, "lon": lon, **values, **broken}
+
+        return measure
+
+    stations = {
+        **{f"sound {n}": station("9.99", "179.99") for n in range(3)},
+        "over the edge": station("10.01", "-179.99", warmer=40),
+        "dead and warm": station("9.99", "179.99", warmer=40, humidity=None),
+        "dead": station("9.99", "179.99", pressure=None),
+    }
+    payloads = [payload for name, own in stations.items() for payload in hourly(name, 3, own)]
+    payloads.append(reading("new", "2023-03-11 00:00", **station("50", "50")(0)))
+    places = detect_faulty_stations(spark, land(tmp_path, weather_records=messages(payloads)))
+    assert tuples(places, "name", "reasons", "faulty") == [
+        ("dead", ["missing_pressure"], True),
+        ("dead and warm", ["offset", "missing_humidity"], True),
+        ("new", ["too_few_readings"], None),
+        ("over the edge", ["offset"], True),
+        *[(f"sound {n}", [], False) for n in range(3)],
+    ]
+
+
+def test_products_far_apart_in_long_histories_suggest_each_other(spark):
+    long_histories = [
+        (f"c{n}", item) for n in range(4) for item in (
+            "first", *(f"{n}.{k}" for k in range(1100)), "last"
+        )
+    ]
+    others = [(f"other{n}", "popular") for n in range(60)]
+    sales = spark.createDataFrame(
+        pa.table(
+            list(zip(*long_histories, *others, ("new", "first"))), ["customer_id", "product_id"]
+        )
+    )
+    assert tuples(recommend(sales, 1).where("customer_id = 'new'"), "product_id") == [("last",)]
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_models_take_empty_inputs(spark, empty_dir, model):
     assert model(spark, empty_dir).isEmpty()
