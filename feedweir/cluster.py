@@ -11,8 +11,15 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from feedweir.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders made within each open ``passing_intermediates`` block, by the name that the block's
+# threads carry in this Spark property.
+_BLOCK_PROPERTY = "feedweir.block"
+_passing: dict[str, list[str]] = {}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -71,7 +78,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if (made := _made_in_block(rows.sparkSession)) is not None:
+        made.append(kept._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return kept
 
 
 def write_aside(rows: DataFrame) -> DataFrame:
@@ -83,9 +93,29 @@ def write_aside(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
+    if (made := _made_in_block(spark)) is not None:
+        made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def passing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove at its end what this block put in the shared folder, so streams leave no trail."""
+    context, block = spark.sparkContext, uuid.uuid4().hex
+    outer, _passing[block] = context.getLocalProperty(_BLOCK_PROPERTY), []
+    context.setLocalProperty(_BLOCK_PROPERTY, block)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_BLOCK_PROPERTY, outer)
+        for folder in _passing.pop(block):
+            Files(spark, folder).remove_own(folder)
+
+
+def _made_in_block(spark: SparkSession) -> list[str] | None:
+    return _passing.get(spark.sparkContext.getLocalProperty(_BLOCK_PROPERTY))
+
+
 def materialize_measuring(
     rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -31,11 +33,23 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    def write_text(self, path: str, text: str) -> None:
+        with closing(self._system.create(self._path(path))) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def remove_own(self, path: str) -> None:
+        """Delete a file or folder. Callers pass only what they have made in this very run."""
+        self._system.delete(self._path(path), True)
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._system.setTimes(self._path(path), epoch_millis, -1)
 
     def rename(self, source: str, target: str) -> None:
-        """Give a folder a name that is not taken yet."""
+        """Give a file or folder a name that is not taken yet."""
         if self.exists(target):
             raise FileExistsError(target)
         self._system.mkdirs(self._path(target).getParent())

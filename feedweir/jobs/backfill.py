@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from feedweir.cluster import cached
 from feedweir.operators.normalize import message_rows, split_tables
-from feedweir.operators.records import union_labelled
+from feedweir.operators.records import union_labelled, union_sources
 from feedweir.plans.feeds import MESSAGE_ID, Feed
 from feedweir.plans.tables import tables_of
-from feedweir.sinks.store import Store, offset_spans, write_tables
+from feedweir.sinks.store import Store, deleted_from, offset_spans, write_tables
 
 
 def backfill(records: DataFrame, feed: Feed, store: Store) -> None:
@@ -18,7 +18,7 @@ def backfill(records: DataFrame, feed: Feed, store: Store) -> None:
 
     A message is known by its partition and offset, so equal payloads are not taken for each other
     and a repeated backfill adds nothing. Rows get the ids that the stream would have given them.
-    Purged rows are missing too, so a purge has to be run again afterwards.
+    Rows that were purged are not brought back.
     """
     tables = tables_of(feed)
     with cached(message_rows(records, tables)) as rows:
@@ -33,8 +33,15 @@ def backfill(records: DataFrame, feed: Feed, store: Store) -> None:
             f"(msg_partition = {partition} AND msg_offset BETWEEN {low} AND {high})"
             for partition, low, high, _ in spans
         )
+
+        def known(table: str) -> DataFrame:
+            holders = [table, *filter(store.exists, [deleted_from(table)])]
+            return union_sources(
+                store.read(own).where(in_replay).select(*MESSAGE_ID) for own in holders
+            )
+
         missing = {
-            table: new.join(store.read(table.name).where(in_replay), list(MESSAGE_ID), "left_anti")
+            table: new.join(known(table.name), list(MESSAGE_ID), "left_anti")
             for table, new in delivered.items()
         }
         write_tables(missing, store, f"backfill-{uuid.uuid4().hex}")

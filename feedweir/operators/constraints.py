@@ -11,12 +11,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.cluster import write_aside
 from feedweir.functions.times import time_of_day
 from feedweir.functions.values import cast_measure
 from feedweir.operators.joins import Lookup, join_all, key_set
 from feedweir.operators.ordered import flag_repeats
 from feedweir.operators.records import UNREADABLE, typed_rows, union_sources
-from feedweir.plans.feeds import MESSAGE_COLUMNS, MESSAGE_ID, MONEY, NUMBER
+from feedweir.plans.feeds import AMOUNT, MESSAGE_COLUMNS, MESSAGE_ID, MESSAGE_ORDER, MONEY
 from feedweir.plans.tables import TIME_OF_DAY, ColumnSpec, Table
 
 ACCEPTED = "accepted"
@@ -31,7 +32,7 @@ def sent_columns(*tables: Table) -> list[ColumnSpec]:
 def unfitted_rows(records: DataFrame, *tables: Table) -> DataFrame:
     """Each message with the declared columns of ``tables``, which share a feed."""
     feed = tables[0].feed.only(*(column.name for column in sent_columns(*tables)))
-    amounts = {field.name: NUMBER for field in feed.fields if field.kind == MONEY}
+    amounts = {field.name: AMOUNT for field in feed.fields if field.kind == MONEY}
     return typed_rows(records, feed.reading(**amounts))
 
 
@@ -137,7 +138,7 @@ def check_unique_against(incoming: DataFrame, stored: DataFrame, table: Table) -
 
 
 def parent_keys(rows: DataFrame, parent: Table) -> Lookup:
-    """The keys of a parent table, ready for :func:`check_foreign_keys` and :func:`admit`."""
+    """The keys of a parent table, ready for :func:`check_foreign_keys` and :func:`contest`."""
     return key_set(rows, parent.key, flag=f"_in_{parent.name}")
 
 
@@ -196,18 +197,10 @@ def admit_fitting(fitted: DataFrame) -> DataFrame:
     return _settled(fitted.withColumn("verdict", verdict).drop("misfits", "fault"))
 
 
-def admit(
-    fitted: DataFrame,
-    table: Table,
-    parents: Mapping[Table, Lookup],
-    taken: Mapping[str, DataFrame] | None = None,
-) -> DataFrame:
-    """Add a ``verdict``: the first of the table's constraints that a message breaks, or accepted.
-
-    The order is unreadable, not_null, misfit, check, a missing parent (such as no_product),
-    duplicate_key and a repeated unique value (such as duplicate_email). A message that has
-    already failed claims no key, so a later good one can still have it. ``taken`` gives, per
-    unique column, the rows of earlier loads that hold a value of it.
+def screen(fitted: DataFrame, table: Table) -> DataFrame:
+    """Each message with its columns and the ``verdict`` that it earns alone.
+
+    That is the first of unreadable, not_null, misfit and check that applies, or else accepted.
     """
     verdict = _first_verdict(
         [
@@ -215,28 +208,53 @@ def admit(
             ("not_null", [f"`{c.name}` IS NULL" for c in table.columns if c.required]),
             ("misfit", ["size(misfits) > 0"]),
             ("check", [f"NOT ({c.rule})" for c in table.columns if c.rule]),
-            *[(f"no_{p.key.removesuffix('_id')}", [_is_orphan(p)]) for p in table.parents],
         ]
     )
-    judged = join_all(fitted, parents.values()).select(
-        *MESSAGE_COLUMNS, *table.column_names, verdict.alias("verdict")
-    )
-    for name in table.unique_columns:
-        repeat = "duplicate_key" if name == table.key else f"duplicate_{name}"
-        claimed = F.expr(f"IF(verdict = '{ACCEPTED}', `{name}`, NULL)")
-        judged = flag_repeats(judged, claimed, "_repeat")
-        if taken:
-            judged = _held_by_others(taken[name], fitted, name).join(judged)
-            judged = judged.withColumn("_repeat", F.expr("_repeat OR _held") & claimed.isNotNull())
+    return fitted.select(*MESSAGE_COLUMNS, *table.column_names, verdict.alias("verdict"))
+
+
+def orphan_verdicts(table: Table) -> list[str]:
+    """The verdict for each missing parent, such as no_product."""
+    return [f"no_{parent.key.removesuffix('_id')}" for parent in table.parents]
+
+
+def repeat_verdicts(table: Table) -> list[str]:
+    """The verdict for a repeated value in each unique column, such as duplicate_email."""
+    return [f"duplicate_{'key' if name == table.key else name}" for name in table.unique_columns]
+
+
+def contest(contenders: DataFrame, table: Table, parents: Mapping[Table, Lookup]) -> DataFrame:
+    """The id and final ``verdict`` of stored messages that :func:`screen` has passed.
+
+    A missing parent comes first, then each unique column in turn, where the earliest message wins.
+    A message that has already failed claims no value, so a later good one can still have it. Only
+    keys and the message order are shuffled.
+    """
+    keys = [*table.unique_columns, *(parent.key for parent in table.parents)]
+    linked = join_all(contenders.select(*MESSAGE_ORDER, *keys), parents.values(), stored=True)
+    verdict = _first_verdict(zip(orphan_verdicts(table), ([_is_orphan(p)] for p in table.parents)))
+    judged = linked.select(*MESSAGE_ORDER, *table.unique_columns, verdict.alias("verdict"))
+    for name, repeat in zip(table.unique_columns, repeat_verdicts(table)):
+        judged = flag_repeats(
+            judged, F.expr(f"IF(verdict = '{ACCEPTED}', `{name}`, NULL)"), "_repeat"
+        )
         judged = judged.withColumn("verdict", F.expr(f"IF(_repeat, '{repeat}', verdict)"))
-        judged = judged.drop("_repeat", "_held")
-    return _settled(judged)
+    return judged.select(*MESSAGE_ID, "verdict")
 
 
-def _held_by_others(stored: DataFrame, incoming: DataFrame, column: str) -> Lookup:
-    """The incoming values that are stored already, and not by an earlier try at the same rows."""
-    held = stored.join(incoming.select(column).distinct(), column, "left_semi")
-    return key_set(held.join(incoming, list(MESSAGE_ID), "left_anti"), column, "_held")
+def admit(
+    fitted: DataFrame, table: Table, parents: Mapping[Table, Lookup]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that keep all of the table's constraints, and the others with payload and verdict.
+
+    The messages are parsed once and stored by column. Only the losers of the contest are joined
+    back.
+    """
+    screened, passed = write_aside(screen(fitted, table)), F.col("verdict") == ACCEPTED
+    contenders = screened.where(passed).drop("verdict")
+    losers = Lookup(contest(contenders, table, parents).where(~passed), *MESSAGE_ID)
+    accepted = losers.join(contenders.select(*MESSAGE_ID, *table.column_names), "left_anti")
+    return accepted, screened.where(~passed).unionByName(losers.join(contenders, "inner"))
 
 
 def quarantine(judged: DataFrame) -> tuple[DataFrame, DataFrame]:

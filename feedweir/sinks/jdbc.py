@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import math
+import threading
+import uuid
 from collections.abc import Iterable, Mapping
 from contextlib import closing
 from urllib.parse import urlparse
@@ -14,8 +16,11 @@ from pyspark.sql import types as T
 
 from feedweir.cluster import is_local, materialize, new_folder, settings_below
 from feedweir.files import Files
+from feedweir.operators.records import union_sources
 from feedweir.plans.feeds import MESSAGE_ID
-from feedweir.sinks.store import no_rows, offset_spans
+from feedweir.plans.tables import Table
+from feedweir.sinks.table_sql import COUNT_CODE_POINTS, TableSql, quoted
+from feedweir.sinks.store import deleted_from, no_rows, offset_spans
 
 log = logging.getLogger(__name__)
 
@@ -28,10 +33,14 @@ class JdbcStore:
     """Tables of messages in the database at ``url``.
 
     A row is known by its message's partition and offset. An append leaves out the messages that
-    are already stored, reading only the offset ranges it touches. A unique index on the two
+    are stored or were deleted, reading only the offset ranges it touches. A unique index on the two
     columns serves those reads, and makes a task fail rather than double its rows if it runs
     again after its commit; the append then starts over with what is still missing.
 
+    A checked table gets its declared types, lengths, rules and keys. Tasks write its rows to a
+    plain staging table, and one statement moves them over, so the database takes all of a batch or
+    none.
+
     ``options`` are those of Spark's JDBC source, such as ``user``, ``password`` and ``batchsize``.
     ``numPartitions`` among them limits the number of connections that write at once.
     """
@@ -47,6 +56,9 @@ class JdbcStore:
         self.options = {"batchsize": "10000", "numPartitions": "16", **(options or {})}
         self._is_postgres = url.startswith("jdbc:postgresql:")
         self._schemas: dict[str, T.StructType] = {}
+        self._checked: dict[str, TableSql] = {}
+        # Statements that change the catalogue can deadlock each other.
+        self._defining = threading.Lock()
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> JdbcStore:
@@ -60,29 +72,66 @@ class JdbcStore:
 
     def declare(self, table: str, schema: T.StructType) -> None:
         """Create the table and its index where they are missing."""
-        self._insert(table, no_rows(self.spark, schema))
-        self._ensure_index(table)
+        with self._defining:
+            self._insert(table, no_rows(self.spark, schema))
+            self._ensure_index(table)
         self._schemas[table] = schema
 
+    def declare_checked(self, table: Table, schema: T.StructType) -> None:
+        """Create the table with its constraints if it is missing. Its parents must be there."""
+        sql = TableSql(table, for_derby=self.url.startswith("jdbc:derby:"))
+        with self._defining:
+            if sql.for_derby and not self._has("Functions", "code_points"):
+                self.execute(COUNT_CODE_POINTS)
+            if not self.exists(table.name):
+                self.execute(*sql.create())
+            self._ensure_index(table.name)
+        self._checked[table.name], self._schemas[table.name] = sql, schema
+
     def append(self, table: str, rows: DataFrame, batch: str) -> None:
         if table not in self._schemas:
             self.declare(table, rows.schema)
         spans = offset_spans(rows)
+        holders = [table, *filter(self.exists, [deleted_from(table)])]
+        insert = self._insert_checked if table in self._checked else self._insert
         for attempt in range(1, self.attempts + 1):
             try:
                 # The stored ids are fixed first, so that a retried task cannot see its own rows.
-                stored = materialize(self._scan(table, spans).select(*MESSAGE_ID))
-                self._insert(table, rows.join(stored, list(MESSAGE_ID), "left_anti"))
+                known = union_sources(self._scan(own, spans).select(*MESSAGE_ID) for own in holders)
+                insert(table, rows.join(materialize(known), list(MESSAGE_ID), "left_anti"))
                 return
             except Exception as error:
                 if attempt == self.attempts:
                     raise
                 log.warning("Attempt %d at batch %s of %s failed: %s", attempt, batch, table, error)
 
+    def fill(self, table: str, rows: DataFrame) -> None:
+        self.append(table, rows, "whole")
+
+    def delete(self, table: str, doomed: DataFrame) -> None:
+        self.append(deleted_from(table), doomed, "deletion")
+        same = " AND ".join(f'd."{name}" = {quoted(table)}."{name}"' for name in MESSAGE_ID)
+        listed = f"SELECT 1 FROM {quoted(deleted_from(table))} d WHERE {same}"
+        self.execute(f"DELETE FROM {quoted(table)} WHERE EXISTS ({listed})")
+
+    def exists(self, table: str) -> bool:
+        return self._has("Tables", table, None)
+
+    def execute(self, *statements: str) -> None:
+        """Run SQL statements in the database, as one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def read(self, table: str) -> DataFrame:
         spans = (
             '(SELECT "msg_partition", MIN("msg_offset") AS "low", MAX("msg_offset") AS "high",'
-            f' COUNT(*) AS "messages" FROM {_quoted(table)} GROUP BY "msg_partition") spans'
+            f' COUNT(*) AS "messages" FROM {quoted(table)} GROUP BY "msg_partition") spans'
         )
         found = self.spark.read.jdbc(self.url, spans, properties=self.options).collect()
         rows = self._scan(table, found)
@@ -110,21 +159,43 @@ class JdbcStore:
         )
 
     def _insert(self, table: str, rows: DataFrame) -> None:
-        self.storable(rows).write.jdbc(self.url, _quoted(table), "append", self.options)
+        self.storable(rows).write.jdbc(self.url, quoted(table), "append", self.options)
+
+    def _insert_checked(self, table: str, rows: DataFrame) -> None:
+        staging = f"{table}_{uuid.uuid4().hex}"
+        with self._defining:
+            self._insert(staging, no_rows(self.spark, rows.schema))
+        try:
+            self._insert(staging, rows)
+            self.execute(self._checked[table].insert_from(staging))
+        finally:
+            with self._defining:
+                self.execute(f"DROP TABLE {quoted(staging)}")
 
     def _scan(self, table: str, spans: Iterable[Row]) -> DataFrame:
         ranges = [condition for span in spans for condition in _range_conditions(*span)]
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        source = self._checked[table].readable() if table in self._checked else quoted(table)
         return self.spark.read.jdbc(
-            self.url, _quoted(table), predicates=ranges or ["1 = 0"], properties=options
+            self.url, source, predicates=ranges or ["1 = 0"], properties=options
         )
 
-    def _ensure_index(self, table: str) -> None:
+    def _connection(self) -> closing:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self.options)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
+    def _has(self, kind: str, name: str, *more: None) -> bool:
+        """Whether the catalogue lists this name among its ``Tables`` or ``Functions``."""
+        with self._connection() as connection:
+            search = getattr(connection.getMetaData(), f"get{kind}")
+            with closing(search(None, connection.getSchema(), name, *more)) as found:
+                return found.next()
+
+    def _ensure_index(self, table: str) -> None:
         index = f"{table}_message"
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        with self._connection() as connection:
             indexes = connection.getMetaData().getIndexInfo(
                 None, connection.getSchema(), table, True, True
             )
@@ -132,9 +203,9 @@ class JdbcStore:
                 while indexes.next():
                     if indexes.getString("INDEX_NAME") == index:
                         return
-            columns = ", ".join(map(_quoted, MESSAGE_ID))
+            columns = ", ".join(map(quoted, MESSAGE_ID))
             connection.createStatement().execute(
-                f"CREATE UNIQUE INDEX {_quoted(index)} ON {_quoted(table)} ({columns})"
+                f"CREATE UNIQUE INDEX {quoted(index)} ON {quoted(table)} ({columns})"
             )
 
 
@@ -142,11 +213,6 @@ def _list_columns(schema: T.StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, T.ArrayType)]
 
 
-def _quoted(name: str) -> str:
-    """A standard SQL identifier; ``current`` is a reserved word."""
-    return '"' + name.replace('"', '""') + '"'
-
-
 def _range_conditions(partition: int, low: int, high: int, messages: int) -> list[str]:
     step = (high - low) // math.ceil(messages / _ROWS_PER_READ) + 1
     return [

@@ -1,6 +1,8 @@
-"""Tables as plain Parquet folders: ``<root>/<table>/generation=<n>/batch=<name>/``."""
+"""Tables as plain Parquet folders: ``<root>/<table>/batch=<name>/``."""
 
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,20 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweir.files import Files
-from feedweir.sinks.store import no_rows
+from feedweir.operators.joins import Lookup, broadcast_limit, having_keys
+from feedweir.plans.feeds import MESSAGE_ID
+from feedweir.plans.tables import Table
+from feedweir.sinks.store import deleted_from, no_rows
 
-_GENERATION = "generation="
+_BATCH = "batch="
+_UNNAMED = "rewrite"
 _REWRITE_BYTES_PER_MERGE = 1024 * 1024 * 1024
 
 
 class ParquetStore:
     """Tables below ``root``, on a file system that renames folders atomically.
 
-    A batch is written aside and then renamed into its table, so readers never see half of one,
-    and a batch that is already there is skipped. Rewriting a table starts a new generation, and
-    the newest generation is the table. Nothing is ever deleted here: queries that are still
-    reading an older generation go on undisturbed, and :meth:`superseded` lists what may be
-    cleaned up. A table must not be appended to while it is being rewritten.
+    A table's folder holds its rows and nothing else, so any Parquet reader can open it. A batch is
+    written aside and then renamed in, and one that was written before is skipped. A batch that
+    replaces files carries their list, so a swap that is cut off is finished by the next run.
+
+    Replaced files that this store wrote itself are deleted. Those of earlier runs are kept below
+    ``_superseded``, for their owner to decide on. Only one job may write to a table, and a query
+    that reads one while it is being rewritten may have to be run again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -29,25 +37,55 @@ class ParquetStore:
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
         self._schemas: dict[str, T.StructType] = {}
+        self._written: set[tuple[str, str]] = set()
+        self._settled: set[str] = set()
+        self._settling = threading.Lock()
 
     def declare(self, table: str, schema: T.StructType) -> None:
         self._schemas[table] = schema
 
+    def declare_checked(self, table: Table, schema: T.StructType) -> None:
+        self.declare(table.name, schema)
+
     def append(self, table: str, rows: DataFrame, batch: str) -> None:
         if not self.has_batch(table, batch):
-            staged = self._staging_folder(table)
-            rows.write.parquet(staged)
-            self._files.rename(staged, f"{self.location(table)}/batch={batch}")
+            self._commit(table, rows, batch, replaced=[])
+
+    def fill(self, table: str, rows: DataFrame) -> None:
+        self.replace(table, rows)
 
     def replace(self, table: str, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows``, which may be read from the table itself, its whole content."""
         if batch is None or not self.has_batch(table, batch):
-            following = max(self._generations(table), default=-1) + 1
-            staged = self._staging_folder(table)
-            rows.write.parquet(f"{staged}/batch={batch or 'whole'}")
-            self._files.rename(staged, self._folder(table, following))
+            self._commit(table, rows, batch, self._files.names(self.location(table)))
         self.declare(table, rows.schema)
 
+    def revise(
+        self, table: str, gone: DataFrame, added: DataFrame | None = None, batch: str | None = None
+    ) -> None:
+        """In one step, take out the rows that match ``gone`` in its columns, and add others.
+
+        Only the files that hold such a row are rewritten.
+        """
+        if batch is not None and self.has_batch(table, batch):
+            return
+        keys = Lookup(gone, *gone.columns) if self.exists(table) else None
+        if not (keys and keys.count and (touched := self._files_holding(table, keys))):
+            if added is not None:
+                self._commit(table, added, batch, replaced=[])
+            return
+        folder, reader = self.location(table), self.spark.read.schema(self.read(table).schema)
+        rows = reader.parquet(*[f"{folder}/{path}" for path in touched])
+        kept = keys.join(rows, "left_anti").select(*rows.columns)
+        revised = kept if added is None else kept.unionByName(added)
+        self._commit(table, revised, batch, self._with_whole_batches(table, touched))
+
+    def delete(self, table: str, doomed: DataFrame) -> None:
+        log = deleted_from(table)
+        self.declare(log, doomed.schema)
+        self._commit(log, doomed.join(self.read(log), list(MESSAGE_ID), "left_anti"), None, [])
+        self.revise(table, doomed.select(*MESSAGE_ID))
+
     def compact(self, table: str, *order: str) -> None:
         """Rewrite a table's many small batches as few large files, each a range of ``order``."""
         if len(self.batches(table)) > 1:
@@ -62,15 +100,21 @@ class ParquetStore:
         reader = reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
         return reader.parquet(self.location(table))
 
-    def exists(self, table: str) -> bool:
-        return bool(self._generations(table))
+    def read_for(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """At least the table's rows whose key occurs in ``rows``; of a large table no others."""
+        is_large = self.size(table) > broadcast_limit(self.spark)
+        return having_keys(self.read(table), rows, key) if is_large else self.read(table)
 
-    def generation(self, table: str) -> int:
-        return max(self._generations(table), default=0)
+    def exists(self, table: str) -> bool:
+        return self._files.exists(self.location(table))
 
     def location(self, table: str) -> str:
-        """The folder that any Parquet reader can open as the table."""
-        return self._folder(table, self.generation(table))
+        """The table's folder, once any swap that was cut off is finished."""
+        with self._settling:
+            if table not in self._settled:
+                self._finish_swap(table)
+                self._settled.add(table)
+        return f"{self.root}/{table}"
 
     def size(self, table: str) -> int:
         """The bytes in the table's files."""
@@ -78,26 +122,83 @@ class ParquetStore:
 
     def batches(self, table: str) -> list[str]:
         """The batches that make up the table now."""
-        return [name.removeprefix("batch=") for name in self._files.names(self.location(table))]
+        return [name.removeprefix(_BATCH) for name in self._files.names(self.location(table))]
 
     def has_batch(self, table: str, batch: str) -> bool:
         """Whether the batch was ever written, even if a rewrite has absorbed it since."""
-        folders = (self._folder(table, number) for number in self._generations(table))
-        return any(self._files.exists(f"{folder}/batch={batch}") for folder in folders)
+        stream, number = _numbered(batch)
+        is_there = self._files.exists(f"{self.location(table)}/{_BATCH}{batch}")
+        return is_there or self._mark(table, stream) >= number
 
-    def superseded(self, table: str) -> list[str]:
-        """The folders of older generations, oldest first."""
-        return [self._folder(table, number) for number in self._generations(table)[:-1]]
-
-    def _staging_folder(self, table: str) -> str:
-        return f"{self.root}/_staging/{table}-{uuid.uuid4().hex}"
-
-    def _folder(self, table: str, generation: int) -> str:
-        return f"{self.root}/{table}/{_GENERATION}{generation}"
+    def generation(self, table: str) -> int:
+        """A number that rises with every rewrite."""
+        return self._mark(table, _UNNAMED) + 1
 
-    def _generations(self, table: str) -> list[int]:
-        names = self._files.names(f"{self.root}/{table}")
-        return sorted(int(n.removeprefix(_GENERATION)) for n in names if n.startswith(_GENERATION))
+    def superseded(self, table: str) -> list[str]:
+        """The folders with replaced files of earlier runs."""
+        folder = f"{self.root}/_superseded/{table}"
+        return [f"{folder}/{name}" for name in self._files.names(folder)]
+
+    def _files_holding(self, table: str, keys: Lookup) -> list[str]:
+        path = F.substring_index("_metadata.file_path", "/", -2).alias("_path")
+        found = keys.join(self.read(table).select(*keys.key, path), "left_semi")
+        return [row[0] for row in found.select("_path").distinct().collect()]
+
+    def _with_whole_batches(self, table: str, paths: Sequence[str]) -> list[str]:
+        """The paths, with a batch's folder in the place of all its files."""
+        by_folder, replaced = defaultdict(list), []
+        for path in paths:
+            by_folder[path.partition("/")[0]].append(path)
+        for folder, own in by_folder.items():
+            names = self._files.names(f"{self.location(table)}/{folder}")
+            replaced += own if len(own) < sum(n.endswith(".parquet") for n in names) else [folder]
+        return replaced
+
+    def _commit(self, table: str, rows: DataFrame, batch: str | None, replaced: list[str]) -> None:
+        unique = uuid.uuid4().hex
+        staged = f"{self.root}/_staging/{table}-{unique}"
+        folder = _BATCH + (batch or f"{_UNNAMED}-{unique}")
+        rows.write.parquet(staged)
+        if replaced:
+            self._files.write_text(f"{staged}/_replaces", "\n".join(replaced))
+            self._files.rename(staged, f"{self.root}/_swaps/{table}/{folder}")
+            self._settled.discard(table)
+            self.location(table)
+        else:
+            self._files.rename(staged, f"{self.location(table)}/{folder}")
+        self._written.add((table, folder))
+
+    def _finish_swap(self, table: str) -> None:
+        waiting, live = f"{self.root}/_swaps/{table}", f"{self.root}/{table}"
+        for new in self._files.names(waiting):
+            self._raise_mark(table, _UNNAMED, self.generation(table))
+            for path in self._files.read_text(f"{waiting}/{new}/_replaces").splitlines():
+                old = path.partition("/")[0]
+                if not old.startswith(_BATCH + _UNNAMED):
+                    self._raise_mark(table, *_numbered(old.removeprefix(_BATCH)))
+                if (table, old) in self._written:
+                    self._files.remove_own(f"{live}/{path}")
+                elif self._files.exists(f"{live}/{path}"):
+                    kept = f"{self.root}/_superseded/{table}/{new.removeprefix(_BATCH)}/{path}"
+                    self._files.rename(f"{live}/{path}", kept)
+            self._files.rename(f"{waiting}/{new}", f"{live}/{new}")
+
+    def _mark(self, table: str, stream: str) -> int:
+        """The last batch of a stream that a rewrite absorbed, or -1. It names a folder."""
+        return max(map(int, self._files.names(f"{self.root}/_marks/{table}/{stream}")), default=-1)
+
+    def _raise_mark(self, table: str, stream: str, number: int) -> None:
+        folder, before = f"{self.root}/_marks/{table}/{stream}", self._mark(table, stream)
+        if before < 0:
+            self._files.make_folder(f"{folder}/{number}")
+        elif before < number:
+            self._files.rename(f"{folder}/{before}", f"{folder}/{number}")
+
+
+def _numbered(batch: str) -> tuple[str, int]:
+    """A stream's batches are named ``<stream>.<number>``. Any other batch stands alone."""
+    stream, _, number = batch.rpartition(".")
+    return (stream, int(number)) if stream and number.isdecimal() else (batch, 0)
 
 
 class KeyedTable:

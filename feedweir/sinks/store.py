@@ -1,7 +1,8 @@
 """What every store offers, and writing one batch to several linked tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,9 +21,21 @@ class Store(Protocol):
     def declare(self, table: str, schema: StructType) -> None:
         """Make a table readable with these columns, even before it has any rows."""
 
+    def declare_checked(self, table: Table, schema: StructType) -> None:
+        """Like :meth:`declare`. A store that can enforce the table's constraints will do so."""
+
     def append(self, table: str, rows: DataFrame, batch: str) -> None:
         """Add the rows of a batch. Appending the same batch again adds nothing."""
 
+    def fill(self, table: str, rows: DataFrame) -> None:
+        """Store the rows of a whole topic. Doing so again, as the topic grows, doubles none."""
+
+    def delete(self, table: str, doomed: DataFrame) -> None:
+        """Remove the rows of some messages, after noting ``doomed`` in :func:`deleted_from`."""
+
+    def exists(self, table: str) -> bool:
+        """Whether the table has been created."""
+
     def read(self, table: str) -> DataFrame:
         """The rows that the table holds now."""
 
@@ -36,6 +49,11 @@ class TableWriteError(RuntimeError):
         self.batch = batch
 
 
+def deleted_from(table: str) -> str:
+    """The table that lists the messages whose rows were deleted from another."""
+    return f"{table}_deleted"
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame with the given columns."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
@@ -53,8 +71,20 @@ def append_table(rows: DataFrame, table: str, store: Store, batch: str) -> None:
     A failure is logged and raised with the table's name. Swallowing it would let the stream
     record the batch as done and lose its rows.
     """
-    try:
+    with _reporting(table, batch):
         store.append(table, rows, batch)
+
+
+def fill_table(rows: DataFrame, table: str, store: Store) -> None:
+    """Store the rows of a whole topic in one table, and report a failure in the same way."""
+    with _reporting(table, "whole"):
+        store.fill(table, rows)
+
+
+@contextmanager
+def _reporting(table: str, batch: str) -> Iterator[None]:
+    try:
+        yield
     except Exception as cause:
         error = TableWriteError(table, batch)
         log.error("%s: %s", error, cause)

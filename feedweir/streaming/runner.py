@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.cluster import cached, configured, is_local, shuffle_partitions
+from feedweir.cluster import cached, configured, is_local, passing_intermediates, shuffle_partitions
 from feedweir.plans.feeds import Feed
 from feedweir.sinks.parquet import KeyedTable, ParquetStore
 from feedweir.sources.topics import Topic
@@ -84,11 +84,11 @@ def run_stream(
 
     def handle(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
+        with cached(batch), passing_intermediates(batch.sparkSession):
             count = batch.count()
             if count:
                 tasks = max(2, count // _LEAST_ROWS_PER_FILE)
-                write(batch.coalesce(tasks), f"{stream_id[:8]}-{number:08d}")
+                write(batch.coalesce(tasks), f"{stream_id}.{number:08d}")
         log.info("%s batch %d: %d rows %s", name, number, count, "written" if count else "skipped")
 
     trigger = {"processingTime": settings.interval} if settings.follow else {"availableNow": True}

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedweir.operators.joins import BROADCAST_SETTING
 from feedweir.plans.feeds import ALL_FEEDS
+from feedweir.sinks.parquet import ParquetStore
 
 START = datetime(2023, 3, 11)
 
@@ -65,6 +66,26 @@ SCHEMAS = {
 }
 
 
+class CrashingStore(ParquetStore):
+    """Fails right after its write to one table."""
+
+    def __init__(self, store, after):
+        super().__init__(store.spark, store.root)
+        self.after = after
+
+    def append(self, table, rows, batch):
+        super().append(table, rows, batch)
+        assert table != self.after, "crash"
+
+    def replace(self, table, rows, batch=None):
+        super().replace(table, rows, batch)
+        assert table != self.after, "crash"
+
+    def revise(self, table, gone, added=None, batch=None):
+        super().revise(table, gone, added, batch)
+        assert table != self.after, "crash"
+
+
 def samples(default: str) -> list[str]:
     """The folders of ``TEST_DATA_DIR`` to test on. ``TEST_SAMPLES`` can name others, by commas."""
     return os.environ.get("TEST_SAMPLES", default).split(",")
@@ -93,6 +114,14 @@ def sale(sale_id, **changes) -> dict:
     return {"sale_id": sale_id, **usual, "price": 10, **changes}
 
 
+def customer(customer_id, email=None, **changes) -> dict:
+    return {"customer_id": customer_id, "customer_name": "n", "email": email, **changes}
+
+
+def product(product_id, **changes) -> dict:
+    return {"product_id": product_id, "product_name": "n", **changes}
+
+
 def reading(name, localtime, *, lat="0", lon="0", pm2_5=None, **current) -> dict:
     location = {"name": name, "country": "X", "localtime": localtime, "lat": lat, "lon": lon}
     return {"location": location, "current": {"air_quality": {"pm2_5": pm2_5}, **current}}

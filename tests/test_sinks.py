@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedweir.cluster import configured
+from feedweir.files import Files
 from feedweir.jobs.backfill import backfill
-from feedweir.jobs.purge import DELETION_LOG, purge
+from feedweir.jobs.purge import purge
 from feedweir.jobs.upkeep import compact_sales_table
 from feedweir.operators.constraints import dangling_links
 from feedweir.operators.normalize import denormalize, message_rows, split_tables
@@ -14,7 +15,7 @@ from feedweir.plans import feeds, tables
 from feedweir.plans.tables import WEATHER_TABLES
 from feedweir.sinks.jdbc import JDBC_SETTINGS, JdbcStore
 from feedweir.sinks.parquet import KeyedTable, ParquetStore
-from feedweir.sinks.store import TableWriteError, append_table, write_tables
+from feedweir.sinks.store import TableWriteError, append_table, deleted_from, write_tables
 from tests.support import messages, reading, records_frame, tuples
 
 
@@ -33,12 +34,53 @@ def test_a_batch_is_stored_once_even_after_a_rewrite(spark, store):
     store.append("t", spark.range(3), "first")
     store.append("t", spark.range(3), "first")
     store.append("t", spark.range(3, 5), "second")
-    opened_before = store.read("t")
     store.replace("t", store.read("t").where("id > 0"))
-    store.append("t", spark.range(3), "first")
-    assert tuples(ParquetStore(spark, store.root).read("t")) == [(1,), (2,), (3,), (4,)]
-    assert opened_before.count() == 5
-    assert store.superseded("t") == [f"{store.root}/t/generation=0"]
+    reopened = ParquetStore(spark, store.root)
+    reopened.append("t", spark.range(3), "first")
+    assert tuples(reopened.read("t")) == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_store_deletes_only_the_files_that_it_wrote_itself(spark, store):
+    store.append("t", spark.range(3), "earlier")
+    restarted = ParquetStore(spark, store.root)
+    restarted.append("t", spark.range(3, 5), "own")
+    restarted.replace("t", spark.range(9, 10))
+    assert tuples(spark.read.parquet(f"{store.root}/t"), "id") == [(9,)]
+    assert tuples(spark.read.parquet(*store.superseded("t")), "id") == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("renames", range(1, 4))
+def test_a_swap_that_is_cut_off_is_finished_by_the_next_run(spark, store, monkeypatch, renames):
+    for number in range(2):
+        store.append("t", numbered(spark, 3 * number, 3 * number + 3).coalesce(1), f"s.{number}")
+    allowed, rename = iter(range(renames)), Files.rename
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Files, "rename", lambda *paths: (next(allowed), rename(*paths)))
+        ParquetStore(spark, store.root).revise("t", numbered(spark, 2, 4), batch="s.2")
+    restarted = ParquetStore(spark, store.root)
+    assert tuples(restarted.read("t"), "msg_offset") == [(0,), (1,), (4,), (5,)]
+    assert [restarted.has_batch("t", f"s.{n}") for n in range(4)] == [True, True, True, False]
+
+
+def test_a_purge_leaves_only_the_kept_rows_and_rewrites_only_their_files(spark, store):
+    records = weather_records(spark, 4)
+
+    def deliver():
+        for number in range(2):
+            rows = message_rows(records.where(f"msg_offset div 2 = {number}"), WEATHER_TABLES)
+            write_tables(split_tables(rows.coalesce(1), WEATHER_TABLES), store, f"s.{number}")
+
+    deliver()
+    before = set(store.read("datas").inputFiles())
+    marked = store.read("location").withColumn("doomed", F.col("name") == "P1")
+    purge(store, WEATHER_TABLES, {tables.LOCATION: marked})
+    assert len(before & set(store.read("datas").inputFiles())) == 1
+    deliver()
+    backfill(records, feeds.WEATHER, store)
+    for table in ("location", "datas"):
+        assert tuples(spark.read.parquet(f"{store.root}/{table}"), "msg_offset") == [
+            (0,), (2,), (3,)
+        ]
 
 
 def test_a_failed_write_names_its_table_and_leaves_nothing_behind(spark, store):
@@ -123,23 +165,21 @@ def test_a_purge_that_is_cut_off_leaves_no_dangling_link_and_can_be_repeated(
         marked = store.read("current_astro").withColumn("doomed", F.col("msg_offset") == 1)
         purge(store, WEATHER_TABLES, {tables.ASTRO: marked})
 
-    def replace_unless_current(table, rows):
+    def revise_unless_current(table, gone):
         if table == "current":
             raise OSError("disk full")
-        ParquetStore.replace(store, table, rows)
+        ParquetStore.revise(store, table, gone)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(store, "replace", replace_unless_current)
+        patch.setattr(store, "revise", revise_unless_current)
         run()
     assert dangling_links(store.read, WEATHER_TABLES).isEmpty()
     run()
     run()
     assert [store.read(table.name).count() for table in WEATHER_TABLES] == [4, 4, 3, 4, 3, 3]
-    assert [len(store.superseded(table.name)) for table in WEATHER_TABLES] == [0, 0, 1, 0, 1, 1]
-    assert tuples(store.read(DELETION_LOG), "table_name", "fate") == [
-        ("current", "cascaded"),
-        ("current_astro", "deleted"),
-        ("datas", "cascaded"),
+    logs = [store.read(deleted_from(table)) for table in ("current_astro", "current", "datas")]
+    assert [tuples(log, "fate") for log in logs] == [
+        [("deleted",)], [("cascaded",)], [("cascaded",)]
     ]
 
 
