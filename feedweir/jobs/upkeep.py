@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweir.cluster import materialize, write_aside
 from feedweir.files import Files
 from feedweir.operators.records import union_labelled
 from feedweir.plans import feeds, tables
 from feedweir.plans.feeds import MESSAGE_ID
-from feedweir.sinks.store import no_rows
 from feedweir.sources import landed
 from feedweir.sources.csv_files import read_csv, write_csv
 from feedweir.streaming.ingest import start_ingest
@@ -39,7 +39,7 @@ def compact_sales_table(
     if not store.exists(name):
         # Only a table with a file, even an empty one, can be asked about its files.
         store.replace(name, store.read(name))
-    before = summary()
+    before = materialize(summary())
     store.compact(name, *MESSAGE_ID)
     return union_labelled("state", {"before": before, "after": summary()})
 
@@ -49,15 +49,20 @@ def export_yearly_sales(
 ) -> DataFrame:
     """Write every sale message as header CSV, in a folder per year of sale, and read it back.
 
-    The files have the form that the sales publisher takes, so they can seed another topic.
+    The files have the form that the sales publisher takes, so they can seed another topic. That
+    form cannot hold a line break. Sales with one go to the table ``unexported_sales`` instead, and
+    are listed with ``exported`` false.
     """
-    fields = feeds.SALES.field_names
-    sales = landed.messages(spark, data_dir, feeds.SALES).select(*fields)
-    folder = f"{Workspace(spark, output_dir).root}/yearly_sales"
+    workspace, fields = Workspace(spark, output_dir), feeds.SALES.field_names
+    sales = write_aside(landed.messages(spark, data_dir, feeds.SALES).select(*fields))
+    breaks_line = F.concat_ws("", *fields).rlike("[\r\n]")
+    folder = f"{workspace.root}/yearly_sales"
     year = F.coalesce(F.year("sale_date").cast("string"), F.lit("unknown"))
-    write_csv(sales.withColumn("year", year), folder, "year")
-    years = [name for name in Files(spark, folder).names(folder) if name.startswith("year=")]
-    if not years:
-        return no_rows(spark, sales.schema)
-    paths = [f"{folder}/{name}" for name in years]
-    return read_csv(spark, paths, feeds.SALES, multiLine=True).select(*fields)
+    write_csv(sales.where(~breaks_line).withColumn("year", year), folder, "year")
+
+    listed = workspace.save("unexported_sales", sales.where(breaks_line)).withColumn(
+        "exported", F.lit(False)
+    )
+    if not any(name.startswith("year=") for name in Files(spark, folder).names(folder)):
+        return listed
+    return listed.union(read_csv(spark, [folder], feeds.SALES).select(*fields, F.lit(True)))

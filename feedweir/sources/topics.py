@@ -6,6 +6,7 @@ Both give the columns of :data:`RECORD_SCHEMA`, so no job knows which one it is
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Protocol
@@ -26,8 +27,6 @@ RECORD_SCHEMA = (
 
 KAFKA_SETTINGS = "spark.feedweir.kafka."
 
-_ROWS_PER_TASK_ID = 1 << 33
-
 
 class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
@@ -36,8 +35,13 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream, from the earliest on."""
 
-    def publish(self, records: DataFrame) -> None:
-        """Add records that have a ``msg_key``, a ``msg_value`` and a ``msg_origin``."""
+    def publish(self, records: DataFrame, by_key: bool = True) -> None:
+        """Add records with ``msg_key``, ``msg_value``, ``msg_origin`` and ``sequence``.
+
+        The sequence numbers are distinct and not negative, and the records of a key keep their
+        order. Without ``by_key`` the keys name no entities, and that order may be given up for
+        speed.
+        """
 
 
 @dataclass(frozen=True)
@@ -84,7 +88,11 @@ class KafkaTopic:
         options = {"maxOffsetsPerTrigger": str(self.records_per_batch), **self.read_options()}
         return from_kafka(spark.readStream.load(format="kafka", **options))
 
-    def publish(self, records: DataFrame) -> None:
+    def publish(self, records: DataFrame, by_key: bool = True) -> None:
+        """A broker keeps the order in which one task sends, so each key is sent by one task."""
+        if by_key:
+            keyless = F.when(F.isnull("msg_key"), F.col("sequence"))
+            records = records.repartition("msg_key", keyless).sortWithinPartitions("sequence")
         to_kafka(records).write.save(format="kafka", mode="append", **self.write_options())
 
 
@@ -146,19 +154,18 @@ class FolderTopic:
         records = spread(records, self.path, *MESSAGE_ID, files_at_once=self.files_per_batch)
         return union_sources([self.history.stream(spark), records]) if self.history else records
 
-    def publish(self, records: DataFrame) -> None:
-        """Each task fills the partition of its own number, above every offset in use."""
-        offset = F.monotonically_increasing_id() % _ROWS_PER_TASK_ID
-        self.land(
-            records.withColumns(
-                {
-                    "topic": F.lit(self.name),
-                    "msg_partition": F.spark_partition_id(),
-                    "msg_offset": offset + self._next_offset(records.sparkSession),
-                    "msg_ts": _in_utc(F.current_timestamp()),
-                }
-            )
-        )
+    def publish(self, records: DataFrame, by_key: bool = True) -> None:
+        """Offsets follow the sequence, above every offset in use, whichever task writes a record.
+
+        There is one partition, since it is the files that let many tasks read a folder.
+        """
+        position = {
+            "topic": F.lit(self.name),
+            "msg_partition": F.lit(0),
+            "msg_offset": F.col("sequence") + self._next_offset(records.sparkSession),
+            "msg_ts": _in_utc(F.current_timestamp()),
+        }
+        self.land(records.withColumns(position).drop("sequence"))
 
     def land(self, records: DataFrame) -> None:
         """Add records that already have their partition, offset and time."""
@@ -172,20 +179,32 @@ class FolderTopic:
     def replayed(self, spark: SparkSession, folder: str, batches: int) -> FolderTopic:
         """The messages at ``path`` as a topic that is streamed in about ``batches`` batches.
 
-        With enough files they are read where they are. Fewer files are first cut by message
-        order into the new ``folder``, since a file stream never splits a file between batches.
+        With enough files they are read where they are. Fewer files are first cut into slices below
+        ``folder``, since a file stream never splits a file between batches. That changes only the
+        batches, on which no job's result depends. A restart goes on with the slices it finds, and
+        adds those of the messages that have landed since.
         """
         count, size = Files(spark, self.path).extent(self.path)
-        if count > batches:
-            return replace(self, files_per_batch=min(count // batches, self.files_per_batch))
-        per_batch = parsing_tasks(spark, size // batches)
-        in_order = self.scan(spark).repartitionByRange(per_batch * batches, *MESSAGE_ORDER)
-        in_order.write.parquet(folder)
         files = Files(spark, folder)
-        parts = [name for name in files.names(folder) if name.startswith("part-")]
+        is_restart = files.exists(folder)
+        if count > batches and not is_restart:
+            return replace(self, files_per_batch=min(count // batches, self.files_per_batch))
+        sliced, new = (
+            FolderTopic(self.name, folder, parsing_tasks(spark, size // batches)), self.scan(spark)
+        )
+        if is_restart:
+            new = new.join(sliced.scan(spark), list(MESSAGE_ID), "left_anti")
+            if new.isEmpty():
+                return sliced
+        staged = f"{folder.rpartition('/')[0]}/_staging/{uuid.uuid4().hex}"
+        new.repartitionByRange(sliced.files_per_batch * batches, *MESSAGE_ORDER).write.parquet(
+            staged
+        )
+        parts = [name for name in files.names(staged) if name.startswith("part-")]
         for millis, name in enumerate(parts, start=int(time.time() * 1000)):
-            files.set_modified(f"{folder}/{name}", millis)
-        return FolderTopic(self.name, folder, per_batch)
+            files.set_modified(f"{staged}/{name}", millis)
+            files.rename(f"{staged}/{name}", f"{folder}/{name}")
+        return sliced
 
     def _next_offset(self, spark: SparkSession) -> int:
         earlier = self.history._next_offset(spark) if self.history else 0

@@ -1,10 +1,12 @@
 """The folder in which a job keeps its tables, topics and checkpoints."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.cluster import new_folder
+from feedweir.cluster import new_folder, side_by_side
 from feedweir.plans.feeds import Feed
 from feedweir.sinks.parquet import ParquetStore
 from feedweir.sources import landed
@@ -31,6 +33,11 @@ class Workspace:
         batches = int(self.spark.conf.get(REPLAY_BATCHES_SETTING, "3"))
         return landed.topic(data_dir, feed).replayed(self.spark, self.topic(feed).path, batches)
 
+    def replays(self, data_dir: str, chosen: Sequence[Feed]) -> Callable[[Feed], FolderTopic]:
+        """The replay of each of several feeds."""
+        topics = side_by_side(self.spark, partial(self.replay, data_dir), chosen)
+        return dict(zip(chosen, topics)).__getitem__
+
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of a table, and read them back from it."""
         self.store.replace(table, rows)

@@ -11,12 +11,15 @@ from feedweir.sinks.jdbc import JdbcStore
 from feedweir.sources import landed
 from feedweir.sources.csv_files import read_csv
 from feedweir.sources.topics import KAFKA_SETTINGS, FolderTopic, KafkaTopic, from_kafka, to_kafka
-from tests.support import START, land, message, tuples
+from tests.support import START, land, message, physical_plan, tuples
 
 
 def new_records(spark, count):
     return spark.range(0, count, numPartitions=3).selectExpr(
-        "binary('k') AS msg_key", "binary('v') AS msg_value", "'file.csv' AS msg_origin"
+        "binary('k') AS msg_key",
+        "binary('v') AS msg_value",
+        "'file.csv' AS msg_origin",
+        "id AS sequence",
     )
 
 
@@ -60,6 +63,8 @@ def test_unpublished_responses_are_counted_by_reason(spark, tmp_path):
         (500, ""),
         (None, None),
         (200, "404 Not Found"),
+        (200, '1, "x": 2'),
+        (200, '1, 2] {'),
         (200, "[]"),
     ]
     calls = [
@@ -70,7 +75,7 @@ def test_unpublished_responses_are_counted_by_reason(spark, tmp_path):
     topic = FolderTopic("t", str(tmp_path / "topic"))
     assert publish_responses(responses, topic) == {
         "bad_status": 2,
-        "unparsable": 1,
+        "unparsable": 3,
         "missing_key": 1,
     }
     assert tuples(topic.read(spark), "msg_key", "msg_value") == [(None, b'{"current": null}')]
@@ -85,8 +90,10 @@ def yearly_files(tmp_path):
     return [str(tmp_path / name) for name in ("2022.csv", "2023.csv")]
 
 
-def test_csv_files_are_combined_by_column_name(spark, yearly_files):
-    rows = read_csv(spark, yearly_files, SALES_FILES.feed)
+def test_csv_files_are_combined_by_column_name(spark, tmp_path, yearly_files):
+    (tmp_path / "empty [a+b].csv").write_text("channel,quantity,sale_id\n")
+    rows = read_csv(spark, [str(tmp_path)], SALES_FILES.feed)
+    assert physical_plan(rows).count("FileScan") == 2
     assert tuples(rows, "file_name", "sale_id", "quantity", "channel", "price") == [
         ("2022.csv", 'a,"1"', 2, None, None),
         ("2022.csv", "b\\", None, None, None),
