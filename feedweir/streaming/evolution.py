@@ -1,24 +1,24 @@
 """Ingestion that widens its tables when publishers add or retype fields.
 
 Declared columns never change their type, so the files and queries of earlier days stay valid.
-A value that they cannot hold gets a column of its own, named after its field and type: an
+Every value that they cannot hold is kept in the map ``other_fields``, as JSON text under its exact
+name. If that name is a plain one, the value also gets a column named after its field and type: an
 undeclared ``note`` becomes ``note__string``, a fractional ``precip`` becomes ``precip__double``.
-Rows stored before a column came are null in it. The stream's own plan carries such values in a
-map and so never changes, which is what keeps a running job on its checkpoint.
+That rule looks at nothing but the name, so the schema is the same for any order and batching.
+
+Rows stored before a column came are null in it. The stream's own plan carries only the map and so
+never changes, which is what keeps a running job on its checkpoint.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.cluster import side_by_side
 from feedweir.functions.json_text import json_kind
 from feedweir.functions.values import let
 from feedweir.operators.normalize import link_tables
-from feedweir.operators.ordered import top_per_group
 from feedweir.operators.records import typed_rows, union_sources, with_column_once
 from feedweir.plans.feeds import TYPED_FEEDS, Feed
 from feedweir.plans.tables import Table, tables_of
@@ -29,18 +29,25 @@ from feedweir.streaming.runner import StreamSettings, await_all, run_stream
 from feedweir.workspace import Workspace
 
 OTHER_FIELDS = "other_fields"
+# Safe in any SQL dialect. Four digits in a row suggest an id or a date rather than a field.
+PLAIN_NAME = r"\A(?!.*\d{4})[a-z][a-z0-9_]{0,49}\z"
 
+# A publisher that uses words from its data as names would ruin the tables, so the job stops first.
+_MOST_ADDED = 2000
 # Hardly any value has this type, so reading an object with it costs little more than its names.
 _NAMES_ONLY = "array<array<binary>>"
 
 
 def start_evolving_ingest(
-    feed: Feed, topic: Topic, store: ParquetStore, settings: StreamSettings, max_added: int = 64
+    feed: Feed,
+    topic: Topic,
+    store: ParquetStore,
+    settings: StreamSettings,
+    promoted: str = PLAIN_NAME,
 ) -> StreamingQuery:
     """Stream a topic into its tables, adding columns for the values they cannot hold.
 
-    A table gains at most ``max_added`` columns, the most frequent first, so a publisher that uses
-    data as field names cannot ruin it. The remaining values stay in its ``other_fields`` map.
+    Only names that match the pattern ``promoted`` get columns.
     """
     tables = tables_of(feed)
     rows = _rows_with_surplus(topic.stream(store.spark), feed, tables)
@@ -53,9 +60,8 @@ def start_evolving_ingest(
         return frames
 
     def write(batch: DataFrame, name: str) -> None:
-        for number, column in _new_columns(batch, added, max_added):
-            if len(added[tables[number]]) < max_added:
-                added[tables[number]].append(column)
+        for number, column in _new_columns(batch, added, promoted):
+            added[tables[number]].append(column)
         write_tables(widened(batch), store, name)
 
     widened(rows)
@@ -86,10 +92,9 @@ def _rows_with_surplus(records: DataFrame, feed: Feed, tables: Sequence[Table])
 
 
 def _surplus(table: Table) -> Column:
-    """The values in a table's payload group that it has no column for, as text by name."""
+    """The values in a table's payload group that its columns do not hold, as JSON by name."""
     members = [path[-1] for path in table.feed.paths if path[:-1] == table.group]
-    typed = [f.name for f in table.feed.fields if f.kind.sent_as.typeName() != "string"]
-    lost = {name: F.isnull(name) for name in members if name in typed}
+    lost = {name: F.isnull(name) for name in members if name in table.feed.field_names}
     lost |= {
         name: F.isnull(_members((*table.group, name), _NAMES_ONLY))
         for name in members
@@ -99,16 +104,19 @@ def _surplus(table: Table) -> Column:
     unread = F.array(*[F.when(is_lost, name) for name, is_lost in lost.items()])
     names = F.array_compact(F.concat(undeclared, unread))
 
-    def as_columns(values: Column) -> Column:
+    def as_entries(values: Column) -> Column:
         def is_filled(name: Column) -> Column:
             return values[name].isNotNull() & ~F.is_variant_null(values[name])
 
         def entry(name: Column) -> Column:
-            return F.struct(_column_name(name, values[name]), values[name].cast("string"))
+            # A variant prints a whole fraction without its point.
+            json = F.to_json(values[name])
+            is_whole = (json_kind(values[name]) == "fraction") & json.rlike(r"\A-?\d{1,18}\z")
+            return F.struct(name, F.when(is_whole, F.concat(json, F.lit(".0"))).otherwise(json))
 
         return F.map_from_entries(F.transform(F.filter(names, is_filled), entry))
 
-    return F.when(F.size(names) > 0, let(_members(table.group, "variant"), as_columns))
+    return F.when(F.size(names) > 0, let(_members(table.group, "variant"), as_entries))
 
 
 def _members(group: Sequence[str], value_type: str) -> Column:
@@ -116,36 +124,40 @@ def _members(group: Sequence[str], value_type: str) -> Column:
     return F.try_variant_get("_document", path, f"map<string, {value_type}>")
 
 
-def _column_name(field: Column, value: Column) -> Column:
-    """A name that is safe in any SQL dialect. Fields that differ only in case stay apart."""
-    plain = F.substring(F.regexp_replace(F.lower(field), "[^a-z0-9]+", "_"), 1, 40)
-    stem = F.when(field == plain, field).otherwise(
-        F.concat_ws("_", plain, F.md5(field).substr(1, 12))
-    )
+def _column_type(json: Column) -> Column:
     types = F.expr("map('integer', 'bigint', 'fraction', 'double', 'boolean', 'boolean')")
-    return F.concat_ws("__", stem, F.coalesce(types[json_kind(value)], F.lit("string")))
+    return F.coalesce(types[json_kind(F.try_parse_json(json))], F.lit("string"))
 
 
-def _new_columns(
-    batch: DataFrame, added: dict[Table, list[str]], limit: int
-) -> list[tuple[int, str]]:
-    """The table number and name of the most frequent columns that are not there yet."""
+def _new_columns(batch: DataFrame, added: dict[Table, list[str]], promoted: str) -> list[Row]:
+    """The table number and name of each column that a batch needs and that is not there yet."""
 
     def unknown(number: int, table: Table) -> DataFrame:
-        names = F.array_except(F.map_keys(_surplus_name(table)), F.lit(added[table]))
-        return batch.select(F.lit(number).alias("no"), F.explode(names).alias("column"))
+        values = batch.select(F.explode(_surplus_name(table))).where(F.col("key").rlike(promoted))
+        column = F.concat_ws("__", "key", _column_type(F.col("value"))).alias("column")
+        return values.select(F.lit(number).alias("no"), column).where(
+            ~F.col("column").isin(added[table])
+        )
 
     sent = union_sources(unknown(number, table) for number, table in enumerate(added))
-    counted = sent.groupBy("no", "column").count()
-    frequent = top_per_group(counted, ["no"], [F.desc("count"), "column"], limit).collect()
-    return [(row.no, row.column) for row in sorted(frequent, key=lambda row: row.rank_no)]
+    new = sent.distinct().limit(_MOST_ADDED + 1).collect()
+    if len(new) + sum(map(len, added.values())) > _MOST_ADDED:
+        raise ValueError(f"Over {_MOST_ADDED} columns would be added; narrow the promoted names")
+    return new
 
 
 def _widen(rows: DataFrame, table: Table, added: Sequence[str]) -> DataFrame:
-    surplus = _surplus_name(table)
-    columns = [f"try_cast({surplus}['{c}'] AS {c.rpartition('__')[2]}) AS `{c}`" for c in added]
-    rest = F.map_filter(surplus, lambda name, _: ~name.isin(list(added))).alias(OTHER_FIELDS)
-    return rows.select(*table.ingested_columns, rest, *map(F.expr, columns))
+    surplus = F.col(_surplus_name(table))
+
+    def promote(column: str) -> Column:
+        name, _, column_type = column.rpartition("__")
+        value = F.try_parse_json(surplus[name]).try_cast(column_type)
+        is_own = surplus[name].isNotNull() & (_column_type(surplus[name]) == column_type)
+        return F.when(is_own, value).alias(column)
+
+    return rows.select(
+        *table.ingested_columns, surplus.alias(OTHER_FIELDS), *map(promote, sorted(added))
+    )
 
 
 def _column_report(store: ParquetStore, table: Table) -> DataFrame:
@@ -170,7 +182,6 @@ def evolve_table_schemas(
     """
     workspace = Workspace(spark, output_dir)
     store, settings = workspace.store, StreamSettings(workspace.checkpoints)
-    topics = side_by_side(spark, lambda feed: workspace.replay(data_dir, feed), TYPED_FEEDS)
-    start = partial(start_evolving_ingest, store=store, settings=settings)
-    await_all(map(start, TYPED_FEEDS, topics))
+    source = workspace.replays(data_dir, TYPED_FEEDS)
+    await_all(start_evolving_ingest(feed, source(feed), store, settings) for feed in TYPED_FEEDS)
     return union_sources(_column_report(store, t) for feed in TYPED_FEEDS for t in tables_of(feed))

@@ -1,9 +1,13 @@
+import json
+from dataclasses import replace
+
 import pytest
 
 from feedweir.plans import feeds
 from feedweir.sinks.parquet import ParquetStore
 from feedweir.sources import landed
 from feedweir.streaming.evolution import evolve_table_schemas, start_evolving_ingest
+from feedweir.streaming.runner import StreamSettings
 from tests.support import land, messages, reading, run_sql, sale, tuples
 
 
@@ -40,13 +44,45 @@ def test_a_new_field_goes_to_the_table_of_its_group(restart_with):
     assert tuples(store.read("datas"), "notice__string") == [("n",)]
 
 
-def test_values_beyond_the_last_column_are_kept(restart_with):
-    odd_names = {"Quantity": 2, "QUANTITY": 3, "a.b`'\"": 4, "": 5}
-    payloads = [sale("a", note="x", **odd_names), sale("b", note="y")]
-    sales = restart_with(feeds.SALES, messages(payloads), max_added=1).read("sales")
-    (first, others), (second, none) = tuples(sales, "note__string", "other_fields")
-    assert (first, second, none) == ("x", "y", {})
-    assert sorted(others.values()) == ["2", "3", "4", "5"]
+def test_every_other_value_is_kept_under_its_exact_name(restart_with):
+    odd = {
+        "Quantity": 2, "QUANTITY": 3.0, "a.b`'\"": "4", "": [5], "n" * 80: True, "id_20230311": {}
+    }
+    sales = restart_with(feeds.SALES, messages([sale("a", **odd)])).read("sales")
+    assert sales.columns[-1] == "other_fields"
+    assert tuples(sales, "other_fields") == [({name: json.dumps(v) for name, v in odd.items()},)]
+
+
+def test_retyped_dates_clocks_and_pollutants_are_kept(restart_with):
+    sales = restart_with(feeds.SALES, messages([sale("a", sale_date=1678500000, quantity=3.0)]))
+    assert tuples(sales.read("sales"), "sale_date__bigint", "quantity__double") == [
+        (1678500000, 3.0)
+    ]
+    payload = reading("A", 1678500000, pm2_5={"value": 12.5}, astro={"sunrise": "06:12"})
+    store = restart_with(feeds.WEATHER, messages([payload]))
+    assert tuples(store.read("location"), "localtime__bigint") == [(1678500000,)]
+    assert tuples(store.read("current_astro"), "sunrise__string") == [("06:12",)]
+    assert tuples(store.read("current_air_quality"), "pm2_5__string") == [('{"value":12.5}',)]
+
+
+def test_a_hundred_new_fields_give_one_schema_in_any_batching(spark, tmp_path):
+    records = messages([sale(n, **{f"field{n}": n}) for n in range(100)])
+
+    def evolved(name, *files):
+        for rows in files:
+            topic = landed.topic(land(tmp_path / name, sale_records=rows), feeds.SALES)
+        store, settings = ParquetStore(spark, f"{tmp_path}/t{name}"), StreamSettings(
+            f"{tmp_path}/c{name}"
+        )
+        topic = replace(topic, files_per_batch=1)
+        start_evolving_ingest(feeds.SALES, topic, store, settings).awaitTermination()
+        return store.read("sales")
+
+    whole, parted = evolved("whole", records), evolved("parted", records[70:], records[:70])
+    assert whole.schema == parted.schema and tuples(whole) == tuples(parted)
+    assert tuples(whole.selectExpr(*[f"max(field{n}__bigint)" for n in range(100)])) == [
+        tuple(range(100))
+    ]
 
 
 def test_every_fractional_rainfall_of_the_sample_is_kept(spark, data_root):
