@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.cluster import cached, side_by_side
-from feedweir.operators.joins import Lookup, broadcast_limit, join_all, key_set
+from feedweir.cluster import materialize, side_by_side
+from feedweir.operators.joins import Lookup, having_keys, join_all
 from feedweir.operators.records import typed_rows, union_sources
 from feedweir.plans.feeds import MESSAGE_ID, MESSAGE_ORDER, RETAIL_FEEDS, Feed
 from feedweir.plans.tables import RETAIL_TABLES, SALES, Table
@@ -41,11 +41,24 @@ def start_sales_awaiting_parents(
 
     def write(batch: DataFrame, name: str) -> None:
         append_table(_arrivals(batch), ARRIVALS, store, name)
-        waiting = batch.where(F.col("source") == SALES.name).select(*_SALE)
-        with cached(_with_arrivals(waiting.unionByName(store.read(PENDING)), store)) as sales:
-            append_table(sales.where("complete").select(*_SALE), SALES.name, store, name)
-            # Written last, so that a batch that runs again still finds the sales it released.
-            store.replace(PENDING, sales.where("NOT complete").select(*_SALE), name)
+        new = batch.where(F.col("source") == SALES.name).select(
+            *_SALE, F.lit(False).alias("waited")
+        )
+        # Only the sales of a parent that came in this batch can be released by it.
+        woken = union_sources(
+            having_keys(
+                store.read(PENDING), batch.where(F.col("source") == parent.name), parent.key
+            )
+            for parent in SALES.parents
+        )
+        judged = new.unionByName(woken.distinct().withColumn("waited", F.lit(True)))
+        sales = materialize(_with_arrivals(judged, store))
+        append_table(sales.where("complete").select(*_SALE), SALES.name, store, name)
+        # Written last, so that a batch that runs again still finds the sales it released.
+        released = sales.where("complete AND waited").select(*MESSAGE_ID)
+        store.revise(
+            PENDING, released, sales.where("NOT (complete OR waited)").select(*_SALE), name
+        )
 
     messages = union_sources(map(stream, RETAIL_TABLES))
     store.declare(ARRIVALS, _arrivals(messages).schema)
@@ -63,14 +76,10 @@ def _arrivals(messages: DataFrame) -> DataFrame:
 
 def _with_arrivals(sales: DataFrame, store: ParquetStore) -> DataFrame:
     """Add whether a sale's parents are ``complete``, and if so when it was ``released_at``."""
-    stored = store.read(ARRIVALS)
-    are_many = store.size(ARRIVALS) > broadcast_limit(store.spark)
 
     def arrived(parent: Table) -> Lookup:
+        stored = store.read_for(ARRIVALS, sales.withColumnRenamed(parent.key, "key"), "key")
         own = stored.where(F.col("source") == parent.name).withColumnRenamed("key", parent.key)
-        if are_many:
-            # A batch needs few of all the parents, so the others are dropped before any shuffle.
-            own = key_set(sales, parent.key, "_needed").join(own, "left_semi", stored=True)
         return Lookup(own.groupBy(parent.key).agg(F.min("msg_ts").alias(parent.name)), parent.key)
 
     sales = join_all(sales, side_by_side(store.spark, arrived, SALES.parents), stored=True)
@@ -101,6 +110,7 @@ def stream_sales_await_parents(
 ) -> DataFrame:
     """Whether and when each sale could be stored, given when its product and customer arrived."""
     workspace = Workspace(spark, output_dir)
-    replays = side_by_side(spark, partial(workspace.replay, data_dir), RETAIL_FEEDS)
-    topics, settings = dict(zip(RETAIL_FEEDS, replays)), StreamSettings(workspace.checkpoints)
-    return start_sales_awaiting_parents(topics.get, workspace.store, settings).result()
+    source, settings = workspace.replays(data_dir, RETAIL_FEEDS), StreamSettings(
+        workspace.checkpoints
+    )
+    return start_sales_awaiting_parents(source, workspace.store, settings).result()

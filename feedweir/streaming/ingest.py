@@ -138,10 +138,16 @@ def ingest_from_broker(
     """Append feeds from the session's broker to the session's database until they are stopped.
 
     The broker is named by ``spark.feedweir.kafka.bootstrap.servers`` and the database by
-    ``spark.feedweir.jdbc.url``. Without a broker, the landed topics are read to their end
-    instead. Returns what the tables hold afterwards, as :func:`table_census` counts it.
+    ``spark.feedweir.jdbc.url``; ``output_dir`` keeps the checkpoints. Without a broker, the landed
+    topics are read to their end instead.
+
+    Returns what the tables hold afterwards, as :func:`table_census` counts it.
     """
     live = KafkaTopic.is_configured(spark)
+    if live and not output_dir:
+        raise ValueError(
+            "Give an output_dir for the checkpoints, or every start reads the topics anew"
+        )
 
     def source(feed: Feed) -> Topic:
         return KafkaTopic.from_session(spark, feed.topic) if live else landed.topic(data_dir, feed)

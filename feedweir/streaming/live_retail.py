@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedweir import views
 from feedweir.functions.values import TOTAL_TYPE, money_total
-from feedweir.operators.joins import Lookup
+from feedweir.operators.joins import Lookup, having_keys
 from feedweir.operators.ordered import first_per_key
 from feedweir.operators.records import flatten_struct, typed_rows
 from feedweir.plans.feeds import CUSTOMERS, MESSAGE_ID, MESSAGE_ORDER, PRICED_SALES, PRODUCTS
@@ -105,7 +105,7 @@ def start_daily_revenue(topic: Topic, store: ParquetStore, settings: StreamSetti
     def write(changed: DataFrame, batch: str) -> None:
         shares = _day_shares(changed, 1)
         if not (displacing := changed.where("displaces").select("sale_id")).isEmpty():
-            earlier = store.read(_FIRST_SALES).join(displacing, "sale_id", "left_semi")
+            earlier = having_keys(store.read(_FIRST_SALES), displacing, "sale_id")
             counted = first_per_key(earlier, ["sale_id"], _SALE_FACTS)
             shares = shares.unionByName(_day_shares(counted, -1))
         days = _sum_days(shares.unionByName(store.read(_DAILY_REVENUE))).where("sale_count > 0")
@@ -155,7 +155,7 @@ def start_below_cost_alerts(
     def alerts(sales: DataFrame) -> DataFrame:
         loss = F.expr("quantity * (cost - price)").cast(TOTAL_TYPE).alias("loss")
         shown = ("sale_id", "product_id", "category", "quantity", "price", "cost")
-        costed = products.join(sales, "inner", stored=True)
+        costed = products.needed_by(sales).join(sales, "inner", stored=True)
         return costed.where("price < cost").select(*MESSAGE_ID, *shown, loss)
 
     def write(sales: DataFrame, batch: str) -> None:

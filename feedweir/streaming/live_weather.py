@@ -1,9 +1,12 @@
 """Weather tables that are kept current as messages arrive, however late or out of order."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.times import hour_start, wall_minutes
+from feedweir.operators.joins import Lookup
 from feedweir.operators.records import flatten_struct, typed_rows
 from feedweir.plans.feeds import MESSAGE_ID, MESSAGE_ORDER, NUMERIC_TEXT, PLACE, WEATHER
 from feedweir.sinks.parquet import KeyedTable, ParquetStore
@@ -83,49 +86,61 @@ def start_pollution_episodes(
 ) -> LiveTable:
     """Keep ``pollution_episodes``: runs of high fine dust readings at most six hours apart.
 
-    Readings in the same six-hour span always share an episode, so the stream keeps one summary per
-    place and span rather than the readings. After each batch the episodes of the places it touched
-    are formed anew from these spans, which is how a late reading joins two episodes into one.
+    Readings in the same six-hour span always share an episode, so a batch is first summed per place
+    and span. Those spans are merged with the stored episodes within their reach, which is how a
+    late reading joins two episodes into one. No other episode is shuffled, and there is no state to
+    grow.
     """
-    summaries = (
+    name = "pollution_episodes"
+    readings = (
         typed_rows(topic.stream(store.spark), WEATHER.only(*PLACE, "localtime", "pm2_5"))
         .dropna(subset=[*PLACE, "localtime"])
         .where(F.col("pm2_5") > HIGH_PM2_5)
-        .groupBy(*PLACE, F.floor(wall_minutes("localtime") / EPISODE_GAP_MINUTES).alias("span"))
-        .agg(
-            F.min("localtime").alias("started_at"),
-            F.max("localtime").alias("ended_at"),
-            F.count("*").alias("high_readings"),
-            F.max("pm2_5").alias("peak_pm2_5"),
+        .selectExpr(
+            *PLACE,
+            "`localtime` AS started_at",
+            "`localtime` AS ended_at",
+            "1L AS high_readings",
+            "pm2_5 AS peak_pm2_5",
         )
     )
-    spans = KeyedTable(store, "pollution_spans", [*PLACE, "span"])
-    episodes = KeyedTable(store, "pollution_episodes", PLACE)
-    spans.declare(summaries.schema)
-    episodes.declare(_join_spans(spans.read()).schema)
+    store.declare(name, readings.schema)
+
+    def write(batch: DataFrame, batch_name: str) -> None:
+        gap = F.make_dt_interval(mins=F.lit(EPISODE_GAP_MINUTES))
+        reaches = batch.groupBy(*PLACE).agg(
+            (F.min("started_at") - gap).alias("since"), (F.max("ended_at") + gap).alias("until")
+        )
+        near = Lookup(reaches, *PLACE).join(store.read(name), "inner", stored=True)
+        near = near.where("ended_at >= since AND started_at <= until").select(*batch.columns)
+        spans = _merged(batch, F.floor(wall_minutes("started_at") / EPISODE_GAP_MINUTES))
+        episodes = _joined(spans.unionByName(near))
+        store.revise(name, near.select(*PLACE, "started_at"), episodes, batch_name)
+
+    return LiveTable(run_stream(readings, write, name, settings), partial(store.read, name))
 
-    def write(changed: DataFrame, batch: str) -> None:
-        spans.merge(changed, batch)
-        touched = spans.read().join(changed.select(*PLACE).distinct(), list(PLACE), "left_semi")
-        episodes.merge(_join_spans(touched), batch)
 
-    return LiveTable(run_stream(summaries, write, episodes.name, settings, "update"), episodes.read)
+def _joined(periods: DataFrame) -> DataFrame:
+    """Merge the periods of each place that overlap or are no further apart than the gap."""
+    in_time = Window.partitionBy(*PLACE).orderBy("started_at")
+    reached = F.max(wall_minutes("ended_at")).over(
+        in_time.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    apart = periods.withColumn("apart", wall_minutes("started_at") - reached > EPISODE_GAP_MINUTES)
+    return _merged(apart, F.count_if("apart").over(in_time))
 
 
-def _join_spans(spans: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy(*PLACE).orderBy("span")
-    gap = wall_minutes("started_at") - F.lag(wall_minutes("ended_at")).over(in_time)
+def _merged(periods: DataFrame, group: Column) -> DataFrame:
     return (
-        spans.withColumn("apart", gap > EPISODE_GAP_MINUTES)
-        .withColumn("episode", F.count_if("apart").over(in_time))
-        .groupBy(*PLACE, "episode")
+        periods.withColumn("group", group)
+        .groupBy(*PLACE, "group")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("high_readings").alias("high_readings"),
             F.max("peak_pm2_5").alias("peak_pm2_5"),
         )
-        .drop("episode")
+        .drop("group")
     )
 
 

@@ -5,10 +5,14 @@ import re
 import pytest
 
 from feedweir.catalog import JOBS
+from feedweir.cluster import write_aside
+from feedweir.operators.constraints import contest, parent_keys
+from feedweir.operators.joins import message_sample
 from feedweir.operators.normalize import message_rows, split_tables
 from feedweir.plans.feeds import WEATHER
-from feedweir.plans.tables import WEATHER_TABLES
+from feedweir.plans.tables import SALES, WEATHER_TABLES
 from feedweir.sources import landed
+from feedweir.streaming.checked_retail import screened
 from tests.support import physical_plan
 
 
@@ -43,3 +47,15 @@ def test_copies_are_merged_before_the_shuffle(spark, awkward_dir):
 def test_a_top_list_is_cut_before_the_shuffle(spark, awkward_dir):
     plan = physical_plan(JOBS["top_products_per_category"](spark, awkward_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_orphans_and_duplicates_are_found_on_the_keys_alone(spark, awkward_dir, as_if_large):
+    sales = write_aside(screened(landed.records(spark, awkward_dir, SALES.feed), SALES))
+    parents = {parent: parent_keys(sales, parent) for parent in SALES.parents}
+    plan = physical_plan(contest(sales, SALES, parents))
+    assert "Exchange" in plan and not re.search("msg_value|price|sale_date", plan)
+
+
+def test_the_sample_for_hot_keys_is_drawn_before_parsing(spark, awkward_dir):
+    plan = physical_plan(message_sample(landed.messages(spark, awkward_dir, SALES.feed)))
+    assert plan.index("Filter") > plan.rindex("Generate")

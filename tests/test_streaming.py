@@ -4,36 +4,26 @@ import time
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamReader
 
-from feedweir.plain_sql import statements
-from feedweir.plans import feeds, tables
+from feedweir.cluster import configured, shared_folder
+from feedweir.files import Files
+from feedweir.plans import feeds
+from feedweir.sinks.jdbc import JDBC_SETTINGS, JdbcStore
 from feedweir.sinks.parquet import ParquetStore
 from feedweir.sources import landed
+from feedweir.sources.topics import KAFKA_SETTINGS
 from feedweir.streaming import live_retail, live_weather
 from feedweir.streaming.await_parents import PENDING, start_sales_awaiting_parents
-from feedweir.streaming.checked import start_checked_parent, stream_customers_checked
-from feedweir.streaming.ingest import start_ingest
+from feedweir.streaming.ingest import ingest_from_broker, start_ingest
 from feedweir.streaming.runner import StreamSettings, await_all
-from tests.support import assert_same, land, message, messages, reading, run_sql, sale, tuples
-
-
-class CrashingStore(ParquetStore):
-    """Fails right after its write to one table."""
-
-    def __init__(self, store, after):
-        super().__init__(store.spark, store.root)
-        self.after = after
-
-    def append(self, table, rows, batch):
-        super().append(table, rows, batch)
-        assert table != self.after, "crash"
-
-    def replace(self, table, rows, batch=None):
-        super().replace(table, rows, batch)
-        assert table != self.after, "crash"
+from tests.support import CrashingStore, land, message, messages, reading, sale, tuples
 
 
 @pytest.fixture
@@ -129,7 +119,7 @@ def test_a_late_reading_joins_two_episodes(deliver):
     apart = [reading("A", f"2023-03-12 {hour}:00", pm2_5="40") for hour in ("00", "12")]
     assert run(messages(apart)).count() == 2
     joined = run(
-        [message(2, reading("A", "2023-03-12 06:00", pm2_5="90"))], crash_after="pollution_spans"
+        [message(2, reading("A", "2023-03-12 06:00", pm2_5="90"))], crash_after="pollution_episodes"
     )
     assert tuples(joined) == [("A", "X", datetime(2023, 3, 12), datetime(2023, 3, 12, 12), 3, 90.0)]
 
@@ -151,21 +141,83 @@ def test_a_sale_waits_for_both_parents(deliver, tmp_path, store, crash_after):
     assert tuples(store.read(PENDING), "sale_id") == [("orphan",)]
 
 
-def test_keys_stay_unique_across_batches_and_a_crash(deliver):
-    def customer(customer_id, email):
-        return {"customer_id": customer_id, "customer_name": "n", "email": email}
-
-    run = partial(deliver, partial(start_checked_parent, tables.CUSTOMERS), feeds.CUSTOMERS)
-    run(messages([customer("a", "x"), customer("b", "x")]))
-    later = [customer("a", "y"), customer("b", "y"), customer("c", "x"), customer("d", "y")]
-    verdicts = [
-        row[1] for row in tuples(run(messages(later, 2), "customers"), "msg_offset", "verdict")
-    ]
-    assert verdicts[:2] == ["accepted", "duplicate_email"]
-    assert verdicts[2:] == ["duplicate_key", "duplicate_key", "duplicate_email", "accepted"]
-
-
-def test_customers_streamed_in_order_get_the_verdicts_of_the_batch_load(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
-    expected = run_sql(statements()["load_customers_checked"], data_dir)
-    assert_same(stream_customers_checked(spark, data_dir), expected)
+def test_a_late_reading_inside_a_long_episode_changes_no_other(deliver, store):
+    run = partial(deliver, live_weather.start_pollution_episodes, feeds.WEATHER)
+    run(messages([reading("A", "2023-03-01 00:00", pm2_5="40")]))
+    untouched = set(store.read("pollution_episodes").inputFiles())
+    run(messages([reading("A", f"2023-03-12 {h:02}:00", pm2_5="40") for h in range(0, 24, 5)], 1))
+    late = messages([reading("A", f"2023-03-12 {hour}:00", pm2_5="40") for hour in ("01", "19")], 9)
+    assert tuples(run(late), "high_readings") == [(1,), (7,)]
+    assert untouched <= set(store.read("pollution_episodes").inputFiles())
+
+
+def test_a_batch_of_a_long_stream_costs_and_leaves_no_more_than_the_one_before(
+    spark, tmp_path, store, settings, monkeypatch
+):
+    for number in range(6):
+        sales = [sale(f"s{number}", customer_id=f"c{number + 1}"), sale("never", product_id=2)]
+        data_dir = land(
+            tmp_path / "data",
+            sale_records=messages(sales, 2 * number),
+            customer_records=[message(number, {"customer_id": f"c{number}"})],
+            product_records=[message(number, {"product_id": 1})],
+        )
+    shared, calls, costs = Path(urlparse(shared_folder(spark)).path), [], []
+
+    def counted(action):
+        return lambda *arguments: (calls.append(action), action(*arguments))[1]
+
+    def revise_and_measure(table, gone, added, batch):
+        ParquetStore.revise(store, table, gone, added, batch)
+        rewritten = pq.read_table(f"{store.root}/{table}/batch={batch}").num_rows
+        beside_tables = len(list(Path(store.root).glob("_*/**/*")))
+        costs.append((len(calls), rewritten, beside_tables, len(list(shared.iterdir()))))
+        calls.clear()
+
+    for name in ("exists", "names", "rename", "extent"):
+        monkeypatch.setattr(Files, name, counted(getattr(Files, name)))
+    monkeypatch.setattr(store, "revise", revise_and_measure)
+
+    def source(feed):
+        return replace(landed.topic(data_dir, feed), files_per_batch=1)
+
+    start_sales_awaiting_parents(source, store, settings).query.awaitTermination()
+    assert costs[3] == costs[4] == costs[5]
+    assert (store.read("sales").count(), store.read(PENDING).count()) == (5, 7)
+
+
+def test_a_live_ingest_needs_a_checkpoint_and_resumes_from_it(spark, tmp_path, monkeypatch):
+    def deliver_from_broker(offset):
+        spark.range(offset, offset + 1).selectExpr(
+            "'sales-topic' AS topic",
+            "0 AS partition",
+            "id AS offset",
+            "current_timestamp() AS timestamp",
+            "binary('k') AS key",
+            """binary(concat('{"sale_id": "', id, '"}')) AS value""",
+            "array(struct('origin' AS key, binary('f') AS value)) AS headers",
+        ).write.parquet(str(tmp_path / "broker"), mode="append")
+
+    def stand_in_reader(reader, format, subscribe, **_):
+        assert (format, subscribe) == ("kafka", "sales-topic")
+        folder = str(tmp_path / "broker")
+        return reader.schema(spark.read.parquet(folder).schema).parquet(folder)
+
+    def catch_up_and_stop(queries):
+        for query in queries:
+            query.processAllAvailable()
+            assert query.isActive
+            query.stop()
+            rows_read.append(sum(progress.numInputRows for progress in query.recentProgress))
+
+    monkeypatch.setattr(DataStreamReader, "load", stand_in_reader)
+    monkeypatch.setattr("feedweir.streaming.ingest.await_all", catch_up_and_stop)
+    rows_read, url = [], JdbcStore.from_session(spark).url
+    live = {f"{KAFKA_SETTINGS}bootstrap.servers": "broker.example:9092", f"{JDBC_SETTINGS}url": url}
+    with configured(spark, live):
+        with pytest.raises(ValueError, match="checkpoints"):
+            ingest_from_broker(spark, None)
+        for offset in range(2):
+            deliver_from_broker(offset)
+            census = ingest_from_broker(spark, None, str(tmp_path / "job"), [feeds.SALES])
+    assert rows_read == [1, 1] and tuples(census, "stored_rows") == [(2,)]
