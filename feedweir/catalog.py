@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from feedweir.analytics import customers, revenue, sketches, weather, weather_series
 from feedweir.jobs import (
     checked_loads,
+    database,
     derived_tables,
     end_to_end,
     publish,
@@ -22,6 +23,7 @@ from feedweir.quality import checks, delivery, payloads
 from feedweir.streaming import (
     await_parents,
     checked,
+    checked_retail,
     evolution,
     ingest,
     live_retail,
@@ -31,6 +33,7 @@ from feedweir.streaming import (
 
 _MODULES = (
     *(ingest, checked, evolution, recovery, live_weather, live_retail, await_parents),
+    *(checked_retail, database),
     *(publish, end_to_end, weather_tables, checked_loads, purge, derived_tables, upkeep),
     *(checks, payloads, delivery),
     *(revenue, customers, weather, weather_series, sketches),

@@ -15,19 +15,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.catalog import JOBS
 from feedweir.jobs.backfill import backfill
-from feedweir.jobs.publish import publish_responses, publish_rows
+from feedweir.jobs.checked_loads import load_checked
+from feedweir.jobs.publish import publish_csv, publish_responses
 from feedweir.jobs.purge import mark_requested, purge
+from feedweir.jobs.redrive import redrive
+from feedweir.jobs.retention import retire_weather
 from feedweir.plans import feeds, tables
 from feedweir.plans.feeds import ALL_FEEDS, ALL_FILES, MESSAGE_ID, Feed
 from feedweir.sinks.jdbc import JDBC_SETTINGS, JdbcStore
 from feedweir.sinks.parquet import ParquetStore
 from feedweir.sinks.store import Store
 from feedweir.sources import landed
-from feedweir.sources.csv_files import read_csv
 from feedweir.sources.topics import KAFKA_SETTINGS, KafkaTopic, Topic
 from feedweir.streaming import live_retail, live_weather
 from feedweir.streaming.await_parents import start_sales_awaiting_parents
-from feedweir.streaming.checked import start_checked_parent, start_checked_weather
+from feedweir.streaming.checked import start_checked_weather
+from feedweir.streaming.checked_retail import start_checked_parent, start_checked_table
 from feedweir.streaming.evolution import start_evolving_ingest
 from feedweir.streaming.ingest import start_ingest
 from feedweir.streaming.runner import LiveTable, StreamSettings, await_all
@@ -46,7 +49,9 @@ _FROM_ONE_TOPIC = {
     "pollution_episodes": (feeds.WEATHER, live_weather.start_pollution_episodes),
     "weather_lateness": (feeds.WEATHER, live_weather.start_weather_lateness),
 }
-_LIVE_TABLES = (*_FROM_ONE_TOPIC, "below_cost_alerts", "sales_awaiting_parents")
+_LIVE_TABLES = (*_FROM_ONE_TOPIC, "below_cost_alerts", "checked_sales", "sales_awaiting_parents")
+# The others revise rows or have no row per message, which only Parquet tables allow.
+_FIT_FOR_DATABASE = {"checked_weather", "below_cost_alerts"}
 _SCHEMAS = {"retail": tables.RETAIL_TABLES, "weather": tables.WEATHER_TABLES}
 
 
@@ -77,25 +82,35 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--tables", required=True, help="folder of the Parquet tables")
 
-    ingest = add("ingest", _ingest, topics, streams)
+    either = argparse.ArgumentParser(add_help=False)
+    either.add_argument(
+        "--tables", help="use Parquet tables in this folder instead of the database"
+    )
+
+    ingest = add("ingest", _ingest, topics, streams, either)
     ingest.add_argument("--feeds", nargs="+", choices=_FEEDS, default=list(_FEEDS))
-    ingest.add_argument("--tables", help="write Parquet to this folder instead of the database")
     ingest.add_argument("--evolve", action="store_true", help="add columns for undeclared values")
 
-    live = add("live", _live, topics, streams, stored)
+    live = add("live", _live, topics, streams, either)
     live.add_argument("names", nargs="+", choices=_LIVE_TABLES, metavar="table", help="%(choices)s")
 
     publish = add("publish", _publish, topics)
     publish.add_argument("feed", choices=[*_FILES, feeds.WEATHER.name])
     publish.add_argument("paths", nargs="+", help="header CSV, or for weather Parquet of responses")
+    publish.add_argument(
+        "--infer", action="store_true", help="infer the declared columns' types too"
+    )
+
+    add("load", _load, topics, either)
+    add("redrive", _redrive, topics, stored)
+    add("retire", _retire, stored).add_argument("before", help="first local time to keep")
 
-    repair = add("backfill", _backfill, topics)
+    repair = add("backfill", _backfill, topics, either)
     repair.add_argument("feed", choices=_FEEDS)
     repair.add_argument("since", help="time of the first message, in UTC")
     repair.add_argument("until", help="time after the last message, in UTC")
-    repair.add_argument("--tables", help="write Parquet to this folder instead of the database")
 
-    erase = add("purge", _purge, stored)
+    erase = add("purge", _purge, either)
     erase.add_argument("schema", choices=_SCHEMAS)
     erase.add_argument("requests", help="Parquet with target_table and target_key")
 
@@ -151,6 +166,8 @@ def _ingest(args: argparse.Namespace) -> None:
 
 def _live(args: argparse.Namespace) -> None:
     """Keep checked, merged or summed tables current."""
+    if not args.tables and not _FIT_FOR_DATABASE.issuperset(args.names):
+        raise SystemExit(f"Only {' and '.join(sorted(_FIT_FOR_DATABASE))} run without --tables")
     spark = _session()
     store = _store(spark, args)
     source, settings = partial(_topic, spark, args), _settings(args)
@@ -158,6 +175,8 @@ def _live(args: argparse.Namespace) -> None:
     def start(name: str) -> LiveTable:
         if name == "sales_awaiting_parents":
             return start_sales_awaiting_parents(source, store, settings)
+        if name == "checked_sales":
+            return start_checked_table(tables.SALES, source, store, settings)
         if name == "below_cost_alerts":
             sales, products = source(feeds.SALES), source(feeds.PRODUCTS)
             return live_retail.start_below_cost_alerts(sales, store, settings, products)
@@ -171,13 +190,35 @@ def _publish(args: argparse.Namespace) -> None:
     """Publish the rows of CSV files, or the usable responses of the weather service."""
     spark = _session()
     if files := _FILES.get(args.feed):
-        publish_rows(
-            read_csv(spark, args.paths, files.feed), files, _topic(spark, args, files.feed)
-        )
+        publish_csv(spark, args.paths, files, _topic(spark, args, files.feed), args.infer)
     else:
         publish_responses(spark.read.parquet(*args.paths), _topic(spark, args, feeds.WEATHER))
 
 
+def _load(args: argparse.Namespace) -> None:
+    """Load the retail tables under all their constraints, setting bad messages aside."""
+    spark = _session()
+    load_checked(
+        lambda feed: _topic(spark, args, feed).read(spark), tables.SALES, _store(spark, args)
+    )
+
+
+def _redrive(args: argparse.Namespace) -> None:
+    """Load customers and products anew, and admit the rejected sales that were waiting for them."""
+    spark = _session()
+    store = ParquetStore(spark, args.tables)
+    for parent in tables.SALES.parents:
+        load_checked(lambda feed: _topic(spark, args, feed).read(spark), parent, store)
+    print(f"{redrive(store, tables.SALES)} verdicts changed")
+
+
+def _retire(args: argparse.Namespace) -> None:
+    """Fold old weather into the daily history, and print the folders to erase."""
+    store = ParquetStore(_session(), args.tables)
+    retire_weather(store, args.before)
+    _print_superseded(store, [table.name for table in tables.WEATHER_TABLES])
+
+
 def _backfill(args: argparse.Namespace) -> None:
     """Replay a period of a topic, adding only the rows that its tables lack."""
     spark, feed = _session(), _FEEDS[args.feed]
@@ -188,9 +229,10 @@ def _backfill(args: argparse.Namespace) -> None:
 
 def _purge(args: argparse.Namespace) -> None:
     """Delete requested rows and all that refers to them, and print the folders to erase."""
-    store, schema = ParquetStore(_session(), args.tables), _SCHEMAS[args.schema]
+    store, schema = _store(_session(), args), _SCHEMAS[args.schema]
     purge(store, schema, mark_requested(store, schema, store.spark.read.parquet(args.requests)))
-    _print_superseded(store, [table.name for table in schema])
+    if args.tables:
+        _print_superseded(store, [table.name for table in schema])
 
 
 def _compact(args: argparse.Namespace) -> None:

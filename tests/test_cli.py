@@ -5,7 +5,7 @@ from feedweir.cli import main
 from feedweir.cluster import configured
 from feedweir.sinks.jdbc import JDBC_SETTINGS, JdbcStore
 from feedweir.sinks.parquet import ParquetStore
-from tests.support import land, messages, reading, tuples
+from tests.support import customer, land, messages, product, reading, sale, tuples
 
 
 def run(line: str) -> None:
@@ -14,7 +14,7 @@ def run(line: str) -> None:
 
 def test_from_a_csv_file_to_tables_a_database_and_a_report(spark, tmp_path):
     (tmp_path / "sales.csv").write_text(
-        "sale_id,product_id,quantity,sale_date,price\na,1,2,2023-01-05,1.5\n"
+        "sale_id,product_id,quantity,sale_date,price,gift\na,1,2,2023-01-05,1.5,7\n"
     )
     data = f"--data-dir {tmp_path}/data"
     for _ in range(2):
@@ -22,6 +22,11 @@ def test_from_a_csv_file_to_tables_a_database_and_a_report(spark, tmp_path):
         run(f"ingest --feeds sales {data} --tables {tmp_path}/t --checkpoints {tmp_path}/c --once")
     run(f"live daily_revenue {data} --tables {tmp_path}/t --checkpoints {tmp_path}/c --once")
     run(f"run year_over_year_revenue {data} --result {tmp_path}/report")
+    run(
+        f"ingest --evolve --feeds sales {data} --tables {tmp_path}/e"
+        f" --checkpoints {tmp_path}/f --once"
+    )
+    assert tuples(spark.read.parquet(f"{tmp_path}/e/sales"), "gift__bigint") == [(7,)] * 2
     database = JdbcStore.from_session(spark)
     with configured(spark, {f"{JDBC_SETTINGS}url": database.url}):
         run(f"ingest --feeds sales {data} --checkpoints {tmp_path}/d --once")
@@ -60,9 +65,19 @@ def test_backfill_compact_and_purge(spark, tmp_path, store, capsys):
     for until in ("2023-03-11T00:00:01", "2023-03-11T00:00:02"):
         run(f"backfill weather 2023-03-11 {until} --data-dir {data_dir} --tables {store.root}")
     run(f"compact request --tables {store.root}")
-    assert capsys.readouterr().out.split() == [f"{store.root}/request/generation=0"]
+    assert capsys.readouterr().out.split() == store.superseded("request") != []
     run(f"purge weather {data_dir}/delete_requests.parquet --tables {store.root}")
     assert tuples(store.read("location"), "name") == [("A",)]
     assert [store.read(table).count() for table in ("request", "datas")] == [2, 1]
-    erasable = [f"{store.root}/{table}/generation=0" for table in ("request", "location", "datas")]
+    erasable = [store.superseded(table)[0] for table in ("request", "location", "datas")]
     assert capsys.readouterr().out.split() == erasable
+
+
+def test_load_and_redrive(spark, tmp_path, store, capsys):
+    topics = {"sale_records": messages([sale("a")]), "product_records": messages([product(1)])}
+    data_dir = land(tmp_path / "data", customer_records=[], **topics)
+    run(f"load --data-dir {data_dir} --tables {store.root}")
+    land(data_dir, customer_records=messages([customer("c")]))
+    run(f"redrive --data-dir {data_dir} --tables {store.root}")
+    assert capsys.readouterr().out == "1 verdicts changed\n"
+    assert tuples(store.read("sales"), "sale_id") == [("a",)]
