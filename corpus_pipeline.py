@@ -5,6 +5,7 @@ All but the last return the columns of the documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedweir.cluster import write_aside
 from feedweir.llm.bpe import BytePairCodec, encode, tokenizer_file
@@ -37,8 +38,13 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its packed token ``ids`` and their number, ``n_tokens``."""
-    return encode(docs, BytePairCodec(tokenizer_file(VOCABULARY))).drop("text")
+    """Replace each text by its packed token ``ids``, their number and digests to audit them by.
+
+    ``decoded_sha256`` is that of the text which the ids decode to.
+    """
+    encoded = encode(docs, BytePairCodec(tokenizer_file(VOCABULARY)), and_decode=True)
+    digests = {f"{name}_sha256": F.sha2(name, 256) for name in ("ids", "decoded")}
+    return encoded.withColumns(digests).drop("text", "decoded")
 
 
 STAGES = [
