@@ -7,28 +7,6 @@ from feedweir.plain_sql import statements
 from tests.support import assert_same, run_sql
 
 
-@pytest.fixture
-def losing_work(spark, monkeypatch):
-    """Drop all shuffle output and cached partitions after every count and every checkpoint."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    executor = environment.executorId()
-
-    def and_then_lose(action):
-        def run(*args, **options):
-            result = action(*args, **options)
-            environment.mapOutputTracker().removeOutputsOnExecutor(executor)
-            for cached in context.getPersistentRDDs().keySet():
-                environment.blockManager().master().removeRdd(cached, True)
-            return result
-
-        return run
-
-    frame_type = type(spark.range(0))
-    for name in ("count", "checkpoint"):
-        monkeypatch.setattr(frame_type, name, and_then_lose(getattr(frame_type, name)))
-
-
 @pytest.mark.parametrize(
     "name", ["ingest_weather", "stream_daily_revenue", "load_sales_checked", "customer_value"]
 )
