@@ -47,7 +47,8 @@ def detect_faulty_stations(
     - out_of_step: its temperature does not rise and fall with its neighbours'.
     - offset: its mean temperature is far from the median of its region.
     - missing_temperature, missing_humidity, missing_pressure: most readings lack that measure.
-    - too_few_readings: the first four cannot be told. Without another reason, ``faulty`` is null.
+    - too_few_readings: the first four cannot be told. Without another reason, ``faulty`` is null
+      and the ``status`` is undecided.
 
     A reading is scored on the measures it has. A place's region is its cell of five degrees and the
     eight around it, so it reaches at least five degrees in every direction. A place is compared
@@ -83,7 +84,8 @@ def detect_faulty_stations(
     found += [F.when(F.col(f"{m}_gaps") > limits.missing_share, f"missing_{m}") for m in MEASURES]
     reasons = F.array_compact(F.array(*found, F.when(~judged, "too_few_readings")))
     faulty = F.when(F.coalesce(*found).isNotNull(), True).when(judged, False)
-    return places.withColumns({"reasons": reasons, "faulty": faulty})
+    status = F.when(faulty, "faulty").when(~faulty, "sound").otherwise("undecided")
+    return places.withColumns({"reasons": reasons, "faulty": faulty, "status": status})
 
 
 def _robust_profiles(readings: DataFrame) -> Lookup:

@@ -232,7 +232,7 @@ def test_products_far_apart_in_long_histories_suggest_each_other(spark):
             "first", *(f"{n}.{k}" for k in range(1100)), "last"
         )
     ]
-    others = [(f"other{n}", "popular") for n in range(60)]
+    others = [(f"other{n}", f"popular{n % 3}") for n in range(60)]
     sales = spark.createDataFrame(
         pa.table(
             list(zip(*long_histories, *others, ("new", "first"))), ["customer_id", "product_id"]
