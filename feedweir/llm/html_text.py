@@ -16,7 +16,7 @@ from feedweir.llm.batches import per_slice
 from feedweir.llm.html_blocks import HEADINGS, Block, Element, Page
 
 # Tags, and words in class, id and role, by which pages declare what is around an article.
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
+_FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
 _FURNITURE_WORDS = set(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
     breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
@@ -25,9 +25,8 @@ _FURNITURE_WORDS = set(
     respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar
     topbar widget""".split()
 )
-# The same for the article itself, and for what heads either an article or a whole site.
+# The same for the article itself.
 _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
-_HEADER_WORDS = {"head", "header"}
 # Tags that structure running text rather than the layout of the page.
 _PROSE_TAGS = HEADINGS | set(
     """#text blockquote caption dd dl dt figcaption figure header hgroup li ol p pre table tbody td
@@ -35,7 +34,8 @@ _PROSE_TAGS = HEADINGS | set(
 )
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])(?:[A-Za-z]*[0-9]+[A-Za-z][A-Za-z0-9]*)")
+# Generated names such as "x3ad9", and those such as "with-sidebar" that speak of something else.
+_SAYS_NOTHING = re.compile(r"\b(?:[A-Za-z]*\d+[A-Za-z]\w*|(?:has|with|no|tag|category)[-_]\S+)")
 
 _DECLARED_WEIGHT = 4.0
 _LAYOUT_KINSHIP = 0.2
@@ -57,7 +57,9 @@ class TagPath:
 
     @property
     def ratios(self) -> tuple[float, float]:
-        scale = self.weight / max(self.occurrences, 1)
+        # A headline is no evidence for itself, or that of a site would outweigh a short article.
+        weight = min(self.weight, 1) if self.tag in HEADINGS else self.weight
+        scale = weight / max(self.occurrences, 1)
         return scale * self.length, scale * (self.punctuation + self.occurrences)
 
 
@@ -110,7 +112,7 @@ def _aggregated(page: Page) -> tuple[list[TagPath], list[TagPath]]:
         # have only their place to tell them apart.
         is_box = blocks_in[element] > 1
         tag = "div" if is_box and element.tag == "td" else element.tag
-        apart = is_box and not element.names and weights[element] == 1
+        apart = is_box and not element.names and weights.get(element.parent) == 1
         kind = None if tag in _PROSE_TAGS else element if apart else _words(element)
         path_of[element] = below(path_of[element.parent], tag, kind, weights[element])
 
@@ -137,22 +139,22 @@ def _smoothed(paths: list[TagPath]) -> dict[TagPath, tuple[float, float]]:
     """Raise each path's ratios to those of its kin, damped by every layout step between them.
 
     Headings, lists and quotations thus share the ratios of the paragraphs around them, while a
-    neighbouring box gets only a small part.
+    neighbouring box gets only a small part. Within declared content a box passes its ratios up
+    undamped, so that they reach the headline above it, and sections are no layout steps.
     """
     ratios = {path: path.ratios for path in paths}
 
-    def pass_on(giver: TagPath, taker: TagPath, step: TagPath) -> None:
-        inner = step.tag == "section" and step.parent.weight > 1
-        kinship = (1.0 if inner or step.tag in _PROSE_TAGS else _LAYOUT_KINSHIP) * bool(step.weight)
-        (length, punctuation), (own_length, own_punctuation) = ratios[giver], ratios[taker]
-        ratios[taker] = max(own_length, kinship * length), max(
-            own_punctuation, kinship * punctuation
+    def pass_on(giver: TagPath, taker: TagPath, undamped: bool) -> None:
+        kinship = (1.0 if undamped else _LAYOUT_KINSHIP) * bool(taker.weight)
+        ratios[taker] = tuple(
+            max(own, kinship * kin) for own, kin in zip(ratios[taker], ratios[giver])
         )
 
     for path in reversed(paths[1:]):
-        pass_on(path, path.parent, path)
+        pass_on(path, path.parent, path.tag in _PROSE_TAGS or path.parent.weight == path.weight > 1)
     for path in paths[1:]:
-        pass_on(path.parent, path, path)
+        is_part = path.tag == "section" and path.parent.weight > _DECLARED_WEIGHT
+        pass_on(path.parent, path, path.tag in _PROSE_TAGS or is_part)
     return ratios
 
 
@@ -168,31 +170,38 @@ def _weights(page: Page) -> tuple[dict[Element, float], Counter]:
         if element in headed or element.tag in ("h1", "main"):
             headed.add(element.parent)
     titled = {element.parent for element in page.elements if element.tag == "h1"}
+    # Teasers and comments may be articles too, but there are several and they have no headline.
+    articles = [element for element in page.elements if element.tag == "article"]
+    leading = {article for article in articles if article in headed or len(articles) == 1}
+
+    def is_furniture(element: Element, words: frozenset[str], weight: float) -> bool:
+        if element.tag in _FURNITURE_TAGS or (element.tag == "header" and weight == 1):
+            return True
+        is_named = not words.isdisjoint(_FURNITURE_WORDS) or (weight == 1 and "header" in words)
+        # A form or a named box around most of the page is its frame.
+        share = length_in[element] / max(length_in[None], 1)
+        is_frame = element in headed and (share > 0.5 or element in leading)
+        is_frame |= element.tag == "main" or (element.tag == "form" and share > 0.9)
+        return (is_named or element.tag == "form") and not is_frame
 
     weights = {page.elements[0]: 1.0}
     for element in page.elements[1:]:
-        weight, words = weights[element.parent], _words(element) | {element.tag}
-        furniture = (
-            element.tag in _FURNITURE_TAGS
-            or not words.isdisjoint(_FURNITURE_WORDS)
-            or (weight == 1 and not words.isdisjoint(_HEADER_WORDS))
-        )
-        # A form or a "with-sidebar" box around most of the page is its frame, not its furniture.
-        share = length_in[element] / max(length_in[None], 1)
-        frame = share > 0.5 and element in headed and element.tag not in ("header", "nav")
-        if furniture and not frame and element.tag != "main":
+        weight, words = weights[element.parent], _words(element)
+        if not weight or is_furniture(element, words, weight):
             weight = 0.0
-        elif element.tag in ("article", "main") or element in titled:
-            weight = min(weight, _DECLARED_WEIGHT**2) * _DECLARED_WEIGHT**2
-        elif weight == 1 and not words.isdisjoint(_CONTENT_WORDS):
-            weight = _DECLARED_WEIGHT
+        elif element in leading:
+            weight = _DECLARED_WEIGHT**3
+        elif element in titled:
+            weight = min(weight * _DECLARED_WEIGHT, _DECLARED_WEIGHT**3)
+        elif element.tag == "main" or not words.isdisjoint(_CONTENT_WORDS):
+            weight = max(weight, _DECLARED_WEIGHT)
         weights[element] = weight
     return weights, blocks_in
 
 
 def _words(element: Element) -> frozenset[str]:
-    """The words in an element's names. Numbers and generated names such as ``x3ad9`` have none."""
-    return frozenset(map(str.lower, _NAME_WORDS.findall(_GENERATED_NAME.sub("", element.names))))
+    """The words in an element's names that say what it is."""
+    return frozenset(map(str.lower, _NAME_WORDS.findall(_SAYS_NOTHING.sub("", element.names))))
 
 
 def _is_link(block: Block) -> bool:

@@ -69,6 +69,20 @@ def test_tables_and_sections_within_an_article_stay():
     assert main_text(page).split("\n\n") == [TITLE, FIRST, "More", "a", "1"]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article class='a social'><header><h1>{0}</h1></header><div class=b>{1}</div></article>",
+        "<div class='x has-sidebar'><h1>{0}</h1><div class=b>{1}</div></div>",
+        "<main><p>{2}<article><h1>{0}</h1>{1}</article><p>{2}</main>",
+        "<div><h1>{0}</h1>{1}</div><div><article><p>{2}</article><b>x</b><article><p>{2}</article>",
+    ],
+)
+def test_a_short_article_keeps_its_headline_and_nothing_around_it(layout):
+    page = f"<div><h1>The site</h1></div>{layout.format(TITLE, f'<p>{SECOND}<p>End.', NOTE)}"
+    assert main_text(page).split("\n\n") == [TITLE, SECOND, "End."]
+
+
 def test_markup_is_removed_and_references_are_decoded():
     page = """<SCRIPT>a = "<p>no</p>"</script><!-- <p>no --><p title="a>b">  1 < 2 &amp;&#x41;
         <b>bo</b>ld<br>&lt;i&gt; <a href=x>link</a><span hidden>no<span>no</span>no</span>
