@@ -52,6 +52,8 @@ class ParquetStore:
             self._commit(table, rows, batch, replaced=[])
 
     def fill(self, table: str, rows: DataFrame) -> None:
+        if self.exists(log := deleted_from(table)):
+            rows = rows.join(self.read(log), list(MESSAGE_ID), "left_anti")
         self.replace(table, rows)
 
     def replace(self, table: str, rows: DataFrame, batch: str | None = None) -> None:

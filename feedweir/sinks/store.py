@@ -28,7 +28,7 @@ class Store(Protocol):
         """Add the rows of a batch. Appending the same batch again adds nothing."""
 
     def fill(self, table: str, rows: DataFrame) -> None:
-        """Store the rows of a whole topic. Doing so again, as the topic grows, doubles none."""
+        """Store the rows of a whole topic. A repeat doubles none and restores no deleted one."""
 
     def delete(self, table: str, doomed: DataFrame) -> None:
         """Remove the rows of some messages, after noting ``doomed`` in :func:`deleted_from`."""

@@ -77,6 +77,7 @@ def test_a_purge_leaves_only_the_kept_rows_and_rewrites_only_their_files(spark,
     assert len(before & set(store.read("datas").inputFiles())) == 1
     deliver()
     backfill(records, feeds.WEATHER, store)
+    store.fill("location", message_rows(records, [tables.LOCATION]))
     for table in ("location", "datas"):
         assert tuples(spark.read.parquet(f"{store.root}/{table}"), "msg_offset") == [
             (0,), (2,), (3,)
