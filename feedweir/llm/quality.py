@@ -21,7 +21,7 @@ _COORDINATES = (
     "ln(word_chars / n_words) / 0.1",
     "asin(sqrt(n_symbols / word_chars)) / 0.05",
     "asin(sqrt(n_capitals / word_chars)) / 0.1",
-    "asin(sqrt(1 - n_letters / word_chars)) / 0.1",
+    "asin(sqrt(n_non_letters / word_chars)) / 0.1",
     "asin(sqrt(n_dup_lines / n_lines)) / 0.3",
     "asin(sqrt(n_repeat_words / n_words)) / 0.3",
 )
@@ -74,10 +74,10 @@ def text_statistics(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
 
-    def count_of(characters: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
+    def counts(words: Column, lines: Column, marks: Column) -> Column:
+        def count_of(characters: str) -> Column:
+            return F.length(F.regexp_replace(marks, f"[^{characters}]+", ""))
 
-    def counts(words: Column, lines: Column) -> Column:
         counted = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -85,41 +85,60 @@ def text_statistics(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": F.when(F.size(words) > _WINDOW, _repeat_words(words)).otherwise(0),
             "n_lines": F.size(lines),
-            "n_letters": count_of(r"\p{L}\p{M}"),
+            "n_non_letters": F.length(marks) - count_of(r"\p{L}\p{M}"),
             "n_capitals": count_of(r"\p{Lu}"),
         }
         return F.struct(*[count.cast("bigint").alias(name) for name, count in counted.items()])
 
-    all_words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
+    parts = F.struct(
+        F.array_remove(F.split(text, r"\s"), "").alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        # The few characters that are left without white space and plain small letters.
+        F.regexp_replace(text, r"[\sa-z]+", "").alias("marks"),
+    )
+    return let(parts, lambda own: counts(own["words"], own["lines"], own["marks"]))
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting the windows, each followed by its position, puts equal ones side by side."""
+    """Sorting the windows, each followed by its position, puts equal ones side by side.
+
+    That is done with a hash of every window first, and then with the words of the few that tied.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start], *[words[start + step] for step in range(1, _WINDOW)]]
 
-    def entry(start: Column) -> Column:
-        return F.concat_ws(" ", *[words[start + k] for k in range(_WINDOW)], start)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
+
+    def tied(keys: Column) -> Column:
+        def if_equal(key: Column, following: Column) -> Column:
+            same = F.shiftrightunsigned(key.bitwiseXOR(following), 32) == 0
+            both = F.array(*[k.bitwiseAND(2**31 - 1).cast("int") for k in (key, following)])
+            return F.when(same, both).otherwise(F.array())
+
+        return F.array_distinct(
+            F.flatten(F.zip_with(keys, F.slice(keys, 2, F.size(keys)), if_equal))
+        )
 
     def repeated(entries: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
-            return let(
-                F.concat(F.substring_index(own, " ", _WINDOW), F.lit(" ")),
-                lambda window: F.get(entries, at - 1).startswith(window)
-                | F.get(entries, at + 1).startswith(window),
+            prefix = F.concat(F.substring_index(own, " ", _WINDOW), F.lit(" "))
+            return F.get(entries, at - 1).startswith(prefix) | F.get(entries, at + 1).startswith(
+                prefix
             )
 
-        return F.filter(entries, has_twin)
+        twins = F.filter(entries, has_twin)
+        return F.transform(twins, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
 
     def covered(starts: Column) -> Column:
         news = F.transform(starts, lambda s, at: F.least(F.lit(_WINDOW), s - F.get(starts, at - 1)))
         return F.aggregate(news, F.lit(0), lambda total, new: total + new)
 
-    entries = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW), entry))
-    starts = F.transform(
-        let(entries, repeated), lambda e: F.substring_index(e, " ", -1).cast("int")
-    )
-    return let(F.sort_array(starts), covered)
+    keys = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW), hashed)
+    suspects = let(F.sort_array(keys), tied)
+    spelled = F.transform(suspects, lambda start: F.concat_ws(" ", *window(start), start))
+    return let(F.sort_array(let(F.sort_array(spelled), repeated)), covered)
 
 
 def _hash_of(*names: str) -> Column:
