@@ -106,9 +106,8 @@ def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     )
     narrow = documents.select("id", "content", "repeats", "fingerprint")
     alone = {"class_id": F.coalesce("class_id", "id"), "n_links": F.coalesce("n_links", F.lit(0))}
-    return Lookup(outcomes.where("n_links > 0"), "fingerprint").join(
-        narrow, stored=True
-    ).withColumns(alone)
+    with_links = Lookup(outcomes.where("n_links > 0"), "fingerprint")
+    return with_links.join(narrow, stored=True).withColumns(alone)
 
 
 def _sketched(rows: DataFrame, sketcher: Sketcher, settings: JoinSettings) -> DataFrame:

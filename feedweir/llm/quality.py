@@ -124,9 +124,8 @@ def _repeat_words(words: Column) -> Column:
     def repeated(entries: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
             prefix = F.concat(F.substring_index(own, " ", _WINDOW), F.lit(" "))
-            return F.get(entries, at - 1).startswith(prefix) | F.get(entries, at + 1).startswith(
-                prefix
-            )
+            before, after = F.get(entries, at - 1), F.get(entries, at + 1)
+            return before.startswith(prefix) | after.startswith(prefix)
 
         twins = F.filter(entries, has_twin)
         return F.transform(twins, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
