@@ -1,3 +1,3 @@
 """Turn streams and files of JSON or CSV records into typed, linked and checked tables on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -40,9 +40,12 @@ def quote_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_NUMBER, f'${{before}}"{_MARK}${{number}}"')
 
 
-def unquote_numbers(value: Column) -> Column:
-    """Undo :func:`quote_numbers` in a number or a structure that was read as text."""
-    return F.regexp_replace(value, rf'\A{_MARK}|"{_MARK}([^"]*+)"', "$1")
+def unmark_numbers(text: Column) -> Column:
+    """Remove the marks of :func:`quote_numbers` from JSON whose values were all read as text.
+
+    A number that stood alone stays a string. One within a structure loses its quotes again.
+    """
+    return F.regexp_replace(text, rf'\\"{_MARK}([^\\]*+)\\"|{_MARK}', "$1")
 
 
 def parse_flagging(text: Column, schema: T.StructType) -> Column:

@@ -6,15 +6,12 @@ have happened are parsed once more with their numbers quoted.
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedweir.functions.json_text import quote_numbers, unquote_numbers
-from feedweir.functions.values import let
+from feedweir.functions.json_text import quote_numbers, unmark_numbers
 
 # The metadata of a double that is going to be rounded to cents, and of text that is only a vehicle
 # for some other value and whose spelling does not matter.
@@ -22,34 +19,34 @@ IN_CENTS = {"reading": "cents"}
 ANY_SPELLING = {"reading": "value"}
 
 
-def respelled(schema: T.StructType) -> Column:
-    """The struct column ``payload`` with its numbers as ``msg_value`` spells them.
+def second_reading(schema: T.StructType) -> Column:
+    """The affected fields of ``msg_value``, as they are spelled there.
 
-    This is null, and costs next to nothing, where the first reading by ``schema`` is beyond doubt.
+    This is null, and costs next to nothing, where the first reading in ``payload`` is beyond doubt.
     """
-    doubts = {path: F.expr(_doubt(path, field)) for path, field in _leaves(schema, "")}
-
-    def value(field: T.StructField, path: str, spelled: Column) -> Column:
-        first, kind = F.col(f"payload.{path}"), field.dataType
-        if isinstance(kind, T.StructType):
-            return F.when(first.isNotNull(), members(kind, f"{path}.", spelled))
-        if path not in doubts:
-            return first
-        if isinstance(kind, T.ArrayType):
-            return F.transform(spelled, unquote_numbers)
-        if isinstance(kind, T.StringType):
-            return unquote_numbers(spelled)
-        cents = unquote_numbers(spelled).try_cast("decimal(38,2)").cast("double")
-        return F.when(doubts[path], cents).otherwise(first)
-
-    def members(group: T.StructType, prefix: str, spelled: Column) -> Column:
-        return F.struct(
-            *[value(f, f"{prefix}`{f.name}`", spelled[f.name]).alias(f.name) for f in group]
-        )
-
-    second = F.from_json(quote_numbers(F.col("msg_value")), _as_text(schema))
-    in_doubt = reduce(or_, doubts.values(), F.lit(False))
-    return F.when(in_doubt, let(second, lambda spelled: members(schema, "", spelled)))
+    if not (doubts := [_doubt(path, field) for path, field in _leaves(schema, "")]):
+        return F.lit(None)
+    as_text = _as_text(schema)
+    marked = F.to_json(F.from_json(quote_numbers(F.col("msg_value")), as_text))
+    return F.when(F.expr(" OR ".join(doubts)), F.from_json(unmark_numbers(marked), as_text))
+
+
+def respelled(schema: T.StructType, second: str) -> Column:
+    """``payload`` with the values of its :func:`second_reading`, which is in the column named."""
+
+    def value(field: T.StructField, path: str) -> str:
+        if isinstance(field.dataType, T.StructType):
+            return members(field.dataType, f"{path}.")
+        spelled = f"{second}.{path}"
+        if field.metadata == IN_CENTS:
+            spelled = f"IF({_doubt(path, field)}, double(try_cast({spelled} AS dec(38, 2))), NULL)"
+        return f"coalesce({spelled}, payload.{path})" if _is_affected(field) else f"payload.{path}"
+
+    def members(group: T.StructType, prefix: str) -> str:
+        named = (f"{value(f, f'{prefix}`{f.name}`')} AS `{f.name}`" for f in group)
+        return f"struct({', '.join(named)})"
+
+    return F.expr(members(schema, ""))
 
 
 def _is_affected(field: T.StructField) -> bool:
@@ -82,12 +79,12 @@ def _doubt(path: str, field: T.StructField) -> str:
     value = f"payload.{path}"
     if isinstance(field.dataType, T.DoubleType):
         return f"abs(abs({value}) * 100 % 1 - 0.5) < 1e-5"
-    opening, closing = '"', '"'
+    opening, closing, is_word = '"', '"', f"ascii({value}) BETWEEN {ord('a')} AND {ord('z')}"
     if isinstance(field.dataType, T.ArrayType):
-        value, opening, closing = f"""array_join({value}, '", "')""", '["', '"]'
+        value, opening, closing, is_word = f"""array_join({value}, '", "')""", '["', '"]', "false"
     sent = " OR ".join(
         f"""contains(msg_value, concat('"{field.name}":{gap}{opening}', {value}, '{closing}'))"""
         for gap in (" ", "")
     )
     reprinted = f"contains({value}, '.') OR contains({value}, 'Infinity') OR {value} = '0'"
-    return f"({reprinted}) AND NOT ({sent})"
+    return f"({reprinted}) AND NOT ({is_word} OR {sent})"

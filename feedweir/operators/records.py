@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from feedweir.functions.ids import surrogate_id
 from feedweir.functions.json_text import is_json_object, json_value, parse_flagging
-from feedweir.functions.spelling import respelled
+from feedweir.functions.spelling import respelled, second_reading
 from feedweir.plans.feeds import Feed
 
 REJECTION_REASONS = ("bad_status", "unparsable", "missing_key")
@@ -75,12 +75,13 @@ def parse_json(records: DataFrame, schema: T.StructType) -> DataFrame:
         .otherwise("malformed")
     )
     parsed = with_column_once(records, "payload", parse_flagging(text, schema))
-    checks = F.struct(fault.alias("fault"), respelled(schema).alias("_respelled"))
-    sent = F.struct(*[f"payload.`{name}`" for name in schema.names])
-    # Spark keeps the fields it has read before a syntax error inside a nested object.
-    payload = F.when(F.expr(UNREADABLE), None).otherwise(F.coalesce("_respelled", sent))
-    return parsed.select("*", F.inline(F.array(checks))).withColumn("payload", payload).drop(
-        "_respelled"
+    checks = F.struct(fault.alias("fault"), second_reading(schema).alias("_spelled"))
+    return (
+        parsed.select("*", F.inline(F.array(checks)))
+        # Spark keeps the fields it has read before a syntax error inside a nested object.
+        .withColumn("payload", F.expr("IF(fault = 'malformed', NULL, payload)"))
+        .withColumn("payload", respelled(schema, "_spelled"))
+        .drop("_spelled")
     )
 
 
