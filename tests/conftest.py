@@ -10,9 +10,6 @@ from feedweir.streaming.runner import StreamSettings
 from tests.awkward import write_awkward_data
 from tests.support import AS_IF_LARGE, SCHEMAS, land
 
-# Many tiny queries finish sooner without the JVM's optimising compiler.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,7 +24,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
