@@ -83,6 +83,16 @@ class ChatTemplate:
             F.when(state.isNull(), role.isin(*self.first_roles)), *moves, F.lit(False)
         )
 
+    def faults(self, turns: Column) -> Column:
+        """Run the machine over ordered turns, and count those misnumbered or out of order."""
+
+        def is_fault(own: Column, at: Column) -> Column:
+            before = F.get(turns, at - 1)
+            misnumbered = own["turn"].isNull() | own["turn"].eqNullSafe(before["turn"])
+            return misnumbered | ~self.allows(before["role"], own["role"])
+
+        return F.size(F.filter(turns, is_fault)).cast("bigint")
+
     def segments(self, role: Column, text: Column) -> Column:
         """What the state of ``role`` emits: header, text and closing, each with a ``loss`` flag."""
         trained = role.isin(*self.trained_roles)
@@ -155,19 +165,24 @@ def validate(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataF
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """One row per conversation: its ``segments`` in order, their joined ``text``, and its verdict.
 
-    Invalid conversations are formatted too; :func:`validate` describes the verdict. The texts are
-    shuffled once. A conversation becomes one value here and so has to fit in a task; for larger
-    ones use :func:`emit_segments` and :func:`validate`, which never gather one.
+    Invalid conversations are formatted too; :func:`validate` describes the verdict. There is one
+    shuffle. A conversation becomes one value here and so has to fit in a task; for larger ones use
+    :func:`emit_segments` and :func:`validate`, which never gather one.
     """
     entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
-    ordered = F.sort_array(F.collect_list(entry))
-    emitted = F.flatten(F.transform(ordered, lambda t: template.segments(t["role"], t["text"])))
-    formatted = _filled(turns).groupBy("conv_id").agg(emitted.alias("segments"))
-    verdicts = validate(turns, template).withColumnRenamed("conv_id", "judged")
+    gathered = _filled(turns).groupBy("conv_id").agg(F.collect_list(entry).alias("turns"))
+    emitted = F.flatten(F.transform("turns", lambda t: template.segments(t["role"], t["text"])))
     return (
-        formatted.join(verdicts, F.expr("conv_id <=> judged"))
-        .withColumn("text", F.concat_ws("", "segments.text"))
-        .select("conv_id", "text", "segments", "valid", "complete", "n_faults")
+        gathered.withColumn("turns", F.sort_array("turns"))
+        .withColumns({"segments": emitted, "n_faults": template.faults(F.col("turns"))})
+        .select(
+            "conv_id",
+            F.concat_ws("", "segments.text").alias("text"),
+            "segments",
+            (F.col("n_faults") == 0).alias("valid"),
+            F.element_at("turns.role", -1).isin(*template.last_roles).alias("complete"),
+            "n_faults",
+        )
     )
 
 

@@ -59,6 +59,16 @@ def test_the_machine_finds_each_fault(spark):
     ]
 
 
+def test_gathered_and_spread_conversations_get_the_same_verdicts(spark):
+    draw = random.Random(4)
+    numbers = [None, *range(6), 4095, 4096, 4097, 9000, -1]
+    roles = [None, "system", "tool", *["user", "assistant"] * 3]
+    rows = [(draw.randrange(600), draw.choice(numbers), draw.choice(roles)) for _ in range(1800)]
+    turns = frame(spark, TURNS, rows)
+    spread = validate(turns)
+    assert tuples(format_conversations(turns), *spread.columns) == tuples(spread)
+
+
 def test_a_huge_conversation_is_validated_across_its_blocks(spark):
     role = F.expr("IF(id % 2 = 0, 'user', 'assistant')")
     turns = spark.range(20_000).withColumns(
@@ -71,9 +81,8 @@ def test_a_huge_conversation_is_validated_across_its_blocks(spark):
 
 def test_nulls_ties_and_repeats_are_kept_in_a_fixed_order(spark):
     turns = [(None, None, "user", "z"), (None, 0, "user", "b"), (None, 0, "user", None)]
-    turns += [
-        (None, 1, None, "q"), (2, 0, "user", "x" * 1_000_000), *[(2, 1, "assistant", "y")] * 2
-    ]
+    turns += [(None, 1, None, "q"), (2, 0, "user", "x" * 1_000_000)]
+    turns += [(2, 1, "assistant", "y")] * 2
     rows = with_clashes(frame(spark, TURNS, turns), "segments", "count", "block", "valid")
     nameless, repeated = tuples(audit(format_conversations(rows)))
     assert nameless[:4] == (None, 4, sha("user\n\nuser\nb\n\nq\nuser\nz\n"), 0)
@@ -81,9 +90,11 @@ def test_nulls_ties_and_repeats_are_kept_in_a_fixed_order(spark):
     assert audit(format_conversations(rows.limit(0))).collect() == []
 
 
-def test_no_python_runs_on_the_executors(spark):
-    plan = physical_plan(audit(format_conversations(frame(spark, TURNS, [(1, 0, "user", "hi")]))))
+def test_formatting_takes_one_shuffle_and_no_python(spark):
+    turns = spark.range(9).selectExpr("id % 2 conv_id", "id turn", "'user' role", "'hi' text")
+    plan = physical_plan(audit(format_conversations(turns)))
     assert "Python" not in plan and "Arrow" not in plan
+    assert plan.count("hashpartitioning") == 1 and "Join" not in plan
 
 
 @pytest.mark.parametrize("change", [{"closing": "\n"}, {"escape": "#"}, {"separator": "::"}])
