@@ -8,6 +8,7 @@ import pytest
 from feedweir.llm.corpus import read_table
 from feedweir.llm.html_text import extract_main_text, main_text
 from feedweir.llm.queries import page_main_text
+from tests.llm import layouts
 from tests.llm.support import frame, prose, with_clashes
 from tests.support import tuples
 
@@ -63,6 +64,13 @@ def test_the_ratios_alone_find_an_article_without_any_markup_to_go_by(wrap):
     assert main_text(page).split("\n\n") == blocks
 
 
+@pytest.mark.parametrize("style", layouts.STYLES)
+def test_articles_are_found_among_sidebars_notices_adverts_and_comments(style):
+    for seed in range(200):
+        source, blocks = layouts.page(style, seed)
+        assert main_text(source).split("\n\n") == blocks, seed
+
+
 def test_tables_and_sections_within_an_article_stay():
     page = f"""<article><header><h1>{TITLE}</h1></header><section><p>{FIRST}</section>
         <section><h2>More</h2><table><tr><th>a<td>1</table></section></article>"""
