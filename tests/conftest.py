@@ -10,6 +10,14 @@ from feedweir.streaming.runner import StreamSettings
 from tests.awkward import write_awkward_data
 from tests.support import AS_IF_LARGE, SCHEMAS, land
 
+# Jobs on a few rows spend their time compiling. Share generated classes between jobs and streams,
+# and leave out the JVM's optimizing compiler, which would not pay off.
+MANY_SHORT_JOBS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,6 +32,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config(map=MANY_SHORT_JOBS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
