@@ -7,9 +7,12 @@ texts of the surviving pairs are fetched again, for their exact similarity.
 No pair becomes a Spark row and no group meets in one task. A large bucket or a large family of
 near copies is cut into blocks, and every two blocks form a tile of bounded size. A tile returns
 one row per text: how many links it found, and the least text that it reaches within the tile.
+
+Dropping near copies needs the classes and not every link. There a large family first meets a few
+of its own texts, and those that are connected then are never compared with each other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -36,7 +39,11 @@ from feedweir.llm.minhash import Sketcher, shingles
 from feedweir.operators.components import connected_components
 from feedweir.operators.joins import Lookup
 
+# From entries of buckets, as ``_plausible_pairs`` takes them, to their verified links.
+Search = Callable[[DataFrame], DataFrame]
+
 _PAIRS_AT_ONCE = 50_000
+_PIVOTS_PER_FAMILY = 16
 
 
 @dataclass(frozen=True)
@@ -65,15 +72,15 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     null or wordless text to nothing. Rows without an id take no part. Rows that share an id are one
     document, with that of their texts whose hash is least. Other columns are ignored.
     """
-    return _classified(docs, settings).selectExpr("id AS doc_id", "class_id", "n_links")
+    return _classified(docs, settings, _all_links).selectExpr("id AS doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row for each class, that of its least ``doc_id``, with all its columns.
 
-    Rows without an id all stay.
+    The classes are those of :func:`similarity_classes`. Rows without an id all stay.
     """
-    unsettled = _classified(docs, settings).where("id <> class_id OR repeats > 1")
+    unsettled = _classified(docs, settings, _spanning_links).where("id <> class_id OR repeats > 1")
     marked = Lookup(unsettled.selectExpr("id", "IF(id = class_id, content, NULL) AS content"), "id")
     kept = join_packed(docs, marked, "left_anti", id=F.col("doc_id")).select("row.*")
     if marked.rows.where("content IS NOT NULL").isEmpty():
@@ -86,19 +93,21 @@ def _identity() -> dict[str, Column]:
     return {"id": F.col("doc_id").cast("bigint"), "content": F.xxhash64("text")}
 
 
-def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _classified(
+    docs: DataFrame, settings: JoinSettings, find: Callable[[DataFrame, Search], DataFrame]
+) -> DataFrame:
     sketcher = Sketcher(settings.threshold, settings.tolerance, settings.n_hashes)
     keys = [key.alias(name) for name, key in _identity().items()]
     rows = docs.where("doc_id IS NOT NULL").select(*keys, "text")
     documents = _least_of(_sketched(rows, sketcher, settings), "id", "repeats")
     texts = _least_of(documents.where("size > 0").drop("repeats"), "fingerprint", "copies")
-
     suspects = _suspects(texts, sketcher)
-    pairs = _plausible_pairs(suspects, sketcher, settings)
-    found = write_aside(_verified(pairs, suspects, rows, settings))
-    linked = found.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
-    classes = connected_components(linked, found.selectExpr("id AS a", "root AS b"))
 
+    def search(entries: DataFrame) -> DataFrame:
+        pairs = _plausible_pairs(entries, sketcher, settings)
+        return write_aside(_verified(pairs, suspects, rows, settings))
+
+    classes = _classes(find(_entries(suspects, settings), search))
     outcomes = texts.join(classes, F.expr("id = node"), "left").selectExpr(
         "fingerprint",
         "coalesce(smallest, id) AS class_id",
@@ -158,22 +167,73 @@ def _band_shift(sketcher: Sketcher) -> int:
     return 63 - sketcher.n_bands.bit_length()
 
 
-def _plausible_pairs(suspects: DataFrame, sketcher: Sketcher, settings: JoinSettings) -> DataFrame:
-    """One row per ``tile`` of two blocks, with the ids of its surviving ``pairs``, two by two."""
+def _entries(suspects: DataFrame, settings: JoinSettings) -> DataFrame:
+    """One row per text and ``bucket``, with the ``block`` of its family that it is verified in.
+
+    In a family of more texts than a block holds, a few are drawn by hash as pivots.
+    """
     needed = f"greatest(count(*) / {settings.block_texts}, sum(size) / {settings.block_shingles})"
-    families = Lookup(suspects.groupBy("family").agg(F.expr(f"ceil({needed}) AS blocks")), "family")
-    cuts = f"int(ceil(members / {settings.block_texts}))"
-    seats = (
-        families.join(suspects, "inner", stored=True)
-        .selectExpr(
-            "id",
-            "signature",
-            "xxhash64(family, pmod(xxhash64(id), blocks)) AS block",
-            "inline(buckets)",
-        )
-        .selectExpr(
-            "*", f"pmod(hash(id), {cuts}) AS own", f"explode(sequence(0, {cuts} - 1)) AS other"
-        )
+    extents = [F.expr(f"ceil({needed}) AS blocks"), F.count("*").alias("kin")]
+    families = Lookup(suspects.groupBy("family").agg(*extents), "family")
+    is_drawn = f"pmod(xxhash64(family, id), kin) < {_PIVOTS_PER_FAMILY}"
+    return families.join(suspects, "inner", stored=True).selectExpr(
+        "id",
+        "signature",
+        "family",
+        "xxhash64(family, pmod(xxhash64(id), blocks)) AS block",
+        f"kin > {settings.block_texts} AND {is_drawn} AS is_pivot",
+        "inline(buckets)",
+    )
+
+
+def _all_links(entries: DataFrame, search: Search) -> DataFrame:
+    """Every link, each counted once."""
+    return search(entries.selectExpr("*", "true AS is_host", "members AS hosts"))
+
+
+def _spanning_links(entries: DataFrame, search: Search) -> DataFrame:
+    """Enough links to connect whatever all links connect.
+
+    The pivots meet their buckets first. After that a bucket leaves out only the pairs within its
+    largest class, so a family that hangs together costs in proportion to its size.
+    """
+    drawn = entries.where("is_pivot").groupBy("bucket").agg(F.count("*").alias("hosts"))
+    pivots = Lookup(drawn, "bucket")
+    if not pivots.count:
+        return _all_links(entries, search)
+    # With the pivots in a block of their own, each other text is sent to one tile only.
+    roles = {"is_host": F.col("is_pivot"), "block": F.expr("IF(is_pivot, xxhash64(family), block)")}
+    joined = _classes(search(pivots.join(entries, "inner", stored=True).withColumns(roles)))
+    known = Lookup(joined.selectExpr("node AS id", "smallest AS root", "links"), "id")
+
+    classes = known.join(entries, "inner").groupBy("bucket", "root").count()
+    largest = classes.groupBy("bucket").agg(
+        F.max("count").alias("guests"), F.max_by("root", F.struct("count", "root")).alias("settled")
+    )
+    rest = Lookup(largest, "bucket").join(known.join(entries), probe=entries)
+    is_host, hosts = "coalesce(root <> settled, true)", "members - coalesce(guests, 0)"
+    missing = search(rest.selectExpr("*", f"{is_host} AS is_host", f"{hosts} AS hosts"))
+    return known.rows.unionByName(missing)
+
+
+def _classes(found: DataFrame) -> DataFrame:
+    """Each linked text as a ``node``, with its ``links`` and the ``smallest`` text of its class."""
+    linked = found.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
+    return connected_components(linked, found.selectExpr("id AS a", "root AS b"))
+
+
+def _plausible_pairs(entries: DataFrame, sketcher: Sketcher, settings: JoinSettings) -> DataFrame:
+    """One row per ``tile`` of two blocks, with the ids of its surviving ``pairs``, two by two.
+
+    Of a bucket's ``members``, ``hosts`` are marked ``is_host``. They meet every member, while the
+    others do not meet each other.
+    """
+    front = f"int(ceil(hosts / {settings.block_texts}))"
+    back = f"int(ceil((members - hosts) / {settings.block_texts}))"
+    seats = entries.where("hosts > 0").selectExpr(
+        "*",
+        f"IF(is_host, 0, {front}) + pmod(hash(id), IF(is_host, {front}, {back})) AS own",
+        f"explode(sequence(0, {front} + IF(is_host, {back}, 0) - 1)) AS other",
     )
     tables = seats.groupBy("bucket", F.least("own", "other"), F.greatest("own", "other")).agg(
         F.expr("bool_and(own = other) AS one_sided"),
@@ -228,9 +288,8 @@ def _verified(
     """For each text of each tile, its ``links`` to documents there and its ``root`` there."""
     places = pairs.selectExpr("tile AS place", "explode(array_distinct(pairs)) AS id")
     wanted = suspects.select("id", "content", "copies").join(places, "id", "left_semi")
-    fetched = Lookup(wanted, "id", "content").join(rows, "inner", stored=True).dropDuplicates(
-        ["id"]
-    )
+    matching = Lookup(wanted, "id", "content").join(rows, "inner", stored=True)
+    fetched = matching.dropDuplicates(["id"])
 
     def verify(tile: pa.Table, texts: pa.Table) -> pa.Table:
         ends = tile["pairs"].combine_chunks().flatten().to_numpy()

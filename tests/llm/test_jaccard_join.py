@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from feedweir.llm import jaccard_join
 from feedweir.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_classes
 from feedweir.llm.minhash import Sketcher, shingles
 from tests.llm.support import ODD_TEXTS, documents, numbered, prose, with_clashes, words
@@ -50,6 +51,12 @@ def test_small_blocks_without_broadcasts_lose_and_double_no_link(spark, as_if_la
     assert tuples(found) == brute_force(mixed_corpus())
 
 
+def test_dropping_keeps_one_text_of_each_class_when_families_exceed_a_block(spark):
+    settings = JoinSettings(block_texts=8, block_shingles=1000)
+    kept = drop_near_duplicates(numbered(spark, mixed_corpus()), settings)
+    assert tuples(kept, "doc_id") == sorted({(own,) for _, own, _ in brute_force(mixed_corpus())})
+
+
 def test_another_threshold_and_texts_that_differ_only_late(spark):
     start = prose("long", 60_000)
     texts = [*mixed_corpus(), start, f"{start} {prose(1, 3000)}", f"{start} {prose(2, 70_000)}"]
@@ -80,3 +87,24 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
 
 def test_an_empty_table(spark):
     assert similarity_classes(numbered(spark, [])).collect() == []
+
+
+def test_dropping_a_large_family_takes_linear_work_and_follows_its_stragglers(spark, monkeypatch):
+    def marked(text, *places):
+        return [f"{word}*" if at in places else word for at, word in enumerate(text)]
+
+    family = [[*words("family", 200), f"copy{n}"] for n in range(2000)]
+    # Each text of the tail is similar only to its neighbours, and the outsider to nothing.
+    tail = [marked(family[77], *range(5, 5 + 20 * n, 5)) for n in range(1, 5)]
+    outsider = marked(family[0], *range(100, 160, 10))
+    docs = numbered(spark, map(" ".join, [tail.pop(), *family, *tail, outsider]))
+
+    verified, counts = jaccard_join._verified, []
+
+    def counting(pairs, *rest):
+        counts.append(pairs.selectExpr("sum(size(pairs)) / 2").first()[0] or 0)
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    assert tuples(drop_near_duplicates(docs), "doc_id") == [(0,), (2004,)]
+    assert sum(counts) < 100 * len(family)
