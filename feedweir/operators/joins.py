@@ -31,15 +31,16 @@ class Lookup:
     It is computed once, measured, and can then be joined any number of times. Up to
     ``spark.feedweir.broadcastBytes`` it is broadcast. Beyond that both sides are shuffled, with
     each hot key of the other side spread over as many tasks as its share of the rows deserves.
+    Further ``measures`` of the rows are taken in the same pass.
     """
 
-    def __init__(self, rows: DataFrame, *key: str):
+    def __init__(self, rows: DataFrame, *key: str, **measures: Column):
         self.key = list(key)
-        self.rows, measured = materialize_measuring(
-            rows, count=F.count("*"), size=F.sum(_row_bytes(rows.schema))
+        self.rows, self.measured = materialize_measuring(
+            rows, count=F.count("*"), size=F.sum(_row_bytes(rows.schema)), **measures
         )
-        self.count: int = measured["count"]
-        self.is_small: bool = (measured["size"] or 0) <= broadcast_limit(rows.sparkSession)
+        self.count: int = self.measured["count"]
+        self.is_small: bool = (self.measured["size"] or 0) <= broadcast_limit(rows.sparkSession)
 
     def renamed(self, **new_names: str) -> Lookup:
         """The same stored rows with some columns under other names."""
@@ -70,6 +71,28 @@ class Lookup:
         return Lookup(having_keys(self.rows, facts, *self.key), *self.key)
 
 
+class WantedKeys(Lookup):
+    """Keys to be found in a stored table.
+
+    The range of each whole or text column reaches the scan, which then skips the row groups and
+    pages outside it. Where keys rise with time, a batch thus reads only the recent part of a table.
+    """
+
+    def __init__(self, keys: DataFrame):
+        ordered = (T.IntegralType, T.StringType)
+        self._ranged = [field.name for field in keys.schema if isinstance(field.dataType, ordered)]
+        lows = {f"least_{name}": F.min(name) for name in self._ranged}
+        highs = {f"greatest_{name}": F.max(name) for name in self._ranged}
+        super().__init__(keys, *keys.columns, **lows, **highs)
+
+    def found_in(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have one of these keys."""
+        for name in self._ranged:
+            ends = (self.measured[f"{end}_{name}"] for end in ("least", "greatest"))
+            stored = stored.where(F.col(name).between(*ends))
+        return self.join(stored, "left_semi", stored=True) if self.count else stored.limit(0)
+
+
 def join_all(
     facts: DataFrame,
     lookups: Collection[Lookup],
@@ -105,9 +128,8 @@ def message_sample(messages: DataFrame) -> DataFrame:
 
 
 def having_keys(stored: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
-    """The stored rows whose key occurs in ``keys``. Few keys cost a scan and no shuffle."""
-    wanted = Lookup(keys.select(*key).distinct(), *key)
-    return wanted.join(stored, "left_semi", stored=True) if wanted.count else stored.limit(0)
+    """The stored rows whose key occurs in ``keys``. Few keys cost a scan of their range alone."""
+    return WantedKeys(keys.select(*key).distinct()).found_in(stored)
 
 
 def key_set(rows: DataFrame, key: str, flag: str) -> Lookup:

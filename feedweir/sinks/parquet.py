@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweir.files import Files
-from feedweir.operators.joins import Lookup, broadcast_limit, having_keys
+from feedweir.operators.joins import WantedKeys, broadcast_limit, having_keys
 from feedweir.plans.feeds import MESSAGE_ID
 from feedweir.plans.tables import Table
 from feedweir.sinks.store import deleted_from, no_rows
@@ -71,7 +71,7 @@ class ParquetStore:
         """
         if batch is not None and self.has_batch(table, batch):
             return
-        keys = Lookup(gone, *gone.columns) if self.exists(table) else None
+        keys = WantedKeys(gone) if self.exists(table) else None
         if not (keys and keys.count and (touched := self._files_holding(table, keys))):
             if added is not None:
                 self._commit(table, added, batch, replaced=[])
@@ -141,9 +141,9 @@ class ParquetStore:
         folder = f"{self.root}/_superseded/{table}"
         return [f"{folder}/{name}" for name in self._files.names(folder)]
 
-    def _files_holding(self, table: str, keys: Lookup) -> list[str]:
+    def _files_holding(self, table: str, keys: WantedKeys) -> list[str]:
         path = F.substring_index("_metadata.file_path", "/", -2).alias("_path")
-        found = keys.join(self.read(table).select(*keys.key, path), "left_semi")
+        found = keys.found_in(self.read(table).select(*keys.key, path))
         return [row[0] for row in found.select("_path").distinct().collect()]
 
     def _with_whole_batches(self, table: str, paths: Sequence[str]) -> list[str]:
