@@ -96,6 +96,18 @@ def mix_sources(docs: DataFrame, weigh: Weigh, **options: float) -> DataFrame:
     return Mix(document_sizes(docs), weigh, **options).emit(docs)
 
 
+def tally(sizes: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Each ``doc_id`` and ``source`` with its ``size`` and how much was ``taken``, repeats counted.
+
+    ``emitted`` is what :meth:`Mix.emit` made of ``sizes``. Rows that agree in id and source, null
+    included, count as one document of their summed size.
+    """
+    offered = sizes.selectExpr("doc_id", "source", "size", "0L AS taken")
+    taken = emitted.selectExpr("doc_id", "source", "0L AS size", "size AS taken")
+    sums = [F.sum(name).alias(name) for name in ("size", "taken")]
+    return offered.union(taken).groupBy("doc_id", "source").agg(*sums)
+
+
 def _key() -> Column:
     """The source as a join key that is never null."""
     return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))

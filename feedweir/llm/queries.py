@@ -8,7 +8,7 @@ from feedweir.llm.corpus import in_fold, read_table
 from feedweir.llm.html_text import extract_main_text
 from feedweir.llm.jaccard_join import similarity_classes
 from feedweir.llm.language_model import fit_language_model, score_documents
-from feedweir.llm.mixing import Mix, cyclic_weights, document_sizes
+from feedweir.llm.mixing import Mix, cyclic_weights, document_sizes, tally
 from feedweir.llm.quality import judge_quality
 from feedweir.llm.token_counts import PieceCounter, count_tokens, read_pieces
 from feedweir.llm.top_k import quantized, top_k_search
@@ -39,12 +39,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document.
 
-    The sources weigh 1, 2 and 3 in turn, and none is repeated more than three times.
+    The sources weigh 1, 2 and 3 in turn, and none is repeated more than three times. Rows that
+    agree in id and source, null included, count as one document.
     """
     sizes = document_sizes(read_table(spark, data_dir, "documents"))
     mix = Mix(sizes, SOURCE_WEIGHTS)
-    taken = mix.emit(sizes).groupBy("doc_id").agg(F.sum("size").alias("taken"))
-    rows = mix.with_targets(sizes).join(taken, "doc_id", "left").fillna({"taken": 0})
+    rows = mix.with_targets(tally(sizes, mix.emit(sizes)))
     return rows.select("doc_id", "size", "source_size", "target", "taken", "source", "rate")
 
 

@@ -49,3 +49,12 @@ def test_each_source_of_the_sample_comes_near_its_target(spark, data_root):
     for _, source_size, target, size, taken, beyond_limit in sources:
         assert size == source_size and beyond_limit <= 0
         assert taken == pytest.approx(target, rel=0.05)
+
+
+def test_the_report_counts_repeated_rows_and_rows_without_an_id_once(spark, tmp_path):
+    rows = [(1, "a b", "en", "x"), (1, "a b", "en", "x"), (None, "c d e", "en", "x")]
+    rows += [(2, None, None, "x")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = source_mix(spark, str(tmp_path))
+    expected = [(None, 3, 3, 7.0), (1, 4, 4, 7.0), (2, 0, 0, 7.0)]
+    assert tuples(report, "doc_id", "size", "taken", "target") == expected
