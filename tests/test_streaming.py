@@ -162,7 +162,11 @@ def test_a_batch_of_a_long_stream_costs_and_leaves_no_more_than_the_one_before(
             customer_records=[message(number, {"customer_id": f"c{number}"})],
             product_records=[message(number, {"product_id": 1})],
         )
-    shared, calls, costs = Path(urlparse(shared_folder(spark)).path), [], []
+    # Other sessions may write to the shared folder, so all intermediates go to this one's part.
+    shared_folder(spark)
+    own_part = spark.sparkContext.getCheckpointDir()
+    monkeypatch.setattr("feedweir.cluster.shared_folder", lambda _: own_part)
+    shared, calls, costs = Path(urlparse(own_part).path), [], []
 
     def counted(action):
         return lambda *arguments: (calls.append(action), action(*arguments))[1]
