@@ -1,56 +1,76 @@
 """Score documents with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-Fitting reads the training texts twice: to find the contexts that are frequent enough, and to count
-every token after each of them. No count is pruned, so the model grows with the corpus and is kept
-as a sharded table. Scoring settles the most common predictions where the text is, which also keeps
-hot words and word pairs out of the shuffle, and sends the others to their shards.
+Neither contexts nor counts are bounded, so the model grows with the corpus and is kept in sharded
+tables. Every task knows the hot contexts, those too common for one shard, and the commonest
+predictions in them. That decides where a token is worked on, never what the model is.
+
+A prediction has two parts. That of the longest hot context comes from this cache, or else from a
+shard of the hot counts. That of all longer contexts comes from the one shard with their subtree.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.cluster import shuffle_partitions, write_aside
+from feedweir.cluster import configured, shuffle_partitions, write_aside
 from feedweir.llm.batches import broadcast, factorized, positions_in, run_starts, run_sums, slices
 from feedweir.llm.corpus import filled_id, original_id
-from feedweir.llm.parcels import PARCELS, Columns, Kind, deliver, joined, receive
-from feedweir.llm.suffix_tree import ROOT, ContextTree, Counts, Tokens
+from feedweir.llm.parcels import PARCELS, Columns, CompactKind, Kind, deliver, joined, receive
+from feedweir.llm.suffix_tree import (
+    ROOT,
+    ContextTree,
+    Counts,
+    StateFilter,
+    Subtrees,
+    Tokens,
+    grow_subtrees,
+)
 
 Batches = Iterator[pa.RecordBatch]
 
-# Symbol, state and count; document, symbol and state; document and the sums named in _SUMS.
-_COUNTS = Kind(0, "u8", "i4", "i8")
-_QUESTIONS = Kind(1, "i8", "u8", "i4")
-_PARTIALS = Kind(2, "i8", "i8", "i8", "i8", "i8")
+# Symbol, hot state and count; context, symbol and count; hot state with a subtree; context.
+_COUNTS = CompactKind(0, "u8", "i8", "i8")
+_SUBTREES = CompactKind(1, "u8", "u8", "i8")
+_ANCHORS = Kind(2, "i8")
+_CONTEXTS = Kind(3, "u8")
+# Document, symbol, hot state and what its subtree predicts; document and the sums named in _SUMS.
+_QUESTIONS = CompactKind(4, "i8", "u8", "i8", "f8", "f8")
+_PARTIALS = CompactKind(5, "i8", "i8", "i8", "i8", "i8")
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
 
 _CHUNK_BYTES = 4 * 1024 * 1024
+# A context is hot from this part of a shard's tokens on, if it has _HOT_SHARE of all tokens.
+_HOT_LOAD = 0.25
+_HOT_SHARE = 2e-5
+# Tokens with this share travel as small numbers, and every task knows their counts.
+_FREQUENT_SHARE = 2e-7
 # Predictions with this share of the training tokens go to every task: at most its inverse per
 # depth.
 _COMMON_SHARE = 2e-6
 # Logarithms are added as multiples of this, so that the order of addition cannot matter.
 _UNIT = 2.0**-32
+# Each step of fitting stores its result, so Spark can free that step's shuffle at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """A context of up to ``depth`` tokens becomes a state if it is frequent and says something new.
 
-    It must precede ``least_count`` tokens and ``least_share`` of all tokens, which bounds the tree.
-    Its divergence from its suffix, times its count, must reach ``least_divergence`` nats. That is
-    estimated leaving each token out in turn, since the plain estimate is large for any rare
-    context. ``discount`` and ``strength`` smooth the states. A shard serves about ``shard_tokens``
-    tokens.
+    It must precede ``least_count`` tokens, however large the corpus. Its divergence from its
+    suffix, times its count, must reach ``least_divergence`` nats. That is estimated leaving each
+    token out in turn, since the plain estimate is large for any rare context. ``discount`` and
+    ``strength`` smooth the states. A shard serves about ``shard_tokens`` tokens.
     """
 
     depth: int = 3
     least_count: int = 8
-    least_share: float = 2e-5
     least_divergence: float = 2.0
     discount: float = 0.85
     strength: float = 20.0
@@ -58,12 +78,30 @@ class TreeSettings:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A fitted tree, and its counts as a table in the shared folder with one row per shard."""
+class HotModel:
+    """The hot contexts, and their counts as a table in the shared folder with one row per shard."""
 
     tree: ContextTree
     counts: DataFrame
     shards: int
+    depth: int
+
+
+@dataclass(frozen=True)
+class LanguageModel(HotModel):
+    """A fitted tree: its hot part, and all other states as a table with one row per shard."""
+
+    subtrees: DataFrame
+
+    def count_states(self) -> int:
+        """How many contexts are retained, the root included."""
+
+        def count(batches: Batches) -> Batches:
+            for _, (contexts, _, _) in receive(batches, _SUBTREES):
+                yield pa.record_batch({"states": [len(run_starts(contexts))]})
+
+        below = self.subtrees.mapInArrow(count, "states bigint").agg(F.sum("states")).first()[0]
+        return int(self.tree.retained.sum()) + (below or 0)
 
 
 def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
@@ -72,18 +110,24 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings())
     Without any text the model knows only the unknown token, and gives it probability 1.
     """
     texts = docs.select("text")
-    tree = _candidate_tree(texts, settings)
-    size = int(tree.totals[ROOT])
-    shards = max(shuffle_partitions(docs.sparkSession), math.ceil(size / settings.shard_tokens))
-    model = LanguageModel(tree, _count(texts, tree, shards), shards)
-
-    tree.totals, tree.types = _sum_by_state(model, _extents, "totals", "types").astype(np.int64)
-    tree.totals[ROOT] = size
-    tree.types[ROOT] += len(tree.frequent)
-    (divergences,) = _sum_by_state(model, _divergences, "divergence")
-    frequent = tree.totals >= max(settings.least_count, settings.least_share * size)
-    tree.retain(frequent & (divergences >= settings.least_divergence))
-    return model
+    with configured(docs.sparkSession, _FREE_SHUFFLES):
+        tree, shards = _hot_tree(texts, settings)
+        size = int(tree.totals[ROOT])
+        hot = HotModel(tree, _count(texts, tree, shards), shards, settings.depth)
+
+        tree.totals, tree.types = _sum_by_state(hot, _extents, "totals", "types").astype(np.int64)
+        tree.totals[ROOT] = size
+        tree.types[ROOT] += len(tree.frequent)
+        (divergences,) = _sum_by_state(hot, _divergences, "divergence")
+        grown = _grow(texts, hot, settings)
+
+    passed = (tree.totals >= settings.least_count) & (divergences >= settings.least_divergence)
+    anchors = grown.where(F.col("kind") == _ANCHORS.number).toArrow().to_batches()
+    for _, (states,) in receive(anchors, _ANCHORS):
+        passed[states] = True
+    tree.retain(passed)
+    subtrees = grown.where(F.col("kind") == _SUBTREES.number)
+    return LanguageModel(tree, hot.counts, shards, settings.depth, subtrees)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -94,34 +138,65 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model. A null or empty text has one token, its end. Rows that share an id, null included, are
     parts of one document and are added up. Other columns are ignored.
     """
-    spark, shards = docs.sparkSession, model.shards
-    tree, common = broadcast(spark, model.tree), broadcast(spark, _common_predictions(model))
+    spark, shards, depth = docs.sparkSession, model.shards, model.depth
+    shared = broadcast(spark, _common_predictions(model, left_out=0))
+    possible = broadcast(spark, _state_filter(model))
+    # Document, symbol, hot state and history.
+    positions = CompactKind(6, "i8", "u8", "i8", *["u8"] * depth)
 
     def ask(batches: Batches) -> Batches:
+        tree = shared.value.tree
+        bases = np.append(0, _logarithms(tree.base(tree.overall[1:])))
         for chunk in _chunks(batches):
-            yield from _questions(chunk, tree.value, *common.value, shards)
+            ids, tokens = chunk["id"].to_numpy(), Tokens(chunk["text"])
+            symbols, states = tree.symbols(tokens), tree.states(tokens)
+            history = tokens.history(symbols, np.arange(len(symbols)), depth)
+            possible.value.trim(history, tree.depths[states])
+            keys, logs = tree.subtrees(states, history), np.zeros(len(symbols), np.int64)
+
+            all_hot = np.flatnonzero(keys == 0)
+            cached = shared.value.predict(symbols[all_hot], states[all_hot])
+            settled, uncached = all_hot[cached > 0], all_hot[cached == 0]
+            logs[settled] = _logarithms(cached[cached > 0])
+            frequent = tree.is_frequent(symbols)
+            figures = (frequent, bases[symbols * frequent], logs)
+            sums = [run_sums(figure, tokens.offsets) for figure in figures]
+            yield _PARTIALS.send(ids, shards, ids, tokens.counts, *sums)
+
+            keys[uncached] = tree.shard_keys(symbols[uncached], states[uncached])
+            at = np.delete(np.arange(len(keys)), settled)
+            columns = (ids.repeat(tokens.counts), symbols, states, *history)
+            yield positions.send(keys[at], shards, *[column[at] for column in columns])
+
+    def resolve(batches: Batches) -> Batches:
+        subtrees = Subtrees(shared.value.tree, *_SUBTREES.empty())
+        for kind, columns in receive(batches, _SUBTREES, _PARTIALS, positions):
+            if kind is _SUBTREES:
+                subtrees = Subtrees(shared.value.tree, *columns)
+            elif kind is _PARTIALS:
+                yield _PARTIALS.send(columns[0], shards, *columns)
+            else:
+                yield from _questions(shared.value, subtrees, columns, shards)
 
     def answer(batches: Batches) -> Batches:
-        counts = Counts(tree.value, *_COUNTS.empty())
+        tree = shared.value.tree
+        counts = Counts(tree, *_COUNTS.empty())
         for kind, columns in receive(batches, _COUNTS, _QUESTIONS, _PARTIALS):
             if kind is _COUNTS:
-                counts = Counts(tree.value, *columns)
+                counts = Counts(tree, *columns)
                 continue
-            partials = _answers(tree.value, counts, *columns) if kind is _QUESTIONS else columns
+            partials = _summed(_answers(tree, counts, columns) if kind is _QUESTIONS else columns)
             yield _PARTIALS.send(partials[0], shards, *partials)
 
     def add_up(batches: Batches) -> Batches:
         totals = _PARTIALS.empty()
         for _, columns in receive(batches, _PARTIALS):
-            ids, *sums = joined([totals, columns])
-            distinct, codes = factorized(ids)
-            totals = [distinct, *np.zeros((len(sums), len(distinct)), np.int64)]
-            for total, parts in zip(totals[1:], sums):
-                np.add.at(total, codes, parts)
+            totals = _summed(joined([totals, columns]))
         yield pa.record_batch(totals, ["id", *_SUMS])
 
     asked = docs.select(filled_id().alias("id"), "text").mapInArrow(ask, PARCELS)
-    answered = deliver(asked.unionByName(model.counts), shards).mapInArrow(answer, PARCELS)
+    resolved = deliver(asked.unionByName(model.subtrees), shards).mapInArrow(resolve, PARCELS)
+    answered = deliver(resolved.unionByName(model.counts), shards).mapInArrow(answer, PARCELS)
     schema = ", ".join(f"{name} bigint" for name in ("id", *_SUMS))
     return deliver(answered, shards).mapInArrow(add_up, schema).select(
         original_id("id").alias("doc_id"),
@@ -133,18 +208,36 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+class _Cache:
+    """The hot ``tree`` with its commonest predictions, and those of frequent tokens at the root."""
+
+    def __init__(self, tree: ContextTree, left_out: int, keys: np.ndarray, values: np.ndarray):
+        self.tree, self._left_out = tree, left_out
+        self._keys, self._probabilities = keys, np.append(values, 0)
+
+    def predict(self, symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """Each symbol's probability in the longest retained suffix of its state, or 0 if absent."""
+        tree, frequent = self.tree, self.tree.is_frequent(symbols)
+        probabilities = tree.base(tree.overall[symbols * frequent] - self._left_out) * frequent
+        states = tree.retained_suffixes(states)
+        inner = np.flatnonzero(frequent & (states != ROOT))
+        found = positions_in(self._keys, _keys(tree, symbols[inner], states[inner]))
+        probabilities[inner] = self._probabilities[found]
+        return probabilities
+
+
 def _chunks(batches: Batches) -> Batches:
     return (batch[part] for batch in batches for part in slices(batch["text"], _CHUNK_BYTES))
 
 
-def _candidate_tree(texts: DataFrame, settings: TreeSettings) -> ContextTree:
-    """Every context that may be frequent enough, found for all depths in one pass.
+def _hot_tree(texts: DataFrame, settings: TreeSettings) -> tuple[ContextTree, int]:
+    """The hot contexts and frequent tokens, found in one pass, and the number of shards.
 
-    A chunk reports the contexts with half the least share in it, so a sum falls short by less than
-    half that share of the corpus. Allowing for this misses no context, and lets at most
-    ``2 / least_share`` through per depth. The exact counts decide later.
+    Single tokens are counted exactly. A chunk reports longer contexts if they have half the hot
+    share in it, so a sum falls short by less than half that share of the corpus. Allowing for this
+    misses no hot context, and lets at most ``2 / _HOT_SHARE`` through per depth.
     """
-    depth, slack = settings.depth, settings.least_share / 2
+    depth, slack = settings.depth, _HOT_SHARE / 2
 
     def report(batches: Batches) -> Batches:
         for chunk in _chunks(batches):
@@ -155,24 +248,28 @@ def _candidate_tree(texts: DataFrame, settings: TreeSettings) -> ContextTree:
         reported.groupBy("depth", "context", "suffix").agg(F.sum("seen").alias("seen"))
     )
     size = sums.where("depth = 0").agg(F.sum("seen")).first()[0] or 0
-    least = max(settings.least_count, settings.least_share * size) - slack * size
-    tree = ContextTree(
-        sums.where(F.col("seen") >= least).toArrow(), settings.discount, settings.strength
-    )
+    shards = max(shuffle_partitions(texts.sparkSession), math.ceil(size / settings.shard_tokens))
+    least = (max(_HOT_LOAD / shards, _HOT_SHARE) - slack) * size
+    hot = sums.where((F.col("seen") >= least) & (F.col("depth") <= depth))
+    frequent = sums.where((F.col("seen") >= _FREQUENT_SHARE * size) & (F.col("depth") == 1))
+    frequent = frequent.select("context", "seen")
+    tree = ContextTree(hot.toArrow(), frequent.toArrow(), settings.discount, settings.strength)
     tree.totals[ROOT] = size
-    return tree
+    return tree, shards
 
 
-def _count(texts: DataFrame, candidates: ContextTree, shards: int) -> DataFrame:
-    """The stored counts. A chunk sends each distinct symbol and longest context once."""
-    shared = broadcast(texts.sparkSession, candidates)
+def _count(texts: DataFrame, hot: ContextTree, shards: int) -> DataFrame:
+    """The counts that the tree lacks. A chunk sends each distinct symbol and hot state once."""
+    shared = broadcast(texts.sparkSession, hot)
 
     def tally(batches: Batches) -> Batches:
         tree = shared.value
         for chunk in _chunks(batches):
             tokens = Tokens(chunk["text"])
-            distinct, codes = factorized(tree.symbols(tokens))
-            keys, counts = np.unique(codes * len(tree) + tree.states(tokens), return_counts=True)
+            symbols, states = tree.symbols(tokens), tree.states(tokens)
+            lacking = (states != ROOT) | ~tree.is_frequent(symbols)
+            distinct, codes = factorized(symbols[lacking])
+            keys, counts = np.unique(codes * len(tree) + states[lacking], return_counts=True)
             symbols, states = distinct[keys // len(tree)], keys % len(tree)
             yield _COUNTS.send(tree.shard_keys(symbols, states), shards, symbols, states, counts)
 
@@ -188,8 +285,63 @@ def _count(texts: DataFrame, candidates: ContextTree, shards: int) -> DataFrame:
     return write_aside(deliver(texts.mapInArrow(tally, PARCELS), shards).mapInArrow(merge, PARCELS))
 
 
+def _grow(texts: DataFrame, hot: HotModel, settings: TreeSettings) -> DataFrame:
+    """The stored subtrees of each shard, and the hot states that they hang from.
+
+    Every token with a context that is not hot goes to its subtree, by way of the hot counts unless
+    the cache has its probability. Reading the texts once for each way spares most tokens a shuffle.
+    """
+    shared = broadcast(texts.sparkSession, _common_predictions(hot, left_out=1))
+    shards, tests = hot.shards, (settings.least_count, settings.least_divergence)
+    # Hot state, symbol and history; the same after the symbol's probability in that state.
+    types = ("i8", "u8", *["u8"] * settings.depth)
+    positions, predicted = CompactKind(6, *types), CompactKind(7, "f8", *types)
+
+    def read(batches: Batches, cached: bool) -> Batches:
+        tree = shared.value.tree
+        for chunk in _chunks(batches):
+            tokens = Tokens(chunk["text"])
+            symbols, states = tree.symbols(tokens), tree.states(tokens)
+            at = np.flatnonzero((shared.value.predict(symbols, states) > 0) == cached)
+            columns = [states[at], symbols[at], *tokens.history(symbols, at, settings.depth)]
+            subtrees = tree.subtrees(columns[0], columns[2:])
+            keys = subtrees if cached else tree.shard_keys(columns[1], columns[0])
+            if not subtrees.all():
+                keys, *columns = (column[subtrees != 0] for column in (keys, *columns))
+            yield positions.send(keys, shards, *columns)
+
+    def look_up(batches: Batches) -> Batches:
+        tree = shared.value.tree
+        counts = Counts(tree, *_COUNTS.empty())
+        for kind, columns in receive(batches, _COUNTS, positions):
+            if kind is _COUNTS:
+                counts = Counts(tree, *columns)
+                continue
+            states, symbols, *history = columns
+            inherited, _ = counts.predict(symbols, states, left_out=1)
+            yield predicted.send(tree.subtrees(states, history), shards, inherited, *columns)
+
+    def grow(batches: Batches) -> Batches:
+        cache = shared.value
+        received = joined(
+            columns if kind is predicted else [cache.predict(columns[1], columns[0]), *columns]
+            for kind, columns in receive(batches, positions, predicted)
+        )
+        if received:
+            _, state, _, *history = (column[:1] for column in received)
+            own_key = cache.tree.subtrees(state, history)
+            columns, anchors = grow_subtrees(cache.tree, received, *tests)
+            yield _SUBTREES.send(own_key.repeat(len(columns[0])), shards, *columns)
+            yield _ANCHORS.send(own_key.repeat(len(anchors)), shards, anchors)
+
+    direct, asked = (texts.mapInArrow(partial(read, cached=way), PARCELS) for way in (True, False))
+    looked_up = deliver(asked.unionByName(hot.counts), shards).mapInArrow(look_up, PARCELS)
+    sent = direct.unionByName(looked_up)
+    return write_aside(deliver(sent, shards).mapInArrow(grow, PARCELS))
+
+
 def _over_shards(
-    model: LanguageModel, work: Callable[[ContextTree, Counts], Columns], **types: str
+    model: HotModel, work: Callable[[ContextTree, Counts], Columns], **types: str
 ) -> DataFrame:
     """The columns that ``work`` makes of each shard, under the given names and types."""
     tree = broadcast(model.counts.sparkSession, model.tree)
@@ -203,7 +355,7 @@ def _over_shards(
 
 
 def _sum_by_state(
-    model: LanguageModel, measure: Callable[[ContextTree, Counts], Columns], *names: str
+    model: HotModel, measure: Callable[[ContextTree, Counts], Columns], *names: str
 ) -> np.ndarray:
     """Sum figures of the entries over all shards: a line per figure and a place per node."""
 
@@ -211,8 +363,8 @@ def _sum_by_state(
         states, codes = factorized(counts.states)
         return [states, *[np.bincount(codes, figure) for figure in measure(tree, counts)]]
 
-    partial = _over_shards(model, partial_sums, state="int", **dict.fromkeys(names, "double"))
-    summed = partial.groupBy("state").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
+    parts = _over_shards(model, partial_sums, state="bigint", **dict.fromkeys(names, "double"))
+    summed = parts.groupBy("state").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
     sums = np.zeros((len(names), len(model.tree)))
     sums[:, summed["state"].to_numpy()] = [summed[name].to_numpy() for name in names]
     return sums
@@ -229,52 +381,75 @@ def _divergences(tree: ContextTree, counts: Counts) -> Columns:
     return [counts.counts * np.log(own / inherited)]
 
 
-def _common_predictions(model: LanguageModel) -> Columns:
-    """The keys and logarithms of the commonest predictions, and of frequent tokens at the root."""
+def _common_predictions(model: HotModel, left_out: int) -> _Cache:
+    """The cache of the commonest predictions in the retained hot states."""
 
     def commonest(tree: ContextTree, counts: Counts) -> Columns:
         common = (counts.counts >= _COMMON_SHARE * tree.totals[ROOT]) & (counts.states != ROOT)
         common &= tree.retained[counts.states] & tree.is_frequent(counts.symbols)
         symbols, states = counts.symbols[common], counts.states[common]
-        return [_keys(tree, symbols, states), _logarithms(counts.predict(symbols, states)[0])]
-
-    tree, found = model.tree, _over_shards(model, commonest, key="bigint", log="bigint").toArrow()
-    at_root = [_keys(tree, tree.frequent, ROOT), _logarithms(tree.base(tree.totals[tree.frequent]))]
-    return joined([at_root, [column.to_numpy() for column in found.columns]])
-
-
-def _questions(
-    chunk: pa.RecordBatch, tree: ContextTree, keys: np.ndarray, logs: np.ndarray, shards: int
-) -> Batches:
-    """Each document's sums over its common predictions, and a question for each other token."""
-    ids, tokens = chunk["id"].to_numpy(), Tokens(chunk["text"])
-    symbols, states = tree.symbols(tokens), tree.states(tokens)
-    found, frequent = np.full(len(symbols), -1), tree.is_frequent(symbols)
-    found[frequent] = positions_in(keys, _keys(tree, symbols[frequent], states[frequent]))
-    settled = found >= 0
-    counts = run_sums(settled, tokens.offsets)
-    offsets = np.cumsum([0, *counts])
-    bases = _logarithms(tree.base(tree.totals))[symbols[settled]]
-    sums = [
-        tokens.counts, counts, run_sums(bases, offsets), run_sums(logs[found[settled]], offsets)
-    ]
-    yield _PARTIALS.send(ids, shards, ids, *sums)
-
-    asker, symbols, states = ids.repeat(tokens.counts - counts), symbols[~settled], states[~settled]
-    yield _QUESTIONS.send(tree.shard_keys(symbols, states), shards, asker, symbols, states)
-
-
-def _answers(
-    tree: ContextTree, counts: Counts, askers: np.ndarray, symbols: np.ndarray, states: np.ndarray
-) -> Columns:
-    probabilities, overall = counts.predict(symbols, states)
-    starts = run_starts(askers)
-    figures = (overall > 0, _logarithms(tree.base(overall)), _logarithms(probabilities))
-    sums = [np.add.reduceat(figure, starts, dtype=np.int64) for figure in figures]
-    return [askers[starts], np.zeros_like(starts), *sums]
-
-
-def _keys(tree: ContextTree, symbols: np.ndarray, states: np.ndarray | int) -> np.ndarray:
+        return [_keys(tree, symbols, states), counts.predict(symbols, states, left_out)[0]]
+
+    found = _over_shards(model, commonest, key="bigint", probability="double").toArrow()
+    return _Cache(model.tree, left_out, *[column.to_numpy() for column in found.columns])
+
+
+def _state_filter(model: LanguageModel) -> StateFilter:
+    """The filter of the sharded states. Each of its pieces is filled by one task."""
+    shards = model.shards
+
+    def listed(batches: Batches) -> Batches:
+        for _, (contexts, _, _) in receive(batches, _SUBTREES):
+            contexts = contexts[run_starts(contexts)]
+            yield _CONTEXTS.send(StateFilter.piece_of(contexts), shards, contexts)
+
+    def fill(batches: Batches) -> Batches:
+        own = StateFilter()
+        for _, (contexts,) in receive(batches, _CONTEXTS):
+            own.add(contexts)
+        for piece in np.flatnonzero(own.pieces.any(axis=1)):
+            yield pa.record_batch({"piece": [piece], "bits": [own.pieces[piece].tobytes()]})
+
+    delivered, whole = deliver(model.subtrees.mapInArrow(listed, PARCELS), shards), StateFilter()
+    for piece, bits in delivered.mapInArrow(fill, "piece bigint, bits binary").collect():
+        whole.pieces[piece] = np.frombuffer(bits, np.uint8)
+    return whole
+
+
+def _questions(cache: _Cache, subtrees: Subtrees, positions: Columns, shards: int) -> Batches:
+    """Each document's score over its cached predictions, and a question for each other token."""
+    askers, symbols, states, *history = positions
+    own, share = subtrees.predict(symbols, history)
+    cached = cache.predict(symbols, states)
+    settled, at = np.flatnonzero(cached), np.flatnonzero(cached == 0)
+    starts = run_starts(askers[settled])
+    scores = np.add.reduceat(_logarithms((own + share * cached)[settled]), starts)
+    ids, nothing = askers[settled[starts]], np.zeros_like(starts)
+    yield _PARTIALS.send(ids, shards, ids, nothing, nothing, nothing, scores)
+
+    columns = [column[at] for column in (askers, symbols, states, own, share)]
+    yield _QUESTIONS.send(cache.tree.shard_keys(symbols[at], states[at]), shards, *columns)
+
+
+def _answers(tree: ContextTree, counts: Counts, questions: Columns) -> Columns:
+    """What each token adds. Frequent ones were counted for the root where their text was read."""
+    askers, symbols, states, own, share = questions
+    inherited, overall = counts.predict(symbols, tree.retained_suffixes(states))
+    rare, logs = ~tree.is_frequent(symbols), _logarithms(own + share * inherited)
+    at_root = [(rare & (overall > 0)).astype(np.int64), rare * _logarithms(tree.base(overall))]
+    return [askers, np.zeros_like(askers), *at_root, logs]
+
+
+def _summed(partials: Columns) -> Columns:
+    ids, *sums = partials
+    distinct, codes = factorized(ids)
+    totals = np.zeros((len(sums), len(distinct)), np.int64)
+    for total, parts in zip(totals, sums):
+        np.add.at(total, codes, parts)
+    return [distinct, *totals]
+
+
+def _keys(tree: ContextTree, symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
     return symbols.astype(np.int64) * len(tree) + states
 
 

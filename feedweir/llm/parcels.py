@@ -56,6 +56,40 @@ class Kind:
         )
 
 
+class CompactKind(Kind):
+    """Records of 64-bit columns that mostly hold small numbers.
+
+    Their three low bytes are compressed each apart, and the few longer values follow in full.
+    """
+
+    _LONG = 2**24 - 1
+
+    def pack(self, columns: Columns) -> bytes:
+        parts = [len(columns[0]).to_bytes(8, "little")]
+        for column, kind in zip(columns, self.types):
+            values = column.astype(kind, copy=False).view(np.uint64)
+            short = np.minimum(values, np.uint64(self._LONG)).astype(np.uint32)
+            parts += [(short >> shift).astype(np.uint8).tobytes() for shift in (0, 8, 16)]
+            parts.append(values[short == self._LONG].tobytes())
+        stream = zstandard.ZstdCompressor(1).compressobj(sum(map(len, parts)))
+        block_end = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+        blocks = [stream.compress(part) + stream.flush(block_end) for part in parts]
+        return b"".join([*blocks, stream.flush()])
+
+    def unpack(self, parcel: bytes) -> Columns:
+        data = zstandard.decompress(parcel)
+        count, at, columns = int.from_bytes(data[:8], "little"), 8, []
+        for kind in self.types:
+            planes = np.frombuffer(data, np.uint8, 3 * count, at).reshape(3, count)
+            low, middle, high = planes.astype(np.uint32)
+            values = (low | middle << 8 | high << 16).astype(np.uint64)
+            long = np.flatnonzero(values == self._LONG)
+            values[long] = np.frombuffer(data, np.uint64, len(long), at + 3 * count)
+            columns.append(values.view(kind))
+            at += 3 * count + 8 * len(long)
+        return columns
+
+
 def deliver(parcels: DataFrame, shards: int) -> DataFrame:
     """One partition per shard, with its parcels in order of kind."""
     return parcels.repartitionById(shards, "shard").sortWithinPartitions("kind")

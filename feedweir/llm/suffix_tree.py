@@ -1,12 +1,13 @@
 """The parts of a probabilistic suffix tree that a task works with.
 
-The tree of contexts is bounded and goes to every task. What follows each context is not bounded,
-so those counts are split into shards.
+The hot contexts, those too common for one shard, go to every task, and what follows them is split
+into shards. Each subtree below them lies whole in one shard, contexts and counts alike.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -25,6 +26,8 @@ ROOT = 0
 
 # Stands for the end of a text, and as a context for the start of one.
 _END = np.uint64(0xE7037ED1A0B428DB)
+# The symbol in a history that reaches back beyond the start of its text.
+_NOTHING = np.uint64(0)
 
 
 class Tokens:
@@ -48,18 +51,26 @@ class Tokens:
         at, contexts = at[reach], contexts[reach]
         return at, contexts, chained(contexts, self.hashes[at - depth])
 
+    def history(self, symbols: np.ndarray, at: np.ndarray, depth: int) -> list[np.ndarray]:
+        """The symbols before some positions, the latest first."""
+        places = self._places[at]
+        return [
+            np.where(places >= back - 1, symbols.take(at - back, mode="wrap"), _NOTHING)
+            for back in range(1, depth + 1)
+        ]
+
     def frequent_contexts(self, most_depth: int, share: float) -> Iterator[pa.RecordBatch]:
-        """The contexts before at least this share of the positions, with suffix and count."""
+        """Single tokens, and the longer contexts that reach this share, with suffix and count."""
         size = len(self.hashes)
         at, contexts = np.arange(size), np.zeros(size, np.uint64)
         suffixes = contexts
-        for depth in range(most_depth + 1):
+        for depth in range(max(most_depth, 1) + 1):
             if depth:
                 at, suffixes, contexts = self.extend(at, contexts, depth)
             distinct, codes = factorized(contexts)
             counts, suffix = np.bincount(codes), np.zeros_like(distinct)
             suffix[codes] = suffixes
-            frequent = counts >= share * size
+            frequent = counts >= (share * size if depth > 1 else 0)
             found = {
                 "depth": np.full(len(distinct), depth, np.int32),
                 "context": distinct.view(np.int64),
@@ -71,18 +82,22 @@ class Tokens:
 
 
 class ContextTree:
-    """Candidate contexts, numbered by depth. A node's parent is its context less the oldest token.
+    """The hot contexts, numbered by depth. A node's parent is its context less the oldest token.
 
     Fitting fills in ``totals`` and ``types``, the numbers of tokens and of distinct tokens seen
-    after each context, and ``retained``, the nodes that are states of the model.
+    after each context, and ``retained``, the nodes that are states of the model. The ``frequent``
+    tokens are numbered from 1, and ``overall`` has their counts under those numbers.
     """
 
-    def __init__(self, candidates: pa.Table, discount: float, strength: float):
+    def __init__(self, hot: pa.Table, frequent: pa.Table, discount: float, strength: float):
         self.discount, self.strength = discount, strength
+        frequent = frequent.sort_by([("seen", "descending"), ("context", "ascending")])
+        self._vocabulary = frequent["context"].to_numpy().view(np.uint64)
+        self.overall = np.append(0, frequent["seen"].to_numpy())
         self._levels = [np.zeros(1, np.uint64)]
         parents, branches = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
-        for depth in range(1, max(candidates["depth"].to_pylist() + [1]) + 1):
-            level = candidates.filter(pc.field("depth") == depth).sort_by("context")
+        for depth in range(1, max(hot["depth"].to_pylist() + [1]) + 1):
+            level = hot.filter(pc.field("depth") == depth).sort_by("context")
             above = positions_in(self._levels[-1], level["suffix"].to_numpy().view(np.uint64))
             contexts, above = level["context"].to_numpy()[above >= 0], above[above >= 0]
             first = len(self)
@@ -90,13 +105,17 @@ class ContextTree:
             branches.append(branches[-1][above] if depth > 1 else first + np.arange(len(above)))
             self._levels.append(contexts.view(np.uint64))
         self.parents, self._branches = np.concatenate(parents), np.concatenate(branches)
-        self.frequent = np.arange(1, len(self._levels[1]) + 1)
+        self.depths = np.arange(len(self._levels)).repeat([*map(len, self._levels)])
         self.totals, self.types = np.zeros((2, len(self)), np.int64)
         self.retained = np.ones(len(self), bool)
 
     def __len__(self) -> int:
         return sum(map(len, self._levels))
 
+    @property
+    def frequent(self) -> range:
+        return range(1, len(self.overall))
+
     def retain(self, passed: np.ndarray) -> None:
         """Keep the contexts that passed the tests, and all their suffixes."""
         self.retained = passed.copy()
@@ -104,23 +123,30 @@ class ContextTree:
             self.retained[self.parents[self.retained]] = True
         self.retained[ROOT] = True
 
+    def retained_suffixes(self, states: np.ndarray) -> np.ndarray:
+        """The longest retained suffix of each of these nodes."""
+        nodes = np.arange(len(self))
+        for _ in self._levels:
+            nodes = np.where(self.retained[nodes], nodes, self.parents[nodes])
+        return nodes[states]
+
     def states(self, tokens: Tokens) -> np.ndarray:
-        """For each position, the longest retained suffix of what comes before it."""
+        """For each position, the longest hot suffix of what comes before it."""
         states = np.full(len(tokens.hashes), ROOT)
         at, contexts, first = np.arange(len(states)), np.zeros(len(states), np.uint64), 1
         for depth, level in enumerate(self._levels[1:], 1):
             at, _, contexts = tokens.extend(at, contexts, depth)
             found = positions_in(level, contexts)
-            known = (found >= 0) & self.retained[first + found]
+            known = found >= 0
             at, contexts = at[known], contexts[known]
             states[at] = first + found[known]
             first += len(level)
         return states
 
     def symbols(self, tokens: Tokens) -> np.ndarray:
-        """Each token's hash, or for a frequent token the number of the node that it forms alone."""
-        nodes = (positions_in(self._levels[1], tokens.vocabulary) + 1).astype(np.uint64)
-        return np.where(nodes > 0, nodes, tokens.vocabulary)[tokens.codes]
+        """Each token's hash, or for a frequent token its number."""
+        numbers = (positions_in(self._vocabulary, tokens.vocabulary) + 1).astype(np.uint64)
+        return np.where(numbers > 0, numbers, tokens.vocabulary)[tokens.codes]
 
     def is_frequent(self, symbols: np.ndarray) -> np.ndarray:
         return symbols <= len(self.frequent)
@@ -134,13 +160,30 @@ class ContextTree:
         branches = self._branches[states] * self.is_frequent(symbols)
         return chained(symbols, branches.astype(np.uint64))
 
+    def subtrees(self, states: np.ndarray, history: list[np.ndarray]) -> np.ndarray:
+        """The key of each position's shortest context that is not hot, or 0 if all are."""
+        keys = contexts = np.zeros(len(states), np.uint64)
+        depths = self.depths[states]
+        for depth, symbols in enumerate(history):
+            contexts = chained(contexts, symbols)
+            keys = np.where((depths == depth) & (symbols != _NOTHING), contexts, keys)
+        return keys
+
+    def smoothed(
+        self, seen: np.ndarray, totals: np.ndarray, types: np.ndarray, left_out: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The probability that a state gives a symbol itself, and the share left to its parent."""
+        seen, mass = seen - left_out, totals - left_out + self.strength
+        spare = self.strength + self.discount * (types - left_out * (seen == 0))
+        return np.maximum(seen - self.discount, 0) / mass, spare / mass
+
     def base(self, counts: np.ndarray) -> np.ndarray:
         """The root's add-one probability of tokens with these counts. Unknown ones count 0."""
         return (counts + 1) / (self.totals[ROOT] + self.types[ROOT] + 1)
 
 
 class Counts:
-    """How often each symbol follows each context, for the symbols of one shard."""
+    """How often each symbol follows each hot context, for the symbols of one shard."""
 
     def __init__(
         self, tree: ContextTree, symbols: np.ndarray, states: np.ndarray, counts: np.ndarray
@@ -179,15 +222,14 @@ class Counts:
         at = np.arange(len(symbols))
         while (inner := states != ROOT).any():
             at, states = at[inner], states[inner]
-            seen = self._count(codes[at], states) - left_out
-            types = tree.types[states] - left_out * (seen == 0)
-            scale = share[at] / (tree.totals[states] - left_out + tree.strength)
-            probability[at] += scale * np.maximum(seen - tree.discount, 0)
-            share[at] = scale * (tree.strength + tree.discount * types)
+            seen = self._count(codes[at], states)
+            own, spare = tree.smoothed(seen, tree.totals[states], tree.types[states], left_out)
+            probability[at] += share[at] * own
+            share[at] *= spare
             states = tree.parents[states]
         overall = np.append(self.counts[self.states == ROOT], 0)[codes]
         frequent = tree.is_frequent(symbols)
-        overall[frequent] = tree.totals[symbols[frequent]]
+        overall[frequent] = tree.overall[symbols[frequent]]
         return probability + share * tree.base(overall - left_out), overall
 
     def _count(self, codes: np.ndarray, states: np.ndarray) -> np.ndarray:
@@ -196,3 +238,107 @@ class Counts:
             return np.zeros_like(keys)
         at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
         return np.where(self._keys[at] == keys, self.counts[at], 0)
+
+
+class Subtrees:
+    """One shard's states below the hot contexts, from their counts in runs of equal context."""
+
+    def __init__(
+        self, tree: ContextTree, contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray
+    ):
+        starts = run_starts(contexts)
+        self._tree, self._contexts = tree, pd.Index(contexts[starts])
+        self._totals = np.add.reduceat(counts, starts)
+        self._types = np.diff(starts, append=len(contexts))
+        self._entries, self._counts = pd.Index(chained(contexts, symbols)), np.append(counts, 0)
+
+    def predict(self, symbols: np.ndarray, history: list[np.ndarray]) -> list[np.ndarray]:
+        """The probability that these states give each symbol, and the share left to the hot one."""
+        probability, share = np.zeros(len(symbols)), np.ones(len(symbols))
+        contexts = np.zeros(len(symbols), np.uint64)
+        for before in history:
+            contexts, at = chained(contexts, before), np.flatnonzero(before != _NOTHING)
+            found = self._contexts.get_indexer(contexts[at])
+            at, found = at[found >= 0], found[found >= 0]
+            seen = self._counts[self._entries.get_indexer(chained(contexts[at], symbols[at]))]
+            own, spare = self._tree.smoothed(seen, self._totals[found], self._types[found])
+            probability[at] = own + spare * probability[at]
+            share[at] *= spare
+        return [probability, share]
+
+
+class StateFilter:
+    """A bit per hash of the sharded states. It may take a context for one, but never misses one."""
+
+    _SLOT_BITS, _PIECE_BITS = 26, 20
+
+    def __init__(self) -> None:
+        shape = (2 ** (self._SLOT_BITS - self._PIECE_BITS), 2**self._PIECE_BITS // 8)
+        self.pieces = np.zeros(shape, np.uint8)
+
+    @classmethod
+    def piece_of(cls, contexts: np.ndarray) -> np.ndarray:
+        return cls._slots(contexts) >> cls._PIECE_BITS
+
+    def add(self, contexts: np.ndarray) -> None:
+        slots = self._slots(contexts)
+        np.bitwise_or.at(self.pieces.reshape(-1), slots >> 3, (1 << (slots & 7)).astype(np.uint8))
+
+    def trim(self, history: list[np.ndarray], hot_depths: np.ndarray) -> None:
+        """Blank the older symbols of each history, from where its context is surely no state."""
+        at, contexts = np.arange(len(hot_depths)), np.zeros(len(hot_depths), np.uint64)
+        for depth, before in enumerate(history, 1):
+            symbols = before[at]
+            contexts = chained(contexts, symbols)
+            slots = self._slots(contexts)
+            marked = self.pieces.take(slots >> 3) >> (slots & 7).astype(np.uint8) & 1
+            possible = np.flatnonzero(marked | (hot_depths[at] >= depth))
+            at, contexts = at[possible], contexts[possible]
+            before.fill(_NOTHING)
+            before[at] = symbols[possible]
+
+    @classmethod
+    def _slots(cls, contexts: np.ndarray) -> np.ndarray:
+        return (chained(contexts, np.uint64(0)) >> np.uint64(64 - cls._SLOT_BITS)).view(np.int64)
+
+
+def grow_subtrees(
+    tree: ContextTree, positions: list[np.ndarray], least_count: int, least_divergence: float
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Test every context in some subtrees, and keep those that pass and all their suffixes.
+
+    ``positions`` are all training tokens of these subtrees: the probability in the hot state with
+    the token left out, that state, the symbol and its history. Returns the columns for
+    :class:`Subtrees`, and the hot contexts that are suffixes of its states.
+    """
+    inherited, states, symbols, *history = positions
+    inherited, hot_depths, levels = inherited.copy(), tree.depths[states], []
+    contexts, alive = np.zeros(len(symbols), np.uint64), np.ones(len(symbols), bool)
+    for depth, before in enumerate(history, 1):
+        contexts = chained(contexts, before)
+        at = np.flatnonzero(alive & (hot_depths < depth) & (before != _NOTHING))
+        keys, codes = factorized(contexts[at])
+        totals = np.bincount(codes)
+        alive[at] = enough = totals[codes] >= least_count
+        at, codes = at[enough], codes[enough]
+
+        _, entries = factorized(chained(contexts[at], symbols[at]))
+        counts = np.bincount(entries)
+        examples = np.zeros_like(counts)
+        examples[entries] = np.arange(len(at))
+        owners, examples = codes[examples], at[examples]
+        own, spare = tree.smoothed(counts, totals[owners], np.bincount(owners)[owners], left_out=1)
+        own += spare * inherited[examples]
+        divergences = np.bincount(owners, counts * np.log(own / inherited[examples]))
+        inherited[at] = own[entries]
+        columns = [keys[owners], symbols[examples], counts]
+        levels.append((at, codes, divergences >= least_divergence, owners, columns))
+
+    needed, kept = np.zeros(len(symbols), bool), []
+    for at, codes, passed, owners, columns in reversed(levels):
+        passed[codes[needed[at]]] = True
+        needed[at] = passed[codes]
+        order = np.flatnonzero(passed[owners])
+        order = order[np.argsort(owners[order])]
+        kept.append([column[order] for column in columns])
+    return [*map(np.concatenate, zip(*kept))], np.unique(states[needed])

@@ -24,8 +24,7 @@ class PlainTree:
             for start in range(len(history) + 1):
                 self.after[history[start:]][token] += 1
         self.totals = {context: seen.total() for context, seen in self.after.items()}
-        least = max(settings.least_count, settings.least_share * self.totals[()])
-        frequent = [c for c, total in self.totals.items() if c and total >= least]
+        frequent = [c for c, total in self.totals.items() if c and total >= settings.least_count]
         passed = [c for c in frequent if self.divergence(c) >= settings.least_divergence]
         self.states = {(), *(c[start:] for c in passed for start in range(len(c)))}
 
@@ -65,12 +64,14 @@ def patterned(seed):
     return " ".join(draw.choices(phrases, k=draw.randrange(40)))
 
 
-@pytest.mark.parametrize("least_share", [2e-5, 5e-3])
-def test_sharded_scores_are_those_of_a_plain_tree(spark, monkeypatch, least_share):
+@pytest.mark.parametrize("hot_load, frequent_share", [(0.002, 2e-7), (0.025, 5e-3), (9, 5e-4)])
+def test_sharded_scores_are_those_of_a_plain_tree(spark, monkeypatch, hot_load, frequent_share):
+    monkeypatch.setattr("feedweir.llm.language_model._HOT_LOAD", hot_load)
+    monkeypatch.setattr("feedweir.llm.language_model._FREQUENT_SHARE", frequent_share)
     monkeypatch.setattr("feedweir.llm.language_model._COMMON_SHARE", 0.01)
     monkeypatch.setattr("feedweir.llm.language_model._CHUNK_BYTES", 8000)
     monkeypatch.setattr("feedweir.llm.parcels._RECORDS_AT_ONCE", 200)
-    settings = replace(TreeSettings(), least_share=least_share, shard_tokens=4000)
+    settings = replace(TreeSettings(), shard_tokens=4000)
     training = [*map(patterned, range(400)), *ODD_TEXTS]
     scored = [*map(patterned, range(390, 420)), *ODD_TEXTS, "red of the sky", "RED of the sea"]
     plain, model = PlainTree(training, settings), fit_language_model(
@@ -81,12 +82,24 @@ def test_sharded_scores_are_those_of_a_plain_tree(spark, monkeypatch, least_shar
         s for _, s in tuples(score_documents(numbered(spark, scored), model), "doc_id", "score")
     ]
     assert scores == pytest.approx([plain.score(text) for text in scored], abs=1e-6)
-    assert model.tree.retained.sum() == len(plain.states) < len(model.tree)
+    frequent = [total for total in plain.totals.values() if total >= settings.least_count]
+    assert model.count_states() == len(plain.states) < len(frequent)
     assert scores[-1] > scores[-2] + 1
     for state in sorted(plain.states)[::7]:
         assert sum(plain.chance(state, t) for t in [*plain.after[()], b"?"]) == pytest.approx(1)
 
 
+def test_a_rare_context_stays_a_state_in_a_large_corpus(spark):
+    phrases = ["red of the sea", "blue of the sky"]
+    training = [*phrases * 8, *["of the " * 1000] * 300]
+    plain = PlainTree(training, TreeSettings())
+    model = fit_language_model(numbered(spark, training))
+    scored = [*phrases, "red of the sky"]
+    scores = tuples(score_documents(numbered(spark, scored), model), "doc_id", "score")
+    assert [s for _, s in scores] == pytest.approx([*map(plain.score, scored)], abs=1e-6)
+    assert (b"red", b"of", b"the") in plain.states
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b"), (1, "a b"), (None, None), (2, "hot pair " * 400_000)]
     docs = with_clashes(documents(spark, rows), "id", "score")
