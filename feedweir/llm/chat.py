@@ -192,16 +192,11 @@ def audit(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     ``turns_sha256`` covers role, line break, text and line break of each turn. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the loss mask.
     """
-
-    def spelled(turn: Column) -> Column:
-        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
-
-    masked = F.concat_ws("", F.filter("segments", lambda segment: segment["loss"])["text"])
-    read = {"turns": template.read_back(F.col("text")), "masked": template.unescaped(masked)}
+    read = {"turns": template.read_back(F.col("text")), "masked": _masked(template)}
     return formatted.withColumns(read).select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.concat_ws("", F.transform("turns", spelled)), 256).alias("turns_sha256"),
+        _digest(F.transform("turns", _spelled)).alias("turns_sha256"),
         F.length("masked").cast("bigint").alias("loss_chars"),
         F.sha2("masked", 256).alias("loss_sha256"),
         F.length("text").cast("bigint").alias("formatted_chars"),
@@ -211,5 +206,57 @@ def audit(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     )
 
 
+def audit_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """What :func:`audit` says of the formatted conversations, without building any of them.
+
+    Each turn is formatted, read back and counted where it lies, and :func:`validate` gives the
+    verdicts. SHA-256 cannot be put together from parts, so the texts that were read back are
+    gathered for the two digests, once. Those of one conversation have to fit in a task.
+    """
+    # Unlike null ids, structs that hold them are equal in a join.
+    key = F.struct("conv_id").alias("key")
+    read = (
+        emit_segments(turns, template)
+        .withColumns({"formatted": F.concat_ws("", "segments.text"), "masked": _masked(template)})
+        .withColumn("read", template.read_back(F.col("formatted")))
+    )
+    role, text = (F.get("read", 0)[name].alias(name) for name in ("role", "text"))
+    # What the mask covers after the text, or null if the text is not under it.
+    tail = F.when(F.col("segments")[1]["loss"], F.substr("masked", F.length(text) + 1))
+    entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text, tail.alias("tail"))
+    gathered = read.groupBy(key).agg(
+        F.sort_array(F.collect_list(entry)).alias("turns"),
+        F.sum(F.size("read")).alias("n_turns"),
+        F.sum(F.length("masked")).alias("loss_chars"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+    )
+    trained = F.transform("turns", lambda turn: F.concat(turn["text"], turn["tail"]))
+    digests = gathered.select(
+        "key",
+        "n_turns",
+        _digest(F.transform("turns", _spelled)).alias("turns_sha256"),
+        "loss_chars",
+        _digest(trained).alias("loss_sha256"),
+        "formatted_chars",
+    )
+    verdicts = validate(turns, template)
+    joined = digests.join(verdicts.select(key, "*"), "key")
+    return joined.select("conv_id", *digests.columns[1:], *verdicts.columns[1:])
+
+
+def _masked(template: ChatTemplate) -> Column:
+    """The unescaped text of the ``segments`` under the loss mask."""
+    trained = F.filter("segments", lambda segment: segment["loss"])
+    return template.unescaped(F.concat_ws("", trained["text"]))
+
+
+def _spelled(turn: Column) -> Column:
+    return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+
+def _digest(texts: Column) -> Column:
+    return F.sha2(F.concat_ws("", texts), 256)
+
+
 def _filled(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", "turn", "role", "text").fillna({"role": "", "text": ""})

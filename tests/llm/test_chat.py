@@ -5,7 +5,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feedweir.llm.chat import ChatTemplate, audit, emit_segments, format_conversations, validate
+from feedweir.llm.chat import (
+    ChatTemplate,
+    audit,
+    audit_turns,
+    emit_segments,
+    format_conversations,
+    validate,
+)
 from tests.llm.support import frame, with_clashes
 from tests.support import physical_plan, tuples
 
@@ -97,6 +104,30 @@ def test_formatting_takes_one_shuffle_and_no_python(spark):
     assert plan.count("hashpartitioning") == 1 and "Join" not in plan
 
 
+@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate(train_closing=True), TAGGED])
+def test_the_audit_by_turns_equals_that_of_whole_conversations(spark, template):
+    draw = random.Random(5)
+    ids, numbers = [*[None] * 100, *range(200)], [None, *range(6), 4095, 4096, 9000]
+    roles = [None, "tool", f"a{template.separator}", *["user", "assistant"] * 3]
+    texts = [None, "", "é🙂", template.opening, template.closing, f"{template.escape}1", "Z"]
+    rows = [[*map(draw.choice, (ids, numbers, roles, texts))] for _ in range(900)]
+    turns = frame(spark, TURNS, rows)
+    whole = audit(format_conversations(turns, template), template)
+    spread = audit_turns(with_clashes(turns, "key", "read", "masked"), template)
+    assert spread.dtypes == whole.dtypes and tuples(spread) == tuples(whole)
+    assert audit_turns(turns.limit(0), template).collect() == []
+
+
+def test_the_audit_by_turns_gathers_texts_once_and_only_to_digest_them(spark):
+    turns = spark.range(9).selectExpr("id % 2 conv_id", "id turn", "'user' role", "string(id) text")
+    audited = audit_turns(turns)
+    assert "Python" not in physical_plan(audited) and "Arrow" not in physical_plan(audited)
+    after, before = audited._jdf.queryExecution().optimizedPlan().toString().split("collect_list")
+    assert "sha2(" in after
+    for work in ("replace(", "split("):
+        assert work in before and work not in after
+
+
 @pytest.mark.parametrize("change", [{"closing": "\n"}, {"escape": "#"}, {"separator": "::"}])
 def test_a_template_that_could_not_be_read_back_is_refused(change):
     with pytest.raises(ValueError):
