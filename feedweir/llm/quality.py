@@ -17,13 +17,15 @@ from feedweir.operators.joins import Lookup
 
 # The transformed statistics, each divided by the least deviation that says anything about quality.
 # Shares become angles, which evens out their variance. Length is left out: long is not bad.
+# Most texts repeat nothing, so the last two scales are often all the spread that repetition has.
+# They let a third of the lines be duplicates, as in sound prose, but not half of them.
 _COORDINATES = (
     "ln(word_chars / n_words) / 0.1",
     "asin(sqrt(n_symbols / word_chars)) / 0.05",
     "asin(sqrt(n_capitals / word_chars)) / 0.1",
     "asin(sqrt(n_non_letters / word_chars)) / 0.1",
-    "asin(sqrt(n_dup_lines / n_lines)) / 0.3",
-    "asin(sqrt(n_repeat_words / n_words)) / 0.3",
+    "asin(sqrt(n_dup_lines / n_lines)) / 0.15",
+    "asin(sqrt(n_repeat_words / n_words)) / 0.2",
 )
 # Whose estimates judge a document: the first of these that has enough members.
 _SCOPES = {"own": ("lang", "source"), "language": ("lang",), "corpus": ()}

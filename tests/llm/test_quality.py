@@ -58,6 +58,20 @@ def test_a_document_is_judged_by_its_own_language_and_source(spark):
     assert tuples(kept, "doc_id", "text") == tuples(documents(spark, good), "doc_id", "text")
 
 
+def test_repeated_lines_are_rejected_unless_they_are_usual_in_the_source(spark):
+    # Made up for the test: twelve lines of prose, padded with copies of a short line.
+    def padded(seed, line, copies):
+        return prose(seed) + f"\n{line}" * copies
+
+    good = [(n, prose(n), "en", "news") for n in range(100)]
+    good += [(100, padded(100, "kalomi", 4), "en", "news")]
+    good += [(n, padded(n, "kalomi", 12 + n % 9), "en", "songs") for n in range(200, 260)]
+    bad = [(300, padded(300, "kalomi", 16), "en", "news")]
+    bad += [(301, padded(301, "kalomi nerusa", 32), "en", "news")]
+    verdicts = tuples(judge_quality(documents(spark, good + bad)), "doc_id", "base_failed", "kept")
+    assert verdicts == [(row[0], False, row in good) for row in good + bad]
+
+
 def test_tables_without_a_usable_document(spark):
     assert tuples(judge_quality(numbered(spark, [None])), "kept", "distance") == [(False, None)]
     assert judge_quality(numbered(spark, [])).collect() == []
