@@ -1,6 +1,6 @@
 """Suggest products from what else the buyers of the same products bought."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedweir import views
@@ -13,8 +13,18 @@ from feedweir.operators.records import union_sources
 # A rule needs this many customers, and this many standard deviations more than chance would give.
 _MIN_CUSTOMERS = 2
 _MIN_DEVIATIONS = 2.0
-# Rows that one task generates for one customer.
+# Rows that one task generates for one taste.
 _ROWS_PER_LANE = 1024
+# These two decide how much work is saved, and never change a result.
+_MOST_HUBS = 32
+_RIVALS = 256
+
+_TASTE = ("hubs", "hub_times", "all_times", "owned")
+_BASELINE = """popularity + IF(hub_gains IS NULL, 0D, aggregate(hub_gains, 0D, (total, rule) ->
+    total + rule.gain * coalesce(get(hub_times, int(array_position(hubs, rule.hub)) - 1), 0)
+    / all_times)) AS baseline"""
+# Scores are rounded, so that the order in which gains are added cannot break a tie.
+_DIGITS = 12
 
 
 def recommend_products(
@@ -25,39 +35,47 @@ def recommend_products(
     return recommend(sales.where(F.col("sale_date") < F.lit(cutoff)), count)
 
 
-def recommend(sales: DataFrame, count: int) -> DataFrame:
+def recommend(sales: DataFrame, count: int, hub_cost: float = 2.0) -> DataFrame:
     """The ``count`` best products that each customer has not bought, or all if there are fewer.
 
     A product scores its share of all customers, plus what the customer's own products add to its
-    chance by the rules "who bought this also bought that". Without a rule products follow their
-    popularity, so a customer's best are among the ruled ones and the most popular, as many of
-    these as they have bought plus ``count``. The ranking is exact though no others are scored.
+    chance by the rules "who bought this also bought that".
+
+    A best seller has both many buyers and many rules, so the rules of such a hub are not applied
+    buyer by buyer. Together with popularity they make a product's baseline. A customer's best are
+    among those that other rules suggest and those of the highest baseline, as many of these as
+    they have bought plus ``count``. The ranking is exact though no others are scored, and is the
+    same for any ``hub_cost``, the rows per customer that a product's rules must make to be a hub.
     """
     purchases = materialize(
         sales.dropna(subset=["customer_id", "product_id"])
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("times"))
     )
-    histories = purchases.groupBy("customer_id").agg(
-        F.count("*").alias("owned"), F.sum("times").alias("all_times")
+    buyers = purchases.select("customer_id").distinct().count()
+    rules = materialize(_rules(purchases, buyers))
+    hubs = _hubs(rules, hub_cost * buyers)
+    hub_rules = hubs.join(rules, "inner", stored=True)
+    gains = F.sort_array(F.collect_list(F.struct("hub", "gain"))).alias("hub_gains")
+    hub_gains = Lookup(hub_rules.groupBy("suggested").agg(gains), "suggested")
+    customers = Lookup(_tastes(hubs.join(purchases, stored=True)), "customer_id")
+
+    products = Lookup(_by_popularity(purchases, buyers), "place").renamed(product_id="suggested")
+    favourites = _favourites(customers, products, hub_rules, hub_gains, count)
+    by_baseline = favourites.join(customers.rows, "inner", stored=True).selectExpr(
+        "customer_id", "suggested AS product_id", "baseline"
     )
-    customers = Lookup(histories, "customer_id")
-    products = Lookup(_by_popularity(purchases, customers.count), "product_id")
-
-    rules = _rules(purchases, customers.count)
-    applied = join_all(purchases, [customers, rules], "inner", stored=True)
-    by_rule = applied.selectExpr(
-        "customer_id", "suggested AS product_id", "popularity", "gain * times / all_times AS gain"
+    others = hubs.join(rules.drop("buyers", "both"), "left_anti", stored=True)
+    others = Lookup(hub_gains.join(others, probe=rules), "product_id")
+    by_rule = join_all(purchases, [customers, others], "inner", stored=True).selectExpr(
+        "customer_id", "suggested AS product_id", _BASELINE, "gain * times / all_times AS gain"
     )
-    places = _places_needed(customers.rows, count)
-    by_popularity = products.keyed_by("place").join(places, "inner").drop("place")
     owned = purchases.selectExpr("customer_id", "product_id", "true AS is_owned")
     scored = (
-        union_sources([by_rule, by_popularity, owned])
+        union_sources([by_rule, by_baseline, owned])
         .groupBy("customer_id", "product_id")
         .agg(
-            # Rounded, so that the order in which gains are added cannot break a tie.
-            F.expr("round(max(popularity) + coalesce(sum(gain), 0), 12) AS score"),
+            F.expr(f"round(max(baseline) + coalesce(sum(gain), 0), {_DIGITS}) AS score"),
             F.max("is_owned").alias("is_owned"),
         )
         .where("is_owned IS NULL")
@@ -73,7 +91,7 @@ def _by_popularity(purchases: DataFrame, customers: int) -> DataFrame:
     return ranked.withColumn("popularity", F.col("count") / max(customers, 1)).drop("count")
 
 
-def _rules(purchases: DataFrame, customers: int) -> Lookup:
+def _rules(purchases: DataFrame, customers: int) -> DataFrame:
     """Per product, the ``suggested`` ones and by how much its buyers are likelier to buy each.
 
     Pairs are counted exactly over whole histories. One shared buyer is discounted, since a customer
@@ -85,21 +103,100 @@ def _rules(purchases: DataFrame, customers: int) -> Lookup:
         f"both - 1 - {by_chance} >= {_MIN_DEVIATIONS} * sqrt({by_chance})"
     )
     directed = telling.selectExpr(
+        "both",
         f"both - 1 - {by_chance} AS excess",
         "stack(2, a, a_baskets, b, b_baskets, b, b_baskets, a, a_baskets)"
         " AS (product_id, buyers, suggested, its_buyers)",
     )
     popularity = f"its_buyers / {max(customers, 1)} AS popularity"
-    gains = directed.selectExpr("product_id", "suggested", popularity, "excess / buyers AS gain")
-    return Lookup(gains, "product_id")
+    return directed.selectExpr(
+        "product_id", "suggested", "buyers", "both", popularity, "excess / buyers AS gain"
+    )
+
+
+def _hubs(rules: DataFrame, least_cost: float) -> Lookup:
+    """The products whose rules would cost most to apply to each buyer, numbered in ``hub``."""
+    order = [F.desc("cost"), "product_id"]
+    costs = rules.groupBy("product_id").agg(F.sum("buyers").alias("cost"))
+    costliest = costs.where(F.col("cost") > least_cost).orderBy(*order).limit(_MOST_HUBS)
+    number = F.row_number().over(Window.orderBy(*order))
+    return Lookup(costliest.select("product_id", number.alias("hub")), "product_id")
+
+
+def _tastes(purchases: DataFrame) -> DataFrame:
+    """Per customer, the ``hubs`` bought and how often each, and the size of their whole history."""
+    bought = "sort_array(collect_list(IF(hub IS NULL, NULL, struct(hub, times))))"
+    return purchases.groupBy("customer_id").agg(
+        F.expr(f"{bought}.hub AS hubs"),
+        F.expr(f"{bought}.times AS hub_times"),
+        F.sum("times").alias("all_times"),
+        F.count("*").alias("owned"),
+    )
+
+
+def _favourites(
+    customers: Lookup, products: Lookup, hub_rules: DataFrame, hub_gains: Lookup, count: int
+) -> Lookup:
+    """Per taste, the products of the highest ``baseline``: enough to leave ``count`` unowned."""
+    tastes = customers.rows.select(*_TASTE).distinct()
+    tastes = materialize(tastes.withColumn("taste", F.monotonically_increasing_id()))
+    wanted = f"owned + {count}"
+    # In a vast history one shared buyer more can be lost in rounding, so nothing is surely beaten.
+    is_sharp = f"double(all_times) * {customers.count} < 1e{_DIGITS - 1}"
+    depth = f"IF({is_sharp}, {wanted}, {products.count})"
+    standings = Lookup(_standings(tastes.select("hubs").distinct(), hub_rules), "hubs", "place")
+    ruled = standings.join(_places_needed(tastes, depth), "inner", stored=True)
+    popular = materialize(products.join(_places_needed(tastes, wanted), "inner", stored=True))
+    scored = union_sources([ruled, hub_gains.join(popular, stored=True)]).selectExpr(
+        "taste", f"{wanted} AS wanted", "suggested", _BASELINE
+    )
+    ranking = Window.partitionBy("taste").orderBy(F.round("baseline", _DIGITS).desc(), "suggested")
+    best = scored.withColumn("place", F.dense_rank().over(ranking)).where("place <= wanted")
+    best = best.select("taste", "suggested", "baseline").distinct()
+    return Lookup(best.join(tastes, "taste").drop("taste"), *_TASTE)
+
+
+def _standings(audiences: DataFrame, hub_rules: DataFrame) -> DataFrame:
+    """Per set of ``hubs``, the products suggested and the best ``place`` each can reach.
+
+    Of the products that the same hubs suggest, one surely beats another if it shares more buyers
+    with each of these and is no less popular. With all counts equal, the smaller id wins.
+    """
+    members = Lookup(audiences.selectExpr("hubs", "explode(hubs) AS hub"), "hub")
+    links = "sort_array(collect_list(struct(hub, both, gain)))"
+    profiles = materialize(
+        members.join(hub_rules, "inner", stored=True)
+        .groupBy("hubs", "suggested", "popularity")
+        .agg(F.expr(f"{links} AS links"))
+        .selectExpr("*", "links.hub AS sources", "links.both AS shared", "links.gain AS gain")
+        .drop("links")
+    )
+    league, level = ["hubs", "sources"], ["hubs", "sources", "shared", "popularity"]
+    levels = materialize(profiles.groupBy(*level).count())
+    strength = [F.array_min("shared").desc(), F.desc("popularity"), F.desc("shared")]
+    rivals = top_per_group(levels, league, strength, _RIVALS).selectExpr(
+        *league, "shared AS its_shared", "popularity AS its_popularity", "count AS products"
+    )
+    shares_more = "array_min(zip_with(its_shared, shared, (a, b) -> a > b))"
+    beats = f"its_popularity >= popularity AND {shares_more}"
+    ahead = (
+        Lookup(rivals, *league)
+        .join(levels, "inner", stored=True)
+        .groupBy(*level)
+        .agg(F.expr(f"sum(IF({beats}, products, 0)) AS ahead"))
+    )
+    place = F.col("ahead") + F.row_number().over(Window.partitionBy(*level).orderBy("suggested"))
+    placed = profiles.join(ahead, level).withColumn("place", place)
+    gains = "zip_with(sources, gain, (h, g) -> struct(h AS hub, g AS gain)) AS hub_gains"
+    return placed.selectExpr("hubs", "suggested", "popularity", gains, "place")
 
 
-def _places_needed(customers: DataFrame, count: int) -> DataFrame:
-    """Each customer with the places of the popularity ranking that hold enough unowned products."""
-    starts = f"sequence(1L, owned + {count}, {_ROWS_PER_LANE})"
-    last = f"least(start + {_ROWS_PER_LANE - 1}, owned + {count})"
+def _places_needed(tastes: DataFrame, depth: str) -> DataFrame:
+    """Each taste with the places of a ranking from 1 to its ``depth``, which is SQL."""
+    starts = f"sequence(1L, {depth}, {_ROWS_PER_LANE})"
+    last = f"least(start + {_ROWS_PER_LANE - 1}, {depth})"
     return (
-        customers.selectExpr("customer_id", "owned", f"explode({starts}) AS start")
-        .repartition(shuffle_partitions(customers.sparkSession), "customer_id", "start")
-        .selectExpr("customer_id", f"explode(sequence(start, {last})) AS place")
+        tastes.selectExpr("*", f"explode({starts}) AS start")
+        .repartition(shuffle_partitions(tastes.sparkSession), "taste", "start")
+        .selectExpr(*tastes.columns, f"explode(sequence(start, {last})) AS place")
     )

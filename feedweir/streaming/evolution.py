@@ -100,23 +100,28 @@ def _surplus(table: Table) -> Column:
         for name in members
         if name not in table.feed.field_names
     }
-    undeclared = F.array_except(F.map_keys(_members(table.group, _NAMES_ONLY)), F.lit(members))
     unread = F.array(*[F.when(is_lost, name) for name, is_lost in lost.items()])
-    names = F.array_compact(F.concat(undeclared, unread))
+
+    def as_json(value: Column) -> Column:
+        def with_point(json: Column) -> Column:
+            # A variant prints a whole fraction without its point.
+            is_whole = json.rlike(r"\A-?\d{1,18}\z") & (json_kind(value) == "fraction")
+            return F.when(is_whole, F.concat(json, F.lit(".0"))).otherwise(json)
+
+        return let(F.to_json(value), with_point)
 
     def as_entries(values: Column) -> Column:
         def is_filled(name: Column) -> Column:
             return values[name].isNotNull() & ~F.is_variant_null(values[name])
 
-        def entry(name: Column) -> Column:
-            # A variant prints a whole fraction without its point.
-            json = F.to_json(values[name])
-            is_whole = (json_kind(values[name]) == "fraction") & json.rlike(r"\A-?\d{1,18}\z")
-            return F.struct(name, F.when(is_whole, F.concat(json, F.lit(".0"))).otherwise(json))
-
-        return F.map_from_entries(F.transform(F.filter(names, is_filled), entry))
+        undeclared = F.filter(F.map_keys(values), lambda name: ~name.isin(members))
+        names = F.filter(F.concat(undeclared, F.array_compact(unread)), is_filled)
+        return F.map_from_entries(F.transform(names, lambda n: F.struct(n, as_json(values[n]))))
 
-    return F.when(F.size(names) > 0, let(_members(table.group, "variant"), as_entries))
+    # Counting runs as generated code, whereas all that is within a lambda is interpreted.
+    read = sum((~is_lost).cast("int") for is_lost in lost.values())
+    has_more = F.size(_members(table.group, _NAMES_ONLY)) > read
+    return F.when(has_more, let(_members(table.group, "variant"), as_entries))
 
 
 def _members(group: Sequence[str], value_type: str) -> Column:

@@ -4,7 +4,11 @@ import json
 import math
 import os
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -184,3 +188,22 @@ def _in_order(rows) -> list[tuple]:
 
 def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def shuffle_written(spark) -> Iterator[Counter]:
+    """The ``rows`` and ``bytes`` that the jobs of a block shuffled, once the block has ended."""
+    context, written = spark.sparkContext._jsc.sc(), Counter()
+
+    def stages() -> Iterator:
+        """The newest first."""
+        context.listenerBus().waitUntilEmpty()
+        quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = context.statusStore().stageList(None, False, False, quantiles, None).iterator()
+        while listed.hasNext():
+            yield listed.next()
+
+    last = next((stage.stageId() for stage in stages()), -1)
+    yield written
+    for stage in takewhile(lambda stage: stage.stageId() > last, stages()):
+        written.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())

@@ -260,3 +260,60 @@ def test_models_answer_with_almost_nothing_to_learn_from(spark, tmp_path, model)
     )
     answers = [row[-1] for row in model(spark, data_dir).collect()]
     assert answers and all(answer is not None and answer == answer for answer in answers)
+
+
+def best_seller_sales(customers: int, niches: int) -> list[tuple[str, str]]:
+    """Each best seller shares its buyers with a good part of the other products."""
+    dice, sales = random.Random(5), []
+    for number in range(customers):
+        niche = dice.randrange(niches)
+        chances = [0.9 if niche % step == 0 else 0.03 for step in (4, 5, 6)]
+        items = [f"top{n}" for n, chance in enumerate(chances) if dice.random() < chance]
+        items += [f"p{niche}"] if number % 9 else []
+        items += [f"p{(niche + 1) % niches}"] if number % 7 == 0 else []
+        sales += [(f"c{number}", item) for item in items for _ in range(dice.choice([1, 1, 2]))]
+    return sales
+
+
+def sales_frame(spark, sales):
+    return spark.createDataFrame(pa.table(list(zip(*sales)), ["customer_id", "product_id"]))
+
+
+def ranked_by_brute_force(sales, count: int) -> list[tuple]:
+    histories = defaultdict(Counter)
+    for customer, item in sales:
+        histories[customer][item] += 1
+    buyers = Counter(item for history in histories.values() for item in history)
+    both = Counter(pair for history in histories.values() for pair in permutations(history, 2))
+
+    def gain(owned, other):
+        by_chance = buyers[owned] * buyers[other] / len(histories)
+        excess = both[owned, other] - 1 - by_chance
+        return excess / buyers[owned] if excess >= 2 * math.sqrt(by_chance) else 0
+
+    def best(history):
+        def score(other):
+            gains = (gain(item, other) * times / history.total() for item, times in history.items())
+            return round(buyers[other] / len(histories) + sum(gains), 12)
+
+        return sorted(buyers.keys() - history.keys(), key=lambda item: (-score(item), item))[:count]
+
+    return sorted(
+        (customer, rank, item)
+        for customer, history in histories.items()
+        for rank, item in enumerate(best(history), 1)
+    )
+
+
+def test_the_ranking_with_best_sellers_is_that_of_scoring_every_product(spark):
+    sales = best_seller_sales(3000, 150) + [("walk-in", f"p{n}") for n in range(40)]
+    sales += [("walk-in", "top0"), ("walk-in", "top2")]
+    assert tuples(recommend(sales_frame(spark, sales), 3)) == ranked_by_brute_force(sales, 3)
+
+
+def test_the_rules_of_a_best_seller_are_not_applied_to_each_of_its_buyers(spark):
+    """That would be over three million rows."""
+    sales = sales_frame(spark, best_seller_sales(30_000, 1500))
+    with shuffle_written(spark) as written:
+        recommend(sales, 3).count()
+    assert written["rows"] < 1_000_000
