@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedweir import views
-from feedweir.cluster import materialize, shuffle_partitions
-from feedweir.operators.joins import Lookup, join_all
+from feedweir.cluster import materialize, shuffle_partitions, write_aside
+from feedweir.operators.joins import BulkyLookup, Lookup
 from feedweir.operators.ordered import running_totals, top_per_group
 from feedweir.operators.pairs import frequent_pairs
 from feedweir.operators.records import union_sources
@@ -13,16 +13,20 @@ from feedweir.operators.records import union_sources
 # A rule needs this many customers, and this many standard deviations more than chance would give.
 _MIN_CUSTOMERS = 2
 _MIN_DEVIATIONS = 2.0
-# Rows that one task generates for one taste.
+# Rows that one task generates for one taste, and purchases of a customer that make one more lane.
 _ROWS_PER_LANE = 1024
+# Tastes that share one copy of their hubs' ranking.
+_TASTES_PER_TEAM = 256
+# Suggestions that one task adds up in memory.
+_SUGGESTIONS_PER_TASK = 1_000_000
 # These two decide how much work is saved, and never change a result.
 _MOST_HUBS = 32
 _RIVALS = 256
 
 _TASTE = ("hubs", "hub_times", "all_times", "owned")
-_BASELINE = """popularity + IF(hub_gains IS NULL, 0D, aggregate(hub_gains, 0D, (total, rule) ->
+_HUB_GAIN = """IF(hub_gains IS NULL, 0D, aggregate(hub_gains, 0D, (total, rule) ->
     total + rule.gain * coalesce(get(hub_times, int(array_position(hubs, rule.hub)) - 1), 0)
-    / all_times)) AS baseline"""
+    / all_times))"""
 # Scores are rounded, so that the order in which gains are added cannot break a tie.
 _DIGITS = 12
 
@@ -47,13 +51,13 @@ def recommend(sales: DataFrame, count: int, hub_cost: float = 2.0) -> DataFrame:
     they have bought plus ``count``. The ranking is exact though no others are scored, and is the
     same for any ``hub_cost``, the rows per customer that a product's rules must make to be a hub.
     """
-    purchases = materialize(
+    purchases = write_aside(
         sales.dropna(subset=["customer_id", "product_id"])
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("times"))
     )
     buyers = purchases.select("customer_id").distinct().count()
-    rules = materialize(_rules(purchases, buyers))
+    rules = write_aside(_rules(purchases, buyers))
     hubs = _hubs(rules, hub_cost * buyers)
     hub_rules = hubs.join(rules, "inner", stored=True)
     gains = F.sort_array(F.collect_list(F.struct("hub", "gain"))).alias("hub_gains")
@@ -63,25 +67,52 @@ def recommend(sales: DataFrame, count: int, hub_cost: float = 2.0) -> DataFrame:
     products = Lookup(_by_popularity(purchases, buyers), "place").renamed(product_id="suggested")
     favourites = _favourites(customers, products, hub_rules, hub_gains, count)
     by_baseline = favourites.join(customers.rows, "inner", stored=True).selectExpr(
-        "customer_id", "suggested AS product_id", "baseline"
+        "customer_id", "owned", "inline(favourites)"
     )
-    others = hubs.join(rules.drop("buyers", "both"), "left_anti", stored=True)
-    others = Lookup(hub_gains.join(others, probe=rules), "product_id")
-    by_rule = join_all(purchases, [customers, others], "inner", stored=True).selectExpr(
-        "customer_id", "suggested AS product_id", _BASELINE, "gain * times / all_times AS gain"
+    others = hubs.join(rules.drop("popularity", "gain"), "left_anti", stored=True)
+    others = BulkyLookup(hub_gains.join(others, probe=rules), "product_id", uses=F.sum("buyers"))
+    histories = write_aside(customers.join(purchases, "inner", stored=True))
+    by_rule = others.join(histories, "inner", stored=True).selectExpr(
+        *("customer_id", "suggested", "owned", "times", "all_times", "buyers"),
+        *(f"{_HUB_GAIN} AS hub_gain", "both", "its_buyers"),
     )
-    owned = purchases.selectExpr("customer_id", "product_id", "true AS is_owned")
+    owned = histories.selectExpr("customer_id", "owned", "product_id AS suggested", "true is_owned")
+    suggestions = union_sources([by_rule, by_baseline, owned])
+    rows = (others.measured["uses"] or 0) + 2 * purchases.count() + count * buyers
+    tasks = max(shuffle_partitions(sales.sparkSession), rows // _SUGGESTIONS_PER_TASK)
+    return _best(suggestions, buyers, count, tasks)
+
+
+def _best(suggestions: DataFrame, customers: int, count: int, tasks: int) -> DataFrame:
+    """Add up the suggestions of each product to a customer, and rank the ``count`` best.
+
+    Suggestions far outnumber purchases, so they are shuffled once, and as counts, which compress
+    better than gains. Those of a long history are dealt over lanes, whose winners meet in a final.
+    """
+    lane = F.expr(f"pmod(xxhash64(suggested), ceil(owned / {_ROWS_PER_LANE}))")
+    baseline = f"coalesce(baseline, its_buyers / {max(customers, 1)} + hub_gain)"
+    excess = f"(both - 1 - {_by_chance('buyers', 'its_buyers', customers)})"
+    gain = f"coalesce(sum({excess} / buyers * times / all_times), 0)"
     scored = (
-        union_sources([by_rule, by_baseline, owned])
-        .groupBy("customer_id", "product_id")
+        suggestions.withColumn("lane", lane)
+        .drop("owned")
+        .repartition(tasks, "customer_id", "lane")
+        .groupBy("customer_id", "lane", "suggested")
         .agg(
-            F.expr(f"round(max(baseline) + coalesce(sum(gain), 0), {_DIGITS}) AS score"),
+            F.expr(f"round(max({baseline}) + {gain}, {_DIGITS}) AS score"),
             F.max("is_owned").alias("is_owned"),
         )
         .where("is_owned IS NULL")
     )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count)
-    return best.select("customer_id", "rank_no", "product_id")
+    order = [F.desc("score"), "suggested"]
+    winners = top_per_group(scored, ["customer_id", "lane"], order, count)
+    best = top_per_group(winners, ["customer_id"], order, count)
+    return best.selectExpr("customer_id", "rank_no", "suggested AS product_id")
+
+
+def _by_chance(buyers: str, other_buyers: str, customers: int) -> str:
+    """SQL for the number of buyers that two unrelated products would share."""
+    return f"(double({buyers}) * {other_buyers} / {max(customers, 1)})"
 
 
 def _by_popularity(purchases: DataFrame, customers: int) -> DataFrame:
@@ -98,7 +129,7 @@ def _rules(purchases: DataFrame, customers: int) -> DataFrame:
     who buys everything is shared by any two products.
     """
     histories = purchases.selectExpr("customer_id AS basket", "product_id AS item")
-    by_chance = f"(double(a_baskets) * b_baskets / {max(customers, 1)})"
+    by_chance = _by_chance("a_baskets", "b_baskets", customers)
     telling = frequent_pairs(histories, _MIN_CUSTOMERS).where(
         f"both - 1 - {by_chance} >= {_MIN_DEVIATIONS} * sqrt({by_chance})"
     )
@@ -109,9 +140,7 @@ def _rules(purchases: DataFrame, customers: int) -> DataFrame:
         " AS (product_id, buyers, suggested, its_buyers)",
     )
     popularity = f"its_buyers / {max(customers, 1)} AS popularity"
-    return directed.selectExpr(
-        "product_id", "suggested", "buyers", "both", popularity, "excess / buyers AS gain"
-    )
+    return directed.selectExpr("*", popularity, "excess / buyers AS gain").drop("excess")
 
 
 def _hubs(rules: DataFrame, least_cost: float) -> Lookup:
@@ -137,23 +166,33 @@ def _tastes(purchases: DataFrame) -> DataFrame:
 def _favourites(
     customers: Lookup, products: Lookup, hub_rules: DataFrame, hub_gains: Lookup, count: int
 ) -> Lookup:
-    """Per taste, the products of the highest ``baseline``: enough to leave ``count`` unowned."""
+    """Per taste, lists of ``favourites`` by their ``baseline``: enough to leave ``count`` unowned."""
     tastes = customers.rows.select(*_TASTE).distinct()
     tastes = materialize(tastes.withColumn("taste", F.monotonically_increasing_id()))
     wanted = f"owned + {count}"
     # In a vast history one shared buyer more can be lost in rounding, so nothing is surely beaten.
     is_sharp = f"double(all_times) * {customers.count} < 1e{_DIGITS - 1}"
     depth = f"IF({is_sharp}, {wanted}, {products.count})"
-    standings = Lookup(_standings(tastes.select("hubs").distinct(), hub_rules), "hubs", "place")
-    ruled = standings.join(_places_needed(tastes, depth), "inner", stored=True)
-    popular = materialize(products.join(_places_needed(tastes, wanted), "inner", stored=True))
-    scored = union_sources([ruled, hub_gains.join(popular, stored=True)]).selectExpr(
-        "taste", f"{wanted} AS wanted", "suggested", _BASELINE
+    standings = _standings(tastes.select("hubs").distinct(), hub_rules)
+    ruled = _within_reach(tastes, depth, standings)
+    popular = write_aside(products.join(_places_needed(tastes, wanted), "inner", stored=True))
+
+    def scored(places: DataFrame, *kept: str) -> DataFrame:
+        baseline = f"popularity + {_HUB_GAIN} AS baseline"
+        return places.selectExpr(*kept, "taste", f"{wanted} AS wanted", "suggested", baseline)
+
+    def leading(rows: DataFrame, *group: str) -> DataFrame:
+        order = [F.round("baseline", _DIGITS).desc(), "suggested"]
+        place = F.dense_rank().over(Window.partitionBy(*group).orderBy(*order))
+        return rows.withColumn("place", place).where("place <= wanted")
+
+    # Many products can reach the same place. Each team drops its surplus before the shuffle.
+    ruled = leading(scored(ruled, "team", "lane"), "team", "lane", "taste")
+    best = leading(union_sources([ruled, scored(hub_gains.join(popular, stored=True))]), "taste")
+    lists = best.groupBy("taste", F.expr(f"place div {_ROWS_PER_LANE}").alias("lane")).agg(
+        F.sort_array(F.collect_set(F.struct("suggested", "baseline"))).alias("favourites")
     )
-    ranking = Window.partitionBy("taste").orderBy(F.round("baseline", _DIGITS).desc(), "suggested")
-    best = scored.withColumn("place", F.dense_rank().over(ranking)).where("place <= wanted")
-    best = best.select("taste", "suggested", "baseline").distinct()
-    return Lookup(best.join(tastes, "taste").drop("taste"), *_TASTE)
+    return BulkyLookup(lists.join(tastes, "taste").drop("taste", "lane"), *_TASTE)
 
 
 def _standings(audiences: DataFrame, hub_rules: DataFrame) -> DataFrame:
@@ -191,6 +230,29 @@ def _standings(audiences: DataFrame, hub_rules: DataFrame) -> DataFrame:
     return placed.selectExpr("hubs", "suggested", "popularity", gains, "place")
 
 
+def _within_reach(tastes: DataFrame, depth: str, standings: DataFrame) -> DataFrame:
+    """Each taste with the products that can reach a place up to its ``depth``, which is SQL.
+
+    Tastes of the same hubs form a ``team``, and one task joins it to a ``lane`` of their ranking.
+    """
+    alike = Window.partitionBy("hubs", "lane").orderBy("depth", "taste")
+    teams = materialize(
+        tastes.withColumn("depth", F.expr(depth))
+        .selectExpr("*", f"explode(sequence(0L, (depth - 1) div {_ROWS_PER_LANE})) AS lane")
+        .withColumn("team", F.ceil(F.row_number().over(alike) / _TASTES_PER_TEAM))
+        .withColumn("team", F.min("taste").over(Window.partitionBy("hubs", "lane", "team")))
+    )
+    reaches = teams.groupBy("hubs", "lane", "team").agg(F.max("depth").alias("reach"))
+    copies = (
+        standings.withColumn("lane", F.expr(f"(place - 1) div {_ROWS_PER_LANE}"))
+        .join(reaches.hint("merge"), ["hubs", "lane"])
+        .where("place <= reach")
+        .drop("hubs", "reach")
+    )
+    teams = teams.repartition(shuffle_partitions(tastes.sparkSession), "team", "lane")
+    return teams.join(copies.hint("merge"), ["team", "lane"]).where("place <= depth")
+
+
 def _places_needed(tastes: DataFrame, depth: str) -> DataFrame:
     """Each taste with the places of a ranking from 1 to its ``depth``, which is SQL."""
     starts = f"sequence(1L, {depth}, {_ROWS_PER_LANE})"

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.cluster import materialize, shuffle_partitions
+from feedweir.cluster import materialize, shuffle_partitions, write_aside
 from feedweir.operators.joins import Lookup, join_all
 from feedweir.operators.records import union_sources
 
@@ -34,38 +34,40 @@ def frequent_pairs(
 
     contents = frequent.join(contents, "left_semi", stored=True)
     if large.count:
-        sized = materialize(large.join(contents, stored=True))
-        counts = materialize(_count_in_small(sized.where("size IS NULL")))
-        counts = _add_large(counts, sized.where("size IS NOT NULL"), min_baskets, max_listed)
+        sized = write_aside(large.join(contents, stored=True))
+        counts = _count_by_size(sized, min_baskets, max_listed)
     else:
-        counts = _count_in_small(contents)
+        counts = _paired(contents).groupBy("a", "b").agg(F.count("*").alias("both"))
 
     ends = [frequent.renamed(item=end, baskets=f"{end}_baskets") for end in ("a", "b")]
-    counts = materialize(counts.where(F.col("both") >= min_baskets))
+    counts = write_aside(counts.where(F.col("both") >= min_baskets))
     pairs = join_all(counts, ends, "inner", stored=True)
     return pairs.select("a", "b", "both", "a_baskets", "b_baskets")
 
 
-def _count_in_small(contents: DataFrame) -> DataFrame:
+def _paired(contents: DataFrame, *carried: str) -> DataFrame:
+    """The items ``a < b`` once per basket they share, with the ``carried`` columns of each."""
+    ends = [f"{end}.{name} AS {end}_{name}" for end in ("a", "b") for name in carried]
     return (
         contents.groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(F.sort_array(F.collect_list(F.struct("item", *carried))).alias("items"))
         .selectExpr("items", "posexplode(items) AS (position, a)")
         .selectExpr("a", "explode(slice(items, position + 2, size(items))) AS b")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("both"))
+        .selectExpr("a.item AS a", "b.item AS b", *ends)
     )
 
 
-def _add_large(
-    counts: DataFrame, contents: DataFrame, min_baskets: int, max_listed: int
-) -> DataFrame:
-    """Add the large baskets to the ``counts`` of all pairs that may reach ``min_baskets``.
+def _count_by_size(sized: DataFrame, min_baskets: int, max_listed: int) -> DataFrame:
+    """Count all pairs that may reach ``min_baskets``. Only the large baskets have a ``size``.
+
+    An item's large baskets are listed, and it meets the items that share a combination of them. If
+    that would be more work than meeting everything in its baskets, or if it is in too many to list,
+    the item is ``common`` and is counted against those directly.
 
-    An item's baskets are listed, and it meets the items that share a combination of them. If that
-    would be more work than meeting everything in its baskets, or if it is in too many to list, the
-    item is ``common`` and is counted against those directly.
+    Most pairs of the small baskets are too rare to keep. Items take their lists along into these
+    baskets, so that such pairs are shuffled once and never stored.
     """
+    small, contents = sized.where("size IS NULL"), sized.where("size IS NOT NULL")
     degree = F.count("*").cast("double")
     combinations = math.prod((degree - taken) / (taken + 1) for taken in range(min_baskets))
     costs = contents.groupBy("item").agg(
@@ -93,14 +95,19 @@ def _add_large(
     )
 
     shared = listed.join(shared, "left_semi", stored=True)
-    met = _partners(shared, shared).where("partner < item").select("partner", "item")
+    met = _partners(shared, shared).where("partner < item").selectExpr("partner AS a", "item AS b")
     ends = [listed.renamed(item=end, list=f"{end}_list") for end in ("a", "b")]
-    candidates = counts.select("a", "b").union(met).distinct()
-    candidates = join_all(candidates, ends, "inner", probe=counts)
-    among_listed = candidates.selectExpr("a", "b", "size(array_intersect(a_list, b_list)) AS both")
-
-    parts = union_sources([counts, with_common, among_listed])
-    return parts.groupBy("a", "b").agg(F.sum("both").alias("both"))
+    met = join_all(write_aside(met.distinct()), ends, "inner", stored=True)
+    in_small = _paired(listed.join(small, stored=True), "list")
+
+    among_listed = "array_size(array_intersect(a_list, b_list)) AS among_listed"
+    parts = [
+        in_small.selectExpr("a", "b", "1L AS both", among_listed),
+        met.selectExpr("a", "b", "0L AS both", among_listed),
+        with_common,
+    ]
+    both = F.expr("sum(both) + coalesce(max(among_listed), 0) AS both")
+    return union_sources(parts).groupBy("a", "b").agg(both)
 
 
 def _shared_combinations(lists: DataFrame, length: int) -> DataFrame:

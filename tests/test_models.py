@@ -317,3 +317,28 @@ def test_the_rules_of_a_best_seller_are_not_applied_to_each_of_its_buyers(spark)
     with shuffle_written(spark) as written:
         recommend(sales, 3).count()
     assert written["rows"] < 1_000_000
+
+
+def test_pairs_and_suggestions_are_shuffled_only_once(spark):
+    dice = random.Random(7)
+    sales = [(f"c{n}", f"p{item}") for n in range(2000) for item in dice.sample(range(2500), 20)]
+    both = Counter(
+        pair
+        for first in range(0, len(sales), 20)
+        for pair in permutations([item for _, item in sales[first : first + 20]], 2)
+    )
+    buyers = Counter(item for _, item in sales)
+    chances = {(a, b): buyers[a] * buyers[b] / 2000 for a, b in both}
+    rules = [pair for pair, chance in chances.items() if both[pair] - 1 - chance >= 2 * chance**0.5]
+    once = both.total() // 2 + sum(buyers[item] for item, _ in rules)
+    with shuffle_written(spark) as written:
+        assert len(tuples(recommend(sales_frame(spark, sales), 3))) == 6000
+    assert written["rows"] < 1.5 * once
+
+
+def test_a_history_that_is_scored_in_lanes_gets_the_exact_ranking(spark, monkeypatch):
+    monkeypatch.setattr("feedweir.models.recommend._ROWS_PER_LANE", 4)
+    monkeypatch.setattr("feedweir.models.recommend._TASTES_PER_TEAM", 3)
+    sales = best_seller_sales(1000, 60) + [("walk-in", f"p{n}") for n in range(50)]
+    sales += [("walk-in", "top0")]
+    assert tuples(recommend(sales_frame(spark, sales), 3)) == ranked_by_brute_force(sales, 3)
