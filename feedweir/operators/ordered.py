@@ -12,6 +12,8 @@ from feedweir.operators.records import flatten_struct, union_sources
 from feedweir.plans.feeds import MESSAGE_ORDER
 
 _HEATS_PER_TASK = 16
+# The most 64-bit words in a Bloom filter of repeated values, which is sent to every executor.
+_FILTER_WORDS = 2**20
 
 
 def first_per_key(
@@ -64,6 +66,38 @@ def flag_repeats(
     )
 
 
+def split_rivals(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share a value of one of ``columns``, and those that surely do not.
+
+    Only hashes are shuffled, and the repeated ones make a Bloom filter of bounded size. The fuller
+    it gets, the more rows are taken for rivals without need, but no rival is ever missed.
+    """
+
+    def hashed(name: str) -> Column:
+        return F.when(F.isnotnull(name), F.xxhash64(F.lit(name), name))
+
+    def word(value: Column) -> Column:
+        return F.pmod(value, F.lit(_FILTER_WORDS))
+
+    def bits(value: Column) -> Column:
+        places = (F.pmod(F.shiftright(value, skipped), F.lit(64)) for skipped in (52, 58))
+        one = F.lit(1).cast("bigint")
+        low, high = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+        return low.bitwiseOR(high)
+
+    hashes = rows.select(F.explode(F.array(*map(hashed, columns))).alias("hash")).dropna()
+    repeated = hashes.groupBy("hash").count().where("count > 1")
+    words = repeated.groupBy(word(F.col("hash")).alias("_word")).agg(
+        F.bit_or(bits(F.col("hash"))).alias("_bits")
+    )
+    marked = rows.withColumn("_rival", F.lit(False))
+    for value in map(hashed, columns):
+        is_found = bits(value).bitwiseAND(F.bitwise_not("_bits")).eqNullSafe(0)
+        marked = marked.withColumn("_word", word(value)).join(F.broadcast(words), "_word", "left")
+        marked = marked.select(*rows.columns, (F.col("_rival") | is_found).alias("_rival"))
+    return marked.where("_rival").drop("_rival"), marked.where("NOT _rival").drop("_rival")
+
+
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the ordered rows into ranges of similar size, numbered in ``_slice``.
 

@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import random
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -28,6 +29,8 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+# Room for a few thousand messages as bitmaps, but not as rows.
+FEW_BROADCASTS = AS_IF_LARGE | {BROADCAST_SETTING: "10000"}
 
 _TIME = pa.timestamp("us")
 _RECORDS = pa.schema(
@@ -118,6 +121,20 @@ def sale(sale_id, **changes) -> dict:
     return {"sale_id": sale_id, **usual, "price": 10, **changes}
 
 
+def bulky_sales(count: int) -> list[dict]:
+    """Sales of the products 0 and 1, each with a made-up kilobyte that does not compress."""
+    dice = random.Random(0)
+    return [sale(f"s{n}", product_id=n % 2, note=dice.randbytes(500).hex()) for n in range(count)]
+
+
+def land_in_files(folder, sale_records, spark) -> str:
+    """Land sales in one file per core, so that reading them takes no shuffle."""
+    files = spark.sparkContext.defaultParallelism
+    for first in range(files):
+        data_dir = land(folder, sale_records=sale_records[first::files])
+    return data_dir
+
+
 def customer(customer_id, email=None, **changes) -> dict:
     return {"customer_id": customer_id, "customer_name": "n", "email": email, **changes}
 
