@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from feedweir.cluster import materialize
+from feedweir.cluster import configured, materialize
 from feedweir.jobs.backfill import backfill, monthly_repair_report
 from feedweir.jobs.checked_loads import load_checked
 from feedweir.jobs.redrive import redrive, redrive_report
@@ -15,14 +15,18 @@ from feedweir.plans.tables import PRODUCTS, SALES, WEATHER_TABLES
 from feedweir.sinks.store import TableWriteError
 from feedweir.sources import landed
 from tests.support import (
+    FEW_BROADCASTS,
     CrashingStore,
+    bulky_sales,
     customer,
     land,
+    land_in_files,
     messages,
     product,
     reading,
     records_frame,
     sale,
+    shuffle_written,
     tuples,
 )
 
@@ -63,6 +67,21 @@ def test_a_redrive_admits_waiting_sales_and_touches_no_stored_one(spark, tmp_pat
     assert stored_files < set(store.read("sales").inputFiles())
 
 
+def test_a_redrive_does_not_shuffle_the_payloads_that_stay_rejected(spark, tmp_path, store):
+    data_dir = land_in_files(tmp_path / "data", messages(bulky_sales(4000)), spark)
+    land(data_dir, customer_records=[], product_records=[])
+    records = partial(landed.records, spark, data_dir)
+    load_checked(records, SALES, store)
+    land(data_dir, product_records=messages([product(0)]))
+    load_checked(records, PRODUCTS, store)
+
+    with configured(spark, FEW_BROADCASTS), shuffle_written(spark) as written:
+        assert redrive(store, SALES) == 2000
+        verdicts = tuples(redrive_report(store, SALES).groupBy("first_verdict", "verdict").count())
+    assert verdicts == [("no_product", "no_customer", 2000), ("no_product", "no_product", 2000)]
+    assert written["bytes"] < 1_000_000
+
+
 def test_a_late_message_joins_its_retired_day_once(spark, store):
     def deliver(first_offset, *readings):
         payloads = [reading("A", time, temperature=degrees) for time, degrees in readings]
