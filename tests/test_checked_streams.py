@@ -7,20 +7,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedweir.cluster import configured
 from feedweir.plain_sql import statements
 from feedweir.plans.tables import SALES
 from feedweir.sinks.parquet import ParquetStore
 from feedweir.sources import landed
 from feedweir.streaming.checked_retail import start_checked_table, stream_customers_checked
 from tests.support import (
+    FEW_BROADCASTS,
     CrashingStore,
     assert_same,
+    bulky_sales,
     customer,
     land,
+    land_in_files,
     messages,
     product,
     run_sql,
     sale,
+    shuffle_written,
     tuples,
 )
 
@@ -70,3 +75,16 @@ def test_sales_are_admitted_displaced_and_taken_back_despite_crashes(
     ) == ["accepted", "duplicate_key", "no_customer", "accepted", "not_null"]
     rejects = pq.read_table(f"{store.root}/sales_rejects")
     assert (rejects.num_rows, rejects["msg_value"].null_count) == (3, 0)
+
+
+def test_waiting_sales_are_admitted_without_shuffling_payloads(spark, tmp_path, store, settings):
+    data_dir = land_in_files(tmp_path / "data", messages(bulky_sales(4000)), spark)
+    land(data_dir, customer_records=messages([customer("c")]), product_records=[])
+    source = partial(landed.topic, data_dir)
+    with configured(spark, FEW_BROADCASTS), shuffle_written(spark) as written:
+        start_checked_table(SALES, source, store, settings).result()
+        land(data_dir, product_records=messages([product(0)]))
+        verdicts = start_checked_table(SALES, source, store, settings).result()
+    assert tuples(verdicts.groupBy("verdict").count()) == [("accepted", 2000), ("no_product", 2000)]
+    assert store.read("sales").where("msg_value IS NULL").isEmpty()
+    assert written["bytes"] < 2_000_000
