@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedweir.functions.json_text import json_kind
 from feedweir.functions.values import let
 from feedweir.operators.normalize import link_tables
-from feedweir.operators.records import typed_rows, union_sources, with_column_once
+from feedweir.operators.records import typed_rows, union_sources
 from feedweir.plans.feeds import TYPED_FEEDS, Feed
 from feedweir.plans.tables import Table, tables_of
 from feedweir.sinks.parquet import ParquetStore
@@ -81,14 +81,14 @@ def _surplus_name(table: Table) -> str:
 
 
 def _rows_with_surplus(records: DataFrame, feed: Feed, tables: Sequence[Table]) -> DataFrame:
-    rows = link_tables(typed_rows(records, feed), tables)
     # Every member has a colon, so a payload with one colon per value read needs no second look.
     colons = F.expr("octet_length(msg_value) - octet_length(replace(msg_value, ':'))")
     values_read = F.expr(" + ".join(f"int(`{name}` IS NOT NULL)" for name in feed.field_names))
     document = F.when(colons > values_read, F.try_parse_json("msg_value"))
     declared = dict.fromkeys(name for table in tables for name in table.ingested_columns)
     surplus = [_surplus(table).alias(_surplus_name(table)) for table in tables]
-    return with_column_once(rows, "_document", document).select(*declared, *surplus)
+    rows = typed_rows(records, feed).withColumn("_document", document)
+    return link_tables(rows, tables).select(*declared, *surplus)
 
 
 def _surplus(table: Table) -> Column:

@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import pytest
 
+from feedweir.cluster import configured
 from feedweir.plans import feeds
 from feedweir.sinks.parquet import ParquetStore
 from feedweir.sources import landed
@@ -85,6 +86,19 @@ def test_a_hundred_new_fields_give_one_schema_in_any_batching(spark, tmp_path):
     ]
 
 
+def test_wide_payloads_are_examined_once_and_in_compiled_code(spark, tmp_path, store, settings):
+    records = messages([reading("A", None, precip=0.3)])
+    topic = landed.topic(land(tmp_path / "data", weather_records=records), feeds.WEATHER)
+    query = start_evolving_ingest(feeds.WEATHER, topic, store, settings)
+    query.awaitTermination()
+    with configured(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        plan = query._jsq.explainInternal(False)
+    generators = [line for line in plan.splitlines() if "Generate " in line]
+    assert generators and not [line for line in generators if "parseJson" in line]
+    assert plan.count("parseJson(msg_value") == 1
+    assert tuples(store.read("current"), "precip__double") == [(0.3,)]
+
+
 def test_every_fractional_rainfall_of_the_sample_is_kept(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     counting = """
