@@ -2,7 +2,9 @@
 
 import math
 import random
+from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,17 @@ from feedweir.models.recommend import recommend, recommend_products
 from feedweir.models.stations import detect_faulty_stations
 from feedweir.models.weather import forecast_temperature, impute_pm25
 from feedweir.plain_sql import statements
-from tests.support import START, assert_same, land, messages, reading, run_sql, sale, tuples
+from tests.support import (
+    START,
+    assert_same,
+    land,
+    messages,
+    reading,
+    run_sql,
+    sale,
+    shuffle_written,
+    tuples,
+)
 
 MODELS = [
     forecast_temperature,
