@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from copy import copy
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,20 +94,28 @@ class WantedKeys(Lookup):
 
     The range of each whole or text column reaches the scan, which then skips the row groups and
     pages outside it. Where keys rise with time, a batch thus reads only the recent part of a table.
+    All columns but the ``carried`` ones make up the key.
     """
 
-    def __init__(self, keys: DataFrame):
-        ordered = (T.IntegralType, T.StringType)
-        self._ranged = [field.name for field in keys.schema if isinstance(field.dataType, ordered)]
+    def __init__(self, keys: DataFrame, *carried: str, **measures: Column):
+        ordered, key = (T.IntegralType, T.StringType), keys.drop(*carried).schema
+        self._ranged = [field.name for field in key if isinstance(field.dataType, ordered)]
         lows = {f"least_{name}": F.min(name) for name in self._ranged}
         highs = {f"greatest_{name}": F.max(name) for name in self._ranged}
-        super().__init__(keys, *keys.columns, **lows, **highs)
+        super().__init__(keys, *key.names, **lows, **highs, **measures)
+
+    @property
+    def in_range(self) -> Column:
+        """Whether a row lies between the least and the greatest of these keys."""
+        ranges = (
+            F.col(name).between(self.measured[f"least_{name}"], self.measured[f"greatest_{name}"])
+            for name in self._ranged
+        )
+        return reduce(and_, ranges, F.lit(True))
 
     def found_in(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of these keys."""
-        for name in self._ranged:
-            ends = (self.measured[f"{end}_{name}"] for end in ("least", "greatest"))
-            stored = stored.where(F.col(name).between(*ends))
+        stored = stored.where(self.in_range)
         return self.join(stored, "left_semi", stored=True) if self.count else stored.limit(0)
 
 

@@ -90,6 +90,8 @@ def split_rivals(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Da
     words = repeated.groupBy(word(F.col("hash")).alias("_word")).agg(
         F.bit_or(bits(F.col("hash"))).alias("_bits")
     )
+    # Spark reuses no exchange above cached rows, and would build the filter anew for each join.
+    words = materialize(words)
     marked = rows.withColumn("_rival", F.lit(False))
     for value in map(hashed, columns):
         is_found = bits(value).bitwiseAND(F.bitwise_not("_bits")).eqNullSafe(0)

@@ -3,7 +3,8 @@
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,25 @@ _UNNAMED = "rewrite"
 _REWRITE_BYTES_PER_MERGE = 1024 * 1024 * 1024
 
 
+@dataclass(frozen=True)
+class Edit:
+    """A change to some stored rows, which can be told from the others by their ``key`` columns.
+
+    Of any rows of the table, ``find`` gives those that change and ``apply`` what remains of all.
+    """
+
+    key: Sequence[str]
+    find: Callable[[DataFrame], DataFrame]
+    apply: Callable[[DataFrame], DataFrame]
+
+
+def _removal(gone: DataFrame) -> Edit | None:
+    keys = WantedKeys(gone)
+    if not keys.count:
+        return None
+    return Edit(keys.key, keys.found_in, lambda rows: keys.join(rows, "left_anti"))
+
+
 class ParquetStore:
     """Tables below ``root``, on a file system that renames folders atomically.
 
@@ -63,22 +83,29 @@ class ParquetStore:
         self.declare(table, rows.schema)
 
     def revise(
-        self, table: str, gone: DataFrame, added: DataFrame | None = None, batch: str | None = None
+        self,
+        table: str,
+        gone: DataFrame | Edit | None,
+        added: DataFrame | None = None,
+        batch: str | None = None,
     ) -> None:
         """In one step, take out the rows that match ``gone`` in its columns, and add others.
 
-        Only the files that hold such a row are rewritten.
+        Only the files that hold such a row are rewritten. An :class:`Edit` in the place of ``gone``
+        can also alter rows in that pass, so that they need not be read again to be added.
         """
         if batch is not None and self.has_batch(table, batch):
             return
-        keys = WantedKeys(gone) if self.exists(table) else None
-        if not (keys and keys.count and (touched := self._files_holding(table, keys))):
+        edit = gone if self.exists(table) else None
+        if isinstance(edit, DataFrame):
+            edit = _removal(edit)
+        if not (edit and (touched := self._files_holding(table, edit))):
             if added is not None:
                 self._commit(table, added, batch, replaced=[])
             return
         folder, reader = self.location(table), self.spark.read.schema(self.read(table).schema)
         rows = reader.parquet(*[f"{folder}/{path}" for path in touched])
-        kept = keys.join(rows, "left_anti").select(*rows.columns)
+        kept = edit.apply(rows).select(*rows.columns)
         revised = kept if added is None else kept.unionByName(added)
         self._commit(table, revised, batch, self._with_whole_batches(table, touched))
 
@@ -141,9 +168,9 @@ class ParquetStore:
         folder = f"{self.root}/_superseded/{table}"
         return [f"{folder}/{name}" for name in self._files.names(folder)]
 
-    def _files_holding(self, table: str, keys: WantedKeys) -> list[str]:
+    def _files_holding(self, table: str, edit: Edit) -> list[str]:
         path = F.substring_index("_metadata.file_path", "/", -2).alias("_path")
-        found = keys.found_in(self.read(table).select(*keys.key, path))
+        found = edit.find(self.read(table).select(*edit.key, path))
         return [row[0] for row in found.select("_path").distinct().collect()]
 
     def _with_whole_batches(self, table: str, paths: Sequence[str]) -> list[str]:

@@ -207,10 +207,19 @@ def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def shuffle_written(spark) -> Iterator[Counter]:
+def shuffle_written(spark):
     """The ``rows`` and ``bytes`` that the jobs of a block shuffled, once the block has ended."""
-    context, written = spark.sparkContext._jsc.sc(), Counter()
+    return _stage_totals(spark, rows="shuffleWriteRecords", bytes="shuffleWriteBytes")
+
+
+def input_read(spark):
+    """The ``rows`` that the jobs of a block read from tables, once the block has ended."""
+    return _stage_totals(spark, rows="inputRecords")
+
+
+@contextmanager
+def _stage_totals(spark, **metrics: str) -> Iterator[Counter]:
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
 
     def stages() -> Iterator:
         """The newest first."""
@@ -221,6 +230,6 @@ def shuffle_written(spark) -> Iterator[Counter]:
             yield listed.next()
 
     last = next((stage.stageId() for stage in stages()), -1)
-    yield written
+    yield totals
     for stage in takewhile(lambda stage: stage.stageId() > last, stages()):
-        written.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+        totals.update({name: getattr(stage, metric)() for name, metric in metrics.items()})

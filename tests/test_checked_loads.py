@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from feedweir.cluster import configured
+from feedweir.cluster import cached, configured
 from feedweir.jobs.checked_loads import load_sales_checked
 from feedweir.operators.joins import MessageLabels
 from feedweir.operators.ordered import split_rivals
@@ -56,3 +56,11 @@ def test_no_rival_is_missed_however_full_the_filter_is(spark, monkeypatch, words
     rivals, others = ({n for n, in tuples(part, "id")} for part in split_rivals(rows, ["a", "b"]))
     assert rivals >= {*range(100), *range(900, 1000), 257, 507, 757}
     assert others and sorted([*rivals, *others]) == list(range(1000))
+
+
+def test_the_repeated_values_of_cached_rows_are_counted_once(spark):
+    rows = spark.range(1000).selectExpr("id % 999 AS a", "id AS b")
+    with cached(rows), shuffle_written(spark) as written:
+        rivals, others = split_rivals(rows, ["a", "b"])
+        assert len(rivals.unionByName(others).collect()) == 1000
+    assert written["rows"] < 2100

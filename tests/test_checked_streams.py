@@ -14,11 +14,13 @@ from feedweir.sinks.parquet import ParquetStore
 from feedweir.sources import landed
 from feedweir.streaming.checked_retail import start_checked_table, stream_customers_checked
 from tests.support import (
+    AS_IF_LARGE,
     FEW_BROADCASTS,
     CrashingStore,
     assert_same,
     bulky_sales,
     customer,
+    input_read,
     land,
     land_in_files,
     messages,
@@ -88,3 +90,51 @@ def test_waiting_sales_are_admitted_without_shuffling_payloads(spark, tmp_path,
     assert tuples(verdicts.groupBy("verdict").count()) == [("accepted", 2000), ("no_product", 2000)]
     assert store.read("sales").where("msg_value IS NULL").isEmpty()
     assert written["bytes"] < 2_000_000
+
+
+def test_a_late_parent_costs_one_scan_of_the_sales_and_four_of_the_rejects(
+    spark, tmp_path, store, settings
+):
+    sales = [sale(f"s{n}", product_id=n % 2 if n % 500 else 2) for n in range(4000)]
+    data_dir = land(
+        tmp_path / "data",
+        sale_records=messages(sales),
+        customer_records=messages([customer("c")]),
+        product_records=messages([product(0)]),
+    )
+    source = partial(landed.topic, data_dir)
+    start_checked_table(SALES, source, store, settings).result()
+    land(data_dir, product_records=messages([product(-1), product(2)], 1))
+    with input_read(spark) as read:
+        verdicts = start_checked_table(SALES, source, store, settings).result()
+    assert tuples(verdicts.groupBy("verdict").count()) == [("accepted", 2000), ("no_product", 2000)]
+    assert read["rows"] < 5.5 * 2000
+
+
+@pytest.mark.parametrize("options", [{}, AS_IF_LARGE])
+def test_odd_sales_get_the_verdicts_of_a_checked_load_after_every_batch(
+    spark, tmp_path, store, settings, options
+):
+    dice = random.Random(3)
+
+    def pick(count):
+        return dice.choice([None, "", *map(str, range(count))])
+
+    # The broken payloads are made up for this test.
+    broken = [None, "", '{"sale_id": ']
+    payloads = {
+        "sale_records": [
+            sale(pick(60), product_id=pick(6), customer_id=pick(12)) for _ in range(400)
+        ],
+        "customer_records": [customer(pick(12), pick(8)) for _ in range(30)],
+        "product_records": [product(pick(6)) for _ in range(12)],
+    }
+    records = {name: messages([*sent, *broken]) for name, sent in payloads.items()}
+    for rows in records.values():
+        dice.shuffle(rows)
+    data_dir = land(tmp_path / "data", weather_records=[], archive_records=[])
+    for first in range(3):
+        land(data_dir, **{name: rows[first::3] for name, rows in records.items()})
+        with configured(spark, options | {"spark.sql.shuffle.partitions": "2"}):
+            live = start_checked_table(SALES, partial(landed.topic, data_dir), store, settings)
+            assert_same(live.result(), run_sql(statements()["load_sales_checked"], data_dir))
