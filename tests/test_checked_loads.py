@@ -14,10 +14,12 @@ from tests.support import (
     FEW_BROADCASTS,
     bulky_sales,
     customer,
+    input_read,
     land,
     land_in_files,
     messages,
     product,
+    sale,
     shuffle_written,
     tuples,
 )
@@ -37,6 +39,36 @@ def test_the_payloads_of_rejected_sales_are_not_shuffled(spark, tmp_path):
     assert written["bytes"] < 1_000_000
 
 
+def test_small_parents_are_looked_up_while_the_sales_are_parsed(spark, tmp_path):
+    data_dir = land(
+        tmp_path,
+        sale_records=messages(sale(f"s{n % 1990}", product_id=n % 2) for n in range(2000)),
+        product_records=messages([product(0)]),
+        customer_records=messages([customer("c")]),
+    )
+    with input_read(spark) as read:
+        load_sales_checked(spark, data_dir)
+    assert read["rows"] < 5.5 * 2000
+
+
+@pytest.mark.parametrize("products, customers", [(1, 300), (300, 1)])
+def test_a_missing_product_comes_first_whichever_parent_is_broadcast(
+    spark, tmp_path, products, customers
+):
+    parents = [("?", "?"), ("?", 0), (0, "?"), (0, 0), (0, 0), (None, "?")]
+    data_dir = land(
+        tmp_path,
+        sale_records=messages(sale("s", product_id=p, customer_id=c) for p, c in parents),
+        product_records=messages(map(product, range(products))),
+        customer_records=messages(map(customer, range(customers))),
+    )
+    with configured(spark, FEW_BROADCASTS):
+        loaded = tuples(load_sales_checked(spark, data_dir), "msg_offset", "verdict")
+    assert [verdict for _, verdict in loaded] == [
+        "no_product", "no_product", "no_customer", "accepted", "duplicate_key", "not_null"
+    ]
+
+
 @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
 def test_every_message_gets_its_own_label(spark, settings):
     dice, labels = random.Random(2), ["a", "b", "c", "d"]

@@ -15,10 +15,12 @@ from feedweir.plans.tables import PRODUCTS, SALES, WEATHER_TABLES
 from feedweir.sinks.store import TableWriteError
 from feedweir.sources import landed
 from tests.support import (
+    AS_IF_LARGE,
     FEW_BROADCASTS,
     CrashingStore,
     bulky_sales,
     customer,
+    input_read,
     land,
     land_in_files,
     messages,
@@ -82,6 +84,64 @@ def test_a_redrive_does_not_shuffle_the_payloads_that_stay_rejected(spark, tmp_p
     assert written["bytes"] < 1_000_000
 
 
+def load_before_product(spark, folder, store, sales, late_product) -> None:
+    """Load sales against the product 1 and the customer c, and then one more product."""
+    data_dir = land(
+        folder / "data",
+        sale_records=messages(sales),
+        customer_records=messages([customer("c")]),
+        product_records=messages([product(1)]),
+    )
+    records = partial(landed.records, spark, data_dir)
+    load_checked(records, SALES, store)
+    land(data_dir, product_records=messages([product(late_product)], 1))
+    load_checked(records, PRODUCTS, store)
+
+
+def test_a_redrive_reads_the_rejects_four_times_and_an_idle_one_once(spark, tmp_path, store):
+    sales = [sale(f"s{n}", product_id=n % 2 if n % 500 else 2) for n in range(4000)]
+    load_before_product(spark, tmp_path, store, sales, 2)
+    with input_read(spark) as busy:
+        assert redrive(store, SALES) == 8
+    with input_read(spark) as idle:
+        assert redrive(store, SALES) == 0
+    assert busy["rows"] < 5.5 * 2000 and idle["rows"] < 1.5 * 2000
+
+
+@pytest.mark.parametrize("options", [{}, AS_IF_LARGE])
+def test_a_redrive_keeps_odd_and_repeated_sales_with_their_payloads(
+    spark, tmp_path, store, options
+):
+    late = partial(sale, product_id="")
+    # The broken payloads are made up for this test.
+    sales = [None, "{", late(None), late(""), late(""), late("x", customer_id=None), sale("y")]
+    sales += [late("y"), late("z", customer_id=""), late("z"), sale("z", product_id=" ")]
+    load_before_product(spark, tmp_path, store, sales, "")
+    payloads = dict(tuples(store.read("sales_rejects"), "msg_offset", "msg_value"))
+    with configured(spark, options):
+        assert [redrive(store, SALES) for _ in range(2)] == [5, 0]
+    assert tuples(redrive_report(store, SALES), "msg_offset", "first_verdict", "verdict") == [
+        (0, "unreadable", "unreadable"),
+        (1, "unreadable", "unreadable"),
+        (2, "not_null", "not_null"),
+        (3, "no_product", "accepted"),
+        (4, "no_product", "duplicate_key"),
+        (5, "not_null", "not_null"),
+        (6, "accepted", "accepted"),
+        (7, "no_product", "duplicate_key"),
+        (8, "no_product", "no_customer"),
+        (9, "no_product", "accepted"),
+        (10, "no_product", "no_product"),
+    ]
+    del payloads[3], payloads[9]
+    assert dict(tuples(store.read("sales_rejects"), "msg_offset", "msg_value")) == payloads
+
+
+def test_a_redrive_of_no_sales_changes_nothing(spark, tmp_path, store):
+    load_before_product(spark, tmp_path, store, [], 2)
+    assert redrive(store, SALES) == 0 and redrive_report(store, SALES).isEmpty()
+
+
 def test_a_late_message_joins_its_retired_day_once(spark, store):
     def deliver(first_offset, *readings):
         payloads = [reading("A", time, temperature=degrees) for time, degrees in readings]
