@@ -156,18 +156,23 @@ def check_foreign_keys(rows: DataFrame, parents: Mapping[Table, Lookup]) -> Data
 
 
 def dangling_links(read: Callable[[str], DataFrame], tables: Iterable[Table]) -> DataFrame:
-    """Each ``missing_id`` of a ``parent`` table that rows of the stored ``tables`` refer to."""
+    """Each ``missing_id`` of a ``parent`` table that rows of the stored ``tables`` refer to.
 
-    def ends(holder: Table, parent: Table) -> DataFrame:
-        return read(holder.name).selectExpr(
-            f"'{parent.name}' AS parent",
-            f"{parent.key} AS missing_id",
-            f"{holder == parent} AS found",
+    A table is read once, for its own key and all of its links.
+    """
+    children = [table for table in tables if table.parents]
+    parents = [parent for table in children for parent in table.parents]
+
+    def ends(holder: Table) -> DataFrame:
+        named = (*holder.parents, holder) if holder in parents else holder.parents
+        ids = ", ".join(
+            f"struct('{p.name}' AS parent, {p.key} AS missing_id, {p == holder} AS found)"
+            for p in named
         )
+        return read(holder.name).selectExpr(f"inline(array({ids}))")
 
-    links = [(table, parent) for table in tables for parent in table.parents]
     return (
-        union_sources(ends(holder, link[1]) for link in links for holder in link)
+        union_sources(map(ends, dict.fromkeys([*children, *parents])))
         .where("missing_id IS NOT NULL")
         .groupBy("parent", "missing_id")
         .agg(F.bool_or("found").alias("found"), F.count("*").alias("links"))

@@ -7,7 +7,7 @@ be read is null, and each row keeps the partition and offset of its message.
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,10 +56,23 @@ def ingest_landed(workspace: Workspace, data_dir: str, *chosen: Feed) -> Store:
     return workspace.store
 
 
-def wide_weather(store: Store) -> DataFrame:
-    """The six stored weather tables joined along their ids, with the fields in payload order."""
-    wide = denormalize(store.read, tables.DATAS)
+def wide_weather(store: Store, count_rows: bool = False) -> DataFrame:
+    """The six stored weather tables joined along their ids, with the fields in payload order.
+
+    ``count_rows`` adds ``stored_rows``: how many rows a message has in the tables that its links
+    lead to. They are counted where the join has sorted them, with no further scan or shuffle.
+    """
+    counts = {table.name: f"_rows_in_{table.name}" for table in tables.WEATHER_TABLES}
+
+    def counted(name: str) -> DataFrame:
+        copies = F.count("*").over(Window.partitionBy(*MESSAGE_ID))
+        return store.read(name).withColumn(counts[name], copies)
+
+    wide = denormalize(counted if count_rows else store.read, tables.DATAS)
     fields = [name for name in feeds.WEATHER.field_names if name in wide.columns]
+    if count_rows:
+        wide = wide.withColumn("stored_rows", sum(map(F.zeroifnull, counts.values())))
+        fields.append("stored_rows")
     return wide.select(*MESSAGE_ID, *_WEATHER_IDS, *fields)
 
 

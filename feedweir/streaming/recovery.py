@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.operators.constraints import dangling_links
-from feedweir.operators.records import union_sources
 from feedweir.plans import feeds, tables
 from feedweir.plans.feeds import MESSAGE_ID, Feed
 from feedweir.plans.tables import WEATHER_TABLES, Table
@@ -106,10 +105,6 @@ def resume_weather(
     drill.crash_and_recover(after=tables.ASTRO)
     if dangling := dangling_links(store.read, WEATHER_TABLES).count():
         raise RuntimeError(f"{dangling} stored links lead to no row after the recovery")
-    stored_rows = (
-        union_sources(store.read(table.name).select(*MESSAGE_ID) for table in WEATHER_TABLES)
-        .groupBy(*MESSAGE_ID)
-        .agg(F.count("*").alias("stored_rows"))
-    )
     shown = ("data_id", "stored_rows", "unit", "name", "temperature", "moon_phase", "pm2_5")
-    return wide_weather(store).join(stored_rows, list(MESSAGE_ID)).select(*MESSAGE_ID, *shown)
+    wide = wide_weather(store, count_rows=True)
+    return wide.dropna(subset=list(MESSAGE_ID)).select(*MESSAGE_ID, *shown)
